@@ -1,0 +1,109 @@
+"""The parts of FHIR Release 4 that conformance validation checks, as data.
+
+An element is written ``name:type``. After the name, ``!`` means required, ``*`` repeating and ``+``
+both. A ``code`` may be followed by its allowed values. Elements that are not listed are not checked.
+"""
+
+from __future__ import annotations
+
+import re
+from typing import NamedTuple
+
+_YEAR, _MONTH, _DAY = "[0-9]{4}", "-(0[1-9]|1[0-2])", "-[0-9]{2}"
+_TIME = r"T([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
+
+# Each primitive type's JSON type, and the pattern that its whole text must match.
+PRIMITIVES = {
+    "string": ("string", r"(?s)\s*+.+"),
+    "code": ("string", r"\S++(?: \S++)*+"),
+    "id": ("string", r"[A-Za-z0-9.-]{1,64}"),
+    "uri": ("string", r"\S+"),
+    "date": ("string", f"{_YEAR}({_MONTH}({_DAY})?)?"),
+    "dateTime": ("string", f"{_YEAR}({_MONTH}({_DAY}({_TIME})?)?)?"),
+    "instant": ("string", f"{_YEAR}{_MONTH}{_DAY}{_TIME}"),
+    "boolean": ("boolean", "true|false"),
+    "decimal": ("number", ".+"),
+    "integer": ("number", "-?[0-9]+"),
+    "positiveInt": ("number", "[1-9][0-9]*"),
+}
+
+_EVERY_RESOURCE = "id:id meta:Meta language:code extension*:Extension identifier*:Identifier"
+
+RESOURCES = {
+    "Patient": """active:boolean name*:HumanName gender:code=male,female,other,unknown birthDate:date
+        deceasedBoolean:boolean deceasedDateTime:dateTime address*:Address maritalStatus:CodeableConcept
+        managingOrganization:Reference link*:PatientLink""",
+    "Encounter": """
+        status!:code=planned,arrived,triaged,in-progress,onleave,finished,cancelled,entered-in-error,unknown
+        class!:Coding type*:CodeableConcept subject:Reference period:Period reasonCode*:CodeableConcept
+        serviceProvider:Reference""",
+    "Condition": """clinicalStatus:CodeableConcept verificationStatus:CodeableConcept category*:CodeableConcept
+        code:CodeableConcept subject!:Reference encounter:Reference onsetDateTime:dateTime onsetPeriod:Period
+        abatementDateTime:dateTime abatementPeriod:Period recordedDate:dateTime""",
+    "Observation": """status!:code=registered,preliminary,final,amended,corrected,cancelled,entered-in-error,unknown
+        category*:CodeableConcept code!:CodeableConcept subject:Reference encounter:Reference
+        effectiveDateTime:dateTime effectivePeriod:Period issued:instant valueQuantity:Quantity valueString:string
+        valueCodeableConcept:CodeableConcept valueBoolean:boolean valueInteger:integer
+        dataAbsentReason:CodeableConcept component*:ObservationComponent""",
+    "MedicationRequest": """status!:code=active,on-hold,cancelled,completed,entered-in-error,stopped,draft,unknown
+        intent!:code=proposal,plan,order,original-order,reflex-order,filler-order,instance-order,option
+        medicationCodeableConcept:CodeableConcept medicationReference:Reference subject!:Reference
+        encounter:Reference authoredOn:dateTime requester:Reference""",
+    "Medication": "code:CodeableConcept status:code=active,inactive,entered-in-error form:CodeableConcept",
+    "Claim": """status!:code=active,cancelled,draft,entered-in-error type!:CodeableConcept
+        use!:code=claim,preauthorization,predetermination patient!:Reference billablePeriod:Period created!:dateTime
+        provider!:Reference priority!:CodeableConcept insurance+:ClaimInsurance item*:ClaimItem total:Money""",
+    "Organization": "active:boolean type*:CodeableConcept name:string address*:Address",
+    "DocumentReference": """status!:code=current,superseded,entered-in-error type:CodeableConcept subject:Reference
+        date:instant description:string content+:DocumentContent""",
+}
+
+DATA_TYPES = {
+    "Address": """use:code=home,work,temp,old,billing line*:string city:string state:string postalCode:string
+        country:string period:Period""",
+    "Attachment": "contentType:code url:uri title:string creation:dateTime",
+    "ClaimInsurance": "sequence!:positiveInt focal!:boolean coverage!:Reference",
+    "ClaimItem": "sequence!:positiveInt productOrService!:CodeableConcept quantity:Quantity unitPrice:Money net:Money",
+    "CodeableConcept": "coding*:Coding text:string",
+    "Coding": "system:uri version:string code:code display:string userSelected:boolean",
+    "DocumentContent": "attachment!:Attachment format:Coding",
+    "Extension": "url!:uri extension*:Extension valueString:string valueCode:code valueBoolean:boolean",
+    "HumanName": """use:code=usual,official,temp,nickname,anonymous,old,maiden text:string family:string
+        given*:string prefix*:string suffix*:string period:Period""",
+    "Identifier": "use:code=usual,official,temp,secondary,old type:CodeableConcept system:uri value:string",
+    "Meta": "versionId:id lastUpdated:instant source:uri profile*:uri",
+    "Money": "value:decimal currency:code",
+    "ObservationComponent": """code!:CodeableConcept valueQuantity:Quantity valueString:string
+        valueCodeableConcept:CodeableConcept dataAbsentReason:CodeableConcept""",
+    "PatientLink": "other!:Reference type!:code=replaced-by,replaces,refer,seealso",
+    "Period": "start:dateTime end:dateTime",
+    "Quantity": "value:decimal comparator:code=<,<=,>=,> unit:string system:uri code:code",
+    "Reference": "reference:string type:uri display:string",
+}
+
+# The steps in the longest path above, such as Claim.item.productOrService.coding.code.
+# Extensions may nest further, and are checked to this depth.
+DEPTH = 4
+
+
+class Element(NamedTuple):
+    owner: str
+    name: str
+    element_type: str
+    required: bool
+    repeats: bool
+    allowed: list[str] | None
+
+
+def _elements(owner: str, declarations: str) -> list[Element]:
+    found = (re.fullmatch(r"(\w+)([!*+]?):(\w+)(?:=(\S+))?", text).groups() for text in declarations.split())
+    return [
+        Element(owner, name, kind, mark in ("!", "+"), mark in ("*", "+"), allowed and allowed.split(","))
+        for name, mark, kind, allowed in found
+    ]
+
+
+ELEMENTS = [
+    *(element for owner, text in RESOURCES.items() for element in _elements(owner, f"{_EVERY_RESOURCE} {text}")),
+    *(element for owner, text in DATA_TYPES.items() for element in _elements(owner, text)),
+]
