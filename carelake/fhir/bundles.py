@@ -21,7 +21,8 @@ ENTRY_KEY = ("bundle_id", "entry_index")
 # and finding the hash in second place proves that the document was exactly one value.
 _SEALED = "try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 _INTACT = "try_variant_get(_sealed, '$[1]', 'bigint') <=> _seal"
-_ENTRIES = f"if({_INTACT}, try_variant_get(_sealed, '$[0].entry', 'array<struct<fullUrl: string, resource: {{shape}}>>'), NULL)"
+_ENTRY = "struct<fullUrl: string, resource: {shape}>"
+_ENTRIES = f"if({_INTACT}, try_variant_get(_sealed, '$[0].entry', 'array<{_ENTRY}>'), NULL)"
 _DEFECT = rf"""CASE
     WHEN NOT {_INTACT} THEN if({{text}} RLIKE '[^ \t\r\n]', 'not_json', 'blank')
     WHEN size(try_variant_get(_sealed, '$[0].entry', 'array<boolean>')) > 0 THEN NULL

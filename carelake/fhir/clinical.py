@@ -105,8 +105,8 @@ def staged_medication_requests(bundles: DataFrame) -> DataFrame:
     requests = of_type(unnest(with_drugs), "MedicationRequest").withColumn(
         "drug", first(F.filter("drugs", lambda entry: entry["fullUrl"] == wanted))
     )
-    inline = F.col("resource.medicationCodeableConcept")
-    concept = F.when(inline.isNotNull(), F.try_variant_get(inline, "$", _CONCEPT)).otherwise(F.col("drug.resource.code"))
+    inline, referenced = F.col("resource.medicationCodeableConcept"), F.col("drug.resource.code")
+    concept = F.when(inline.isNotNull(), F.try_variant_get(inline, "$", _CONCEPT)).otherwise(referenced)
     source = F.when(inline.isNotNull(), "inline").when(F.isnotnull("drug"), "reference").otherwise("unresolved")
     return requests.withColumn("coding", first(concept["coding"])).select(
         *ENTRY_KEY,

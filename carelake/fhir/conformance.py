@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.fhir.bundles import ENTRY_KEY, explode_entries, read_bundle_table
 from carelake.fhir.definitions import DEPTH, ELEMENTS, PRIMITIVES, RESOURCES
 from carelake.functions.dates import instant, real_day
-from carelake.functions.json import json_text
+from carelake.functions.json import json_text, json_type
 from carelake.functions.text import matches
 from carelake.operators.frames import constant_rows
 
@@ -43,9 +43,9 @@ def violations(bundles: DataFrame) -> DataFrame:
             F.when(~supported, kind).alias("value"),
         )
     )
-    names, value_rule = _names_to_check(), _value_rule()
+    members, value_rule = _members_to_check(), _value_rule()
     for _ in range(DEPTH):
-        rows = _check_values(_open_objects(rows, names, definitions), value_rule)
+        rows = _check_values(_open_objects(rows, members, definitions), value_rule)
     return rows.where("rule IS NOT NULL").select(*_RESOURCE, "path", "rule", "value")
 
 
@@ -54,7 +54,7 @@ def fhir_conformance_validation(spark: SparkSession, data_dir: str) -> DataFrame
     return violations(read_bundle_table(spark, data_dir))
 
 
-def _open_objects(rows: DataFrame, names: Column, definitions: DataFrame) -> DataFrame:
+def _open_objects(rows: DataFrame, members: Column, definitions: DataFrame) -> DataFrame:
     """One row per element of each object, as its ``items``, and one per broken invariant."""
     shape_rule = """CASE
         WHEN rule IS NOT NULL THEN rule
@@ -62,10 +62,10 @@ def _open_objects(rows: DataFrame, names: Column, definitions: DataFrame) -> Dat
         WHEN repeats <> (list IS NOT NULL) AND NOT is_variant_null(element) THEN 'cardinality'
         WHEN size(list) = 0 THEN 'empty' END"""
     return (
-        rows.withColumn("name", F.explode_outer(names))
+        rows.select("*", F.inline_outer(members).alias("name", "element"))
         .join(definitions, ["owner", "name"], "left")
-        .where("element_type IS NOT NULL OR fields[name] IS NULL")
-        .selectExpr("*", "fields[name] AS element", "try_variant_get(fields[name], '$', 'array<variant>') AS list")
+        .where("element_type IS NOT NULL OR element IS NULL")
+        .withColumn("list", F.try_variant_get("element", "$", "array<variant>"))
         .selectExpr(
             *_RESOURCE,
             "if(element_type IS NULL, path, concat(path, '.', name)) AS path",
@@ -81,15 +81,12 @@ def _open_objects(rows: DataFrame, names: Column, definitions: DataFrame) -> Dat
 
 def _check_values(elements: DataFrame, value_rule: Column) -> DataFrame:
     """Check each item against its type. Sound primitives are dropped, and sound objects go on to be opened."""
+    # Reading the primitive in a generator of its own keeps each generated method small enough for the JIT compiler.
+    primitive = F.struct(json_text("item").alias("text"), json_type("item").alias("json_type"))
     return (
         elements.selectExpr("*", "posexplode_outer(if(rule IS NULL, items, NULL)) AS (position, item)")
         .withColumn("fields", F.try_variant_get("item", "$", _OBJECT))
-        .withColumns(
-            {
-                "text": F.when(F.isnull("fields"), json_text("item")),
-                "stored_as": F.when(F.isnull("fields"), F.schema_of_variant("item")),
-            }
-        )
+        .select("*", F.inline(F.array(F.when(F.isnull("fields"), primitive))))
         .withColumn("rule", F.coalesce("rule", value_rule))
         .selectExpr(
             *_RESOURCE,
@@ -104,27 +101,21 @@ def _check_values(elements: DataFrame, value_rule: Column) -> DataFrame:
 
 
 def _value_rule() -> Column:
-    kind, text, stored_as = F.col("element_type"), F.col("text"), F.col("stored_as")
-    json_type = (
-        F.when(stored_as == "STRING", "string")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
-        .otherwise("container")
+    kind, text = F.col("element_type"), F.col("text")
+    json_types = F.lit([expected for expected, _ in PRIMITIVES.values()])
+    expected_type = F.try_element_at(F.map_from_arrays(F.lit(list(PRIMITIVES)), json_types), kind)
+    well_formed = F.coalesce(*(F.when(kind == name, matches(text, form)) for name, (_, form) in PRIMITIVES.items()))
+    names_a_day = kind.isin("date", "dateTime", "instant") & (F.length(text) >= 10)
+    return (
+        F.when(F.is_variant_null("item") | (text == "") | (F.size("fields") == 0), "empty")
+        .when(~expected_type.eqNullSafe(F.col("json_type")), "type")
+        .when(~well_formed | names_a_day & real_day(F.substring(text, 1, 10)).isNull(), "format")
+        .when(~F.array_contains("allowed", text), "value_list")
     )
-    no_such_day = (F.length(text) >= 10) & real_day(F.substring(text, 1, 10)).isNull()
-    rule = F.when(F.is_variant_null("item") | (text == "") | (F.size("fields") == 0), "empty")
-    for name, (expected, pattern) in PRIMITIVES.items():
-        verdict = F.when(json_type != expected, "type").when(~matches(text, pattern), "format")
-        if name in ("date", "dateTime", "instant"):
-            verdict = verdict.when(no_such_day, "format")
-        elif name == "code":
-            verdict = verdict.when(~F.array_contains("allowed", text), "value_list")
-        rule = rule.when(kind == name, verdict)
-    return rule.when(F.isnull("fields"), "type")
-
-
-def _names_to_check() -> Column:
-    """An object's own keys, the required ones of its type, and the keys of the invariants that it breaks."""
+
+
+def _members_to_check() -> Column:
+    """An object's keys and values; and without a value, the required keys it lacks and the invariants it breaks."""
     owner, invariants = F.col("owner"), _broken_invariants()
     extras = F.when(owner.isNull(), F.array())
     for name in dict.fromkeys(element.owner for element in ELEMENTS):
@@ -132,7 +123,9 @@ def _names_to_check() -> Column:
         broken = [F.when(is_broken, key) for key, is_broken in invariants.get(name, {}).items()]
         if required or broken:
             extras = extras.when(owner == name, F.array(*required, *broken))
-    return F.array_except(F.concat(F.map_keys("fields"), extras.otherwise(F.array())), F.array(F.lit(None)))
+    faults = F.array_except(F.array_compact(extras.otherwise(F.array())), F.map_keys("fields"))
+    valueless = F.transform(faults, lambda name: F.struct(name.alias("key"), F.lit(None).alias("value")))
+    return F.concat(F.map_entries("fields"), valueless)
 
 
 def _broken_invariants() -> dict[str, dict[str, Column]]:

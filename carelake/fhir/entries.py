@@ -60,8 +60,8 @@ def split_by_type(bundles: DataFrame, target: str) -> LakeTable:
 
 def read_resource_type(spark: SparkSession, location: str, resource_type: str) -> DataFrame:
     """The stored resources of one type, reading no other type's files."""
-    stored = LakeTable(spark, location).read()
-    return stored.where((F.col("data_set") == _data_set(F.lit(resource_type))) & (F.col("resource_type") == resource_type))
+    data_set = LakeTable(spark, location).read().where(F.col("data_set") == _data_set(F.lit(resource_type)))
+    return data_set.where(F.col("resource_type") == resource_type)
 
 
 def _data_set(resource_type: ColumnOrName) -> Column:
@@ -89,7 +89,8 @@ def fhir_resources(
     """
     register_resources_function(spark)
     found = resources(read_bundle_table(spark, data_dir), RAW_JSON, *resource_types)
-    return found.select(*ENTRY_KEY, "resource_type", "resource_id", F.to_json("resource_content").alias("resource_content"))
+    content = F.to_json("resource_content").alias("resource_content")
+    return found.select(*ENTRY_KEY, "resource_type", "resource_id", content)
 
 
 def entry_unnest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,9 @@ def _leaf_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     json_types = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
     names = [declaration.split()[0] for declaration in _TALLY.split(", ")]
 
+    def valid_text(text: str) -> str:
+        return text.encode(errors="replace").decode()
+
     def typed_resources(text: str | None) -> list[dict]:
         try:
             # int() refuses NaN and Infinity, which Python would accept although they are not JSON.
@@ -73,10 +76,11 @@ def _leaf_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             for (resource_type, shape), arrivals in arrivals_by_shape.items():
                 copies, earliest = len(arrivals), min(arrivals)
                 for (path, kind), count in Counter(shape).items():
-                    key = tuple(text.encode(errors="replace").decode() for text in (resource_type, path, json_types[kind]))
+                    key = (valid_text(resource_type), valid_text(path), json_types[kind])
                     total, holders, first_seen = tally.get(key, (0, 0, earliest))
                     tally[key] = (total + count * copies, holders + copies, min(first_seen, earliest))
             if tally:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, key + sums, strict=True)) for key, sums in tally.items()])
+                rows = [dict(zip(names, key + sums, strict=True)) for key, sums in tally.items()]
+                yield pa.RecordBatch.from_pylist(rows)
 
     return count_leaves

@@ -140,7 +140,8 @@ def labelled_details(bundles: DataFrame) -> DataFrame:
         return first(F.filter(f"resource.{values}", test))
 
     def extension(label: str) -> Column:
-        return first(first_that("extension", lambda item: item["url"].endswith(f"/{label}"))["extension"])["valueString"]
+        labelled = first_that("extension", lambda item: item["url"].endswith(f"/{label}"))
+        return first(labelled["extension"])["valueString"]
 
     def document(label: str) -> Column:
         return first_that("identifier", lambda item: item["system"].endswith(f"/{label}"))["value"]

@@ -20,10 +20,22 @@ def json_text(document: ColumnOrName, path: str = "$") -> Column:
 
 def json_string(value: ColumnOrName) -> Column:
     """The text of a JSON string; null for numbers, booleans and containers."""
-    return F.when(F.schema_of_variant(value) == "STRING", json_text(value))
+    # Of all JSON values, only a string can be read as bytes.
+    return F.try_variant_get(value, "$", "binary").cast("string")
 
 
 def json_number(value: ColumnOrName, as_type: str = "double") -> Column:
     """A JSON number as ``as_type``; null if it does not fit, and for text such as ``"12"``."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(value, "$", as_type))
+    return F.when(json_type(value) == "number", F.try_variant_get(value, "$", as_type))
+
+
+def json_type(value: ColumnOrName) -> Column:
+    """``string``, ``number``, ``boolean``, ``object`` or ``array``; null for a JSON null."""
+    opening = F.substring(json_text(value), 1, 1)
+    return (
+        F.when(json_string(value).isNotNull(), "string")
+        .when(opening.between("-", "9"), "number")
+        .when(opening.isin("t", "f"), "boolean")
+        .when(opening == "{", "object")
+        .when(opening == "[", "array")
+    )

@@ -53,3 +53,8 @@ def one_decimal(number: ColumnOrName) -> Column:
 def money_total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of the known amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+
+
+def disagree(value: ColumnOrName) -> Column:
+    """Aggregate: whether there is more than one distinct known value. Unlike counting them, this adds no shuffle."""
+    return ~F.min(value).eqNullSafe(F.max(value))

@@ -10,10 +10,18 @@ from carelake.sources.lake import LakeTable
 
 
 def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``<bundle_id>.json`` file at any depth, with its bytes unchanged, valid JSON or not."""
+    """One raw bundle row per ``.json`` file at any depth, with its bytes unchanged, valid JSON or not.
+
+    ``bundle_id`` is the file's name if that is a number, and otherwise a hash of its path.
+    """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     number = F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)\.json$", 1)
-    return files.select(number.try_cast("bigint").alias("bundle_id"), F.col("value").alias(RAW_JSON))
+    return files.select(
+        F.coalesce(number.try_cast("bigint"), F.xxhash64("_metadata.file_path")).alias("bundle_id"),
+        F.lit(None).cast("string").alias("sender"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias(RAW_JSON),
+    )
 
 
 def load_bundle_files(spark: SparkSession, folder: str, target: str) -> DataFrame:

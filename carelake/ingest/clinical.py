@@ -51,9 +51,10 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _column_totals(name: str, kind: str) -> Column:
     as_number = {"string": "length", "date": "unix_date", "timestamp": "unix_seconds"}.get(kind, "")
+    total = F.sum(F.expr(f"{as_number}(`{name}`)").cast("decimal(18,2)"))
     return F.struct(
         F.lit(name).alias("column_name"),
         F.expr("count(*) AS row_count"),
         F.expr(f"count(*) - count(`{name}`) AS null_count"),
-        F.expr(f"cast(coalesce(sum(cast({as_number}(`{name}`) AS decimal(18,2))), 0) AS {_CONTROL_TOTAL}) AS control_total"),
+        F.coalesce(total, F.lit(0)).cast(_CONTROL_TOTAL).alias("control_total"),
     )

@@ -41,7 +41,8 @@ def judge_files(files: DataFrame) -> DataFrame:
         .when(F.exists("_cells", _has_bad_date), "bad_date")
         .otherwise("ok")
     )
-    return split_files(files).withColumn("_cells", F.transform("records", cells_of)).withColumn("status", status).drop("_cells")
+    with_cells = split_files(files).withColumn("_cells", F.transform("records", cells_of))
+    return with_cells.withColumn("status", status).drop("_cells")
 
 
 def lake_rows(records: DataFrame, keep: list[str]) -> DataFrame:
@@ -52,8 +53,8 @@ def lake_rows(records: DataFrame, keep: list[str]) -> DataFrame:
 
 def scan_files(files: DataFrame) -> DataFrame:
     """Every record that fits its file's header, with cells assigned to the export's columns by name."""
-    records = explode_records(split_files(files)).where("fit")
-    return records.select("file_id", "record_no", *(cell(header).alias(name) for name, header in EXPORT_HEADERS.items()))
+    named = (cell(header).alias(name) for name, header in EXPORT_HEADERS.items())
+    return explode_records(split_files(files)).where("fit").select("file_id", "record_no", *named)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from carelake.sources.object_store import connect_object_store
 from carelake.sources.tables import read_table
 
 RAW_TABLE_NAME = "raw_patients"
+WAIT_SECONDS = 600
+LAKE_SCHEMA = "patient_id string, birth_date date, full_name string, GENDER string, RACE string"
 
 # The export's header for each column of the patients table.
 EXPORT_HEADERS = {
@@ -64,13 +66,13 @@ def refresh_patients(
     target: str,
     table_format: str = "parquet",
     table_name: str = RAW_TABLE_NAME,
-    wait_seconds: float = 600,
+    wait_seconds: float = WAIT_SECONDS,
     **csv_options,
 ) -> DataFrame:
     """Replace the patient table at ``target`` with the CSV export, and name it ``table_name`` for SQL users.
 
     The job waits for the export to land and fails on a missing column or a bad birth date. A failed run
-    leaves the earlier table and its name as they were, so it can simply be run again. It has no shuffle.
+    leaves the earlier table and its name as they were, so it can simply be run again.
     """
     connect_object_store(spark)
     wait_for_files(spark, export, wait_seconds)

@@ -57,7 +57,7 @@ def encounter_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _levels(history: DataFrame, origin: int, horizon: int) -> DataFrame:
-    """As seen at ``origin``: the ``recent`` monthly mean, the ``drift`` to the scaled older one, and the ``outcome``."""
+    """At ``origin``: the ``recent`` monthly mean, the ``drift`` to the scaled older one, and the ``outcome``."""
 
     def mean(start: int, length: int) -> Column:
         return F.sum(F.when(F.col("ahead").between(start, start + length - 1), F.col("actual")).otherwise(0)) / length

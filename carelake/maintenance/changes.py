@@ -20,7 +20,7 @@ from carelake.operators.skew import lookup
 from carelake.operators.temporal import as_of_join
 from carelake.sources.lake import LakeTable, publish
 from carelake.sources.tables import read_table, read_tables
-from carelake.workspace import checkpoint, new_folder
+from carelake.workspace import checkpoint_measuring, new_folder
 
 STATE_COLUMNS = ("birthdate", "first_name", "last_name", "gender", "race")
 DEFAULT_BUCKETS = 8
@@ -79,12 +79,12 @@ class MergedPatients:
             return Merge([], winners, winners.limit(0), winners.limit(0))
         stored = self.table.read(partitions=distinct_values(self._stored(updates), self._bucket))
         applied = known(stored, "update_id").select("patient_id", F.struct("changed_at", "update_id").alias("applied"))
-        incoming = checkpoint(
+        newer = (
             winners.join(applied, "patient_id", "left")
             .where("applied IS NULL OR applied < struct(changed_at, update_id)")
             .drop("applied")
         )
-        buckets = distinct_values(incoming, self._bucket)
+        incoming, buckets = checkpoint_measuring(newer, F.collect_set(self._bucket))
         changed_ids = incoming.select("patient_id", F.lit(True).alias("changed"))
         marked = lookup(self.table.read(partitions=buckets), changed_ids, ["patient_id"])
         superseded, kept = (marked.where(test).drop("changed") for test in ("changed", "changed IS NULL"))

@@ -23,8 +23,6 @@ def compact(table: LakeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
     verified, a few partitions at a time, so a stopped run keeps its progress and the table stays readable.
     """
     nothing, partition_by = table.read(partitions=[]), table.latest().partition_by
-    if partition_by is None:
-        raise ValueError(f"{table.location} is not a partitioned table")
     before = table.files_by_partition()
     sizes = {name: sum(file.size for file in files) for name, files in before.items()}
     needed = {name: max(math.ceil(size / target_file_bytes), 1) for name, size in sizes.items()}
@@ -37,8 +35,10 @@ def compact(table: LakeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
 
     after = table.files_by_partition()
     counts = [(name, len(files), len(after.get(name, []))) for name, files in before.items()]
-    report = constant_rows(table.spark, counts, f"`{partition_by}` string, files_before int, files_after int")
-    return report.withColumn(partition_by, F.col(partition_by).cast(nothing.schema[partition_by].dataType))
+    report = constant_rows(table.spark, counts, "name string, files_before int, files_after int")
+    if partition_by:
+        report = report.select(F.col("name").cast(nothing.schema[partition_by].dataType).alias(partition_by), "*")
+    return report.drop("name")
 
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:

@@ -15,7 +15,7 @@ from carelake.operators.skew import lookup
 from carelake.quality.checks import ChecksFailed
 from carelake.sources.lake import LakeTable, publish
 from carelake.sources.tables import read_table
-from carelake.workspace import checkpoint, side_by_side
+from carelake.workspace import checkpoint, checkpoint_counting, side_by_side
 
 # For each table that holds patients, the column with their id.
 PATIENT_COLUMNS = {
@@ -89,10 +89,10 @@ def deidentify(patients: DataFrame, secret: str, min_group_size: int = MIN_GROUP
     age_band = F.when(F.isnotnull("born"), F.least(band(age("born"), 10), F.lit(OLDEST_AGE_BAND)))
     traits = F.struct(age_band.alias("age_band"), "gender", F.substring("zip", 1, 1).alias("zip_area"))
     token = F.sha2(F.concat(F.lit(f"{secret}:"), "patient"), 256)
-    coarse = checkpoint(people(patients).select(token.alias("patient_token"), traits.alias("traits")))
+    coarse, size = checkpoint_counting(people(patients).select(token.alias("patient_token"), traits.alias("traits")))
     rare = coarse.groupBy("traits").count().where(F.col("count") < min_group_size)
     return (
-        lookup(coarse, rare, ["traits"])
+        lookup(coarse, rare, ["traits"], size=size)
         .selectExpr("patient_token", "if(count IS NULL, traits, NULL) AS released", "count IS NOT NULL AS suppressed")
         .select("patient_token", "released.*", "suppressed")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelake.operators.frames import constant_rows, known
 from carelake.operators.similarity import nearest_sets
 from carelake.sources.tables import read_table
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint_counting, checkpoint_measuring
 
 
 def diagnosis_sets(conditions: DataFrame) -> DataFrame:
@@ -23,14 +23,14 @@ def comorbidities(conditions: DataFrame, min_patients: int = 2) -> DataFrame:
 
     So patients who agree are counted together, and the tails of one long set go to different tasks.
     """
-    tails = checkpoint(
+    counted = (
         diagnosis_sets(conditions)
         .select("codes", F.posexplode("codes").alias("position", "code_a"))
         .groupBy("code_a", F.expr("slice(codes, position + 2, size(codes))").alias("later_codes"))
         .agg(F.count("*").alias("patients"), F.count_if(F.col("position") == 0).alias("whole_sets"))
     )
+    tails, everyone = checkpoint_measuring(counted, F.coalesce(F.sum("whole_sets"), F.lit(0)))
     singles = tails.groupBy("code_a").agg(F.sum("patients").alias("patients_a"))
-    everyone = tails.agg(F.sum("whole_sets")).scalar()
     return (
         tails.select("code_a", F.explode("later_codes").alias("code_b"), "patients")
         .groupBy("code_a", "code_b")
@@ -52,8 +52,7 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_sets(conditions: DataFrame, one_in: int = 500) -> DataFrame:
     """Every set of two or more codes that two patients, plus one in ``one_in`` of all patients, have."""
     spark = conditions.sparkSession
-    sets = checkpoint(diagnosis_sets(conditions).select("codes"))
-    everyone = sets.count()
+    sets, everyone = checkpoint_counting(diagnosis_sets(conditions).select("codes"))
     needed = 2 + everyone // one_in
     if everyone < needed:
         return constant_rows(spark, [], "codes string, size int, patients bigint, support double")

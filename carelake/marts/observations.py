@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import DAY_MICROS
-from carelake.functions.text import EXACT_READING, reading
+from carelake.functions.text import EXACT_READING, disagree, reading
 from carelake.marts.entities import MEASURE, readings
 from carelake.operators.frames import known
 from carelake.operators.temporal import covering_intervals, trailing_totals
@@ -37,7 +37,7 @@ def current_observations(observations: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("received_at", "value_text", "units", "encounter")).alias("last"),
             F.count("*").alias("deliveries"),
-            (~F.min("value_text").eqNullSafe(F.max("value_text"))).alias("corrected"),
+            disagree("value_text").alias("corrected"),
         )
         .select(
             *_OBSERVATION_KEY,

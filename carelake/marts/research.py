@@ -122,8 +122,9 @@ def research_model_export(spark: SparkSession, data_dir: str, lake: str | None =
         )
         for name, rows in exported.items()
     )
-    sources = stack(rows.selectExpr(f"'{name}' AS source_table", "count(*) AS source_rows") for name, rows in raw.items())
-    return sizes.join(sources, "source_table").select("table_name", "row_count", "persons", "source_table", "source_rows")
+    sources = stack(raw[name].selectExpr(f"'{name}' AS source_table", "count(*) AS source_rows") for name in raw)
+    listed = sizes.join(sources, "source_table")
+    return listed.select("table_name", "row_count", "persons", "source_table", "source_rows")
 
 
 def _concept(column: str, concepts: Mapping[str, int]) -> Column:

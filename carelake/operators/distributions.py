@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import band
 from carelake.operators.frames import known, share_of_total
 from carelake.operators.ordered import OrderedGroups, total
+from carelake.workspace import checkpoint_counting
 
 # Round bin widths: 1, 2, 5, 10, 20, 50 and so on.
 _BIN_WIDTHS = [digit * 10**power for power in range(18) for digit in (1, 2, 5)]
@@ -49,9 +50,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     ``occurrences`` counts a value's rows, ``at_or_below`` the key's non-null values up to it, and
     ``known`` all its non-null values. Unlike ``percentile``, this holds no key's values in one task.
     """
-    groups = OrderedGroups(rows, keys, [value])
+    counts, size = checkpoint_counting(rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences")))
+    groups = OrderedGroups(counts, keys, [value], size)
     own = F.when(F.isnotnull(value), F.col("occurrences")).otherwise(0)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
     ranked = groups.after(groups.before(counts, below=total(own)), above=total(own))
     at_or_below = F.col("below") + own
     return ranked.select(

@@ -23,6 +23,14 @@ def known(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out to all cores by a key with many values, ahead of a step that is costly per row.
+
+    Spark sizes tasks by the bytes they read, and would leave such work to a few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that has few by construction, such as a table's partition column."""
     return [row[0] for row in rows.select(column).distinct().collect()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.frames import constant_rows
 from carelake.operators.skew import lookup
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
 
 MAX_DIRECT_NODES = 1_000
 
@@ -22,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, 2020): each node merges into whichever of itself and its neighbours has the lowest hash.
     The graph shrinks by a constant factor per step, even along chains, and no neighbour list is built.
     """
-    edges = checkpoint(_simple(edges))
+    edges, size = checkpoint_counting(_simple(edges))
     merges: list[tuple[DataFrame, int]] = []
-    while size := edges.count():
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
+    while size:
+        seed = F.lit(len(merges))
+        lower = F.least(*(F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
         merged = checkpoint(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
             .groupBy("node")
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         relabelled = edges
         for end in "ab":
             relabelled = lookup(relabelled, merged.toDF(end, f"new_{end}"), [end], "inner", like=edges, size=size)
-        edges = checkpoint(_simple(relabelled.selectExpr("new_a AS a", "new_b AS b")))
+        edges, size = checkpoint_counting(_simple(relabelled.selectExpr("new_a AS a", "new_b AS b")))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -56,19 +57,17 @@ def follow_links(links: DataFrame) -> DataFrame:
     Both are null where the chain never ends. Each step jumps to the successor's successor, so a chain
     of n links takes log n steps. Once a step ends no chain, all that are left run into loops.
     """
-    chains = checkpoint(links.selectExpr("node", "successor AS last", "1L AS hops", "false AS ended"))
-    size = unended = chains.count()
-    while unended:
+    chains, size = checkpoint_counting(links.selectExpr("node", "successor AS last", "1L AS hops", "false AS ended"))
+    unended = size
+    while before := unended:
         onward = chains.toDF("last", "onward_last", "onward_hops", "onward_ended")
-        chains = checkpoint(
-            lookup(chains, onward, ["last"], size=size).selectExpr(
-                "node",
-                "coalesce(onward_last, last) AS last",
-                "hops + coalesce(onward_hops, 0) AS hops",
-                "coalesce(onward_ended, true) AS ended",
-            )
+        jumped = lookup(chains, onward, ["last"], size=size).selectExpr(
+            "node",
+            "coalesce(onward_last, last) AS last",
+            "hops + coalesce(onward_hops, 0) AS hops",
+            "coalesce(onward_ended, true) AS ended",
         )
-        before, unended = unended, chains.where("NOT ended").count()
+        chains, unended = checkpoint_measuring(jumped, F.count_if(~F.col("ended")))
         if unended == before:
             break
     return chains.selectExpr("node", "if(ended, last, NULL) AS last", "if(ended, hops, NULL) AS hops")
@@ -106,23 +105,23 @@ def _solve_page_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> Data
 
 def _iterate_page_rank(nodes: DataFrame, edges: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    steps = checkpoint(
+    steps, step_count = checkpoint_counting(
         lookup(edges, leaving, ["source"]).selectExpr("source AS node", "target", "weight / leaving AS chance")
     )
-    step_count = steps.count()
     scores = nodes.select("node", F.lit(1 / size).alias("score"))
     # The error shrinks at least by the damping factor per pass, so these passes always suffice.
     for _ in range(math.ceil(math.log(tolerance / 2, damping))):
         arriving = lookup(steps, scores, ["node"], "inner", size=step_count).select(
             F.col("target").alias("node"), (F.col("score") * F.col("chance") * damping).alias("inflow")
         )
-        state = checkpoint(
+        gathered = (
             scores.withColumn("inflow", F.lit(0.0))
             .unionByName(arriving, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.sum("inflow").alias("inflow"), F.max("score").alias("previous"))
         )
-        score = F.col("inflow") + (1 - state.agg(F.sum("inflow")).first()[0]) / size
+        state, followed = checkpoint_measuring(gathered, F.sum("inflow"))
+        score = F.col("inflow") + (1 - followed) / size
         scores = state.select("node", score.alias("score"))
         if state.agg(F.sum(F.abs(score - F.col("previous")))).first()[0] < tolerance:
             break

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName, column
 from carelake.operators.skew import slice_sample
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint, checkpoint_measuring
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,9 @@ class Running:
     combine: Callable[[Column, Column], Column]
     depends_on_order: bool = False
 
+    def over(self, window: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(window)
+
 
 def total(value: ColumnOrName) -> Running:
     """The sum, 0 over no rows."""
@@ -47,16 +50,16 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ascending in ``order``, nulls first.
 
     The cuts are drawn from ``like``, which needs those columns in about the distribution of the rows
-    to be scanned; the raw scan before any deduplication is the cheap choice. Rows that tie in
-    ``order`` share a slice and come in no fixed order, so collapse exact copies first.
+    to be scanned; the raw scan before any deduplication is the cheap choice. Pass its ``size`` if known.
+    Rows that tie in ``order`` share a slice and come in no fixed order, so collapse exact copies first.
 
     Scans may leave a helper column on their result, which lets the next scan reuse the shuffle.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None):
         self._keys, self._order = list(keys), list(order)
         self._slice = f"_slice_{uuid.uuid4().hex}"
-        self._cuts, self._most_cuts = self._find_cuts(like)
+        self._cuts, self._most_cuts = self._find_cuts(like, size)
 
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over the rows of the group that come before the row."""
@@ -66,19 +69,19 @@ class OrderedGroups:
         """Add each aggregate, taken over the rows of the group that come after the row."""
         return self._scan(rows, aggregates, backwards=True)
 
-    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
+    def _find_cuts(self, like: DataFrame, size: int | None) -> tuple[DataFrame | None, int]:
         places = like.select(F.struct(*self._keys).alias("_group"), F.struct(*self._order).alias("_place"))
-        sampled = slice_sample(places)
+        sampled = slice_sample(places, size)
         if sampled is None:
             return None, 0
         sample, per_slice = sampled
-        cuts = checkpoint(
+        cuts = (
             sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
             .where(F.col("_rank") % per_slice == 0)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
         )
-        return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        return checkpoint_measuring(cuts, F.coalesce(F.max(F.size("_cuts")), F.lit(0)))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by binary search in its group's cuts; null in a group without cuts."""
@@ -90,21 +93,20 @@ class OrderedGroups:
         for bit in reversed(range(self._most_cuts.bit_length())):
             further = number + 2**bit
             rows = rows.withColumn(self._slice, F.when(F.get("_cuts", further - 1) < place, further).otherwise(number))
-        return rows.drop("_group", "_cuts")
+        # The windows and the summaries both read these rows.
+        return checkpoint(rows.drop("_group", "_cuts"))
 
     def _scan(self, rows: DataFrame, aggregates: dict[str, Running], backwards: bool) -> DataFrame:
         if not self._most_cuts:
-            window = _earlier(self._keys, self._order, backwards)
-            return rows.withColumns(
-                {name: run.combine(run.aggregate(run.value).over(window), F.lit(None)) for name, run in aggregates.items()}
-            )
+            window, nothing = _earlier(self._keys, self._order, backwards), F.lit(None)
+            return rows.withColumns({name: run.combine(run.over(window), nothing) for name, run in aggregates.items()})
 
         rows = self._with_slice(rows)
         slice_keys = [*self._keys, self._slice]
         window = _earlier(slice_keys, self._order, backwards)
         carried = F.broadcast(self._carried(rows, aggregates, backwards))
         return (
-            rows.withColumns({name: run.aggregate(run.value).over(window) for name, run in aggregates.items()})
+            rows.withColumns({name: run.over(window) for name, run in aggregates.items()})
             .join(carried, F.struct(*slice_keys) == F.col("_carried_to"), "left")
             .withColumns({name: run.combine(F.col(name), F.col("_carried")[name]) for name, run in aggregates.items()})
             .drop("_carried_to", "_carried")

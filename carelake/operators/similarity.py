@@ -8,9 +8,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import top_per_key
+from carelake.operators.frames import spread, top_per_key
 from carelake.operators.skew import lookup
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint, checkpoint_counting
 
 MAX_EDITS = 2
 _SEGMENTS = 5
@@ -24,9 +24,9 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) ->
     reappear in the other text at nearly the same places (Li, Deng, Wang and Feng, 2011). Only distinct
     texts that share such a signature are compared, so even a huge block is spread over all tasks.
     """
-    owned = checkpoint(rows.select(*block, F.col(text).alias("text"), F.col(owner).alias("owner")).distinct())
+    owned, size = checkpoint_counting(rows.select(*block, text, owner).toDF(*block, "text", "owner").distinct())
     shared = owned.groupBy(*block).count().where("count > 1").drop("count")
-    texts = lookup(owned.drop("owner"), shared, block, "inner").distinct()
+    texts = spread(lookup(owned.drop("owner"), shared, block, "inner", size=size).distinct(), "text", *block)
 
     def signed(layouts: list[tuple[int, int, int, int]], name: str) -> DataFrame:
         choices = ", ".join(f"struct{layout}" for layout in layouts)
@@ -69,8 +69,9 @@ def _signature() -> str:
         begin, end = (f"int({length} * ({segment}) div {_SEGMENTS})" for segment in (start, stop))
         return f"substr(text, {begin} + {moved} + 1, {end} - {begin})"
 
-    parts = (part("0", "first", "0"), part("first + 1", "second", "shift"), part("second + 1", f"{_SEGMENTS}", "growth"))
-    return f"xxhash64(first, second, {length}, {', '.join(parts)})"
+    before, between = part("0", "first", "0"), part("first + 1", "second", "shift")
+    after = part("second + 1", str(_SEGMENTS), "growth")
+    return f"xxhash64(first, second, {length}, {before}, {between}, {after})"
 
 
 def nearest_sets(sets: DataFrame, neighbours: int) -> DataFrame:
@@ -82,8 +83,11 @@ def nearest_sets(sets: DataFrame, neighbours: int) -> DataFrame:
     its items, which keeps the work linear but may miss a neighbour. ``items`` must be sorted and distinct.
     """
     wanted = neighbours + 1
-    sets = checkpoint(sets.select("owner", F.transform("items", lambda item: F.xxhash64(item)).alias("items")))
-    filed = top_per_key(sets, ["items"], ["owner"], wanted).withColumn("subset", F.explode(_subset_hashes("items")))
+    hashes = F.transform("items", lambda item: F.xxhash64(item))
+    sets, size = checkpoint_counting(sets.select("owner", hashes.alias("items")))
+    # Of many owners of one set, a few are enough to stand for all as neighbours.
+    delegates = checkpoint(spread(top_per_key(sets, ["items"], ["owner"], wanted), "owner"))
+    filed = delegates.withColumn("subset", F.explode(_subset_hashes("items")))
     smallest = (
         top_per_key(filed, ["subset"], [F.size("items"), "owner"], wanted)
         .groupBy("subset")
@@ -92,17 +96,17 @@ def nearest_sets(sets: DataFrame, neighbours: int) -> DataFrame:
     )
     best = (
         lookup(filed.where("place = 1"), smallest, ["subset"], "inner")
-        .select("items", F.inline("candidates"))
+        .select("owner", "items", F.inline("candidates"))
         .withColumn("shared", F.size(F.array_intersect("items", "theirs")))
-        .selectExpr("items", "-shared / (size(items) + size(theirs) - shared) AS remoteness", "neighbour")
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("items").orderBy("remoteness", "neighbour")))
+        .selectExpr("owner", "items", "-shared / (size(items) + size(theirs) - shared) AS remoteness", "neighbour")
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy("owner").orderBy("remoteness", "neighbour")))
         .where(F.col("rank") <= wanted)
         .groupBy("items")
         .agg(F.sort_array(F.collect_set(F.struct("remoteness", "neighbour"))).alias("best"))
     )
     others = F.slice(F.filter("best", lambda found: found["neighbour"] != F.col("owner")), 1, neighbours)
     return (
-        lookup(sets, best, ["items"], "inner")
+        lookup(sets, best, ["items"], "inner", size=size)
         .select("owner", F.posexplode(others).alias("index", "found"))
         .selectExpr("owner", "found.neighbour", "index + 1 AS place", "-found.remoteness AS similarity")
     )

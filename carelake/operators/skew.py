@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint_counting
 
 ROWS_PER_SLICE_SETTING = "spark.carelake.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -47,8 +47,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` (left or inner) to a ``dimension`` that has at most one row per key.
 
-    A dimension counted to be small is broadcast. Otherwise the facts of hot keys, null included,
-    stay where they are and get their few dimension rows by broadcast, and only the rest are shuffled.
+    A dimension counted to be small is broadcast. Otherwise the hot keys, null included, are salted:
+    their facts are spread over one task per slice, and each such task gets a copy of the dimension row.
     ``like`` is a cheaper frame with about the keys of ``facts``, such as the scan behind them.
     """
     on = list(on)
@@ -56,15 +56,22 @@ def lookup(
     if sampled is None:
         return facts.join(dimension, on, how)
 
-    dimension = checkpoint(dimension)
-    if dimension.count() <= rows_per_slice(facts.sparkSession):
+    dimension, dimension_rows = checkpoint_counting(dimension)
+    if dimension_rows <= rows_per_slice(facts.sparkSession):
         return facts.join(F.broadcast(dimension), on, how)
 
     sample, per_slice = sampled
-    frequent = sample.groupBy(F.struct(*on).alias("_hot")).count().where(F.col("count") >= per_slice)
-    hot = F.broadcast(checkpoint(frequent.select("_hot")))
-    if hot.isEmpty():
+    slices = sample.groupBy(F.struct(*on).alias("_hot")).agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
+    hot, hot_keys = checkpoint_counting(slices.where("_slices > 1"))
+    if not hot_keys:
         return facts.join(dimension, on, how)
-    is_hot = F.struct(*on) == F.col("_hot")
-    hot_part = facts.join(hot, is_hot, "semi").join(F.broadcast(dimension.join(hot, is_hot, "semi")), on, how)
-    return facts.join(hot, is_hot, "anti").join(dimension, on, how).unionByName(hot_part)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        # Each hot key fills a slice, so there are at most MAX_SLICES of them.
+        marked = rows.join(F.broadcast(hot), F.struct(*on) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
+
+    # Salting by partition also parts exact copies and, unlike a random salt, is the same when a task is retried.
+    spread_facts = salted(facts, "spark_partition_id() % coalesce(_slices, 1)")
+    copies = salted(dimension, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return spread_facts.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.operators.frames import known, stack
 from carelake.operators.ordered import OrderedGroups, nearest, total
 from carelake.operators.skew import lookup
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint, checkpoint_measuring
 
 
 def as_of_join(
@@ -107,7 +107,7 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
             intervals=total(visits - F.col("event")),
         )
     )
-    blocks = checkpoint(
+    covers = (
         swept.where(~is_point)
         .groupBy("key", "id", "start")
         .agg(F.min("number").alias("low"), F.max("number").alias("high"))
@@ -119,7 +119,7 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("key", "level", "block")
         .agg(F.min(F.struct((-F.unix_micros("start")).alias("earliness"), "id")).alias("best"))
     )
-    top_level = blocks.agg(F.max("level")).first()[0] or 0
+    blocks, top_level = checkpoint_measuring(covers, F.coalesce(F.max("level"), F.lit(0)))
     probes = (
         swept.where(is_point)
         .select("key", "at", "copies", "intervals", "number")

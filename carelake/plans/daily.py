@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, publish_staged_patients
 from carelake.functions.dates import REPORT_YEAR
-from carelake.ingest.patients import refresh_patients
+from carelake.ingest.patients import WAIT_SECONDS, refresh_patients
 from carelake.quality.checks import run_checks
 from carelake.reports.demographics import dashboard
-from carelake.sources.lake import Batch, LakeTable
+from carelake.sources.lake import Batch, LakeTable, publish_all
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class DailyRun:
     lake: str
     run_id: str
     as_of_year: int = REPORT_YEAR
-    wait_seconds: float = 600
+    wait_seconds: float = WAIT_SECONDS
     retry_delay_seconds: float = 300
 
     def run(self, through: str = STAGES[-1]) -> DataFrame:
@@ -47,8 +47,8 @@ class DailyRun:
             if record.latest().holds(Batch(stage)):
                 continue
             metrics = self._with_one_retry(stage, job)
-            rows = metrics.unpivot([], metrics.columns, "metric", "value")
-            record.append(rows.select(F.lit(stage).alias("stage"), "metric", F.col("value").cast("double")), Batch(stage))
+            rows = metrics.withColumn("stage", F.lit(stage)).unpivot("stage", metrics.columns, "metric", "value")
+            record.append(rows.withColumn("value", F.col("value").cast("double")), Batch(stage))
         return record.read()
 
     def _with_one_retry(self, stage: str, job: Callable[[], DataFrame]) -> DataFrame:
@@ -74,8 +74,9 @@ class DailyRun:
         )
 
     def _report(self) -> DataFrame:
-        figures = self._table("report_figures").replace(dashboard(self.spark, f"{self.lake}/patients", self.as_of_year).figures)
-        return figures.read().selectExpr(
+        shown = dashboard(self.spark, f"{self.lake}/patients", self.as_of_year)
+        stored = publish_all({"report_figures": shown.figures, "report_preview": shown.preview}, self.lake)
+        return stored["report_figures"].selectExpr(
             "max(value) FILTER (WHERE section = 'total') AS total_patients",
             "max(value) FILTER (WHERE section = 'average_age') AS average_age",
         )

@@ -101,7 +101,8 @@ def _failures(check: Check, rows: DataFrame) -> str:
 def require(rows: DataFrame, checks: Sequence[Check]) -> None:
     """Raise ``ChecksFailed``, naming every failed check, unless all pass."""
     if failed := run_checks(rows, checks).where("NOT passed").collect():
-        raise ChecksFailed("; ".join(f"{row.check_name}({row.column_name}): {row.failures} failure(s)" for row in failed))
+        complaints = (f"{row.check_name}({row.column_name}): {row.failures} failure(s)" for row in failed)
+        raise ChecksFailed("; ".join(complaints))
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
@@ -115,17 +116,14 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 def orphans(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
     """One row per foreign key with its null and orphaned rows. Values are counted before they are joined."""
     spark = next(iter(tables.values())).sparkSession
-    reports = [constant_rows(spark, [(key.table, key.column) for key in keys], "child_table string, child_column string")]
+    every_key = [(key.table, key.column) for key in keys]
+    reports = [constant_rows(spark, every_key, "child_table string, child_column string")]
     for parent in dict.fromkeys(key.parent for key in keys):
-        values = stack(
-            tables[key.table].select(
-                F.lit(key.table).alias("child_table"), F.lit(key.column).alias("child_column"), F.col(key.column).alias("id")
-            )
-            for key in keys
-            if key.parent == parent
-        )
-        known = tables[parent].select("id").distinct().withColumn("known", F.lit(True))
-        reports.append(values.groupBy(*values.columns).count().join(known, "id", "left"))
+        children = [key for key in keys if key.parent == parent]
+        labelled = (tables[key.table].select(F.lit(key.table), F.lit(key.column), key.column) for key in children)
+        values = stack(rows.toDF("child_table", "child_column", "id") for rows in labelled)
+        parents = tables[parent].select("id").distinct().withColumn("known", F.lit(True))
+        reports.append(values.groupBy(*values.columns).count().join(parents, "id", "left"))
     orphan = "id IS NOT NULL AND known IS NULL"
     return (
         stack(reports)

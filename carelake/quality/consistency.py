@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from carelake.fhir.bundles import read_bundle_table
 from carelake.fhir.patients import staged_patients
 from carelake.functions.dates import utc_day
-from carelake.functions.text import empty_to_null, non_empty
+from carelake.functions.text import disagree, empty_to_null, non_empty
 from carelake.marts.entities import people
 from carelake.operators.frames import labels_where, stack
 from carelake.operators.skew import lookup
 from carelake.quality.checks import ForeignKey, orphans, unaccepted_values
 from carelake.sources.tables import read_table, read_tables
 
+_EVENTS = ("observations", "conditions", "medications")
+
 FOREIGN_KEYS = (
-    *(ForeignKey(table, "patient", "patients") for table in ("encounters", "observations", "conditions", "medications")),
-    *(ForeignKey(table, "encounter", "encounters") for table in ("observations", "conditions", "medications")),
+    *(ForeignKey(table, "patient", "patients") for table in ("encounters", *_EVENTS)),
+    *(ForeignKey(table, "encounter", "encounters") for table in _EVENTS),
     *(ForeignKey(table, "payer", "payers") for table in ("encounters", "medications")),
     ForeignKey("encounters", "organization", "organizations"),
 )
@@ -85,16 +87,12 @@ def encounter_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(patients: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Per patient id, its rows on either side and whether they conflict.
-
-    Both sides meet in one aggregation; a field conflicts if its smallest and greatest values differ.
-    """
+    """Per patient id, its rows on either side and whether they conflict. Both sides meet in one aggregation."""
     fields = ("birth", "name", "gender")
-    exported = patients.replace(FHIR_GENDERS, subset=["gender"]).selectExpr("id", "birthdate", "last_name", "gender", "true")
+    recoded = patients.replace(FHIR_GENDERS, subset=["gender"])
+    exported = recoded.selectExpr("id", "birthdate", "last_name", "gender", "true")
     staged = staged_patients(bundles).selectExpr("patient_id", "birth_date", "last_name", "gender", "false")
-    conflicts = (
-        (~F.min(empty_to_null(field)).eqNullSafe(F.max(empty_to_null(field)))).alias(f"{field}_conflict") for field in fields
-    )
+    conflicts = (disagree(empty_to_null(field)).alias(f"{field}_conflict") for field in fields)
     status = (
         F.when(F.col("fhir_rows") == 0, "csv_only")
         .when(F.col("csv_rows") == 0, "fhir_only")

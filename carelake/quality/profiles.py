@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import read_bundle_table
 from carelake.fhir.patients import staged_patients
-from carelake.functions.dates import DAY_SECONDS, DAY_SHAPE, PARTIAL_DATE, REPORT_DAY, real_day, seconds_between, utc_month
+from carelake.functions.dates import (
+    DAY_SECONDS,
+    DAY_SHAPE,
+    PARTIAL_DATE,
+    REPORT_DAY,
+    real_day,
+    seconds_between,
+    utc_month,
+)
 from carelake.functions.text import EXACT_READING, empty_to_null, matches
 from carelake.marts.entities import MEASURE, readings
 from carelake.operators.distributions import exact_quantile, ranked_values
@@ -24,7 +32,11 @@ from carelake.sources.tables import read_table, read_tables
 EVENT_TIMES = {"encounters": "stop_time", "observations": "observed_at", "patient_updates": "changed_at"}
 
 # The key columns in which placeholders tend to pile up.
-KEY_COLUMNS = {"observations": ("patient", "encounter"), "encounters": ("patient", "organization"), "patients": ("ssn",)}
+KEY_COLUMNS = {
+    "observations": ("patient", "encounter"),
+    "encounters": ("patient", "organization"),
+    "patients": ("ssn",),
+}
 
 
 def date_forms(sources: Mapping[str, DataFrame], today: date = REPORT_DAY) -> DataFrame:
@@ -61,7 +73,8 @@ def birth_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Gaps, exact cardinality, lengths and the commonest value of every column, from one scan."""
     counts = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = constant_rows(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, count bigint")
+    zeros = [(name, 0) for name in rows.columns]
+    every_column = constant_rows(rows.sparkSession, zeros, "column_name string, count bigint")
     return (
         stack([counts, every_column])
         .withColumn("filled", empty_to_null("value"))
@@ -92,11 +105,12 @@ def dominant_values(rows: DataFrame, columns: Mapping[str, str], min_share: floa
     ``columns`` maps the names to report to column names. Estimates are off by less than a tenth of
     ``min_share`` of the rows, and the cut lies that far below it, so no such value is missed.
     """
-    cut, tracked = 0.9 * min_share, math.ceil(40 / min_share)
+    cut = 0.9 * min_share
+    listed, tracked = math.ceil(2 / cut), math.ceil(40 / min_share)
     sketches = (
         F.struct(
             F.lit(label).alias("source_column"),
-            F.expr(f"approx_top_k(`{name}`, {math.ceil(2 / cut)}, {tracked}) FILTER (WHERE `{name}` IS NOT NULL) AS top"),
+            F.expr(f"approx_top_k(`{name}`, {listed}, {tracked}) FILTER (WHERE `{name}` IS NOT NULL) AS top"),
             F.count(name).alias("n"),
         )
         for label, name in columns.items()
@@ -121,10 +135,11 @@ def outliers(observations: DataFrame, reach: int = 3) -> DataFrame:
     """The readings more than ``reach`` interquartile ranges outside the exact quartiles of their measure."""
     values = readings(observations, EXACT_READING).select("patient", "observed_at", *MEASURE, "value")
     lower, upper = exact_quantile("value", Fraction(1, 4)), exact_quantile("value", Fraction(3, 4))
+    margin = reach * (upper - lower)
     fences = (
         ranked_values(values, MEASURE, "value")
         .groupBy(*MEASURE)
-        .agg((lower - reach * (upper - lower)).alias("low_fence"), (upper + reach * (upper - lower)).alias("high_fence"))
+        .agg((lower - margin).alias("low_fence"), (upper + margin).alias("high_fence"))
     )
     amounts = (F.col(name).cast("decimal(20,6)") for name in ("value", "low_fence", "high_fence"))
     return (
@@ -142,10 +157,8 @@ def observation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_delays(feeds: Mapping[str, DataFrame], allowed_seconds: int = DAY_SECONDS) -> DataFrame:
     """Per feed and month of arrival, the exact spread of the seconds from ``event_time`` to ``received_at``."""
     keys = ["source", "received_month"]
-    lags = stack(
-        rows.select(F.lit(source), utc_month("received_at"), seconds_between("event_time", "received_at")).toDF(*keys, "lag")
-        for source, rows in feeds.items()
-    )
+    month, lag = utc_month("received_at"), seconds_between("event_time", "received_at")
+    lags = stack(rows.select(F.lit(source), month, lag).toDF(*keys, "lag") for source, rows in feeds.items())
     return (
         ranked_values(lags, keys, "lag")
         .groupBy(*keys)
@@ -162,6 +175,8 @@ def landing_delays(feeds: Mapping[str, DataFrame], allowed_seconds: int = DAY_SE
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's rows land, and how many miss the daily refresh."""
-    return landing_delays(
-        {name: read_table(spark, data_dir, name).withColumnRenamed(time, "event_time") for name, time in EVENT_TIMES.items()}
-    )
+    feeds = {
+        name: read_table(spark, data_dir, name).withColumnRenamed(time, "event_time")
+        for name, time in EVENT_TIMES.items()
+    }
+    return landing_delays(feeds)

@@ -15,7 +15,8 @@ BIRTH_YEARS = f"SELECT patient_id, birth_date, birth_year FROM {AGED}"
 
 PATIENT_AGES = f"SELECT patient_id, birth_date, age FROM {AGED}"
 
-GENDER_DISTRIBUTION = f'SELECT "GENDER", count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM {LAKE} GROUP BY 1'
+GENDER_DISTRIBUTION = f"""
+    SELECT "GENDER", count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM {LAKE} GROUP BY 1"""
 
 AGE_HISTOGRAM = f"""
     WITH widths AS (

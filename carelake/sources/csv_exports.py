@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 from carelake.functions.dates import instant, or_fail, real_day
 from carelake.functions.text import empty_to_null, matches
 from carelake.operators.frames import stack
-from carelake.sources.files import FileSystem
+from carelake.sources.csv_records import read_records
+from carelake.sources.files import DataFile, FileSystem
+
+TASK_BYTES = 2 * 1024**3
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim cells when writing.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,30 +25,39 @@ _HEADER_READERS = 32
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], infer: bool = True, schema: T.StructType | None = None, **options
+    spark: SparkSession, path: str | list[str], infer: bool = True, schema: str | None = None, **options
 ) -> DataFrame:
     """CSV files that share one header, with detected column types unless ``infer`` is off.
 
-    Cells may hold line breaks, which makes each file one task. Pass ``multiLine=False`` for files
-    known to have none, so that Spark can split them.
+    Cells may hold line breaks, which makes each file one task. For very large files use ``read_export``,
+    or pass ``multiLine=False`` if they are known to have none.
     """
     return spark.read.options(**(_DIALECT | _STRICT | options)).csv(path, schema=schema, inferSchema=infer)
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str], **options) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",", task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """The named columns of an export as text, with empty cells as null.
 
     An export is a file or a folder of files. Their headers may differ in order, case and extra
-    columns, but a file that lacks one of ``columns`` fails before any row is read.
+    columns, but a file that lacks one of ``columns`` fails before any row is read. A file of more
+    than ``task_bytes`` is read by many tasks at once.
     """
     parts = []
-    for header, files in _files_by_header(spark, path, options.get("sep", ",")).items():
-        known = [name.lower() for name in header]
-        if missing := [name for name in columns if name.lower() not in known]:
-            raise ValueError(f"{files[0]} lacks the required column(s) {', '.join(missing)}")
-        positional = T.StructType([T.StructField(f"cell_{index}", T.StringType()) for index in range(len(header))])
-        cells = read_csv(spark, files, infer=False, schema=positional, enforceSchema=True, **options)
-        parts.append(cells.select(*(empty_to_null(f"cell_{known.index(name.lower())}") for name in columns)))
+    for header_line, files in _files_by_header(spark, path).items():
+        header = [name.lower() for name in next(csv.reader([header_line], delimiter=sep))]
+        if missing := [name for name in columns if name.lower() not in header]:
+            raise ValueError(f"{files[0].path} lacks the required column(s) {', '.join(missing)}")
+        positional = ", ".join(f"cell_{index} string" for index in range(len(header)))
+        paths = [file.path for file in files]
+        # In a file with CRLF line ends, Spark's reader would turn those inside cells into LF.
+        if header_line.endswith("\r") or max(file.size for file in files) > task_bytes:
+            parsed = F.from_csv("record", positional, _DIALECT | {"mode": "FAILFAST", "sep": sep})
+            cells = read_records(spark, paths, header_line).select(F.inline(F.array(parsed)))
+        else:
+            cells = read_csv(spark, paths, infer=False, schema=positional, enforceSchema=True, sep=sep)
+        parts.append(cells.select(*(empty_to_null(f"cell_{header.index(name.lower())}") for name in columns)))
     return stack(part.toDF(*columns) for part in parts)
 
 
@@ -76,14 +88,13 @@ def _typed(field: T.StructField) -> Column:
     return or_fail(value, text, f"Column {field.name} holds a value that is not a {kind.simpleString()}")
 
 
-def _files_by_header(spark: SparkSession, path: str, separator: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[DataFile]]:
     system = FileSystem(spark, path)
-    files = [file.path for file in system.data_files(path) if file.size]
+    files = [file for file in system.data_files(path) if file.size]
     if not files:
         raise ValueError(f"The export at {path} has no header")
-    groups: dict[tuple[str, ...], list[str]] = {}
+    groups: dict[str, list[DataFile]] = {}
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(files, pool.map(system.first_line, files), strict=True):
-            header = next(csv.reader([(line or "").removeprefix("\N{BYTE ORDER MARK}")], delimiter=separator))
-            groups.setdefault(tuple(header), []).append(file)
+        for file, line in zip(files, pool.map(system.first_line, (file.path for file in files)), strict=True):
+            groups.setdefault(line, []).append(file)
     return groups

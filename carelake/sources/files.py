@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -52,18 +54,21 @@ class FileSystem:
 
     def data_files(self, path: str) -> list[DataFile]:
         """The file at ``path`` or the files directly inside it, without markers such as ``_SUCCESS``."""
-        listing = self._system.listStatus(self._path(path))
-        files = (DataFile(status.getPath().toString(), status.getLen()) for status in listing if status.isFile())
-        return sorted(file for file in files if not file.path.rpartition("/")[2].startswith(("_", ".")))
+        return _data_files(self._system.listStatus(self._path(path)))
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file, which may be compressed; ``None`` if the file is empty."""
+    def empty_files(self, folder: str) -> list[str]:
+        """The paths of the data files of no bytes."""
+        listing = self._system.listStatus(self._path(folder))
+        return [file.path for file in _data_files(status for status in listing if not status.getLen())]
+
+    def first_line(self, path: str) -> str:
+        """The text before the first line feed of a UTF-8 file, which may be compressed."""
         file = self._path(path)
-        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(file)
+        codec = self._codecs.getCodec(file)
         with closing(self._system.open(file)) as stream:
-            text = self._java("java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
-            with closing(self._java("java.io.BufferedReader")(text)) as lines:
-                return lines.readLine()
+            scanner = self._java("java.util.Scanner")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            with closing(scanner):
+                return (scanner.findWithinHorizon(r"[^\n]*", 0) or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
@@ -76,11 +81,20 @@ class FileSystem:
             stream.write(text.encode())
         self.rename(draft, path)
 
+    @cached_property
+    def _codecs(self):
+        return self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
     def _java(self, name: str):
         return getattr(self._jvm, name)
 
 
-def wait_for_files(spark: SparkSession, path: str, timeout_seconds: float = 600, poll_seconds: float = 10) -> None:
+def _data_files(listing: Iterable) -> list[DataFile]:
+    files = (DataFile(status.getPath().toString(), status.getLen()) for status in listing if status.isFile())
+    return sorted(file for file in files if not file.path.rpartition("/")[2].startswith(("_", ".")))
+
+
+def wait_for_files(spark: SparkSession, path: str, timeout_seconds: float, poll_seconds: float = 10) -> None:
     """Wait until ``path`` is a file, or a folder of files that no Spark job is still writing."""
     system = FileSystem(spark, path)
     deadline = time.monotonic() + timeout_seconds

@@ -6,6 +6,7 @@ to a new folder, and only then does a small version file name the folders that m
     patients/_versions/00000002.json
     patients/data/write=<unique>/[<partition column>=<value>/]part-*.parquet
 
+Spark reads and writes all data; this only stands in for a table format where no connector is installed.
 A failed write is never seen, earlier versions stay readable, and since all paths are relative the
 table can be moved. A table has one writer at a time. Nothing is deleted here: ``retired_folders``
 tells a retention job what it may remove.
@@ -75,6 +76,13 @@ class LakeTable:
     def exists(self) -> bool:
         return self._has_version(1)
 
+    def create(self, columns: str) -> LakeTable:
+        """Publish the table without rows, unless it exists."""
+        if not self.exists():
+            schema = StructType.fromDDL(columns).jsonValue()
+            self._commit(Version(1, self._file_format or Version.file_format, schema, self._partition_by))
+        return self
+
     def latest(self) -> Version:
         """The newest version; its number is 0 if nothing was published yet."""
         beyond = 1
@@ -113,7 +121,7 @@ class LakeTable:
             self._commit(dataclasses.replace(newest, number=newest.number + 1, oldest_readable=newest.number + 1))
 
     def files_by_partition(self) -> dict[str, list[DataFile]]:
-        """The data files of a partitioned table, by partition value."""
+        """The data files by partition value, which is empty text in an unpartitioned table."""
         files: dict[str, list[DataFile]] = {}
         for folder in self.latest().folders:
             files.setdefault(_partition(folder), []).extend(self._files.data_files(self._data(folder)))
@@ -205,7 +213,7 @@ class LakeTable:
 
 
 def _partition(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return unquote(folder.partition("/")[2].partition("=")[2])
 
 
 def _within(folders: list[str], partitions: Iterable) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators.frames import spread
 from carelake.sources.files import FileSystem
 from carelake.sources.lake import LakeTable
 
@@ -58,5 +59,5 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     system = FileSystem(spark, path)
     if system.exists(path) and system.size(path) < _SMALLEST_SPLIT_BYTES * cores / 2:
-        return rows.repartition(cores, rows.columns[0])
+        return spread(rows, rows.columns[0])
     return rows

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.ingest.deliveries import judge_files, lake_rows
-from carelake.operators.frames import constant_rows
+from carelake.ingest.patients import LAKE_SCHEMA
+from carelake.operators.frames import constant_rows, stack
 from carelake.sources.csv_documents import explode_records
 from carelake.sources.files import FileSystem
 from carelake.sources.lake import Batch, LakeTable, append_all
@@ -17,40 +20,37 @@ from carelake.workspace import cached
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def ingest_arrivals(spark: SparkSession, landing: str, folder: str, every: str | None = None) -> StreamingQuery:
+def base_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def ingest_arrivals(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    every: str | None = None,
+    name_of: Callable[[Column], Column] = base_name,
+) -> StreamingQuery:
     """Append each new file's rows to ``<folder>/patients`` exactly once, or list it in ``refused_files``.
 
-    A file is refused whole for any fault in its quoting, header, records or birth dates. Move files
-    into ``landing`` once they are complete, each under a name of its own. A prefix such as ``17~`` may
-    tell deliveries of the same name apart; ``file_name`` leaves it out and undoes percent-encoding.
+    A file is refused whole for any fault in its quoting, header, records or birth dates. Move files into
+    ``landing`` once they are complete, each under a name of its own. ``name_of`` turns a file's path
+    into the ``file_name`` that its rows carry.
     """
-
-    def load(files: DataFrame, batch: Batch | None) -> None:
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
-        with cached(judge_files(files.select("path", _delivered_name(), text))) as judged:
+    LakeTable(spark, f"{folder}/patients").create(f"{LAKE_SCHEMA}, file_name string")
+    refused = LakeTable(spark, f"{folder}/refused_files").create("path string, file_name string, status string")
+
+    def load(files: DataFrame, batch: Batch) -> None:
+        texts = [files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))]
+        # A file of no bytes starts a batch like any other, but Spark gives no row for it.
+        if empty := FileSystem(spark, landing).empty_files(landing):
+            texts.append(constant_rows(spark, zip(empty), "path string").join(refused.read(), "path", "anti"))
+        with cached(judge_files(stack(texts).withColumn("file_name", name_of(F.col("path"))))) as judged:
             outputs = {
                 "patients": lake_rows(explode_records(judged.where("status = 'ok'")), ["file_name"]),
                 "refused_files": judged.where("status <> 'ok'").select("path", "file_name", "status"),
             }
             append_all(outputs, folder, batch)
 
-    if not LakeTable(spark, f"{folder}/patients").exists():
-        load(constant_rows(spark, [], _FILE_SCHEMA), None)
-    _refuse_empty_files(LakeTable(spark, f"{folder}/refused_files"), landing)
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE).load(landing)
     return start(files, load, folder, every)
-
-
-def _delivered_name() -> Column:
-    name = F.regexp_extract("path", r"/(?:-?[0-9]+~)?([^/]*)\z", 1)
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("file_name")
-
-
-def _refuse_empty_files(refused: LakeTable, landing: str) -> None:
-    """Spark's file sources never show a file of no bytes, so these are found by listing at each start."""
-    empty = [(file.path,) for file in FileSystem(refused.spark, landing).data_files(landing) if not file.size]
-    if empty:
-        paths = constant_rows(refused.spark, empty, "path string")
-        unseen = paths.join(refused.read(), "path", "anti") if refused.exists() else paths
-        if not unseen.isEmpty():
-            refused.append(unseen.select("path", _delivered_name(), F.lit("empty").alias("status")))

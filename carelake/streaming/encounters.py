@@ -1,29 +1,23 @@
-"""Following the encounter feed: daily figures, and the join with the observation feed."""
+"""Following the encounter feed: daily figures that late rows correct."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.functions.dates import DAY_MICROS, utc_day
 from carelake.functions.text import money_total
 from carelake.maintenance.incremental import merge_encounter_load
-from carelake.operators.frames import constant_rows, known, stack
+from carelake.operators.frames import known, stack
 from carelake.sources.lake import Batch, LakeTable
-from carelake.sources.tables import SCHEMAS
-from carelake.streaming.feeds import start, start_stateful
+from carelake.streaming.feeds import start
 
 LATE_AFTER_DAYS = 7
-MATCH_WITHIN_HOURS = 168
-
-# The column that holds the encounter id in each feed.
-_ENCOUNTER_ID = {"observations": "encounter", "encounters": "id"}
-_END_OF_TIME = "9999-01-01T00:00:00Z"
 
 
 def count_daily_encounters(encounters: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep encounters and cost per UTC day and class in ``<folder>/daily``; undated rows go to ``undated_encounters``.
+    """Keep encounters and cost per UTC day and class in ``<folder>/daily``, and set ``undated_encounters`` aside.
 
     A copy may come any time later, so the ids cannot be held as state that expires. They are kept in the
     month-partitioned table ``encounters``, and each batch recounts only the months that it touches.
@@ -51,49 +45,3 @@ def daily_figures(encounters: DataFrame) -> DataFrame:
         F.count_if(is_late).alias("late_encounters"),
         money_total("total_claim_cost").alias("total_cost"),
     )
-
-
-def join_observations_to_encounters(
-    observations: DataFrame,
-    encounters: DataFrame,
-    folder: str,
-    every: str | None = None,
-    disorder: str = "1 day",
-    salts: int = 4,
-) -> StreamingQuery:
-    """Append each observation that names an encounter to ``<folder>/joined``, ``matched`` if that landed within a week.
-
-    Either side may land first. Each feed must come in order of ``received_at``, give or take ``disorder``;
-    the state then holds about a week of both. An unmatched observation appears once its week has passed,
-    or once both feeds have delivered their ``end_of_feed``. Each encounter is kept under ``salts`` keys,
-    so that one with very many observations does not fill a single state partition.
-    """
-    reading = ["encounter", "patient", "observed_at", "code", "value_text"]
-    readings = (
-        observations.withWatermark("received_at", disorder)
-        .where("encounter IS NOT NULL")
-        .select(*reading, "received_at", F.pmod(F.hash(*reading, "received_at"), F.lit(salts)).alias("salt"))
-    )
-    visits = (
-        encounters.selectExpr("id", "encounter_class", "organization", "received_at AS landed_at")
-        .withWatermark("landed_at", disorder)
-        .dropDuplicates(["id", "landed_at"])
-        .withColumn("visit_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    week = f"INTERVAL {MATCH_WITHIN_HOURS} HOURS"
-    in_time = F.expr(f"landed_at >= received_at - {week} AND landed_at <= received_at + {week}")
-    joined = readings.join(visits, F.expr("encounter = id AND salt = visit_salt") & in_time, "left").selectExpr(
-        *reading, "id IS NOT NULL AS matched", "encounter_class", "organization"
-    )
-
-    def append(rows: DataFrame, batch: Batch) -> None:
-        LakeTable(rows.sparkSession, f"{folder}/joined").append(rows, batch)
-
-    return start_stateful(joined, append, folder, every, "append")
-
-
-def end_of_feed(spark: SparkSession, table: str) -> DataFrame:
-    """The last row to deliver on a feed of the join. It moves the watermark past all data and is never output."""
-    columns = f"{_ENCOUNTER_ID[table]} string, received_at timestamp"
-    marker = constant_rows(spark, [(f"end of {table}", _END_OF_TIME)], columns)
-    return stack([constant_rows(spark, [], SCHEMAS[table]), marker])

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake.functions.dates import REPORT_YEAR
 from carelake.ingest.patients import normalize_patients
 from carelake.maintenance.changes import DEFAULT_BUCKETS, MergedPatients, is_usable_update
-from carelake.operators.frames import share_of_total, stack
+from carelake.operators.frames import stack
 from carelake.sources.lake import Batch, LakeTable
 from carelake.streaming.feeds import start
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint_measuring
 
 _SUMS = ("patients", "dated_patients", "birth_years")
 
@@ -49,9 +49,9 @@ def keep_demographics_live(
 
     def publish(contributions: list[DataFrame], batch: Batch | None) -> None:
         by_gender = stack(contributions).groupBy("gender").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        sums = checkpoint(by_gender.where("patients > 0"))
+        sums, everyone = checkpoint_measuring(by_gender.where("patients > 0"), F.sum("patients"))
         shown = {
-            "share": share_of_total(sums, "patients"),
+            "share": F.col("patients") / everyone,
             "average_age": as_of_year - F.try_divide("birth_years", "dated_patients"),
         }
         figures.replace(sums.withColumns(shown), batch)

@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,6 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint``, and one small aggregate that is taken while the rows are written instead of in another pass."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, aggregate.alias("measured"))), observation.get["measured"]
+
+
+def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    return checkpoint_measuring(rows, F.count("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -56,7 +56,7 @@ def _sorted_rows(table: pa.Table, as_json: bool = False) -> list[tuple]:
     def order(row: tuple) -> list:
         return [(0,) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
 
-    columns = ([plain(name, value) for value in table[index].to_pylist()] for index, name in enumerate(table.schema.names))
+    columns = ([plain(name, value) for value in values] for name, values in table.to_pydict().items())
     return sorted(zip(*columns, strict=True), key=order)
 
 
