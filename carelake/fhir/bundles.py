@@ -17,6 +17,9 @@ from carelake.sources.tables import read_documents
 RAW_JSON = "raw_json_data"
 ENTRY_KEY = ("bundle_id", "entry_index")
 
+# What could be the name of a resource type, and so is safe as the name of a folder.
+TYPE_NAME = "[A-Z][A-Za-z]{0,63}"
+
 # Spark's parser stops after the first JSON value and ignores what follows. Parsing "[document,hash]"
 # and finding the hash in second place proves that the document was exactly one value.
 _SEALED = "try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
@@ -30,6 +33,8 @@ _DEFECT = rf"""CASE
     WHEN try_variant_get(_sealed, '$[0].entry', 'array<boolean>') IS NOT NULL THEN 'no_entries'
     WHEN try_variant_get(_sealed, '$[0].entry', 'string') IS NULL THEN 'no_entries'
     ELSE 'entry_not_array' END"""
+_UNREADABLE = "{text} IS NOT NULL AND defect IS NOT NULL AND defect <> 'no_entries'"
+_FAILURE = "raise_error(concat('Unreadable bundle: ', defect))"
 
 
 def read_bundle_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def read_bundle_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_bundles(bundles: DataFrame, shape: str = "variant", json_column: str = RAW_JSON) -> DataFrame:
-    """Add each document's ``entries`` (``fullUrl`` and ``resource``) and its ``defect``.
+    """Add each document's ``entry_list`` (``fullUrl`` and ``resource``) and its ``defect``.
 
     ``defect`` is null for a JSON object with a non-empty ``entry`` array. Otherwise it is ``blank``,
     ``not_json``, ``not_object``, ``no_entries`` or ``entry_not_array``. A filter on either column would
@@ -48,20 +53,20 @@ def parse_bundles(bundles: DataFrame, shape: str = "variant", json_column: str =
     sealed = bundles.selectExpr("*", f"{_SEALED.format(text=text)} AS _sealed", f"xxhash64({text}) AS _seal")
     return sealed.selectExpr(
         "* EXCEPT (_sealed, _seal)",
-        f"{_ENTRIES.format(shape=shape)} AS entries",
+        f"{_ENTRIES.format(shape=shape)} AS entry_list",
         f"{_DEFECT.format(text=text)} AS defect",
     )
 
 
 def is_unreadable(json_column: str = RAW_JSON) -> Column:
     """Whether a parsed document is damaged, as opposed to sound, absent or merely without entries."""
-    return F.isnotnull(json_column) & F.isnotnull("defect") & (F.col("defect") != "no_entries")
+    return F.expr(_UNREADABLE.format(text=f"`{json_column}`"))
 
 
 def unnest(parsed: DataFrame) -> DataFrame:
-    """One row per element of ``entries``, with ``entry_index`` from 0, ``fullUrl`` and ``resource``."""
+    """One row per element of ``entry_list``, with ``entry_index`` from 0, ``fullUrl`` and ``resource``."""
     # For a plain posexplode Spark would infer a filter on the entries, and so parse three times.
-    exploded = parsed.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_index, _entry)")
+    exploded = parsed.selectExpr("* EXCEPT (entry_list)", "posexplode_outer(entry_list) AS (entry_index, _entry)")
     return exploded.where("entry_index IS NOT NULL").selectExpr("* EXCEPT (_entry)", "_entry.*")
 
 
@@ -71,8 +76,8 @@ def explode_entries(
     """One row per entry beside the bundle's other columns. Unreadable documents give none, or fail if ``strict``."""
     parsed = parse_bundles(bundles, shape, json_column)
     if strict:
-        failure = F.raise_error(F.concat(F.lit("Unreadable bundle: "), "defect"))
-        parsed = parsed.withColumn("entries", F.when(is_unreadable(json_column), failure).otherwise(F.col("entries")))
+        checked = F.when(is_unreadable(json_column), F.expr(_FAILURE)).otherwise(F.col("entry_list"))
+        parsed = parsed.withColumn("entry_list", checked)
     return unnest(parsed.drop(json_column, "defect"))
 
 
@@ -110,14 +115,21 @@ def resources(bundles: DataFrame, json_column: str, *resource_types: str, strict
 
 
 def register_resources_function(spark: SparkSession) -> None:
-    """Offer ``resources`` to SQL: ``SELECT r.* FROM bundles, LATERAL fhir_resources(document, 'Patient') r``."""
+    """Offer ``resources`` to SQL: ``SELECT r.* FROM bundles, LATERAL fhir_resources(document, 'Patient') r``.
+
+    Add the argument ``strict => true`` to fail on an unreadable document.
+    """
     _allow_repeated_keys(spark)
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION fhir_resources(document STRING, wanted_type STRING)
+        CREATE OR REPLACE TEMPORARY FUNCTION
+        fhir_resources(document STRING, wanted_type STRING, strict BOOLEAN DEFAULT false)
         RETURNS TABLE (entry_index INT, resource_id STRING, resource_content VARIANT)
         RETURN SELECT entry_index, try_variant_get(entry.resource, '$.id', 'string'), entry.resource
-        FROM (SELECT {_SEALED.format(text="document")} AS _sealed, xxhash64(document) AS _seal)
-        LATERAL VIEW posexplode({_ENTRIES.format(shape="variant")}) AS entry_index, entry
+        FROM (
+            SELECT {_DEFECT.format(text="document")} AS defect, {_ENTRIES.format(shape="variant")} AS entry_list,
+                strict AND {_UNREADABLE.format(text="document")} AS refused
+            FROM (SELECT {_SEALED.format(text="document")} AS _sealed, xxhash64(document) AS _seal))
+        LATERAL VIEW OUTER posexplode(if(refused, {_FAILURE}, entry_list)) AS entry_index, entry
         WHERE try_variant_get(entry.resource, '$.resourceType', 'string') = wanted_type
     """)
 

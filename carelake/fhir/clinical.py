@@ -99,7 +99,7 @@ def staged_medication_requests(bundles: DataFrame) -> DataFrame:
     shape = resource_shape(f"""status: string, subject: {_REFERENCE}, code: {_CONCEPT},
         medicationCodeableConcept: variant, medicationReference: {_REFERENCE}""")
     with_drugs = parse_bundles(bundles, shape).withColumn(
-        "drugs", F.filter("entries", lambda entry: entry["resource"]["resourceType"] == "Medication")
+        "drugs", F.filter("entry_list", lambda entry: entry["resource"]["resourceType"] == "Medication")
     )
     wanted = F.col("resource.medicationReference.reference")
     requests = of_type(unnest(with_drugs), "MedicationRequest").withColumn(
@@ -144,6 +144,18 @@ def staged_claim_lines(bundles: DataFrame) -> DataFrame:
     )
 
 
+def staged_documents(bundles: DataFrame) -> DataFrame:
+    fields = f"status: string, subject: {_REFERENCE}, encounter: {_REFERENCE}, description: string"
+    return resources_of(bundles, "DocumentReference", fields).select(
+        *ENTRY_KEY,
+        F.col("resource.id").alias("document_id"),
+        _id_in("subject", "patient_id"),
+        _id_in("encounter", "encounter_id"),
+        "resource.status",
+        "resource.description",
+    )
+
+
 def fhir_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per Encounter resource, with plain ids for its references and UTC times."""
     return staged_encounters(read_bundle_table(spark, data_dir))
@@ -167,3 +179,8 @@ def fhir_medication_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhir_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per billing line in exact cents, with what the lines leave unexplained of the claim's total."""
     return staged_claim_lines(read_bundle_table(spark, data_dir))
+
+
+def fhir_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per clinical note (DocumentReference), with its patient, its encounter and its whole text."""
+    return staged_documents(read_bundle_table(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelake.fhir.bundles import (
     ENTRY_KEY,
     RAW_JSON,
+    TYPE_NAME,
     explode_entries,
     parse_bundles,
     read_bundle_table,
@@ -65,8 +66,8 @@ def read_resource_type(spark: SparkSession, location: str, resource_type: str) -
 
 
 def _data_set(resource_type: ColumnOrName) -> Column:
-    """Missing types, and text that could not be a type's or a folder's name, share one partition."""
-    return F.when(matches(resource_type, "[A-Z][A-Za-z]{0,63}"), column(resource_type)).otherwise("unclassified")
+    """Missing types, and text that could not be a type's name, share one partition."""
+    return F.when(matches(resource_type, TYPE_NAME), column(resource_type)).otherwise("unclassified")
 
 
 def fhir_split_by_type(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -67,9 +67,9 @@ def staging(
     which only the patients and the damaged text are cached.
     """
     # Other entries are blanked rather than removed, so that each patient keeps its position.
-    patients = F.transform("entries", lambda entry: F.when(entry["resource"]["resourceType"] == "Patient", entry))
+    patients = F.transform("entry_list", lambda entry: F.when(entry["resource"]["resourceType"] == "Patient", entry))
     sifted = parse_bundles(bundles, resource_shape(_STAGED_FIELDS)).withColumns(
-        {"entries": patients, RAW_JSON: F.when(is_unreadable(), F.col(RAW_JSON))}
+        {"entry_list": patients, RAW_JSON: F.when(is_unreadable(), F.col(RAW_JSON))}
     )
     with cached(sifted):
         unreadable = sifted.where(F.isnotnull(RAW_JSON)).select(*bundles.columns, F.col("defect").alias("reason"))

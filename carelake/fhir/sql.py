@@ -219,3 +219,15 @@ FHIR_BUNDLE_EXPORT = f"""
     SELECT patient AS patient_id, coalesce(page_no, 1)::INT AS page_no, len(whole.entries)::INT AS entries,
         json_object('resourceType', 'Bundle', 'type', 'collection', 'entry', whole.entries)::VARCHAR AS raw_json_data
     FROM whole"""
+
+FHIR_DOCUMENTS = f"""
+    SELECT bundle_id, entry_index, r ->> '$.id' AS document_id, {_id_in("subject")} AS patient_id,
+        {_id_in("encounter")} AS encounter_id, r ->> '$.status' AS status, r ->> '$.description' AS description
+    FROM {ENTRIES} WHERE resource_type = 'DocumentReference'"""
+
+FHIR_BULK_EXPORT = f"""
+    SELECT resource_type, resource_id, last_updated
+    FROM (SELECT *, r ->> '$.id' AS resource_id, r ->> '$.meta.lastUpdated' AS last_updated FROM {ENTRIES})
+    WHERE regexp_full_match(resource_type, '[A-Z][A-Za-z]{{0,63}}') AND resource_id <> ''
+    QUALIFY 1 = row_number() OVER (PARTITION BY resource_type, resource_id
+        ORDER BY {instant("last_updated")} DESC NULLS LAST, received_at DESC, bundle_id DESC, entry_index)"""

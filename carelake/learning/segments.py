@@ -14,7 +14,7 @@ from carelake.marts.entities import codes_per_patient, people
 from carelake.operators.frames import constant_rows, known
 from carelake.sources.lake import publish_all
 from carelake.sources.tables import read_tables
-from carelake.workspace import checkpoint, new_folder, side_by_side
+from carelake.workspace import checkpoint_counting, checkpoint_measuring, new_folder, side_by_side
 
 # Each feature, and the form in which it is compared. Counts are skewed, so their logs are used.
 FEATURES = {
@@ -48,8 +48,8 @@ def segment(profiles: DataFrame, model_dir: str, segments: int = 5) -> DataFrame
     The tables ``scaling`` and ``centres`` are saved under ``model_dir``.
     """
     spark = profiles.sparkSession
-    profiles = checkpoint(profiles)
-    spreads = profiles.selectExpr(*(f"array(avg({form}), stddev_pop({form}))" for form in FEATURES.values())).first()
+    moments = (F.expr(f"array(avg({form}), stddev_pop({form}))") for form in FEATURES.values())
+    profiles, spreads = checkpoint_measuring(profiles, F.array(*moments))
     scaling = [(name, mean or 0.0, deviation or 0.0) for name, (mean, deviation) in zip(FEATURES, spreads, strict=True)]
     scaled = profiles.withColumns(
         {
@@ -58,8 +58,11 @@ def segment(profiles: DataFrame, model_dir: str, segments: int = 5) -> DataFrame
         }
     )
     # Many patients share a point, so the iterations run over distinct points with weights.
-    points = checkpoint(scaled.groupBy(*_AXES).count())
-    centres, means = ([], []) if points.isEmpty() else _cluster(points, segments)
+    points, distinct_points = checkpoint_counting(scaled.groupBy(*_AXES).count())
+    if distinct_points > segments:
+        centres, means = _cluster(points, segments)
+    else:
+        centres = means = sorted(points.select(*_AXES).collect())
     numbered = zip(range(len(centres)), centres, means, strict=True)
     model = {
         "scaling": constant_rows(spark, scaling, "feature string, mean double, deviation double"),

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import constant_rows, stack
+from carelake.operators.frames import constant_rows, row_hash, stack
 from carelake.quality.checks import ChecksFailed
 from carelake.sources.lake import LakeTable
 
@@ -43,9 +43,8 @@ def compact(table: LakeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:
     """Raise ``ChecksFailed`` unless both have the same row count and the same sum of row hashes."""
-    # The hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(28,0)")
-    fingerprints = stack(rows.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("hash")) for rows in (old, new))
+    checksum = F.sum(row_hash(old).cast("decimal(28,0)"))
+    fingerprints = stack(rows.agg(F.count("*").alias("rows"), checksum.alias("hash")) for rows in (old, new))
     expected, found = fingerprints.collect()
     if expected != found:
         raise ChecksFailed(f"The rewritten rows differ from the old: {expected} and {found}")

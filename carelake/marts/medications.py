@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import known
+from carelake.marts.population import HIGH_BLOOD_SUGAR
+from carelake.operators.frames import known, share_of_total, top_per_key
 from carelake.operators.temporal import merge_day_spans
-from carelake.sources.tables import read_table
+from carelake.sources.tables import read_table, read_tables
 
 _BIN_DAYS = 128
 
@@ -72,3 +73,56 @@ def drug_overlaps(medications: DataFrame) -> DataFrame:
 def concurrent_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of drugs that patients take on the same days, for screening interactions."""
     return drug_overlaps(read_table(spark, data_dir, "medications"))
+
+
+def drug_load(medications: DataFrame, min_drugs: int = 3) -> DataFrame:
+    """The patients ever on ``min_drugs`` drugs at once: since when, for how many days, and on how many at most.
+
+    Starts and ends are netted per day first, so the calendar bounds what a window sees of any patient.
+    """
+    by_day = Window.partitionBy("patient").orderBy("day")
+    return (
+        treatment_spans(medications)
+        .selectExpr("patient", "stack(2, first_day, 1, date_add(last_day, 1), -1) AS (day, change)")
+        .groupBy("patient", "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"drugs": F.sum("change").over(by_day), "days": F.datediff(F.lead("day").over(by_day), "day")})
+        .where(F.col("drugs") >= min_drugs)
+        .groupBy("patient")
+        .agg(F.min("day").alias("first_day"), F.sum("days").alias("days"), F.max("drugs").alias("peak_drugs"))
+    )
+
+
+def polypharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients who took three or more drugs on the same days, as candidates for a medication review."""
+    return drug_load(read_table(spark, data_dir, "medications"))
+
+
+def pathways(conditions: DataFrame, medications: DataFrame, diagnosis: str, steps: int = 3) -> DataFrame:
+    """How many patients took each sequence of first ``steps`` drugs from their first ``diagnosis`` on.
+
+    Drugs started on the same day come in order of code. The pathway of the untreated is empty text.
+    """
+    diagnosed = known(conditions.where(F.col("code") == diagnosis), "patient", "start_date")
+    cohort = diagnosed.groupBy("patient").agg(F.min("start_date").alias("diagnosed_on"))
+    supplies = known(medications, "code").select("patient", "code", "start_date").distinct()
+    started = (
+        supplies.join(cohort, "patient")
+        .where("start_date >= diagnosed_on")
+        .groupBy("patient", "code")
+        .agg(F.min("start_date").alias("started_on"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "code")))["code"]
+    counts = (
+        cohort.join(top_per_key(started, ["patient"], ["started_on", "code"], steps), "patient", "left")
+        .groupBy("patient")
+        .agg(F.array_join(in_order, " > ").alias("pathway"))
+        .groupBy("pathway")
+        .agg(F.count("*").alias("patients"))
+    )
+    return counts.withColumn("share", share_of_total(counts, "patients"))
+
+
+def treatment_pathways(spark: SparkSession, data_dir: str, diagnosis: str = HIGH_BLOOD_SUGAR) -> DataFrame:
+    """Which drugs patients with a diagnosis are given first, second and third, and how common each sequence is."""
+    return pathways(*read_tables(spark, data_dir, "conditions", "medications"), diagnosis)

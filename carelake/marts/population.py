@@ -79,6 +79,29 @@ def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence(*read_tables(spark, data_dir, "patients", "conditions"))
 
 
+def incidence(patients: DataFrame, conditions: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Per code, the patients alive and never diagnosed with it when ``year`` began, and those of them who then were."""
+    living = people(patients).where((F.year("born") < year) & (F.isnull("died") | (F.year("died") >= year)))
+    onsets = known(conditions, "code").groupBy("patient", "code").agg(F.year(F.min("start_date")).alias("onset"))
+    at_risk = living.agg(F.count("*")).scalar() - F.col("earlier_cases")
+    return (
+        onsets.join(living, "patient")
+        .groupBy("code")
+        .agg(
+            F.count_if(F.col("onset") == year).alias("new_cases"),
+            F.count_if(F.col("onset") < year).alias("earlier_cases"),
+        )
+        .where("new_cases > 0")
+        .select("code", "new_cases", at_risk.alias("at_risk"))
+        .withColumn("incidence", F.col("new_cases") / F.col("at_risk"))
+    )
+
+
+def condition_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the patients at risk who were first diagnosed with each condition in the report year."""
+    return incidence(*read_tables(spark, data_dir, "patients", "conditions"))
+
+
 def mortality(patients: DataFrame, first_year: int = FIRST_YEAR, last_year: int = REPORT_YEAR) -> DataFrame:
     """A patient contributes each year's days from birth to death, both included. Those dead before birth do not."""
     alive_from = F.expr("greatest(born, make_date(calendar_year, 1, 1))")

@@ -203,3 +203,65 @@ OBSERVATION_ENCOUNTER_MATCHING = f"""
         first(id ORDER BY start_time DESC, id) AS encounter_id
     FROM points p LEFT JOIN {VISITS} e ON e.patient = p.patient AND observed_at BETWEEN start_time AND stop_time
     GROUP BY 1, 2, 3"""
+
+CONDITION_INCIDENCE = f"""
+    WITH living AS (FROM {PEOPLE} WHERE born < DATE '2024-01-01' AND (died IS NULL OR died >= DATE '2024-01-01'))
+    SELECT code, count(*) FILTER (year(onset) = 2024) AS new_cases,
+        (SELECT count(*) FROM living) - count(*) FILTER (year(onset) < 2024) AS at_risk,
+        count(*) FILTER (year(onset) = 2024)
+            / ((SELECT count(*) FROM living) - count(*) FILTER (year(onset) < 2024)) AS incidence
+    FROM (SELECT code, min(start_date) AS onset FROM conditions SEMI JOIN living USING (patient) GROUP BY patient, code)
+    WHERE code IS NOT NULL GROUP BY code HAVING new_cases > 0"""
+
+_ROUTINE = f"(FROM {VISITS} WHERE encounter_class IN ('wellness', 'ambulatory', 'outpatient', 'virtual', 'home'))"
+
+DISCHARGE_FOLLOW_UP = f"""
+    SELECT s.id AS encounter_id, s.patient, s.organization, v.id AS follow_up_id,
+        (epoch_us(v.start_time) - epoch_us(s.stop_time)) // 1000000 AS gap_seconds,
+        coalesce(gap_seconds <= 14 * 86400, false) AS timely
+    FROM {_STAYS} s LEFT JOIN {_ROUTINE} v ON v.patient = s.patient AND v.start_time > s.stop_time
+    WHERE s.patient IS NOT NULL QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY v.start_time, v.id) = 1"""
+
+FREQUENT_EMERGENCY_VISITORS = """
+    SELECT patient, count(*) AS visits, max(in_year) AS peak_visits,
+        min(start_time) FILTER (in_year >= 3) AS frequent_since
+    FROM (
+        SELECT *, count(*) OVER (
+            PARTITION BY patient ORDER BY epoch_us(start_time) RANGE 365 * 86400000000 PRECEDING) AS in_year
+        FROM (SELECT DISTINCT patient, start_time FROM encounters WHERE encounter_class = 'emergency')
+        WHERE patient IS NOT NULL AND start_time IS NOT NULL)
+    GROUP BY patient HAVING peak_visits >= 3"""
+
+CONTINUITY_OF_CARE = f"""
+    SELECT patient, sum(n)::BIGINT AS visits, count(*) AS providers,
+        first(organization ORDER BY n DESC, organization) AS usual_provider, max(n) / visits AS usual_share,
+        (sum(n * n) - visits) / (visits * (visits - 1)) AS continuity
+    FROM (SELECT patient, organization, count(*) AS n FROM {_ROUTINE} GROUP BY ALL)
+    WHERE patient IS NOT NULL AND organization IS NOT NULL GROUP BY patient HAVING visits >= 2"""
+
+PAYER_PERIODS = f"""
+    WITH runs AS (
+        SELECT *, row_number() OVER (PARTITION BY patient ORDER BY start_time, id) AS place,
+            place - row_number() OVER (PARTITION BY patient, payer ORDER BY start_time, id) AS run
+        FROM {VISITS} WHERE patient IS NOT NULL AND payer IS NOT NULL AND start_time IS NOT NULL)
+    SELECT patient, (row_number() OVER (PARTITION BY patient ORDER BY min(place)))::INT AS period_no, payer,
+        min(start_time) AS first_visit, max(start_time) AS last_visit, count(*) AS encounters,
+        {money("payer_coverage")} AS covered
+    FROM runs GROUP BY patient, payer, run"""
+
+POLYPHARMACY = f"""
+    SELECT patient, min(day) AS first_day, count(*) AS days, max(drugs) AS peak_drugs
+    FROM (SELECT patient, day, count(*) AS drugs FROM {_COVERED_DAYS} GROUP BY ALL) WHERE drugs >= 3 GROUP BY patient"""
+
+TREATMENT_PATHWAYS = """
+    WITH cohort AS (
+        SELECT patient, min(start_date) AS diagnosed_on FROM conditions
+        WHERE code = 'CX001' AND patient IS NOT NULL AND start_date IS NOT NULL GROUP BY patient
+    ), started AS (
+        SELECT patient, code, min(start_date) AS started_on FROM medications JOIN cohort USING (patient)
+        WHERE start_date >= diagnosed_on AND code IS NOT NULL GROUP BY ALL
+    ), sequences AS (
+        SELECT patient, array_to_string(list(code ORDER BY started_on, code)[:3], ' > ') AS drugs
+        FROM started GROUP BY patient)
+    SELECT coalesce(drugs, '') AS pathway, count(*) AS patients, count(*) / sum(count(*)) OVER () AS share
+    FROM cohort LEFT JOIN sequences USING (patient) GROUP BY 1"""

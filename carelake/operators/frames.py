@@ -43,6 +43,11 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of all columns. Spark's hash skips nulls, so it is told where they are."""
+    return F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+
+
 def share_of_total(counts: DataFrame, count: str) -> Column:
     """A row's ``count`` over the sum for all rows of ``counts``, without gathering them in one task."""
     return F.col(count) / counts.agg(F.sum(count)).scalar()

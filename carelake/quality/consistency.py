@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import read_bundle_table
+from carelake.fhir.clinical import staged_encounters
 from carelake.fhir.patients import staged_patients
 from carelake.functions.dates import utc_day
 from carelake.functions.text import disagree, empty_to_null, non_empty
@@ -86,28 +89,49 @@ def encounter_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(*read_tables(spark, data_dir, "encounters", "patients"))
 
 
-def reconcile(patients: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Per patient id, its rows on either side and whether they conflict. Both sides meet in one aggregation."""
-    fields = ("birth", "name", "gender")
-    recoded = patients.replace(FHIR_GENDERS, subset=["gender"])
-    exported = recoded.selectExpr("id", "birthdate", "last_name", "gender", "true")
-    staged = staged_patients(bundles).selectExpr("patient_id", "birth_date", "last_name", "gender", "false")
-    conflicts = (disagree(empty_to_null(field)).alias(f"{field}_conflict") for field in fields)
+def reconcile(exported: DataFrame, staged: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Per non-empty ``key``, its rows from the CSV export and from the bundles, and which fields conflict.
+
+    Each side holds the key and then the fields, as text. Both meet in one aggregation, without a join.
+    """
+    conflicts = {f"{field}_conflict": disagree(empty_to_null(field)) for field in fields}
     status = (
         F.when(F.col("fhir_rows") == 0, "csv_only")
         .when(F.col("csv_rows") == 0, "fhir_only")
-        .when(F.expr("birth_conflict OR name_conflict OR gender_conflict"), "conflict")
+        .when(F.expr(" OR ".join(conflicts)), "conflict")
         .otherwise("agree")
     )
     return (
-        stack(side.toDF("patient_id", *fields, "is_csv") for side in (exported, staged))
-        .where(non_empty("patient_id"))
-        .groupBy("patient_id")
-        .agg(F.count_if("is_csv").alias("csv_rows"), F.count_if(~F.col("is_csv")).alias("fhir_rows"), *conflicts)
+        stack([exported.toDF(key, *fields).withColumn("is_csv", F.lit(True)), staged.toDF(key, *fields)])
+        .where(non_empty(key))
+        .groupBy(key)
+        .agg(
+            F.count("is_csv").alias("csv_rows"),
+            F.count_if(F.isnull("is_csv")).alias("fhir_rows"),
+            *(conflict.alias(name) for name, conflict in conflicts.items()),
+        )
         .withColumn("status", status)
     )
 
 
 def csv_fhir_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the patients of the CSV export with those of the bundles, to find gaps and conflicts."""
-    return reconcile(read_table(spark, data_dir, "patients"), read_bundle_table(spark, data_dir))
+    exported = read_table(spark, data_dir, "patients").replace(FHIR_GENDERS, subset=["gender"])
+    return reconcile(
+        exported.select("id", "birthdate", "last_name", "gender"),
+        staged_patients(read_bundle_table(spark, data_dir)).drop("first_name"),
+        "patient_id",
+        ("birth", "name", "gender"),
+    )
+
+
+def encounter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the encounters of the CSV export with those of the bundles, by patient, provider and start."""
+    start = F.unix_seconds("start_time").cast("string")
+    staged = staged_encounters(read_bundle_table(spark, data_dir))
+    return reconcile(
+        read_table(spark, data_dir, "encounters").select("id", "patient", "organization", start),
+        staged.select("encounter_id", "patient_id", "organization_id", start),
+        "encounter_id",
+        ("patient", "organization", "start"),
+    )

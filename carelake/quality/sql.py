@@ -1,9 +1,10 @@
 """What the checks and profiles return, stated in plain SQL (DuckDB dialect) for the tests to compare with."""
 
-from carelake.fhir.sql import STAGED
+from carelake.fhir.sql import FHIR_ENCOUNTERS, STAGED
 from carelake.functions.sql import PARTIAL_DATE, PEOPLE, READING, VISITS, day, utc
 from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.quality.consistency import ACCEPTED_VALUES, FOREIGN_KEYS
+from carelake.quality.volumes import EXPORTS, FEEDS
 
 CHECK_UNIQUE = f"""
     SELECT patient_id, count(*) AS n, count(DISTINCT bundle_id) AS bundles, min(bundle_id) AS first_bundle_id
@@ -121,3 +122,43 @@ SOURCE_FRESHNESS = f"""
         list(lag ORDER BY lag NULLS LAST)[(count(lag) + 1) // 2] AS median_lag,
         list(lag ORDER BY lag NULLS LAST)[(95 * count(lag) + 99) // 100] AS p95_lag, max(lag) AS max_lag
     FROM lags GROUP BY 1, 2"""
+
+ENCOUNTER_RECONCILIATION = f"""
+    WITH sides AS (
+        SELECT id, patient, organization, start_time, true AS is_csv FROM encounters
+        UNION ALL SELECT encounter_id, patient_id, organization_id, start_time, false FROM ({FHIR_ENCOUNTERS}))
+    SELECT id AS encounter_id, count(*) FILTER (is_csv) AS csv_rows, count(*) FILTER (NOT is_csv) AS fhir_rows,
+        count(DISTINCT nullif(patient, '')) > 1 AS patient_conflict,
+        count(DISTINCT nullif(organization, '')) > 1 AS organization_conflict,
+        count(DISTINCT floor(epoch_us(start_time) / 1000000)) > 1 AS start_conflict,
+        CASE WHEN fhir_rows = 0 THEN 'csv_only' WHEN csv_rows = 0 THEN 'fhir_only'
+            WHEN patient_conflict OR organization_conflict OR start_conflict THEN 'conflict' ELSE 'agree' END AS status
+    FROM sides WHERE id <> '' GROUP BY id"""
+
+_ARRIVALS = " UNION ALL ".join(f"SELECT '{name}' AS source, received_at FROM {name}" for name in FEEDS)
+
+FEED_VOLUME_ANOMALIES = f"""
+    WITH arrivals AS (
+        SELECT source, {utc("received_at")}::DATE AS received_date, 1 AS arrived FROM ({_ARRIVALS})
+    ), calendar AS (
+        SELECT source, since + unnest(range(until - since + 1))::INT AS received_date
+        FROM (SELECT source, min(received_date) AS since, max(received_date) AS until FROM arrivals GROUP BY 1)
+    ), days AS (
+        SELECT source, received_date, count(arrived) AS n
+        FROM calendar LEFT JOIN arrivals USING (source, received_date) GROUP BY 1, 2
+    ), baselines AS (
+        SELECT *, count(*) OVER earlier AS seen, sum(n) OVER earlier AS total, sum(n * n) OVER earlier AS squares
+        FROM days
+        WINDOW earlier AS (PARTITION BY source ORDER BY received_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+    SELECT source, received_date, n AS row_count, total / seen AS usual,
+        CASE WHEN seen < 28 THEN 'unknown'
+            WHEN pow(28 * n - total, 2) <= 16 * greatest(28 * squares - total * total, 28 * total, 784) THEN 'normal'
+            WHEN 28 * n < total THEN 'low' ELSE 'high' END AS status
+    FROM baselines"""
+
+REPEATED_ROW_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count, row_count - count(*) AS surplus_rows,
+        coalesce(max(n), 0) AS most_copies
+    FROM (SELECT *, count(*) AS n FROM {name} GROUP BY ALL)"""
+    for name in EXPORTS
+)

@@ -49,7 +49,7 @@ def monitor_senders(bundles: DataFrame, folder: str, every: str | None = None) -
 
 def _sightings(bundles: DataFrame) -> DataFrame:
     """Per bundle, one row of totals without a ``patient_id``, and one row for each Patient that has an id."""
-    patients = F.filter("entries.resource", lambda resource: resource["resourceType"] == "Patient")
+    patients = F.filter("entry_list.resource", lambda resource: resource["resourceType"] == "Patient")
     return (
         parse_bundles(bundles, resource_shape())
         .select("sender", "defect", F.coalesce(patients["id"], F.array()).alias("ids"))

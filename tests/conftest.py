@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from carelake.operators.skew import ROWS_PER_SLICE_SETTING
+from carelake.sources.files import FileSystem
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -48,6 +49,22 @@ def any_slices(request):
         request.getfixturevalue("small_slices")
 
 
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """Gives a function that makes the next publication of a named table fail, after its files were written."""
+    create_text, doomed = FileSystem.create_text, set()
+
+    def create_unless_doomed(system: FileSystem, path: str, text: str) -> None:
+        table = path.split("/")[-3]
+        if table in doomed:
+            doomed.remove(table)
+            raise OSError("simulated crash")
+        create_text(system, path, text)
+
+    monkeypatch.setattr(FileSystem, "create_text", create_unless_doomed)
+    return doomed.add
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

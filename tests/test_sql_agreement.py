@@ -5,7 +5,7 @@ import importlib.util
 import pytest
 
 from carelake.plans.models import find_models
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 
 MODELS = find_models()
 
@@ -14,7 +14,7 @@ SLICED = """
     care_episodes deidentified_patients encounter_cost_mart encounter_patient_as_of encounter_rule_violations
     fhir_bundle_export fuzzy_duplicate_patients landing_file_audit observation_encounter_matching observation_outliers
     patient_history patient_identity_clusters patient_link_resolution readmissions_30_day source_freshness
-    stratified_patient_sample vital_rolling_baseline
+    stratified_patient_sample vital_rolling_baseline discharge_follow_up frequent_emergency_visitors payer_periods
 """.split()
 
 
@@ -33,6 +33,11 @@ def test_model_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(MODELS[name](spark, data_dir), statement_of(name), data_dir)
 
 
+@pytest.mark.parametrize("name", list(filter(statement_of, MODELS)))
+def test_the_awkward_tables_give_every_model_something_to_find(awkward_dir, name):
+    assert sql_rows(statement_of(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", SLICED)
 def test_splitting_hot_keys_changes_no_result(spark, small_slices, awkward_dir, name):
     assert_matches_sql(MODELS[name](spark, awkward_dir), statement_of(name), awkward_dir)
