@@ -32,6 +32,14 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected key=value, not {text}")
+    return key, value
+
+
 _ARGUMENTS = {
     "export": {"help": "the patient CSV file, or a folder of them"},
     "landing": {"help": "the folder in which the files land"},
@@ -41,6 +49,7 @@ _ARGUMENTS = {
     "run_id": {"help": "names the run; give it again to resume"},
     "name": {"help": "a name that the command 'models' lists"},
     "--target": {"help": "publish the result as a lake table here"},
+    "--option": {"action": "append", "default": [], "type": _key_and_value, "help": "a text parameter, as name=value"},
     "--table-format": {"default": "parquet", "help": "parquet, orc, iceberg or delta"},
     "--wait-seconds": {"type": float, "default": WAIT_SECONDS, "help": "how long to wait for the export"},
     "--year": {"type": int, "default": REPORT_YEAR, "help": "the year in which ages are counted"},
@@ -69,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carelake", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], type=setting, help="a Spark setting, as key=value")
+    parser.add_argument("--conf", action="append", default=[], type=_key_and_value, help="a Spark setting: key=value")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *arguments: str) -> None:
@@ -90,15 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     add("erase", _erase, "data_dir", "lake")
     add("retired", _retired, "table")
     add("models", _models)
-    add("run", _run, "name", "data_dir", "--target")
+    add("run", _run, "name", "data_dir", "--target", "--option")
     return parser
 
 
-def setting(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
-
-
 def _show(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=60)
 
@@ -171,9 +175,9 @@ def _models() -> None:
         print(f"{name:32}{model.__doc__.splitlines()[0]}")
 
 
-def _run(spark: SparkSession, name: str, data_dir: str, target: str | None) -> None:
+def _run(spark: SparkSession, name: str, data_dir: str, target: str | None, option: list[tuple[str, str]]) -> None:
     """Run a model over the raw tables and show its first rows."""
     if not (model := find_models().get(name)):
         raise SystemExit(f"There is no model {name}; 'carelake models' lists them")
-    rows = model(spark, data_dir)
+    rows = model(spark, data_dir, **dict(option))
     _show(publish(rows, target, name) if target else rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.fhir.bundles import explode_entries, read_bundle_table
+from carelake.fhir.bundles import parse_bundles, read_bundle_table
 from carelake.functions.json import json_string
 from carelake.functions.text import empty_to_null
 
@@ -15,39 +15,39 @@ REFERENCE_FIELDS = ("subject", "patient", "encounter", "serviceProvider", "medic
 def reference_integrity(bundles: DataFrame) -> DataFrame:
     """Per resource type and field, how many references are answered in their bundle, elsewhere or nowhere.
 
-    A resource answers to ``urn:uuid:ID`` and ``Type/ID``. References and answers are counted as mentions
-    of a text, first per bundle and then overall. A window then sees one row per kind of mention, however
-    often a text such as the placeholder patient's occurs.
+    A resource answers to ``urn:uuid:ID`` and ``Type/ID``. References within a bundle are settled before any
+    shuffle. The others are counted per text along with the answers, so a window sees one row per kind of
+    mention, however often a text such as the placeholder patient's occurs.
     """
     shape = ", ".join(f"{field}: struct<reference: string>" for field in REFERENCE_FIELDS)
-    own_id = empty_to_null("resource.id")
-    answers = [F.concat(F.lit("urn:uuid:"), own_id), F.concat("own_type", F.lit("/"), own_id)]
-    mentions = F.array(
-        *(_mention(text, F.lit(None), None) for text in answers),
-        *(_mention(F.col(f"resource.{field}.reference"), F.col("own_type"), field) for field in REFERENCE_FIELDS),
+    typed = F.filter(F.transform("entry_list.resource", _with_type), lambda resource: resource["type"].isNotNull())
+    made = F.filter(F.flatten(F.transform("resources", _references)), lambda mention: mention["text"].isNotNull())
+    answers = F.array_compact(F.flatten(F.transform("resources", _answers)))
+
+    def without_text_if_settled(mention: Column) -> Column:
+        return mention.withField("text", F.when(F.array_contains("unsettled", mention["text"]), mention["text"]))
+
+    mentions = F.concat(
+        F.transform("made", without_text_if_settled),
+        F.transform("answers", lambda text: _mention(text, F.lit(None), None)),
     )
-    is_answer = F.isnull("field")
-    dangling = ~F.col("answered")
     return (
-        explode_entries(bundles, f"struct<resourceType: variant, id: string, {shape}>")
-        .withColumn("own_type", json_string("resource.resourceType"))
-        .select("bundle_id", F.inline(F.when(F.isnotnull("own_type"), mentions)))
-        .where(F.isnotnull("text"))
-        .repartition("text", "bundle_id")
-        .groupBy("text", "bundle_id", "resource_type", "field")
-        .count()
-        .withColumn("answered", F.bool_or(is_answer).over(Window.partitionBy("text", "bundle_id")))
+        parse_bundles(bundles, f"struct<resourceType: variant, id: string, {shape}>")
+        .select(typed.alias("resources"))
+        .select(made.alias("made"), answers.alias("answers"))
+        .withColumn("unsettled", F.explode(F.array(F.array_except("made.text", "answers"))))
+        .select(F.inline(mentions))
         .groupBy("text", "resource_type", "field")
-        .agg(F.sum("count").alias("total"), F.sum(F.expr("if(answered, count, 0)")).alias("same_bundle"))
-        .withColumn("answered", F.bool_or(is_answer).over(Window.partitionBy("text")))
-        .where(~is_answer)
+        .count()
+        .withColumn("answered", F.bool_or(F.isnull("field")).over(Window.partitionBy("text")))
+        .where("field IS NOT NULL")
         .groupBy("resource_type", "field")
         .agg(
-            F.sum("total").alias("total"),
-            F.sum("same_bundle").alias("same_bundle"),
-            F.sum(F.expr("if(answered, total - same_bundle, 0)")).alias("other_bundle"),
-            F.sum(F.expr("if(answered, 0, total)")).alias("dangling"),
-            F.count_if(dangling).alias("missing_targets"),
+            F.expr("sum(count) AS total"),
+            F.expr("sum(if(text IS NULL, count, 0)) AS same_bundle"),
+            F.expr("sum(if(answered, count, 0)) AS other_bundle"),
+            F.expr("sum(if(answered OR text IS NULL, 0, count)) AS dangling"),
+            F.expr("count(if(answered, NULL, text)) AS missing_targets"),
         )
     )
 
@@ -57,5 +57,18 @@ def fhir_reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference_integrity(read_bundle_table(spark, data_dir))
 
 
+def _with_type(resource: Column) -> Column:
+    return resource.withField("type", json_string(resource["resourceType"])).dropFields("resourceType")
+
+
+def _answers(resource: Column) -> Column:
+    own_id = empty_to_null(resource["id"])
+    return F.array(F.concat(F.lit("urn:uuid:"), own_id), F.concat(resource["type"], F.lit("/"), own_id))
+
+
+def _references(resource: Column) -> Column:
+    return F.array(*(_mention(resource[field]["reference"], resource["type"], field) for field in REFERENCE_FIELDS))
+
+
 def _mention(text: Column, resource_type: Column, field: str | None) -> Column:
     return F.struct(text.alias("text"), resource_type.alias("resource_type"), F.lit(field).alias("field"))

@@ -6,24 +6,25 @@ and repeated deliveries give the same results as timely ones.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import utc_midnight
-from carelake.ingest.patients import normalize_patients
-from carelake.operators.frames import distinct_values, first_per_key, known, labels_where
+from carelake.ingest.patients import LAKE_SCHEMA, normalize_patients
+from carelake.operators.frames import first_per_key, known, labels_where, stack
 from carelake.operators.ordered import OrderedGroups, nearest, total
 from carelake.operators.skew import lookup
 from carelake.operators.temporal import as_of_join
 from carelake.sources.lake import LakeTable, publish
 from carelake.sources.tables import read_table, read_tables
-from carelake.workspace import checkpoint_measuring, new_folder
+from carelake.workspace import checkpoint, new_folder
 
 STATE_COLUMNS = ("birthdate", "first_name", "last_name", "gender", "race")
-DEFAULT_BUCKETS = 8
+
+_STORED_COLUMNS = f"{LAKE_SCHEMA}, update_id bigint, changed_at timestamp, deleted boolean, layer string"
+_RECENT_SHARE = 0.1
 
 
 def is_usable_update() -> Column:
@@ -35,72 +36,67 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return first_per_key(updates.where(is_usable_update()), ["id"], [F.desc("changed_at"), F.desc("update_id")])
 
 
-@dataclass(frozen=True)
-class Merge:
-    """What a set of updates does to the ``buckets`` that it changes."""
-
-    buckets: list[int]
-    incoming: DataFrame
-    superseded: DataFrame
-    kept: DataFrame
-
-
 class MergedPatients:
     """A patient lake table that takes upserts and deletes.
 
-    Rows are spread over hash buckets of their id, and a merge rewrites only the buckets it changes;
-    choose about one bucket per gigabyte when creating the table. A deleted patient leaves a hidden
+    Updates hit ids all over a table, so no partitioning spares a merge from rewriting nearly all of it.
+    Instead, changed patients collect in a small ``recent`` partition that overrides the ``base``, and the
+    whole is rewritten only once that has grown to a tenth of it. A deleted patient leaves a hidden
     marker, so that an older upsert that arrives later cannot bring them back.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        # The partition column's name records the bucket count, which must not change after the first write.
-        self._bucket = LakeTable(spark, location).latest().partition_by or f"bucket_of_{buckets}"
-        self.table = LakeTable(spark, location, partition_by=self._bucket)
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = LakeTable(spark, location, partition_by="layer")
 
     def read(self) -> DataFrame:
         """The five lake columns, with the ``update_id`` and ``changed_at`` of the update that wrote the row, if any."""
-        return self.table.read().where("NOT deleted").drop("deleted", self._bucket)
+        base, recent = self._layer("base"), self._layer("recent")
+        rows = _overridden(base, recent) if recent.inputFiles() else base
+        return rows.where("NOT deleted").drop("deleted")
 
     def load(self, patients: DataFrame) -> MergedPatients:
         """Replace the table with a full export. Any update supersedes these rows."""
         untouched = {"update_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp")}
-        rows = self._stored(patients.withColumns(untouched | {"change_kind": F.lit("upsert")}))
-        self.table.replace(rows.hint("rebalance", self._bucket))
+        rows = _stored(patients.withColumns(untouched | {"change_kind": F.lit("upsert")}))
+        self.table.replace(rows.withColumn("layer", F.lit("base")))
         return self
 
     def merge(self, updates: DataFrame) -> MergedPatients:
-        return self.apply(self.plan(updates))
-
-    def plan(self, updates: DataFrame) -> Merge:
-        """Work out a merge without writing it. Updates that the table has seen or outlived drop out."""
-        winners = self._stored(latest_changes(updates))
-        if not self.table.exists():
-            return Merge([], winners, winners.limit(0), winners.limit(0))
-        stored = self.table.read(partitions=distinct_values(self._stored(updates), self._bucket))
-        applied = known(stored, "update_id").select("patient_id", F.struct("changed_at", "update_id").alias("applied"))
-        newer = (
-            winners.join(applied, "patient_id", "left")
-            .where("applied IS NULL OR applied < struct(changed_at, update_id)")
-            .drop("applied")
-        )
-        incoming, buckets = checkpoint_measuring(newer, F.collect_set(self._bucket))
-        changed_ids = incoming.select("patient_id", F.lit(True).alias("changed"))
-        marked = lookup(self.table.read(partitions=buckets), changed_ids, ["patient_id"])
-        superseded, kept = (marked.where(test).drop("changed") for test in ("changed", "changed IS NULL"))
-        return Merge(buckets, incoming, superseded, kept)
-
-    def apply(self, merge: Merge) -> MergedPatients:
-        if merge.buckets or not self.table.exists():
-            rows = merge.kept.unionByName(merge.incoming)
-            self.table.replace_partitions(rows.hint("rebalance", self._bucket), merge.buckets)
+        return self.apply(self.news(updates))
+
+    def news(self, updates: DataFrame) -> DataFrame:
+        """The row that each id would get, perhaps ``deleted``. Updates that the table has seen or outlived drop out."""
+        winners = _stored(latest_changes(updates))
+        applied = known(self.table.create(_STORED_COLUMNS).read(), "update_id")
+        offered = winners.selectExpr("patient_id", "struct(changed_at, update_id) AS offered")
+        outlived = lookup(applied, offered, ["patient_id"], "inner").where("struct(changed_at, update_id) >= offered")
+        return checkpoint(winners.join(outlived, "patient_id", "anti"))
+
+    def apply(self, news: DataFrame) -> MergedPatients:
+        if news.isEmpty():
+            return self
+        sizes = {layer: sum(file.size for file in files) for layer, files in self.table.files_by_partition().items()}
+        recent = stack([self._layer("recent").join(news, "patient_id", "anti"), news])
+        if sizes.get("recent", 0) < _RECENT_SHARE * sizes.get("base", 0):
+            self.table.replace_partitions(recent.withColumn("layer", F.lit("recent")).hint("rebalance"), ["recent"])
+        else:
+            whole = _overridden(self._layer("base"), recent)
+            self.table.replace(whole.withColumn("layer", F.lit("base")).hint("rebalance"))
         return self
 
-    def _stored(self, updates: DataFrame) -> DataFrame:
-        deleted = (F.col("change_kind") == "delete").alias("deleted")
-        rows = normalize_patients(updates, keep=["update_id", "changed_at", deleted])
-        buckets = int(self._bucket.rpartition("_")[2])
-        return rows.withColumn(self._bucket, F.pmod(F.xxhash64("patient_id"), F.lit(buckets)).cast("int"))
+    def _layer(self, name: str) -> DataFrame:
+        return self.table.read(partitions=[name]).drop("layer")
+
+
+def _stored(updates: DataFrame) -> DataFrame:
+    deleted = (F.col("change_kind") == "delete").alias("deleted")
+    return normalize_patients(updates, keep=["update_id", "changed_at", deleted])
+
+
+def _overridden(rows: DataFrame, newer: DataFrame) -> DataFrame:
+    """``newer``, which has one row per patient, and the ``rows`` of all other patients."""
+    marked = lookup(rows, newer.select("patient_id", F.lit(True).alias("overridden")), ["patient_id"])
+    return stack([marked.where("overridden IS NULL").drop("overridden"), newer])
 
 
 def state_history(updates: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from carelake.operators.frames import distinct_values
 from carelake.sources.lake import Batch, LakeTable
 
 
-def merge_encounter_load(encounters: DataFrame, target: str, load: Batch) -> list[str]:
-    """Add the encounters whose id the table lacks, each under its ``start_month``; returns the load's months.
+def merge_encounter_load(encounters: DataFrame, target: str, load: Batch) -> DataFrame:
+    """Add the encounters whose id the table lacks, each under its ``start_month``; returns the rows it added.
 
-    Rows with the same id are copies, so only those months are searched for it and no file is rewritten.
+    Rows with the same id are copies, so only the load's months are searched and no file is rewritten.
     The table records the load together with its rows. After a stop, offer all loads again: finished
     ones are skipped.
     """
@@ -28,7 +28,7 @@ def merge_encounter_load(encounters: DataFrame, target: str, load: Batch) -> lis
         held = table.read(partitions=months).select("id", F.lit(True).alias("held"))
         unseen = unseen.join(held, "id", "left").where("held IS NULL")
     table.append(unseen.select(*rows.columns).hint("rebalance", "start_month"), load)
-    return months
+    return table.read(partitions=months).where(F.col("load") == label)
 
 
 def monthly_load_summary(loaded: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +18,8 @@ from carelake.sources.lake import LakeTable, publish
 from carelake.sources.tables import read_table
 from carelake.workspace import checkpoint, checkpoint_counting, side_by_side
 
+log = logging.getLogger(__name__)
+
 # For each table that holds patients, the column with their id.
 PATIENT_COLUMNS = {
     "patients": "id",
@@ -28,6 +31,7 @@ PATIENT_COLUMNS = {
 
 MIN_GROUP_SIZE = 5
 OLDEST_AGE_BAND = 90
+EXAMPLE_SECRET = "example"
 
 
 def erase_patients(updates: DataFrame, lake: str, patient_columns: Mapping[str, str] = PATIENT_COLUMNS) -> DataFrame:
@@ -99,7 +103,9 @@ def deidentify(patients: DataFrame, secret: str, min_group_size: int = MIN_GROUP
 
 
 def deidentified_patients(
-    spark: SparkSession, data_dir: str, secret: str = "example", target: str | None = None
+    spark: SparkSession, data_dir: str, secret: str = EXAMPLE_SECRET, target: str | None = None
 ) -> DataFrame:
     """Publish a patient table for research, apart from the identified tables. A real release needs its own secret."""
+    if secret == EXAMPLE_SECRET:
+        log.warning("This release uses the example secret, so anyone who knows an id can find its pseudonym")
     return publish(deidentify(read_table(spark, data_dir, "patients"), secret), target, "research_release")

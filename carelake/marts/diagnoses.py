@@ -18,26 +18,35 @@ def diagnosis_sets(conditions: DataFrame) -> DataFrame:
     return coded.groupBy("patient").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
-def comorbidities(conditions: DataFrame, min_patients: int = 2) -> DataFrame:
-    """Pairs are counted from the distinct tails of the sorted sets, each weighted by its patients.
+def comorbidities(conditions: DataFrame) -> DataFrame:
+    """The pairs of codes that at least two patients share.
 
-    So patients who agree are counted together, and the tails of one long set go to different tasks.
+    Pairs are counted from the distinct tails of the sorted sets, so patients who agree are counted
+    together. A placeholder may hold every code, but no pair counts on one patient alone. So the widest
+    patient is never paired up, and only adds one to those pairs of the others that it has as well.
     """
-    counted = (
-        diagnosis_sets(conditions)
-        .select("codes", F.posexplode("codes").alias("position", "code_a"))
-        .groupBy("code_a", F.expr("slice(codes, position + 2, size(codes))").alias("later_codes"))
-        .agg(F.count("*").alias("patients"), F.count_if(F.col("position") == 0).alias("whole_sets"))
+    sets, measured = checkpoint_measuring(
+        diagnosis_sets(conditions), F.struct(F.count("*"), F.max_by("patient", F.size("codes")))
+    )
+    everyone, widest = measured
+    is_widest = F.col("patient") == F.lit(widest)
+    singles = (
+        sets.select("patient", F.explode("codes").alias("code"))
+        .groupBy("code")
+        .agg(F.count("*"), F.bool_or(is_widest))
     )
-    tails, everyone = checkpoint_measuring(counted, F.coalesce(F.sum("whole_sets"), F.lit(0)))
-    singles = tails.groupBy("code_a").agg(F.sum("patients").alias("patients_a"))
     return (
-        tails.select("code_a", F.explode("later_codes").alias("code_b"), "patients")
+        sets.where(~is_widest)
+        .select("codes", F.posexplode("codes").alias("position", "code_a"))
+        .groupBy("code_a", F.expr("slice(codes, position + 2, size(codes))").alias("later_codes"))
+        .count()
+        .select("code_a", F.explode("later_codes").alias("code_b"), "count")
         .groupBy("code_a", "code_b")
-        .agg(F.sum("patients").alias("patients_both"))
-        .where(F.col("patients_both") >= min_patients)
-        .join(singles, "code_a")
-        .join(singles.toDF("code_b", "patients_b"), "code_b")
+        .agg(F.sum("count").alias("others"))
+        .join(singles.toDF("code_a", "patients_a", "widest_a"), "code_a")
+        .join(singles.toDF("code_b", "patients_b", "widest_b"), "code_b")
+        .withColumn("patients_both", F.expr("others + int(widest_a AND widest_b)"))
+        .where("patients_both >= 2")
         .select("code_a", "code_b", "patients_both", "patients_a", "patients_b")
         .withColumn("lift", F.expr("patients_both / patients_a / patients_b") * everyone)
         .withColumn("jaccard", F.expr("patients_both / (patients_a + patients_b - patients_both)"))

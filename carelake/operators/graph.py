@@ -1,19 +1,18 @@
-"""Graph algorithms as repeated joins. Every step is checkpointed, so a lost executor costs one step."""
+"""Graph algorithms as repeated joins. They checkpoint as they go, so a lost executor costs little."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import constant_rows
+from carelake.operators.frames import stack
 from carelake.operators.skew import lookup
 from carelake.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
 
-MAX_DIRECT_NODES = 1_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the undirected ``(a, b)`` that has a neighbour.
@@ -74,55 +73,38 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_direct_nodes: int = MAX_DIRECT_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_nodes: int = 500
 ) -> DataFrame:
     """``(node, score)``: weighted PageRank over distinct ``(source, target, weight)`` edges among ``nodes``.
 
-    A walker with nowhere to go jumps to any node. Up to ``max_direct_nodes`` nodes the transition
-    matrix takes a few megabytes and is solved exactly; larger graphs are iterated with joins.
+    A score is the node's share of the visits by walkers that start once from every node and stop where
+    they would jump. Nodes are hashed into blocks of about ``block_nodes``. In each pass, tasks solve the
+    walk within their blocks exactly and a join carries it between blocks (block Jacobi iteration).
     """
-    size = nodes.count()
-    if size <= max_direct_nodes:
-        return _solve_page_rank(nodes, edges, damping)
-    return _iterate_page_rank(nodes, edges, size, damping, tolerance)
-
+    blocks = max(math.ceil(nodes.count() / block_nodes), 1)
 
-def _solve_page_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    index = {row.node: position for position, row in enumerate(nodes.collect())}
-    flow = np.zeros((len(index), len(index)))
-    for source, target, weight in edges.select("source", "target", "weight").collect():
-        flow[index[target], index[source]] = weight
-    leaving = flow.sum(axis=0)
-    flow /= np.where(leaving > 0, leaving, 1)
-    visits = np.linalg.solve(np.identity(len(index)) - damping * flow, np.ones(len(index)))
-    scores = zip(index, (visits / visits.sum()).tolist(), strict=True)
-    return constant_rows(nodes.sparkSession, scores, f"node {dict(nodes.dtypes)['node']}, score double")
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
 
+    def visits_within_block(arrivals: pd.DataFrame, inner_steps: pd.DataFrame) -> pd.DataFrame:
+        place, system = pd.Index(arrivals["node"]).get_indexer, np.identity(len(arrivals))
+        system[place(inner_steps["target"]), place(inner_steps["source"])] -= inner_steps["chance"].to_numpy()
+        return arrivals.assign(visits=np.linalg.solve(system, arrivals["visits"]))
 
-def _iterate_page_rank(nodes: DataFrame, edges: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    steps, step_count = checkpoint_counting(
-        lookup(edges, leaving, ["source"]).selectExpr("source AS node", "target", "weight / leaving AS chance")
-    )
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
-    # The error shrinks at least by the damping factor per pass, so these passes always suffice.
-    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        arriving = lookup(steps, scores, ["node"], "inner", size=step_count).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("chance") * damping).alias("inflow")
-        )
-        gathered = (
-            scores.withColumn("inflow", F.lit(0.0))
-            .unionByName(arriving, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.max("score").alias("previous"))
-        )
-        state, followed = checkpoint_measuring(gathered, F.sum("inflow"))
-        score = F.col("inflow") + (1 - followed) / size
-        scores = state.select("node", score.alias("score"))
-        if state.agg(F.sum(F.abs(score - F.col("previous")))).first()[0] < tolerance:
-            break
-    return scores
+    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    steps = checkpoint(lookup(edges, leaving, ["source"]).select("source", "target", chance))
+    inner = steps.where(block("source") == block("target")).groupBy(block("source"))
+    outer, crossings = checkpoint_counting(steps.where(block("source") != block("target")))
+
+    arrivals = starts = nodes.select("node", F.lit(1.0).alias("visits"))
+    earlier_total = 0.0
+    while True:
+        solved = arrivals.groupBy(block("node")).cogroup(inner).applyInPandas(visits_within_block, starts.schema)
+        visits, total = checkpoint_measuring(solved, F.sum("visits"))
+        # No node's visits ever fall, so the growth of their sum is all that has changed.
+        if not crossings or total - earlier_total < tolerance * total:
+            return visits.select("node", (F.col("visits") / total).alias("score"))
+        crossed = lookup(outer, visits.toDF("source", "visits"), ["source"], "inner", size=crossings)
+        inflow = stack([starts, crossed.selectExpr("target AS node", "visits * chance AS visits")])
+        arrivals, earlier_total = inflow.groupBy("node").agg(F.sum("visits").alias("visits")), total

@@ -14,6 +14,7 @@ from carelake.workspace import checkpoint_counting
 
 ROWS_PER_SLICE_SETTING = "spark.carelake.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 32
 
@@ -47,7 +48,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` (left or inner) to a ``dimension`` that has at most one row per key.
 
-    A dimension counted to be small is broadcast. Otherwise the hot keys, null included, are salted:
+    A dimension measured to be small is broadcast. Otherwise the hot keys, null included, are salted:
     their facts are spread over one task per slice, and each such task gets a copy of the dimension row.
     ``like`` is a cheaper frame with about the keys of ``facts``, such as the scan behind them.
     """
@@ -57,7 +58,7 @@ def lookup(
         return facts.join(dimension, on, how)
 
     dimension, dimension_rows = checkpoint_counting(dimension)
-    if dimension_rows <= rows_per_slice(facts.sparkSession):
+    if dimension_rows <= rows_per_slice(facts.sparkSession) and _text_bytes(dimension) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), on, how)
 
     sample, per_slice = sampled
@@ -75,3 +76,7 @@ def lookup(
     spread_facts = salted(facts, "spark_partition_id() % coalesce(_slices, 1)")
     copies = salted(dimension, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
     return spread_facts.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]

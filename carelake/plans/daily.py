@@ -14,8 +14,8 @@ from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, publish_staged_
 from carelake.functions.dates import REPORT_YEAR
 from carelake.ingest.patients import WAIT_SECONDS, refresh_patients
 from carelake.quality.checks import run_checks
-from carelake.reports.demographics import dashboard
-from carelake.sources.lake import Batch, LakeTable, publish_all
+from carelake.reports.demographics import publish_dashboard
+from carelake.sources.lake import Batch, LakeTable
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +74,7 @@ class DailyRun:
         )
 
     def _report(self) -> DataFrame:
-        shown = dashboard(self.spark, f"{self.lake}/patients", self.as_of_year)
-        stored = publish_all({"report_figures": shown.figures, "report_preview": shown.preview}, self.lake)
-        return stored["report_figures"].selectExpr(
+        return publish_dashboard(self.spark, self.lake, self.as_of_year).figures.selectExpr(
             "max(value) FILTER (WHERE section = 'total') AS total_patients",
             "max(value) FILTER (WHERE section = 'average_age') AS average_age",
         )

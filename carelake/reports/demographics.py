@@ -14,7 +14,7 @@ from carelake.functions.text import one_decimal
 from carelake.ingest.patients import patient_projection
 from carelake.operators.distributions import distribution, histogram
 from carelake.operators.frames import share_of_total, stack
-from carelake.sources.lake import read_lake, write_lake
+from carelake.sources.lake import publish_all, read_lake, write_lake
 from carelake.workspace import checkpoint, new_folder
 
 PREVIEW_ROWS = 100
@@ -78,11 +78,19 @@ def dashboard(
     return Dashboard(figures(patients, as_of_year), preview(patients, as_of_year=as_of_year))
 
 
-def demographics_report(spark: SparkSession, data_dir: str, as_of_year: int = REPORT_YEAR) -> DataFrame:
-    """Publish the patient lake table from the raw patients table, and compute the dashboard's figures from it."""
-    location = new_folder(spark, "patients")
-    write_lake(patient_projection(spark, data_dir), location)
-    return dashboard(spark, location, as_of_year).figures
+def publish_dashboard(spark: SparkSession, lake: str, as_of_year: int = REPORT_YEAR) -> Dashboard:
+    """Store the dashboard of ``<lake>/patients`` beside it, as ``report_figures`` and ``report_preview``."""
+    shown = dashboard(spark, f"{lake}/patients", as_of_year)
+    return Dashboard(*publish_all({"report_figures": shown.figures, "report_preview": shown.preview}, lake).values())
+
+
+def demographics_report(
+    spark: SparkSession, data_dir: str, as_of_year: int = REPORT_YEAR, lake: str | None = None
+) -> DataFrame:
+    """Publish the patient table and its dashboard: total, average age, gender split, age histogram and preview."""
+    lake = lake or new_folder(spark, "demographics")
+    write_lake(patient_projection(spark, data_dir), f"{lake}/patients")
+    return publish_dashboard(spark, lake, as_of_year).figures
 
 
 def patient_preview(spark: SparkSession, data_dir: str) -> DataFrame:

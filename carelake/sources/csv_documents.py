@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 # All repetition is possessive, so matching takes linear time and no stack however long a file is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
-_FILE = rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"
+_FILE = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z))*+\z'
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 

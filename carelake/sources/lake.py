@@ -79,7 +79,7 @@ class LakeTable:
     def create(self, columns: str) -> LakeTable:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
-            schema = StructType.fromDDL(columns).jsonValue()
+            schema = StructType.fromDDL(columns).toNullable().jsonValue()
             self._commit(Version(1, self._file_format or Version.file_format, schema, self._partition_by))
         return self
 

@@ -10,9 +10,10 @@ from carelake.fhir.bundles import ENTRY_KEY, parse_bundles, resource_shape
 from carelake.fhir.patients import staging
 from carelake.operators.frames import stack
 from carelake.sources.lake import Batch, LakeTable
-from carelake.streaming.feeds import start, start_stateful
+from carelake.streaming.feeds import drain, start, start_stateful
 
 _COUNTS = ("bundles", "unusable", "patients", "null_ids")
+_SCORECARD = f"sender string, {', '.join(f'{name} bigint' for name in _COUNTS)}, repeated_ids bigint, passed boolean"
 
 
 def stage_arriving_patients(bundles: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -30,21 +31,32 @@ def monitor_senders(bundles: DataFrame, folder: str, every: str | None = None) -
     """Publish each sender's counts and the outcome of the id tests to ``<folder>/scorecard`` after every batch.
 
     The state store counts per sender and patient id, so a large sender is spread over all partitions.
-    Only the senders' totals and the ids that have repeated are kept in the table ``tallies``.
+    A batch touches only its own ids, however many have been seen before.
     """
 
     def publish(changed: DataFrame, batch: Batch) -> None:
-        spark = changed.sparkSession
-        tallies = LakeTable(spark, f"{folder}/tallies")
-        notable = changed.where("patient_id IS NULL OR patients > 1")
-        if tallies.exists():
-            # Counts only grow, so the greater is the newer.
-            newest = (F.max(name).alias(name) for name in _COUNTS)
-            notable = stack([notable, tallies.read()]).groupBy("sender", "patient_id").agg(*newest)
-        LakeTable(spark, f"{folder}/scorecard").replace(_scorecard(tallies.replace(notable, batch).read()), batch)
-
-    counts = _sightings(bundles).groupBy("sender", "patient_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return start_stateful(counts, publish, folder, every, "update")
+        scorecard = LakeTable(changed.sparkSession, f"{folder}/scorecard").create(_SCORECARD)
+        if scorecard.latest().holds(batch):
+            drain(changed)
+        else:
+            scorecard.replace(_updated_scorecard(scorecard.read(), changed), batch)
+
+    # Spark stamps all rows of a batch with one time, and keeps it when the batch is offered again.
+    # An id has just begun to repeat if all its sightings but one carry the present stamp.
+    stamp = F.unix_millis(F.current_timestamp()).cast("decimal(16,0)")
+    odd_one_out = F.col("stamps") - (F.col("patients") - 1) * stamp
+    counts = (
+        _sightings(bundles)
+        .withColumn("stamp", stamp)
+        .groupBy("sender", "patient_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            F.sum("stamp").alias("stamps"),
+            F.array(F.min("stamp"), F.max("stamp")).alias("extremes"),
+        )
+        .withColumn("newly_repeated", (F.col("patients") > 1) & F.array_contains("extremes", odd_one_out))
+    )
+    return start_stateful(counts, publish, folder, every)
 
 
 def _sightings(bundles: DataFrame) -> DataFrame:
@@ -66,10 +78,13 @@ def _sightings(bundles: DataFrame) -> DataFrame:
     )
 
 
-def _scorecard(tallies: DataFrame) -> DataFrame:
-    totals = (F.sum(F.when(F.isnull("patient_id"), F.col(name))).alias(name) for name in _COUNTS)
+def _updated_scorecard(scorecard: DataFrame, changed: DataFrame) -> DataFrame:
+    """A sender's totals only grow, so the greater is the newer. Newly repeated ids are added to the earlier ones."""
+    totals = (f"if(patient_id IS NULL, {name}, 0) AS {name}" for name in _COUNTS)
+    news = changed.selectExpr("sender", *totals, "int(patient_id IS NOT NULL AND newly_repeated) AS repeated_ids")
     return (
-        tallies.groupBy("sender")
-        .agg(*totals, F.count("patient_id").alias("repeated_ids"))
+        stack([scorecard, news])
+        .groupBy("sender")
+        .agg(*(F.max(name).alias(name) for name in _COUNTS), F.sum("repeated_ids").alias("repeated_ids"))
         .withColumn("passed", F.expr("null_ids = 0 AND repeated_ids = 0"))
     )

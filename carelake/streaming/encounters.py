@@ -20,19 +20,18 @@ def count_daily_encounters(encounters: DataFrame, folder: str, every: str | None
     """Keep encounters and cost per UTC day and class in ``<folder>/daily``, and set ``undated_encounters`` aside.
 
     A copy may come any time later, so the ids cannot be held as state that expires. They are kept in the
-    month-partitioned table ``encounters``, and each batch recounts only the months that it touches.
+    month-partitioned table ``encounters``, and each batch adds the figures of the encounters that were new to it.
     """
 
     def update(rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         LakeTable(spark, f"{folder}/undated_encounters").append(rows.where("start_time IS NULL"), batch)
         needed = rows.select("id", "start_time", "encounter_class", "total_claim_cost", "received_at")
-        months = merge_encounter_load(known(needed, "start_time"), f"{folder}/encounters", batch)
-        recounted = daily_figures(LakeTable(spark, f"{folder}/encounters").read(partitions=months))
-        daily = LakeTable(spark, f"{folder}/daily")
-        if daily.exists():
-            recounted = stack([recounted, daily.read().where(~F.date_format("start_date", "yyyy-MM").isin(months))])
-        daily.replace(recounted.hint("rebalance"), batch)
+        figures = daily_figures(merge_encounter_load(known(needed, "start_time"), f"{folder}/encounters", batch))
+        daily = LakeTable(spark, f"{folder}/daily").create(figures.schema.toDDL())
+        counts = (F.sum(name).alias(name) for name in ("encounters", "late_encounters"))
+        by_day = stack([daily.read(), figures]).groupBy("start_date", "encounter_class")
+        daily.replace(by_day.agg(*counts, money_total("total_cost").alias("total_cost")), batch)
 
     return start(encounters, update, folder, every)
 

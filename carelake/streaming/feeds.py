@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.sources.lake import Batch
 from carelake.sources.tables import SCHEMAS
-from carelake.workspace import checkpoint
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -52,17 +51,20 @@ def start(
     )
 
 
-def start_stateful(rows: DataFrame, handle: BatchHandler, folder: str, every: str | None, mode: str) -> StreamingQuery:
-    """``start`` for a stream that keeps state, in ``spark.default.parallelism`` partitions as of its first start."""
+def start_stateful(totals: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
+    """``start`` for an aggregation, whose handler gets the changed groups and must read or ``drain`` them all.
 
-    def handle_whole(batch_rows: DataFrame, batch: Batch) -> None:
-        # The state advances only as the batch is read, so it is read to the end even if the tables skip it.
-        handle(checkpoint(batch_rows), batch)
-
-    spark = rows.sparkSession
+    The state is kept in ``spark.default.parallelism`` partitions as of the first start.
+    """
+    spark = totals.sparkSession
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _settings(spark, _STATE_SETTINGS | partitions):
-        return start(rows, handle_whole, folder, every, mode)
+        return start(totals, handle, folder, every, "update")
+
+
+def drain(rows: DataFrame) -> None:
+    """Read a batch to its end without keeping it. A stream's state advances only as its batch is read."""
+    rows.write.format("noop").mode("append").save()
 
 
 @contextmanager

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.functions.dates import REPORT_YEAR
 from carelake.ingest.patients import normalize_patients
-from carelake.maintenance.changes import DEFAULT_BUCKETS, MergedPatients, is_usable_update
+from carelake.maintenance.changes import MergedPatients, is_usable_update
 from carelake.operators.frames import stack
+from carelake.operators.skew import lookup
 from carelake.sources.lake import Batch, LakeTable
 from carelake.streaming.feeds import start
 from carelake.workspace import checkpoint_measuring
@@ -17,26 +18,19 @@ from carelake.workspace import checkpoint_measuring
 _SUMS = ("patients", "dated_patients", "birth_years")
 
 
-def merge_arriving_updates(
-    updates: DataFrame, folder: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def merge_arriving_updates(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the ``MergedPatients`` at ``<folder>/patients``; the rest goes to ``unusable_updates``."""
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         LakeTable(spark, f"{folder}/unusable_updates").append(rows.where(~is_usable_update()), batch)
-        MergedPatients(spark, f"{folder}/patients", buckets).merge(rows)
+        MergedPatients(spark, f"{folder}/patients").merge(rows)
 
     return start(updates, merge, folder, every)
 
 
 def keep_demographics_live(
-    patients: DataFrame,
-    updates: DataFrame,
-    folder: str,
-    every: str | None = None,
-    as_of_year: int = REPORT_YEAR,
-    buckets: int = DEFAULT_BUCKETS,
+    patients: DataFrame, updates: DataFrame, folder: str, every: str | None = None, as_of_year: int = REPORT_YEAR
 ) -> StreamingQuery:
     """Keep count, share and average age per gender in ``<folder>/figures``, starting from the ``patients`` export.
 
@@ -45,7 +39,7 @@ def keep_demographics_live(
     offered again after a failure still finds the rows it has to take back.
     """
     figures = LakeTable(patients.sparkSession, f"{folder}/figures")
-    population = MergedPatients(patients.sparkSession, f"{folder}/population", buckets)
+    population = MergedPatients(patients.sparkSession, f"{folder}/population")
 
     def publish(contributions: list[DataFrame], batch: Batch | None) -> None:
         by_gender = stack(contributions).groupBy("gender").agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -57,10 +51,11 @@ def keep_demographics_live(
         figures.replace(sums.withColumns(shown), batch)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        merge = population.plan(rows)
-        added, taken_back = merge.incoming.where("NOT deleted"), merge.superseded.where("NOT deleted")
-        publish([figures.read(), _contribution(added, 1), _contribution(taken_back, -1)], batch)
-        population.apply(merge)
+        news = population.news(rows)
+        changed_ids = news.select("patient_id")
+        superseded = lookup(population.read(), changed_ids, ["patient_id"], "inner", like=population.table.read())
+        publish([figures.read(), _contribution(news.where("NOT deleted"), 1), _contribution(superseded, -1)], batch)
+        population.apply(news)
 
     if not population.table.exists():
         publish([_contribution(normalize_patients(patients), 1)], None)

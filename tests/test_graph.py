@@ -47,17 +47,16 @@ def test_links_are_followed_to_their_end_or_into_a_loop(spark):
     ]
 
 
-@pytest.mark.parametrize("max_direct_nodes", [0, 10])
-def test_page_rank_with_dead_ends_and_an_isolated_node(spark, max_direct_nodes):
+@pytest.mark.parametrize("block_nodes", [2, 500])
+def test_page_rank_with_dead_ends_and_an_isolated_node(spark, block_nodes):
     edges = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("b", "d"): 2})
     found = page_rank(
         frame(spark, "node string", zip("abcde")),
         frame(spark, "source string, target string, weight bigint", [(*ends, n) for ends, n in edges.items()]),
         damping=0.5,
-        tolerance=1e-5,
-        max_direct_nodes=max_direct_nodes,
+        block_nodes=block_nodes,
     )
-    assert dict(rows(found)) == pytest.approx(walk(list("abcde"), edges, 0.5), abs=1e-5)
+    assert dict(rows(found)) == pytest.approx(walk(list("abcde"), edges, 0.5), abs=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -33,17 +33,21 @@ def test_the_feed_may_be_merged_in_any_order_and_again(spark, any_slices, awkwar
     assert merged.table.latest() == merged.merge(updates).table.latest()
 
 
-def test_a_merge_rewrites_one_bucket_and_a_stopped_one_none(spark, tmp_path, crash_before_publishing):
-    people = table(spark, "patients", [{"id": f"p{number}"} for number in range(40)])
-    MergedPatients(spark, f"{tmp_path}/patients", buckets=4).load(people)
-    merged = MergedPatients(spark, f"{tmp_path}/patients")
-    folders = set(merged.table.latest().folders)
+def test_small_merges_leave_the_base_alone_until_they_add_up(spark, tmp_path, crash_before_publishing):
+    ids = [hashlib.sha256(bytes(number)).hexdigest() for number in range(2000)]
+    merged = MergedPatients(spark, f"{tmp_path}/patients").load(table(spark, "patients", [{"id": one} for one in ids]))
+    base = merged.table.files_by_partition()["base"]
+
+    def delete(*patients: str) -> int:
+        return merged.merge(changes(spark, *(("delete", patient) for patient in patients))).read().count()
+
     crash_before_publishing("patients")
     with pytest.raises(OSError, match="simulated crash"):
-        merged.merge(changes(spark, ("delete", "p1")))
-    assert merged.read().count() == 40
-    assert merged.merge(changes(spark, ("delete", "p1"))).read().count() == 39
-    assert len(folders & set(merged.table.latest().folders)) == 3
+        delete(ids[0])
+    assert (merged.read().count(), delete(ids[0]), delete(*ids[:1000])) == (2000, 1999, 1000)
+    assert merged.table.files_by_partition()["base"] == base
+    assert delete(ids[-1]) == 999
+    assert list(merged.table.files_by_partition()) == ["base"]
 
 
 def test_incremental_loads_equal_a_full_load_and_resume(spark, awkward_dir, tmp_path, crash_before_publishing):

@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.fhir.bundles import ENTRY_KEY
 from carelake.fhir.patients import staged_patients
@@ -28,8 +29,19 @@ from tests.tables import at, bundle_records, read_records, write_table
 
 
 @pytest.fixture
-def replay(spark, tmp_path, crash_before_publishing):
-    """Gives a function that shuffles records into three deliveries and crashes the job once in the second."""
+def replay(spark, tmp_path, monkeypatch, crash_before_publishing):
+    """Gives a function that shuffles records into three deliveries and crashes the job twice in the second.
+
+    The first crash comes before the table ``crash_at`` is published, and the second once all tables are.
+    """
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def crashing_at_the_end(writer: DataStreamWriter, handle) -> DataStreamWriter:
+        def handle_and_crash(batch_rows, number: int) -> None:
+            handle(batch_rows, number)
+            raise OSError("simulated crash")
+
+        return for_each_batch(writer, handle_and_crash)
 
     def run(job, name: str, records: list[dict], crash_at: str) -> str:
         shuffled, folder = Random(1).sample(records, len(records)), f"{tmp_path}/job"
@@ -40,6 +52,9 @@ def replay(spark, tmp_path, crash_before_publishing):
                 crash_before_publishing(crash_at)
                 with pytest.raises(StreamingQueryException, match="simulated crash"):
                     job(feed, folder).awaitTermination()
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+                    patch.setattr(DataStreamWriter, "foreachBatch", crashing_at_the_end)
+                    job(feed, folder).awaitTermination()
             job(feed, folder).awaitTermination()
         return folder
 
