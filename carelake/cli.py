@@ -23,15 +23,31 @@ from carelake.reports.demographics import PREVIEW_ROWS, dashboard
 from carelake.sources.lake import LakeTable, publish, read_lake
 from carelake.sources.object_store import connect_object_store
 from carelake.sources.tables import read_table
+from carelake.streaming.alerts import keep_pulse_alerts
 from carelake.streaming.arrivals import ingest_arrivals
+from carelake.streaming.bundles import monitor_senders, stage_arriving_patients
+from carelake.streaming.encounters import count_daily_encounters
+from carelake.streaming.feeds import read_feed
+from carelake.streaming.patients import keep_demographics_live, merge_arriving_updates
+from carelake.streaming.readings import ReadingJoin
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# The streams that follow a single feed, each with that feed's table.
+_STREAMS = {
+    "staged_patients": (stage_arriving_patients, "fhir_bundles"),
+    "sender_scorecard": (monitor_senders, "fhir_bundles"),
+    "current_patients": (merge_arriving_updates, "patient_updates"),
+    "daily_encounters": (count_daily_encounters, "encounters"),
+    "pulse_alerts": (keep_pulse_alerts, "observations"),
+}
+
 
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
@@ -48,6 +64,9 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder that holds the raw tables"},
     "run_id": {"help": "names the run; give it again to resume"},
     "name": {"help": "a name that the command 'models' lists"},
+    "stream": {"choices": list(_STREAMS)},
+    "feeds": {"help": "the folder with a subfolder of arriving Parquet files per table"},
+    "--close": {"action": "store_true", "help": "the feeds have ended: report waiting readings as unmatched"},
     "--target": {"help": "publish the result as a lake table here"},
     "--option": {"action": "append", "default": [], "type": _key_and_value, "help": "a text parameter, as name=value"},
     "--table-format": {"default": "parquet", "help": "parquet, orc, iceberg or delta"},
@@ -89,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest", _ingest, "export", "table", "--table-format", "--wait-seconds")
     add("watch", _watch, "landing", "lake", "--every")
+    add("follow", _follow, "stream", "feeds", "lake", "--every")
+    add("follow-demographics", _follow_demographics, "data_dir", "feeds", "lake", "--every", "--year")
+    add("follow-readings", _follow_readings, "feeds", "lake", "--every", "--close")
     add("load-clinical", _load_clinical, "landing", "lake")
     add("load-bundles", _load_bundles, "landing", "lake")
     add("stage", _stage, "data_dir", "lake")
@@ -113,8 +135,32 @@ def _ingest(spark: SparkSession, export: str, table: str, table_format: str, wai
 
 
 def _watch(spark: SparkSession, landing: str, lake: str, every: str | None) -> None:
-    """Append each new patient CSV file exactly once."""
-    ingest_arrivals(spark, landing, lake, every).awaitTermination()
+    """Append each new patient CSV file to <lake>/arrivals/patients exactly once."""
+    ingest_arrivals(spark, landing, f"{lake}/arrivals", every).awaitTermination()
+
+
+def _follow(spark: SparkSession, stream: str, feeds: str, lake: str, every: str | None) -> None:
+    """Keep the tables under <lake>/<stream> up to date from a feed."""
+    job, table = _STREAMS[stream]
+    job(read_feed(spark, f"{feeds}/{table}", table), f"{lake}/{stream}", every).awaitTermination()
+
+
+def _follow_demographics(
+    spark: SparkSession, data_dir: str, feeds: str, lake: str, every: str | None, year: int
+) -> None:
+    """Keep <lake>/demographics/figures up to date from the change feed."""
+    patients = read_table(spark, data_dir, "patients")
+    updates = read_feed(spark, f"{feeds}/patient_updates", "patient_updates")
+    keep_demographics_live(patients, updates, f"{lake}/demographics", every, year).awaitTermination()
+
+
+def _follow_readings(spark: SparkSession, feeds: str, lake: str, every: str | None, close: bool) -> None:
+    """Join arriving observations to their encounters, in <lake>/joined/readings."""
+    join = ReadingJoin(spark, f"{lake}/joined")
+    observations, encounters = (read_feed(spark, f"{feeds}/{table}", table) for table in ("observations", "encounters"))
+    join.follow(observations, encounters, every).awaitTermination()
+    if close:
+        join.close()
 
 
 def _load_clinical(spark: SparkSession, landing: str, lake: str) -> None:

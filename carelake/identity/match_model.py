@@ -8,7 +8,7 @@ and the bundles hold under the same id show how well it works.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import read_bundle_table
@@ -17,12 +17,11 @@ from carelake.functions.dates import real_day
 from carelake.functions.text import empty_to_null, full_name, non_empty
 from carelake.identity.registrations import DOCUMENTS, UNKNOWN_BIRTHDATE, UNKNOWN_SSN, document_links
 from carelake.operators.frames import constant_rows, known, stack
-from carelake.operators.ordered import OrderedGroups, nearest
 from carelake.operators.similarity import close_texts
 from carelake.operators.skew import lookup
 from carelake.sources.lake import publish
 from carelake.sources.tables import read_table
-from carelake.workspace import checkpoint
+from carelake.workspace import checkpoint, checkpoint_counting
 
 FIELDS = ("first_name", "last_name", "birthdate", "gender", "zip", "documents")
 LEVELS = ("different", "close", "equal", "missing")
@@ -31,6 +30,7 @@ _DIFFERENT, _CLOSE, _EQUAL, _MISSING = range(len(LEVELS))
 # How many edits still make two values of a field close.
 _TYPING_ERRORS = {"first_name": 2, "last_name": 2, "birthdate": 1}
 
+_POOL_RECORDS = 1_000
 _PRIOR_COUNT = 0.5
 _EM_STEPS = 200
 _MODEL = "field string, level string, chance_if_same double, chance_if_different double, weight double"
@@ -64,15 +64,17 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     """The records ``one`` and ``other`` that a document links, or that share a birth date and nearly a name."""
     named = known(records.withColumn("name", full_name("first_name", "last_name")), "birthdate", "name")
     namesakes = close_texts(named, ["birthdate"], "name", "record").select("a", "b")
-    pairs = checkpoint(stack([namesakes, document_links(records, "record")]).distinct())
+    pairs, size = checkpoint_counting(stack([namesakes, document_links(records, "record")]).distinct())
     whole = records.select("record", F.struct("*"))
-    return lookup(lookup(pairs, whole.toDF("a", "one"), ["a"]), whole.toDF("b", "other"), ["b"], like=pairs)
+    with_one = lookup(pairs, whole.toDF("a", "one"), ["a"], size=size)
+    return lookup(with_one, whole.toDF("b", "other"), ["b"], like=pairs, size=size)
 
 
-def random_pairs(records: DataFrame) -> DataFrame:
-    """Each record with its predecessor in hash order, which is almost surely another person."""
-    shuffled = records.selectExpr("'all' AS pool", "xxhash64(record) AS hash", "struct(*) AS one")
-    return known(OrderedGroups(shuffled, ["pool"], ["hash"]).before(shuffled, other=nearest("one")), "other")
+def random_pairs(records: DataFrame, size: int) -> DataFrame:
+    """Each of ``size`` records with its predecessor in a hashed pool, which is almost surely another person."""
+    place = F.xxhash64("one.record")
+    pool = Window.partitionBy(F.pmod(place, F.lit(size // _POOL_RECORDS + 1))).orderBy(place)
+    return known(records.select(F.struct("*").alias("one")).withColumn("other", F.lag("one").over(pool)), "other")
 
 
 def compare(pairs: DataFrame) -> DataFrame:
@@ -89,8 +91,8 @@ def compare(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({field: level(field) for field in FIELDS})
 
 
-def fit_match_model(candidates: DataFrame, strangers: DataFrame) -> DataFrame:
-    """The log-odds ``weight`` of each field's levels, and of the ``prior`` that any two records match.
+def fit_match_model(candidates: DataFrame, strangers: DataFrame, records: int) -> DataFrame:
+    """The log-odds ``weight`` of each field's levels, and of the ``prior`` that any two ``records`` match.
 
     Spark reduces the compared pairs to counts of at most 4^6 agreement patterns, and EM runs on those.
     Pairs that are not candidates are taken to be two people.
@@ -105,9 +107,7 @@ def fit_match_model(candidates: DataFrame, strangers: DataFrame) -> DataFrame:
         return seen / seen.sum(axis=1, keepdims=True)
 
     levels, counts = patterns(candidates)
-    stranger_levels, stranger_counts = patterns(strangers)
-    if_different = chances(stranger_levels, stranger_counts)
-    records = stranger_counts.sum() + 1
+    if_different = chances(*patterns(strangers))
     all_pairs = records * (records - 1) / 2
     matching = counts / 2
     for _ in range(_EM_STEPS):
@@ -141,9 +141,9 @@ def score_pairs(compared: DataFrame, model: DataFrame) -> DataFrame:
 
 def match_records(patients: DataFrame, bundles: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit and save the model, and score all candidate pairs with the saved copy."""
-    records = checkpoint(comparable_records(patients, bundles))
+    records, size = checkpoint_counting(comparable_records(patients, bundles))
     candidates = checkpoint(compare(candidate_pairs(records)))
-    model = publish(fit_match_model(candidates, compare(random_pairs(records))), model_path, "match_model")
+    model = publish(fit_match_model(candidates, compare(random_pairs(records, size)), size), model_path, "match_model")
     return score_pairs(candidates, model)
 
 

@@ -19,7 +19,7 @@ _CONTROL_TOTAL = "decimal(38,2)"
 
 
 def load_clinical_exports(
-    spark: SparkSession, landing: str, lake: str, tables: Sequence[str] = CLINICAL_TABLES, **csv_options
+    spark: SparkSession, landing: str, lake: str, tables: Sequence[str] = CLINICAL_TABLES
 ) -> DataFrame:
     """Replace ``<lake>/<table>`` with each export ``<landing>/<table>[.csv]``; returns the control totals.
 
@@ -30,7 +30,7 @@ def load_clinical_exports(
 
     def load(table: str) -> DataFrame:
         path = f"{landing}/{table}"
-        export = read_typed_export(spark, path if system.exists(path) else f"{path}.csv", SCHEMAS[table], **csv_options)
+        export = read_typed_export(spark, path if system.exists(path) else f"{path}.csv", SCHEMAS[table])
         return LakeTable(spark, f"{lake}/{table}").replace(export).read()
 
     return control_totals(dict(zip(tables, side_by_side(spark, load, tables), strict=True)))

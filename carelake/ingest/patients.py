@@ -67,7 +67,6 @@ def refresh_patients(
     table_format: str = "parquet",
     table_name: str = RAW_TABLE_NAME,
     wait_seconds: float = WAIT_SECONDS,
-    **csv_options,
 ) -> DataFrame:
     """Replace the patient table at ``target`` with the CSV export, and name it ``table_name`` for SQL users.
 
@@ -76,7 +75,7 @@ def refresh_patients(
     """
     connect_object_store(spark)
     wait_for_files(spark, export, wait_seconds)
-    cells = read_export(spark, export, list(REQUIRED_HEADERS.values()), **csv_options).toDF(*REQUIRED_HEADERS)
+    cells = read_export(spark, export, list(REQUIRED_HEADERS.values())).toDF(*REQUIRED_HEADERS)
     write_lake(normalize_patients(cells, strict=True), target, table_format)
     loaded = read_lake(spark, target, table_format)
     if table_format in CONNECTOR_FORMATS:

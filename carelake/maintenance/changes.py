@@ -75,7 +75,7 @@ class MergedPatients:
     def apply(self, news: DataFrame) -> MergedPatients:
         if news.isEmpty():
             return self
-        sizes = {layer: sum(file.size for file in files) for layer, files in self.table.files_by_partition().items()}
+        sizes = {layer: sum(one.size for one in parts) for layer, parts in self.table.folders_by_partition().items()}
         recent = stack([self._layer("recent").join(news, "patient_id", "anti"), news])
         if sizes.get("recent", 0) < _RECENT_SHARE * sizes.get("base", 0):
             self.table.replace_partitions(recent.withColumn("layer", F.lit("recent")).hint("rebalance"), ["recent"])

@@ -1,44 +1,48 @@
-"""Rewriting the partitions that frequent appends have left in many small files."""
+"""Merging the small files that frequent appends leave in a table."""
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import constant_rows, row_hash, stack
 from carelake.quality.checks import ChecksFailed
-from carelake.sources.lake import LakeTable
+from carelake.sources.lake import Folder, LakeTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 _PARTITIONS_PER_VERSION = 64
 
 
 def compact(table: LakeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has more files than its size needs; returns ``files_before`` and ``files_after``.
+    """Merge each partition's small files; returns its ``files_before`` and ``files_after``.
 
-    Files are merged without a shuffle. The new ones take the place of the old only once their rows are
-    verified, a few partitions at a time, so a stopped run keeps its progress and the table stays readable.
+    Writes whose files are already well sized are left alone, and nothing is shuffled. New files take the
+    place of the old only once their rows are verified, a few partitions at a time, so a stopped run keeps
+    its progress and the table stays readable.
     """
-    nothing, partition_by = table.read(partitions=[]), table.latest().partition_by
-    before = table.files_by_partition()
-    sizes = {name: sum(file.size for file in files) for name, files in before.items()}
-    needed = {name: max(math.ceil(size / target_file_bytes), 1) for name, size in sizes.items()}
-    fragmented = [name for name, files in before.items() if len(files) > needed[name]]
-    for start in range(0, len(fragmented), _PARTITIONS_PER_VERSION):
-        names = fragmented[start : start + _PARTITIONS_PER_VERSION]
+
+    def needed(folders: list[Folder]) -> int:
+        return math.ceil(sum(folder.size for folder in folders) / target_file_bytes)
+
+    nothing, before = table.read(partitions=[]), table.folders_by_partition()
+    small = ([one for one in folders if one.size < one.files * target_file_bytes / 2] for folders in before.values())
+    fragmented = [folders for folders in small if _files(folders) > needed(folders) > 0]
+    for groups in batched(fragmented, _PARTITIONS_PER_VERSION):
         # A union of nothing but one-task inputs would itself run as one task.
-        merged = stack([nothing, *(table.read(partitions=[name]).coalesce(needed[name]) for name in names)])
-        table.replace_partitions(merged, names, audit=partial(require_same_rows, table.read(partitions=names)))
+        merged = stack([nothing, *(table.read_folders(folders).coalesce(needed(folders)) for folders in groups)])
+        old = [folder for folders in groups for folder in folders]
+        table.replace_folders(merged, old, audit=partial(require_same_rows, table.read_folders(old)))
 
-    after = table.files_by_partition()
-    counts = [(name, len(files), len(after.get(name, []))) for name, files in before.items()]
-    report = constant_rows(table.spark, counts, "name string, files_before int, files_after int")
-    if partition_by:
-        report = report.select(F.col("name").cast(nothing.schema[partition_by].dataType).alias(partition_by), "*")
-    return report.drop("name")
+    after = table.folders_by_partition()
+    counts = [(name, _files(folders), _files(after.get(name, []))) for name, folders in before.items()]
+    report = constant_rows(table.spark, counts, "_partition string, files_before int, files_after int")
+    if column := table.latest().partition_by:
+        report = report.select(F.col("_partition").cast(nothing.schema[column].dataType).alias(column), "*")
+    return report.drop("_partition")
 
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:
@@ -48,3 +52,7 @@ def require_same_rows(old: DataFrame, new: DataFrame) -> None:
     expected, found = fingerprints.collect()
     if expected != found:
         raise ChecksFailed(f"The rewritten rows differ from the old: {expected} and {found}")
+
+
+def _files(folders: list[Folder]) -> int:
+    return sum(folder.files for folder in folders)

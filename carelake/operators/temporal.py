@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.operators.frames import known, stack
 from carelake.operators.ordered import OrderedGroups, nearest, total
 from carelake.operators.skew import lookup
-from carelake.workspace import checkpoint, checkpoint_measuring
+from carelake.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
 
 
 def as_of_join(
@@ -93,20 +93,18 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
         F.struct(F.col("start").alias("at"), F.lit(opens).alias("event")),
         F.struct(F.col("stop").alias("at"), F.lit(closes).alias("event")),
     )
+    of_interest = lookup(intervals.where("start <= stop"), points.select("key").distinct(), ["key"], "inner")
     timeline = stack(
         [
-            intervals.where("start <= stop").select("key", "id", "start", F.inline(ends)),
+            of_interest.select("key", "id", "start", F.inline(ends)),
             points.select("key", "at", F.lit(visits).alias("event")),
         ]
     )
     is_point = F.col("event") == visits
-    swept = checkpoint(
-        OrderedGroups(timeline, ["key"], ["at", "event", "id"]).before(
-            timeline.groupBy(*timeline.columns).agg(F.count("*").alias("copies")),
-            number=total(is_point.cast("int")),
-            intervals=total(visits - F.col("event")),
-        )
-    )
+    events, size = checkpoint_counting(timeline.groupBy(*timeline.columns).agg(F.count("*").alias("copies")))
+    groups = OrderedGroups(events, ["key"], ["at", "event", "id"], size)
+    opened = visits - F.col("event")
+    swept = checkpoint(groups.before(events, number=total(is_point.cast("int")), intervals=total(opened)))
     covers = (
         swept.where(~is_point)
         .groupBy("key", "id", "start")

@@ -21,6 +21,7 @@ TASK_BYTES = 2 * 1024**3
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim cells when writing.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+_SEPARATORS = ",;|\t"
 _HEADER_READERS = 32
 
 
@@ -35,17 +36,16 @@ def read_csv(
     return spark.read.options(**(_DIALECT | _STRICT | options)).csv(path, schema=schema, inferSchema=infer)
 
 
-def read_export(
-    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",", task_bytes: int = TASK_BYTES
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, columns: Sequence[str], task_bytes: int = TASK_BYTES) -> DataFrame:
     """The named columns of an export as text, with empty cells as null.
 
-    An export is a file or a folder of files. Their headers may differ in order, case and extra
-    columns, but a file that lacks one of ``columns`` fails before any row is read. A file of more
+    An export is a file or a folder of files. Their headers may differ in order, case, separator and
+    extra columns, but a file that lacks one of ``columns`` fails before any row is read. A file of more
     than ``task_bytes`` is read by many tasks at once.
     """
     parts = []
     for header_line, files in _files_by_header(spark, path).items():
+        sep = max(_SEPARATORS, key=header_line.count)
         header = [name.lower() for name in next(csv.reader([header_line], delimiter=sep))]
         if missing := [name for name in columns if name.lower() not in header]:
             raise ValueError(f"{files[0].path} lacks the required column(s) {', '.join(missing)}")
@@ -61,10 +61,10 @@ def read_export(
     return stack(part.toDF(*columns) for part in parts)
 
 
-def read_typed_export(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+def read_typed_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """An export under a declared schema. A value that does not fit its type fails the job."""
     fields = T.StructType.fromDDL(schema).fields
-    cells = read_export(spark, path, [field.name for field in fields], **options)
+    cells = read_export(spark, path, [field.name for field in fields])
     return cells.withColumns({field.name: _typed(field) for field in fields if field.dataType != T.StringType()})
 
 

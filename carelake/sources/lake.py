@@ -26,7 +26,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carelake.sources.files import DataFile, FileSystem
+from carelake.sources.files import FileSystem
 from carelake.workspace import new_folder, side_by_side
 
 # Formats whose Spark connectors keep their own transaction log.
@@ -42,6 +42,14 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Folder(NamedTuple):
+    """What one write added to one partition: the number of its files, and their bytes."""
+
+    name: str
+    files: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Version:
     number: int = 0
@@ -60,8 +68,8 @@ class LakeTable:
     """A table addressed by its location alone.
 
     ``partition_by`` names a non-null column with few values; left out, the table keeps its layout.
-    Every write takes an optional ``batch`` that makes it safe to repeat. An ``audit`` sees the newly
-    written rows before any reader does, and refuses them by raising.
+    A write that is given a ``batch`` is safe to repeat. An ``audit`` sees the newly written rows
+    before any reader does, and refuses them by raising.
     """
 
     def __init__(
@@ -102,17 +110,21 @@ class LakeTable:
             chosen = self._version(version)
         return self._scan(chosen, chosen.folders if partitions is None else _within(chosen.folders, partitions))
 
+    def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
+        return self._scan(self.latest(), [folder.name for folder in folders])
+
     def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> LakeTable:
         return self._publish(rows, lambda folders: folders, batch, audit)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> LakeTable:
         return self._publish(rows, lambda folders: [], batch)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None, audit: Audit | None = None
-    ) -> LakeTable:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None) -> LakeTable:
         """Put ``rows`` in the place of the given partitions; the files of the others stay as they are."""
-        return self._publish(rows, lambda folders: _within(folders, partitions), batch, audit)
+        return self._publish(rows, lambda folders: _within(folders, partitions), batch)
+
+    def replace_folders(self, rows: DataFrame, old: Iterable[Folder], audit: Audit | None = None) -> LakeTable:
+        return self._publish(rows, lambda folders: [folder.name for folder in old], None, audit)
 
     def end_history(self) -> None:
         """Make every version but the newest unreadable."""
@@ -120,12 +132,13 @@ class LakeTable:
         if newest.oldest_readable < newest.number:
             self._commit(dataclasses.replace(newest, number=newest.number + 1, oldest_readable=newest.number + 1))
 
-    def files_by_partition(self) -> dict[str, list[DataFile]]:
-        """The data files by partition value, which is empty text in an unpartitioned table."""
-        files: dict[str, list[DataFile]] = {}
-        for folder in self.latest().folders:
-            files.setdefault(_partition(folder), []).extend(self._files.data_files(self._data(folder)))
-        return files
+    def folders_by_partition(self) -> dict[str, list[Folder]]:
+        """The newest version's folders by partition value, which is empty text in an unpartitioned table."""
+        folders: dict[str, list[Folder]] = {}
+        for name in self.latest().folders:
+            sizes = [file.size for file in self._files.data_files(self._data(name))]
+            folders.setdefault(_partition(name), []).append(Folder(name, len(sizes), sum(sizes)))
+        return folders
 
     def retired_folders(self) -> list[str]:
         """The data folders that no readable version uses. Ask only while no write is under way."""
@@ -140,16 +153,24 @@ class LakeTable:
         return [self._data(folder) for folder in on_disk if folder not in in_use]
 
     def register(self, name: str) -> None:
-        """Create the external catalog table ``name`` over the newest version, or point it there."""
+        """Create the external catalog table ``name`` over the newest version, or point it there.
+
+        Unless the columns or the format have changed, the name moves in one step and is never missing.
+        """
         version, catalog = self.latest(), self.spark.catalog
         if version.partition_by or len(version.folders) != 1:
             raise ValueError("Only an unpartitioned table that was written in one piece can be given a name")
         folder, schema = self._files.qualified(self._data(version.folders[0])), self._scan(version, []).schema
+        layout = f"{version.file_format} {schema.simpleString()}"
         if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            existing = catalog.getTable(name)
+            if existing.tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table, so it is left alone")
+            if existing.description == layout:
+                self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
+                return
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        catalog.createTable(name, folder, version.file_format, schema)
+        catalog.createTable(name, folder, version.file_format, schema, description=layout)
 
     def _publish(
         self,
@@ -222,18 +243,23 @@ def _within(folders: list[str], partitions: Iterable) -> list[str]:
 
 
 def write_lake(rows: DataFrame, target: str, table_format: str = "parquet") -> None:
-    """Replace the table at ``target``. A format without a connector on the class path fails."""
-    if table_format in CONNECTOR_FORMATS:
+    """Replace the table at ``target``. A format without a connector on the class path fails.
+
+    For a connector's format, a ``target`` without a slash is a name in its catalog, such as ``lake.patients``.
+    """
+    if table_format not in CONNECTOR_FORMATS:
+        LakeTable(rows.sparkSession, target, file_format=table_format).replace(rows)
+    elif "/" in target:
         rows.write.format(table_format).mode("overwrite").save(target)
     else:
-        LakeTable(rows.sparkSession, target, file_format=table_format).replace(rows)
+        rows.writeTo(target).using(table_format).createOrReplace()
 
 
 def read_lake(spark: SparkSession, location: str, table_format: str = "parquet") -> DataFrame:
-    """Read a table by location alone, failing if there is none."""
-    if table_format in CONNECTOR_FORMATS:
-        return spark.read.format(table_format).load(location)
-    return LakeTable(spark, location).read()
+    """Read a table that ``write_lake`` wrote, failing if there is none."""
+    if table_format not in CONNECTOR_FORMATS:
+        return LakeTable(spark, location).read()
+    return spark.read.format(table_format).load(location) if "/" in location else spark.table(location)
 
 
 def publish(rows: DataFrame, target: str | None, label: str) -> DataFrame:

@@ -61,8 +61,8 @@ def test_a_record_that_does_not_fit_fails(spark, tmp_path, record, task_bytes):
 
 def test_files_with_different_headers_are_matched_by_name(spark, tmp_path):
     (tmp_path / "1.csv").write_text("Id;ZIP\n1;01234\n")
-    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"zip;extra;ID;Id\n02134;x;2;ignored\n"))
-    assert rows(read_export(spark, str(tmp_path), ["Id", "ZIP"], sep=";")) == [("1", "01234"), ("2", "02134")]
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"zip\textra\tID\tId\n02134\tx,y\t2\tignored\n"))
+    assert rows(read_export(spark, str(tmp_path), ["Id", "ZIP"])) == [("1", "01234"), ("2", "02134")]
 
 
 def test_column_types_can_be_detected(spark, tmp_path):

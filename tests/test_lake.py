@@ -52,7 +52,10 @@ def test_a_missing_table_fails(spark, tmp_path):
 def test_a_format_without_its_connector_fails_and_writes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
         write_lake(spark.range(1), str(tmp_path), "iceberg")
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        write_lake(spark.range(1), "by_catalog_name", "iceberg")
     assert not list(tmp_path.iterdir())
+    assert not spark.catalog.tableExists("by_catalog_name")
 
 
 def test_a_repeated_batch_is_ignored(spark, tmp_path):
@@ -71,10 +74,10 @@ def test_rows_of_another_layout_are_not_appended(spark, tmp_path):
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table = LakeTable(spark, str(tmp_path), partition_by="month").replace(by_month(spark, ("a", 1), ("b", 2), ("c", 3)))
-    untouched = table.files_by_partition()["a"]
+    untouched = table.folders_by_partition()["a"]
     table.replace_partitions(by_month(spark, ("b", 20)), ["b", "c"])
     assert rows(table.read()) == [("a", 1), ("b", 20)]
-    assert table.files_by_partition()["a"] == untouched
+    assert table.folders_by_partition()["a"] == untouched
 
 
 def test_earlier_versions_stay_readable_until_history_is_ended(spark, tmp_path):
@@ -87,9 +90,10 @@ def test_earlier_versions_stay_readable_until_history_is_ended(spark, tmp_path):
     assert (spark.read.parquet(retired).count(), table.read().count()) == (1, 2)
 
 
-def test_a_name_moves_only_after_a_successful_write(spark):
+def test_a_name_moves_only_after_a_successful_write(spark, tmp_path):
     replace_table(spark.range(1), "named_rows")
-    replace_table(spark.range(2), "named_rows")
+    assert spark.table("named_rows").count() == 1
+    replace_table(spark.range(2), "named_rows", f"{tmp_path}/it's here")
     with pytest.raises(Exception, match="bad row"):
         replace_table(failing(spark), "named_rows")
     assert rows(spark.sql("SELECT * FROM named_rows")) == [(0,), (1,)]

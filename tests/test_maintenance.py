@@ -36,7 +36,7 @@ def test_the_feed_may_be_merged_in_any_order_and_again(spark, any_slices, awkwar
 def test_small_merges_leave_the_base_alone_until_they_add_up(spark, tmp_path, crash_before_publishing):
     ids = [hashlib.sha256(bytes(number)).hexdigest() for number in range(2000)]
     merged = MergedPatients(spark, f"{tmp_path}/patients").load(table(spark, "patients", [{"id": one} for one in ids]))
-    base = merged.table.files_by_partition()["base"]
+    base = merged.table.folders_by_partition()["base"]
 
     def delete(*patients: str) -> int:
         return merged.merge(changes(spark, *(("delete", patient) for patient in patients))).read().count()
@@ -45,9 +45,9 @@ def test_small_merges_leave_the_base_alone_until_they_add_up(spark, tmp_path, cr
     with pytest.raises(OSError, match="simulated crash"):
         delete(ids[0])
     assert (merged.read().count(), delete(ids[0]), delete(*ids[:1000])) == (2000, 1999, 1000)
-    assert merged.table.files_by_partition()["base"] == base
+    assert merged.table.folders_by_partition()["base"] == base
     assert delete(ids[-1]) == 999
-    assert list(merged.table.files_by_partition()) == ["base"]
+    assert list(merged.table.folders_by_partition()) == ["base"]
 
 
 def test_incremental_loads_equal_a_full_load_and_resume(spark, awkward_dir, tmp_path, crash_before_publishing):
@@ -83,10 +83,15 @@ def test_compaction_merges_files_and_changes_no_row(spark, tmp_path, crash_befor
     assert rows(fragmented.read()) == before
 
 
-def test_compaction_leaves_a_large_partition_in_several_files(spark, tmp_path):
-    noise = spark.range(0, 40_000, numPartitions=20).select(F.xxhash64("id").alias("noise"))
-    ((before, after),) = rows(compact(LakeTable(spark, str(tmp_path)).replace(noise), target_file_bytes=100_000))
-    assert (before, after) == (20, 4)
+def test_compaction_aims_at_the_target_size_and_leaves_well_sized_files(spark, tmp_path):
+    def noise(size: int, files: int):
+        return spark.range(0, size, numPartitions=files).select(F.xxhash64("id").alias("noise"))
+
+    stored = LakeTable(spark, str(tmp_path)).replace(noise(40_000, 20))
+    assert rows(compact(stored, target_file_bytes=100_000)) == [(20, 4)]
+    (well_sized,) = stored.latest().folders
+    assert rows(compact(stored.append(noise(30, 3)), target_file_bytes=100_000)) == [(7, 5)]
+    assert well_sized in stored.latest().folders
 
 
 def test_verification_notices_a_value_in_the_wrong_column(spark):
@@ -99,14 +104,14 @@ def test_a_stopped_erasure_is_finished_by_running_it_again(spark, tmp_path, cras
     visits = LakeTable(spark, f"{tmp_path}/visits", "month").replace(frame(spark, "patient string, month string", held))
     people = LakeTable(spark, f"{tmp_path}/people").replace(frame(spark, "id string", zip(["gone", "back"])))
     feed = changes(spark, ("delete", "gone"), ("delete", "back"), ("upsert", "back"))
-    columns, untouched = {"visits": "patient", "people": "id"}, visits.files_by_partition()["02"]
+    columns, untouched = {"visits": "patient", "people": "id"}, visits.folders_by_partition()["02"]
 
     crash_before_publishing("visits")
     with pytest.raises(OSError, match="simulated crash"):
         erase_patients(feed, str(tmp_path), columns)
     assert rows(erase_patients(feed, str(tmp_path), columns)) == [("people", 1, 0, 1, 0), ("visits", 5, 2, 3, 1)]
     assert rows(visits.read()) == [(None, "01"), ("GONE", "02"), ("back", "01")]
-    assert visits.files_by_partition()["02"] == untouched
+    assert visits.folders_by_partition()["02"] == untouched
     # Besides the superseded folder of each table, the crashed write left one.
     assert (len(visits.retired_folders()), len(people.retired_folders())) == (2, 1)
     for erased in (visits, people):

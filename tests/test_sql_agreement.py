@@ -1,5 +1,7 @@
 """Every model whose result can be stated in SQL returns exactly that, with the same column names and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carelake.fhir import sql as fhir_sql
@@ -10,6 +12,7 @@ from carelake.marts import sql as marts_sql
 from carelake.plans.models import find_models
 from carelake.quality import sql as quality_sql
 from carelake.reports import sql as reports_sql
+from carelake.workspace import side_by_side
 from tests.compare import assert_matches_sql, sql_rows
 
 MODELS = find_models()
@@ -115,12 +118,17 @@ SLICED = """
     stratified_patient_sample vital_rolling_baseline discharge_follow_up frequent_emergency_visitors payer_periods
 """.split()
 
+# These answer through a name in the session, so two runs cannot overlap.
+NAMED = ("table_replace", "staging_view")
+
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_model_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(MODELS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_model_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(MODELS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    with ThreadPoolExecutor(1 if name in NAMED else 3) as pool:
+        list(pool.map(compare, [sample_dir, awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -135,5 +143,5 @@ def test_splitting_hot_keys_changes_no_result(spark, small_slices, awkward_dir,
 
 @pytest.mark.parametrize("name", [name for name in MODELS if name not in STATEMENTS])
 def test_model_without_sql_has_the_same_columns_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    filled, empty = (MODELS[name](spark, data_dir).toArrow() for data_dir in (awkward_dir, empty_dir))
+    filled, empty = side_by_side(spark, lambda tables: MODELS[name](spark, tables).toArrow(), [awkward_dir, empty_dir])
     assert (filled.schema.names, filled.schema.types) == (empty.schema.names, empty.schema.types)
