@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, publish_staged_patients
 from carelake.functions.dates import REPORT_YEAR
 from carelake.ingest.bundles import load_bundle_files
-from carelake.ingest.clinical import load_clinical_exports
+from carelake.ingest.clinical import CLINICAL_TABLES, load_clinical_exports
 from carelake.ingest.patients import WAIT_SECONDS, refresh_patients
 from carelake.maintenance.compaction import compact
-from carelake.maintenance.privacy import erase_patients
+from carelake.maintenance.privacy import erase_patients, find_patient_columns
 from carelake.plans.daily import DailyRun
 from carelake.plans.models import find_models
 from carelake.quality.checks import ChecksFailed, require
@@ -77,7 +77,7 @@ _ARGUMENTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed its tests."""
+    """Run one command. The exit status is 1 if the data is missing or failed its tests."""
     options = vars(_parser().parse_args(arguments))
     command, settings = options.pop("command"), dict(options.pop("conf"))
     if command is _models:
@@ -89,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     connect_object_store(spark)
     try:
         command(spark, **options)
-    except ChecksFailed as failure:
+    except (ChecksFailed, FileNotFoundError, TimeoutError) as failure:
         print(f"Failed: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -111,8 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     add("follow", _follow, "stream", "feeds", "lake", "--every")
     add("follow-demographics", _follow_demographics, "data_dir", "feeds", "lake", "--every", "--year")
     add("follow-readings", _follow_readings, "feeds", "lake", "--every", "--close")
-    add("load-clinical", _load_clinical, "landing", "lake")
-    add("load-bundles", _load_bundles, "landing", "lake")
+    add("load-exports", _load_exports, "landing", "data_dir")
+    add("load-bundles", _load_bundles, "landing", "data_dir")
     add("stage", _stage, "data_dir", "lake")
     add("test", _test, "lake")
     add("report", _report, "table", "--year", "--table-format")
@@ -163,14 +163,14 @@ def _follow_readings(spark: SparkSession, feeds: str, lake: str, every: str | No
         join.close()
 
 
-def _load_clinical(spark: SparkSession, landing: str, lake: str) -> None:
-    """Replace the clinical tables with their CSV exports, and show control totals."""
-    _show(load_clinical_exports(spark, landing, lake))
+def _load_exports(spark: SparkSession, landing: str, data_dir: str) -> None:
+    """Replace the raw patient and clinical tables with their CSV exports, and show control totals."""
+    _show(load_clinical_exports(spark, landing, data_dir, ["patients", *CLINICAL_TABLES]))
 
 
-def _load_bundles(spark: SparkSession, landing: str, lake: str) -> None:
+def _load_bundles(spark: SparkSession, landing: str, data_dir: str) -> None:
     """Replace the raw table fhir_bundles with a folder of JSON files."""
-    print(f"{load_bundle_files(spark, landing, f'{lake}/fhir_bundles').count()} documents loaded")
+    print(f"{load_bundle_files(spark, landing, f'{data_dir}/fhir_bundles').count()} documents loaded")
 
 
 def _stage(spark: SparkSession, data_dir: str, lake: str) -> None:
@@ -205,8 +205,8 @@ def _compact(spark: SparkSession, table: str) -> None:
 
 
 def _erase(spark: SparkSession, data_dir: str, lake: str) -> None:
-    """Remove the patients that the change feed has deleted from all lake tables."""
-    _show(erase_patients(read_table(spark, data_dir, "patient_updates"), lake))
+    """Remove the patients that the change feed has deleted from each table of the lake that has patient ids."""
+    _show(erase_patients(read_table(spark, data_dir, "patient_updates"), lake, find_patient_columns(spark, lake)))
 
 
 def _retired(spark: SparkSession, table: str) -> None:

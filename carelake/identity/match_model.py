@@ -61,10 +61,18 @@ def comparable_records(patients: DataFrame, bundles: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The records ``one`` and ``other`` that a document links, or that share a birth date and nearly a name."""
+    """The records ``one`` and ``other`` that a document links, or that share a birth date and nearly a name.
+
+    Records that agree in all but their documents are each paired with the first of them, which stands for
+    them in the search. So a person who was registered n times gives n pairs rather than n squared.
+    """
     named = known(records.withColumn("name", full_name("first_name", "last_name")), "birthdate", "name")
-    namesakes = close_texts(named, ["birthdate"], "name", "record").select("a", "b")
-    pairs, size = checkpoint_counting(stack([namesakes, document_links(records, "record")]).distinct())
+    described = named.select(F.struct("birthdate", "name", "gender", "zip").alias("traits"), F.col("record").alias("b"))
+    firsts = checkpoint(described.groupBy("traits").agg(F.min("b").alias("a"), F.count("*").alias("copies")))
+    alike = lookup(described, firsts.where("copies > 1"), ["traits"], "inner").where("a <> b")
+    namesakes = close_texts(firsts.select("traits.*", "a"), ["birthdate"], "name", "a")
+    linked = (pairs.select("a", "b") for pairs in (alike, namesakes, document_links(records, "record")))
+    pairs, size = checkpoint_counting(stack(linked).distinct())
     whole = records.select("record", F.struct("*"))
     with_one = lookup(pairs, whole.toDF("a", "one"), ["a"], size=size)
     return lookup(with_one, whole.toDF("b", "other"), ["b"], like=pairs, size=size)

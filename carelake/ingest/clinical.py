@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.operators.frames import stack
 from carelake.sources.csv_exports import read_typed_export
 from carelake.sources.files import FileSystem
@@ -24,13 +25,14 @@ def load_clinical_exports(
     """Replace ``<lake>/<table>`` with each export ``<landing>/<table>[.csv]``; returns the control totals.
 
     A missing column or a value that does not fit its type fails that table's load, which leaves
-    its earlier contents readable.
+    its earlier contents readable. ``tables`` may include ``patients``, with all the export's columns.
     """
     system = FileSystem(spark, landing)
 
     def load(table: str) -> DataFrame:
         path = f"{landing}/{table}"
-        export = read_typed_export(spark, path if system.exists(path) else f"{path}.csv", SCHEMAS[table])
+        headers = list(EXPORT_HEADERS.values()) if table == "patients" else None
+        export = read_typed_export(spark, path if system.exists(path) else f"{path}.csv", SCHEMAS[table], headers)
         return LakeTable(spark, f"{lake}/{table}").replace(export).read()
 
     return control_totals(dict(zip(tables, side_by_side(spark, load, tables), strict=True)))

@@ -14,6 +14,7 @@ from carelake.marts.entities import people
 from carelake.operators.frames import constant_rows
 from carelake.operators.skew import lookup
 from carelake.quality.checks import ChecksFailed
+from carelake.sources.files import FileSystem
 from carelake.sources.lake import LakeTable, publish
 from carelake.sources.tables import read_table
 from carelake.workspace import checkpoint, checkpoint_counting, side_by_side
@@ -34,6 +35,17 @@ OLDEST_AGE_BAND = 90
 EXAMPLE_SECRET = "example"
 
 
+def find_patient_columns(spark: SparkSession, lake: str) -> dict[str, str]:
+    """Each table directly under ``lake`` that has a column of patient ids, with that column."""
+    found = {}
+    for name in FileSystem(spark, lake).subfolders(lake):
+        table = LakeTable(spark, f"{lake}/{name}")
+        columns = table.read(partitions=[]).columns if table.exists() else []
+        if candidates := [one for one in ("patient_id", "patient", PATIENT_COLUMNS.get(name)) if one in columns]:
+            found[name] = candidates[0]
+    return found
+
+
 def erase_patients(updates: DataFrame, lake: str, patient_columns: Mapping[str, str] = PATIENT_COLUMNS) -> DataFrame:
     """Remove every patient whose last update is a delete from the tables under ``lake``; returns a receipt per table.
 

@@ -53,7 +53,10 @@ def drug_overlaps(medications: DataFrame) -> DataFrame:
         return F.floor(F.unix_date(day) / _BIN_DAYS)
 
     spans = treatment_spans(medications).select("patient", "code", "first_day", "last_day")
-    running = spans.withColumn("bin", F.explode(F.sequence(time_bin("first_day"), time_bin("last_day"))))
+    # A supply may be entered as lasting for centuries, but nothing starts in the bins after the last start.
+    last_start = medications.agg(F.max("start_date")).scalar()
+    bins = F.sequence(time_bin("first_day"), time_bin("until"))
+    running = spans.withColumn("until", F.least("last_day", last_start)).withColumn("bin", F.explode(bins))
     added = spans.toDF("patient", "added_code", "added_on", "added_until").withColumn("bin", time_bin("added_on"))
     pair = F.least("code", "added_code").alias("code_a"), F.greatest("code", "added_code").alias("code_b")
     return (

@@ -143,7 +143,7 @@ def outliers(observations: DataFrame, reach: int = 3) -> DataFrame:
     )
     amounts = (F.col(name).cast("decimal(20,6)") for name in ("value", "low_fence", "high_fence"))
     return (
-        lookup(values, fences, MEASURE, "inner")
+        lookup(values, fences, MEASURE, "inner", like=observations)
         .where("value < low_fence OR value > high_fence")
         .select("patient", "observed_at", *MEASURE, *amounts)
     )

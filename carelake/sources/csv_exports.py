@@ -61,11 +61,14 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str], task_byt
     return stack(part.toDF(*columns) for part in parts)
 
 
-def read_typed_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """An export under a declared schema. A value that does not fit its type fails the job."""
-    fields = T.StructType.fromDDL(schema).fields
-    cells = read_export(spark, path, [field.name for field in fields])
-    return cells.withColumns({field.name: _typed(field) for field in fields if field.dataType != T.StringType()})
+def read_typed_export(spark: SparkSession, path: str, schema: str, headers: Sequence[str] | None = None) -> DataFrame:
+    """An export under a declared schema, whose columns have these ``headers`` or else their own names.
+
+    A value that does not fit its type fails the job. A time needs seconds, and ``Z`` or an offset.
+    """
+    columns = T.StructType.fromDDL(schema)
+    cells = read_export(spark, path, headers or columns.names).toDF(*columns.names)
+    return cells.withColumns({field.name: _typed(field) for field in columns if field.dataType != T.StringType()})
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
@@ -79,7 +82,7 @@ def _typed(field: T.StructField) -> Column:
     if isinstance(kind, T.DateType):
         value = real_day(text)
     elif isinstance(kind, T.TimestampType):
-        value = instant(text)
+        value = instant(F.replace(text, F.lit(" "), F.lit("T")))
     elif isinstance(kind, T.DecimalType):
         needs_no_rounding = matches(text, rf"[+-]?[0-9]*(\.[0-9]{{0,{kind.scale}}}0*)?")
         value = F.when(needs_no_rounding, text.try_cast(kind))

@@ -9,7 +9,7 @@ import pytest
 
 from carelake.sources.csv_exports import read_csv, read_export, read_typed_export, write_export
 from tests.compare import rows
-from tests.tables import frame
+from tests.tables import at, frame
 
 CELLS = ["007", " padded ", "a,b", 'say "hi"', '"', "one\ntwo", "one\r\ntwo", "\n\n", "a\rb", "\\", "#", "é😀", None]
 
@@ -78,6 +78,11 @@ def test_typed_values_come_back_unchanged(spark, tmp_path):
     assert rows(read_typed_export(spark, str(tmp_path / "export"), columns)) == rows(written)
 
 
+def test_a_time_may_be_written_with_a_space(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("value\n2024-03-01 11:30:00+02:00\n")
+    assert rows(read_typed_export(spark, str(tmp_path), "value timestamp")) == [(at("2024-03-01 09:30"),)]
+
+
 @pytest.mark.parametrize(
     ("kind", "cell"), [("int", "1.5"), ("date", "1990"), ("timestamp", "2024-03-01"), ("decimal(12,2)", "1.005")]
 )

@@ -3,11 +3,15 @@
 import pytest
 
 from carelake.cli import main
+from carelake.ingest.clinical import CLINICAL_TABLES
+from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.plans.daily import DailyRun
+from carelake.sources.csv_exports import write_export
 from carelake.sources.lake import LakeTable, read_lake
+from carelake.sources.tables import read_table
 from tests.compare import rows
 from tests.examples import BUNDLES, EXPORT
-from tests.tables import bundle_records, table
+from tests.tables import bundle_records, table, write_table
 
 RECORD = [
     ("ingest", "rows", 6),
@@ -89,3 +93,36 @@ def test_a_listed_model_can_be_run_and_published(spark, command, awkward_dir, tm
     assert rows(read_lake(spark, str(tmp_path))) == [(78,)]
     with pytest.raises(SystemExit, match="no model"):
         command("run", "misspelt", awkward_dir)
+
+
+def test_exports_are_loaded_modelled_and_erased(spark, command, awkward_dir, tmp_path):
+    landing, lake = f"{tmp_path}/landing", f"{tmp_path}/lake"
+    write_export(read_table(spark, awkward_dir, "patients").withColumnsRenamed(EXPORT_HEADERS), f"{landing}/patients")
+    for name in CLINICAL_TABLES:
+        write_export(read_table(spark, awkward_dir, name), f"{landing}/{name}")
+    command("load-exports", landing, lake)
+    command("run", "patient_summary", lake, "--target", f"{lake}/summary")
+
+    def tables_with_the_patient() -> list[str]:
+        columns = {"patients": "id", "encounters": "patient", "summary": "patient_id"}
+        return [name for name in columns if ("hot",) in rows(read_lake(spark, f"{lake}/{name}").select(columns[name]))]
+
+    assert tables_with_the_patient() == ["patients", "encounters", "summary"]
+    request = {"update_id": 1, "changed_at": "2024-01-01", "change_kind": "delete", "id": "hot"}
+    write_table(tmp_path / "patient_updates.parquet", "patient_updates", [request])
+    command("erase", tmp_path, lake)
+    assert tables_with_the_patient() == []
+    assert command("retired", f"{lake}/summary")[1].startswith(f"{lake}/summary/data/")
+
+
+def test_a_feed_is_followed_and_its_table_compacted(spark, command, tmp_path):
+    for number, record in enumerate(bundle_records(*BUNDLES[:3])):
+        write_table(tmp_path / "fhir_bundles" / f"{number}.parquet", "fhir_bundles", [record])
+        command("follow", "staged_patients", tmp_path, tmp_path / "lake")
+        command("compact", tmp_path / "lake/staged_patients/patients")
+    staged = read_lake(spark, f"{tmp_path}/lake/staged_patients/patients")
+    assert (staged.count(), len(staged.inputFiles())) == (3, 1)
+
+
+def test_a_missing_table_is_reported_plainly(command, tmp_path):
+    assert command("report", tmp_path) == (1, f"Failed: No table at {tmp_path}\n")

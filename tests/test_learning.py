@@ -172,6 +172,12 @@ def test_the_match_model_tells_retyped_records_from_strangers(spark, tmp_path):
     assert all((probability > 0.5) == (one == other) for one, other, probability in scored)
 
 
+def test_many_registrations_of_one_person_give_one_pair_each(spark, tmp_path):
+    person = {"first_name": "Ana", "last_name": "Wu", "birthdate": "1980-03-15", "ssn": "s1"}
+    data_dir = write_tables(tmp_path, patients=[person | {"id": f"p{number}"} for number in range(200)])
+    assert patient_match_model(spark, data_dir).count() == 199
+
+
 def test_matching_removes_confounding_and_keeps_a_planted_effect(spark, tmp_path):
     """The old get the drug more often and have more visits anyway. The drug itself adds exactly one."""
     draw, people, visits, supplies = Random(2), [], [], []
