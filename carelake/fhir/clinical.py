@@ -106,8 +106,9 @@ def staged_medication_requests(bundles: DataFrame) -> DataFrame:
         "drug", first(F.filter("drugs", lambda entry: entry["fullUrl"] == wanted))
     )
     inline, referenced = F.col("resource.medicationCodeableConcept"), F.col("drug.resource.code")
-    concept = F.when(inline.isNotNull(), F.try_variant_get(inline, "$", _CONCEPT)).otherwise(referenced)
-    source = F.when(inline.isNotNull(), "inline").when(F.isnotnull("drug"), "reference").otherwise("unresolved")
+    is_inline = inline.isNotNull() & ~F.is_variant_null(inline)
+    concept = F.when(is_inline, F.try_variant_get(inline, "$", _CONCEPT)).otherwise(referenced)
+    source = F.when(is_inline, "inline").when(F.isnotnull("drug"), "reference").otherwise("unresolved")
     return requests.withColumn("coding", first(concept["coding"])).select(
         *ENTRY_KEY,
         F.col("resource.id").alias("request_id"),

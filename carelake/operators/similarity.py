@@ -31,7 +31,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) ->
     def signed(layouts: list[tuple[int, int, int, int]], name: str) -> DataFrame:
         choices = ", ".join(f"struct{layout}" for layout in layouts)
         laid_out = texts.selectExpr("*", f"inline(array({choices})) AS (first, second, growth, shift)")
-        return laid_out.selectExpr(*block, f"text AS {name}", f"{_signature()} AS signature")
+        return laid_out.selectExpr(*block, f"text AS {name}", f"{_signature(block)} AS signature")
 
     edited = list(combinations(range(_SEGMENTS), 2))
     as_shorter = [(first, second, 0, 0) for first, second in edited]
@@ -43,7 +43,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) ->
     ]
     matches = (
         signed(as_shorter, "shorter")
-        .join(signed(as_longer, "longer").hint("merge"), [*block, "signature"])
+        .join(signed(as_longer, "longer").hint("merge"), ["signature", *block])
         .select(*block, "shorter", "longer", F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
@@ -57,7 +57,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) ->
     )
 
 
-def _signature() -> str:
+def _signature(block: Sequence[str]) -> str:
     """SQL for the hash of what lies before, between and after the edited segments ``first`` and ``second``.
 
     The segments are those of a text ``growth`` characters shorter, and the first edit moved the
@@ -71,7 +71,7 @@ def _signature() -> str:
 
     before, between = part("0", "first", "0"), part("first + 1", "second", "shift")
     after = part("second + 1", str(_SEGMENTS), "growth")
-    return f"xxhash64(first, second, {length}, {before}, {between}, {after})"
+    return f"xxhash64({', '.join(block)}, first, second, {length}, {before}, {between}, {after})"
 
 
 def nearest_sets(sets: DataFrame, neighbours: int) -> DataFrame:

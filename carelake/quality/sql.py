@@ -116,7 +116,8 @@ SOURCE_FRESHNESS = f"""
         UNION ALL SELECT 'observations', received_at, observed_at FROM observations
         UNION ALL SELECT 'patient_updates', received_at, changed_at FROM patient_updates
     ), lags AS (
-        SELECT *, floor((epoch_us(received_at) - epoch_us(happened)) / 1000000)::BIGINT AS lag FROM feeds)
+        SELECT *, micros // 1000000 - (micros % 1000000 < 0)::INT AS lag
+        FROM (SELECT *, epoch_us(received_at) - epoch_us(happened) AS micros FROM feeds))
     SELECT source, date_trunc('month', {utc("received_at")})::DATE AS received_month, count(*) AS row_count,
         count(*) - count(lag) AS undated, count(*) FILTER (lag > 86400) AS late,
         list(lag ORDER BY lag NULLS LAST)[(count(lag) + 1) // 2] AS median_lag,

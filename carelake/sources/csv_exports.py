@@ -51,12 +51,13 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str], task_byt
             raise ValueError(f"{files[0].path} lacks the required column(s) {', '.join(missing)}")
         positional = ", ".join(f"cell_{index} string" for index in range(len(header)))
         paths = [file.path for file in files]
-        # In a file with CRLF line ends, Spark's reader would turn those inside cells into LF.
-        if header_line.endswith("\r") or max(file.size for file in files) > task_bytes:
+        if max(file.size for file in files) > task_bytes:
             parsed = F.from_csv("record", positional, _DIALECT | {"mode": "FAILFAST", "sep": sep})
             cells = read_records(spark, paths, header_line).select(F.inline(F.array(parsed)))
         else:
-            cells = read_csv(spark, paths, infer=False, schema=positional, enforceSchema=True, sep=sep)
+            # Left to detect the line end, Spark would also rewrite the line breaks inside cells.
+            end = "\r\n" if header_line.endswith("\r") else "\n"
+            cells = read_csv(spark, paths, infer=False, schema=positional, enforceSchema=True, sep=sep, lineSep=end)
         parts.append(cells.select(*(empty_to_null(f"cell_{header.index(name.lower())}") for name in columns)))
     return stack(part.toDF(*columns) for part in parts)
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import stack
-from carelake.operators.ordered import OrderedGroups, total
-from carelake.workspace import checkpoint_counting
+from carelake.workspace import checkpoint
 
 
 def read_records(spark: SparkSession, files: Sequence[str], header_line: str) -> DataFrame:
@@ -30,15 +29,26 @@ def read_records(spark: SparkSession, files: Sequence[str], header_line: str) ->
         ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("toggles"),
     )
     whole = lines if lines.where("toggles = 1").isEmpty() else _join_broken_lines(lines)
-    record = F.regexp_replace("text", r"\r\z", "")
-    is_header = (F.col("split") == 0) & (F.col("text") == header_line)
-    return whole.where(~is_header & ~F.col("text").isin("", "\r")).select(record.alias("record"))
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    is_header = (F.col("split") == 0) & (text == header_line)
+    return whole.where(~is_header & ~text.isin("", "\r")).select(record.alias("record"))
 
 
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
     """Put together each run of lines from one that opens a cell to the next that closes one."""
-    lines, size = checkpoint_counting(lines)
-    counted = OrderedGroups(lines, ["file"], ["split", "line"], size).before(lines, toggled=total("toggles"))
+
+    def earlier_toggles(keys: list[str], order: str) -> Column:
+        return F.sum("toggles").over(Window.partitionBy(*keys).orderBy(order)) - F.col("toggles")
+
+    # Another scan might split the files elsewhere, so both counts are taken from one copy of the lines.
+    lines = checkpoint(lines)
+    splits = lines.groupBy("split", "file").agg(F.sum("toggles").alias("toggles"))
+    counted = (
+        lines.withColumn("in_split", earlier_toggles(["split", "file"], "line"))
+        .join(splits.select("split", "file", earlier_toggles(["file"], "split").alias("carried")), ["split", "file"])
+        .withColumn("toggled", F.col("carried") + F.col("in_split"))
+    )
     is_piece = F.expr("toggles = 1 OR toggled % 2 = 1")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     cut_off = F.raise_error(F.concat("file", F.lit(" ends inside a quoted cell")))
