@@ -87,6 +87,7 @@ def resources_of(bundles: DataFrame, resource_type: str, fields: str) -> DataFra
 
 
 def resource_shape(fields: str = "") -> str:
+    """The Spark type of a resource with its type, its id and further ``fields`` such as ``gender: string``."""
     return f"struct<resourceType: string, id: string{fields and ', '}{fields}>"
 
 

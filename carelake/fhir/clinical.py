@@ -39,6 +39,7 @@ def _per_element(resources: DataFrame, values: str, number: str) -> DataFrame:
 
 
 def staged_encounters(bundles: DataFrame) -> DataFrame:
+    """A time counts only with seconds and an offset, since without one its instant is unknown."""
     fields = f"""status: string, class: struct<code: string>, type: array<{_CONCEPT}>,
         subject: {_REFERENCE}, serviceProvider: {_REFERENCE}, period: struct<start: string, end: string>"""
     return resources_of(bundles, "Encounter", fields).select(
@@ -55,6 +56,7 @@ def staged_encounters(bundles: DataFrame) -> DataFrame:
 
 
 def staged_conditions(bundles: DataFrame) -> DataFrame:
+    """Onset and abatement are the days as the sender wrote them, whatever their offset."""
     fields = f"""clinicalStatus: {_CONCEPT}, code: {_CONCEPT}, subject: {_REFERENCE}, encounter: {_REFERENCE},
         onsetDateTime: string, abatementDateTime: string"""
     codings = _per_element(resources_of(bundles, "Condition", fields), "resource.code.coding", "coding_no")
@@ -74,6 +76,7 @@ def staged_conditions(bundles: DataFrame) -> DataFrame:
 
 
 def staged_observations(bundles: DataFrame) -> DataFrame:
+    """Only a JSON number is a ``value_number``. Rows without any value stay."""
     fields = f"""subject: {_REFERENCE}, encounter: {_REFERENCE}, effectiveDateTime: string,
         {_MEASURED}, component: array<struct<{_MEASURED}>>"""
 
@@ -96,6 +99,7 @@ def staged_observations(bundles: DataFrame) -> DataFrame:
 
 
 def staged_medication_requests(bundles: DataFrame) -> DataFrame:
+    """A drug given by reference is looked up in the request's own bundle before it is flattened, so without a join."""
     shape = resource_shape(f"""status: string, subject: {_REFERENCE}, code: {_CONCEPT},
         medicationCodeableConcept: variant, medicationReference: {_REFERENCE}""")
     with_drugs = parse_bundles(bundles, shape).withColumn(
@@ -121,6 +125,7 @@ def staged_medication_requests(bundles: DataFrame) -> DataFrame:
 
 
 def staged_claim_lines(bundles: DataFrame) -> DataFrame:
+    """Amounts are rounded to cents, halves away from zero. A claim without items keeps one row, numbered 0."""
     fields = f"patient: {_REFERENCE}, total: {_MONEY}, item: array<struct<productOrService: {_CONCEPT}, net: {_MONEY}>>"
     nothing = F.lit(0).cast(_AMOUNT_TOTAL)
 
@@ -146,6 +151,7 @@ def staged_claim_lines(bundles: DataFrame) -> DataFrame:
 
 
 def staged_documents(bundles: DataFrame) -> DataFrame:
+    """A note's text is kept whole, however long it is."""
     fields = f"status: string, subject: {_REFERENCE}, encounter: {_REFERENCE}, description: string"
     return resources_of(bundles, "DocumentReference", fields).select(
         *ENTRY_KEY,

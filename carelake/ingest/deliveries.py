@@ -13,7 +13,7 @@ from carelake.operators.skew import lookup
 from carelake.sources.csv_documents import cell, cells_of, explode_records, split_files
 from carelake.sources.lake import publish_all
 from carelake.sources.tables import read_documents
-from carelake.workspace import cached, new_folder
+from carelake.workspace import cached, checkpoint_counting, new_folder
 
 _WHOLE_NUMBER = r"-?(0|[1-9][0-9]{0,17})"
 
@@ -106,16 +106,17 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status, record count and missing columns, and the earlier file that it is a copy of."""
     digested = files.withColumn("digest", F.when(non_empty("csv_text"), F.sha2("csv_text", 256)))
-    originals = digested.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-    verdicts = judge_files(digested).select(
+    judged = judge_files(digested).select(
         "file_id",
         "status",
         F.array_size("records").cast("bigint").alias("records"),
         F.when(F.col("status") == "missing_column", F.array_join(_missing_headers(), ",")).alias("missing_columns"),
         "digest",
     )
+    verdicts, size = checkpoint_counting(judged)
+    originals = verdicts.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
     return (
-        lookup(verdicts, originals.where("copies > 1"), ["digest"], like=digested)
+        lookup(verdicts, originals.where("copies > 1"), ["digest"], size=size)
         .withColumn("copy_of", F.nullif("original", "file_id"))
         .drop(*originals.columns)
     )

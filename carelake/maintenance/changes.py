@@ -28,6 +28,7 @@ _RECENT_SHARE = 0.1
 
 
 def is_usable_update() -> Column:
+    """Whether an update names a patient and is an upsert or a delete. It is never null, so it can be negated."""
     return F.expr("id IS NOT NULL AND id <> '' AND change_kind IS NOT NULL AND change_kind IN ('upsert', 'delete')")
 
 

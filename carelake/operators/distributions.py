@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import band
 from carelake.operators.frames import known, share_of_total
 from carelake.operators.ordered import OrderedGroups, total
-from carelake.workspace import checkpoint_counting
+from carelake.workspace import checkpoint_counting, checkpoint_measuring
 
 # Round bin widths: 1, 2, 5, 10, 20, 50 and so on.
 _BIN_WIDTHS = [digit * 10**power for power in range(18) for digit in (1, 2, 5)]
@@ -31,17 +31,11 @@ def histogram(rows: DataFrame, column: str, max_bins: int = 20, weight: str | No
     if max_bins < 2:
         raise ValueError("Values on both sides of zero never share a bin, so max_bins must be at least 2")
     counts = known(rows, column).groupBy(F.col(column).cast("bigint").alias("value")).agg(_size(weight).alias("n"))
-    wide_enough = F.filter(
-        F.expr(f"array({', '.join(map(str, _BIN_WIDTHS))})"),
-        lambda width: (band("high", width) - band("low", width)) / width < max_bins,
-    )
-    extent = counts.agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    start = band("value", F.col("width"))
-    return (
-        counts.withColumn("width", extent.select(F.array_min(wide_enough)).scalar())
-        .groupBy(start.alias("bin_start"), (start + F.col("width")).alias("bin_end"))
-        .agg(F.sum("n").alias("n"))
-    )
+    counts, extent = checkpoint_measuring(counts, F.array(F.min("value"), F.max("value")))
+    low, high = (edge or 0 for edge in extent)
+    width = next(width for width in _BIN_WIDTHS if high // width - low // width < max_bins)
+    start = band("value", width)
+    return counts.groupBy(start.alias("bin_start"), (start + width).alias("bin_end")).agg(F.sum("n").alias("n"))
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -52,6 +52,8 @@ class Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """The contents of a version file: the table's layout, its folders, and the last batch from each source."""
+
     number: int = 0
     file_format: str = "parquet"
     schema: dict | None = None

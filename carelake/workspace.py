@@ -52,6 +52,7 @@ def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
 
 
 def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the number of rows."""
     return checkpoint_measuring(rows, F.count("*"))
 
 

@@ -1,7 +1,7 @@
 """The learned models against simple baselines on held-out rows, and against effects planted by the test."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -13,14 +13,25 @@ from carelake.functions.sql import PEOPLE, VISITS, utc
 from carelake.identity.match_model import patient_match_model
 from carelake.learning.cost import encounter_cost_model, score_costs
 from carelake.learning.forecast import encounter_volume_forecast, volume_forecast
-from carelake.learning.propensity import propensity_matched_cohort
+from carelake.learning.propensity import match_on_propensity, propensity_matched_cohort, propensity_matched_pairs
 from carelake.learning.readmission import readmission_risk_model, score_readmission_risk
 from carelake.learning.segments import patient_segments, segment
 from carelake.sources.lake import read_lake
 from carelake.sources.tables import read_table, read_tables
+from tests.awkward import awkward_tables
 from tests.compare import rows, sql_rows
 from tests.examples import patient
-from tests.tables import bundle, bundle_records, frame, table, write_tables
+from tests.tables import at, bundle, bundle_records, frame, table, write_tables
+
+LABELLED_STAYS = f"""
+    WITH stays AS (
+        FROM {VISITS} WHERE encounter_class = 'inpatient' AND patient IS NOT NULL AND stop_time >= start_time)
+    SELECT id, if(year({utc("stop_time")}) < 2024, 'train', 'test') AS split,
+        EXISTS (FROM stays n WHERE n.patient = s.patient
+            AND epoch_us(n.start_time) - epoch_us(s.stop_time) BETWEEN 1 AND 2592000000000) AS readmitted,
+        ln(1 + (epoch_us(stop_time) - epoch_us(start_time)) / 3.6e9) AS length,
+        coalesce(year({utc("stop_time")}) - year(born), 50) AS age
+    FROM stays s LEFT JOIN {PEOPLE} USING (patient) WHERE {utc("stop_time")} < DATE '2024-12-01'"""
 
 
 def log_loss(outcomes: np.ndarray, risks: np.ndarray) -> float:
@@ -48,16 +59,7 @@ def best_k_means_cost(points: np.ndarray) -> float:
 
 
 def test_readmission_risk_is_as_good_as_a_regression_on_length_and_age(spark, large_sample_dir, tmp_path):
-    stays = f"""
-        WITH stays AS (
-            FROM {VISITS} WHERE encounter_class = 'inpatient' AND patient IS NOT NULL AND stop_time >= start_time)
-        SELECT id, if(year({utc("stop_time")}) < 2024, 'train', 'test') AS split,
-            EXISTS (FROM stays n WHERE n.patient = s.patient
-                AND epoch_us(n.start_time) - epoch_us(s.stop_time) BETWEEN 1 AND 2592000000000) AS readmitted,
-            ln(1 + (epoch_us(stop_time) - epoch_us(start_time)) / 3.6e9) AS length,
-            coalesce(year({utc("stop_time")}) - year(born), 50) AS age
-        FROM stays s LEFT JOIN {PEOPLE} USING (patient) WHERE {utc("stop_time")} < DATE '2024-12-01'"""
-    expected = sql_rows(stays, large_sample_dir)
+    expected = sql_rows(LABELLED_STAYS, large_sample_dir)
     found = rows(readmission_risk_model(spark, large_sample_dir, str(tmp_path)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
 
@@ -70,6 +72,26 @@ def test_readmission_risk_is_as_good_as_a_regression_on_length_and_age(spark, la
     assert read_lake(spark, f"{tmp_path}/metrics").first().log_loss == pytest.approx(loss)
 
 
+def test_readmission_risk_recovers_a_planted_effect_among_awkward_rows(spark, tmp_path):
+    """Six in ten long stays are followed by another admission, and one in ten short ones."""
+    draw, tables = Random(3), awkward_tables(seed=2)
+    for number in range(4000):
+        kind, hours, chance = draw.choice([("long", 300, 0.6), ("short", 10, 0.1)])
+        stop = at(draw.choice(["2023-05-01", "2024-05-01"]))
+        stay = {"patient": f"n{number}", "encounter_class": "inpatient", "stop_time": stop}
+        tables["encounters"].append(stay | {"id": f"{kind} {number}", "start_time": stop - timedelta(hours=hours)})
+        if draw.random() < chance:
+            times = {"start_time": stop + timedelta(days=30), "stop_time": stop + timedelta(days=30, hours=10)}
+            tables["encounters"].append(stay | times | {"id": f"again {number}"})
+
+    data_dir = write_tables(tmp_path, **tables)
+    found = rows(readmission_risk_model(spark, data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in sql_rows(LABELLED_STAYS, data_dir)]
+    for kind, chance in (("long", 0.6), ("short", 0.1)):
+        held_out = [risk for name, split, _, risk in found if split == "test" and name.startswith(kind)]
+        assert np.mean(held_out) == pytest.approx(chance, abs=0.05)
+
+
 @pytest.mark.parametrize(("day", "risk"), [("2024-03-01", 0.5), ("2023-03-01", 0.0)])
 def test_readmission_risk_without_past_stays_or_with_one_outcome(spark, tmp_path, day, risk):
     stay = {"id": "e", "patient": "p", "encounter_class": "inpatient", "start_time": day, "stop_time": day}
@@ -99,6 +121,24 @@ def test_expected_cost_beats_the_means_of_kind_and_provider(spark, sample_dir, t
     assert read_lake(spark, f"{tmp_path}/metrics").first().log_error == pytest.approx(error)
 
 
+def test_expected_cost_recovers_planted_prices_and_allows_for_unseen_kinds(spark, tmp_path):
+    draw, bills = Random(4), []
+    for number in range(3000):
+        code, price = draw.choice([("EN101", 100), ("EN102", 900), (None, 40)])
+        site, level = draw.choice([("o1", 1.0), ("o2", 1.5), (None, 0.5)])
+        start, hours = at(draw.choice(["2023-05-01", "2024-05-01"])), draw.randrange(50)
+        visit = {"id": str(number), "code": code, "organization": site, "start_time": start}
+        cost = f"{price * level * math.sqrt(1 + hours):.2f}"
+        bills.append(visit | {"stop_time": start + timedelta(hours=hours), "total_claim_cost": cost})
+    novel = {"id": "novel", "code": "EN999", "start_time": "2024-05-01", "stop_time": "2024-05-01"}
+    odd = [bills[0], bills[0] | {"id": "free", "total_claim_cost": "0"}, novel | {"total_claim_cost": "1"}]
+
+    *found, unseen = rows(score_costs(table(spark, "encounters", bills + odd), str(tmp_path)))
+    assert [row[3] for row in found] == pytest.approx([float(row[2]) for row in found], rel=0.1)
+    assert len(found) == len(bills)
+    assert 100 < unseen[3] < 2000
+
+
 def test_later_bills_do_not_change_any_expected_cost(spark, awkward_dir, tmp_path):
     encounters = read_table(spark, awkward_dir, "encounters")
     is_later = F.col("start_time") >= utc_midnight(date(2024, 1, 1))
@@ -123,6 +163,16 @@ def test_the_forecast_is_as_good_as_last_years_mean(spark, large_sample_dir):
     assert math.dist(actual, forecast) <= 1.05 * math.dist(actual, baseline)
 
 
+def test_a_steady_volume_is_forecast_to_go_on(spark):
+    months = [f"{year}-{month:02}-01" for year in (2022, 2023, 2024) for month in range(1, 13)]
+    visits = [{"id": f"{day}/{n}", "organization": "steady", "start_time": day} for day in months for n in range(30)]
+    odd = [*visits[-5:], {"id": "undated", "organization": "steady"}, {"id": "nowhere", "start_time": months[-1]}]
+    organizations = table(spark, "organizations", [{"id": "steady"}, {"id": "idle"}])
+    found = rows(volume_forecast(table(spark, "encounters", visits + odd), organizations))
+    assert [row[2] for row in found] == [0] * 6 + [30] * 6
+    assert [row[3] for row in found] == pytest.approx([0] * 6 + [30] * 6, rel=0.02)
+
+
 def test_the_forecast_does_not_see_the_months_it_predicts(spark, sample_dir):
     encounters, organizations = read_tables(spark, sample_dir, "encounters", "organizations")
     earlier = encounters.where(F.col("start_time") < utc_midnight(date(2024, 7, 1)))
@@ -140,6 +190,14 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(spark, sample_dir,
     assert np.array([row[2] for row in rows(read_lake(spark, f"{tmp_path}/centres"))]) == pytest.approx(means)
 
 
+def test_planted_segments_are_found(spark, tmp_path):
+    draw, kinds = Random(5), [(5, 0, 0, 0), (85, 0, 0, 0), (45, 200, 0, 0), (45, 0, 40, 0), (45, 0, 0, 40)]
+    profiles = [(kind, age + draw.randint(-3, 3), *rest) for kind, (age, *rest) in enumerate(kinds) for _ in range(30)]
+    columns = "kind int, age int, encounters int, condition_codes int, drug_codes int"
+    found = rows(segment(frame(spark, columns, profiles), str(tmp_path)).select("segment", "kind").distinct())
+    assert [number for number, _ in found] == [0, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("distinct_points", [1, 5])
 def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, tmp_path, distinct_points):
     ages = [0] * 500 + list(range(distinct_points))
@@ -178,6 +236,21 @@ def test_many_registrations_of_one_person_give_one_pair_each(spark, tmp_path):
     assert patient_match_model(spark, data_dir).count() == 199
 
 
+def test_each_treated_patient_gets_the_nearest_control_within_the_caliper(spark, any_slices):
+    draw = Random(6)
+    people = [(f"p{number:03}", number % 3 == 0, float(number % 2), draw.gauss(0, 1)) for number in range(200)]
+    people.append(("unlike anyone", True, 0.0, 9.0))
+    population = frame(spark, "patient string, treated boolean, indicated double, age double", people)
+    model = frame(spark, "term string, coefficient double", [("intercept", 0.0), ("age", 1.0)])
+
+    def control(indicated: float, age: float) -> str | None:
+        distance, name = min((abs(row[3] - age), row[0]) for row in people if row[1:3] == (False, indicated))
+        return name if distance <= 0.2 * np.std([row[3] for row in people]) else None
+
+    found = match_on_propensity(population, model).selectExpr("subject.patient", "control.patient AS control")
+    assert rows(found) == [(name, control(*traits)) for name, treated, *traits in people if treated]
+
+
 def test_matching_removes_confounding_and_keeps_a_planted_effect(spark, tmp_path):
     """The old get the drug more often and have more visits anyway. The drug itself adds exactly one."""
     draw, people, visits, supplies = Random(2), [], [], []
@@ -194,3 +267,7 @@ def test_matching_removes_confounding_and_keeps_a_planted_effect(spark, tmp_path
     assert found["visits"].unmatched_difference > 2
     assert found["visits"].difference == pytest.approx(1, abs=0.05)
     assert abs(found["age"].standardised_difference) < 0.05
+
+    pairs = propensity_matched_pairs(spark, data_dir).collect()
+    assert {pair.patient for pair in pairs} == {supply["patient"] for supply in supplies}
+    assert np.mean([pair.visits - pair.control_visits for pair in pairs]) == pytest.approx(found["visits"].difference)
