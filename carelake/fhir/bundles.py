@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.json import json_text
-from carelake.functions.text import ColumnOrName
+from carelake.functions.text import ColumnOrName, column, matches
 from carelake.sources.tables import read_documents
 
 RAW_JSON = "raw_json_data"
@@ -82,8 +82,25 @@ def explode_entries(
 
 
 def resources_of(bundles: DataFrame, resource_type: str, fields: str) -> DataFrame:
-    """The entries of exactly one type, with ``resource`` as a struct of ``id`` and the declared ``fields``."""
-    return of_type(explode_entries(bundles, resource_shape(fields)), resource_type)
+    """The entries of exactly one type, with ``resource`` as a struct of ``id`` and the declared ``fields``.
+
+    Instead of raw bundles this also takes their resources as stored by type, which need no parsing.
+    """
+    shape = resource_shape(fields)
+    if RAW_JSON in bundles.columns:
+        return of_type(explode_entries(bundles, shape), resource_type)
+    return stored_of_type(bundles, resource_type).withColumn("resource", F.try_variant_get("resource", "$", shape))
+
+
+def data_set_of(resource_type: ColumnOrName) -> Column:
+    """The partition in which a type is stored. Missing types, and text that could be no type's name, share one."""
+    return F.when(matches(resource_type, TYPE_NAME), column(resource_type)).otherwise("unclassified")
+
+
+def stored_of_type(stored: DataFrame, resource_type: str) -> DataFrame:
+    """The stored resources of one type, reading no other type's files."""
+    data_set = stored.where(F.col("data_set") == data_set_of(F.lit(resource_type)))
+    return data_set.where(F.col("resource_type") == resource_type)
 
 
 def resource_shape(fields: str = "") -> str:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import (
     ENTRY_KEY,
     RAW_JSON,
-    TYPE_NAME,
+    data_set_of,
     explode_entries,
     parse_bundles,
     read_bundle_table,
@@ -20,7 +20,7 @@ from carelake.fhir.bundles import (
     resources_of,
 )
 from carelake.functions.json import json_at, json_text
-from carelake.functions.text import ColumnOrName, column, empty_to_null, matches
+from carelake.functions.text import empty_to_null
 from carelake.sources.lake import LakeTable
 from carelake.workspace import new_folder
 
@@ -48,26 +48,17 @@ def bundle_quarantine(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def split_by_type(bundles: DataFrame, target: str) -> LakeTable:
-    """Replace the table at ``target`` with every entry's whole resource, one partition per resource type."""
+    """Replace the table at ``target`` with every entry's whole resource, one partition per resource type.
+
+    The staging models accept this table in the place of the bundles.
+    """
     entries = explode_entries(bundles).select(
-        *ENTRY_KEY,
+        "*",
         empty_to_null(json_text("resource", "$.resourceType")).alias("resource_type"),
         json_text("resource", "$.id").alias("resource_id"),
-        "resource",
     )
     table = LakeTable(bundles.sparkSession, target, partition_by="data_set")
-    return table.replace(entries.withColumn("data_set", _data_set("resource_type")))
-
-
-def read_resource_type(spark: SparkSession, location: str, resource_type: str) -> DataFrame:
-    """The stored resources of one type, reading no other type's files."""
-    data_set = LakeTable(spark, location).read().where(F.col("data_set") == _data_set(F.lit(resource_type)))
-    return data_set.where(F.col("resource_type") == resource_type)
-
-
-def _data_set(resource_type: ColumnOrName) -> Column:
-    """Missing types, and text that could not be a type's name, share one partition."""
-    return F.when(matches(resource_type, TYPE_NAME), column(resource_type)).otherwise("unclassified")
+    return table.replace(entries.withColumn("data_set", data_set_of("resource_type")))
 
 
 def fhir_split_by_type(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -231,3 +231,19 @@ FHIR_BULK_EXPORT = f"""
     WHERE regexp_full_match(resource_type, '[A-Z][A-Za-z]{{0,63}}') AND resource_id <> ''
     QUALIFY 1 = row_number() OVER (PARTITION BY resource_type, resource_id
         ORDER BY {instant("last_updated")} DESC NULLS LAST, received_at DESC, bundle_id DESC, entry_index)"""
+
+_STAGING_TABLES = {
+    "stg_fhir_patients": STAGING_VIEW,
+    "stg_fhir_patient_details": FHIR_PATIENT_DETAILS,
+    "stg_fhir_encounters": FHIR_ENCOUNTERS,
+    "stg_fhir_conditions": FHIR_CONDITIONS,
+    "stg_fhir_observations": FHIR_OBSERVATIONS,
+    "stg_fhir_claim_lines": FHIR_CLAIM_LINES,
+    "stg_fhir_documents": FHIR_DOCUMENTS,
+    "stg_fhir_medication_requests": FHIR_MEDICATION_REQUESTS,
+}
+
+FHIR_STAGING_LAYER = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT patient_id) AS patients FROM ({statement})"
+    for name, statement in _STAGING_TABLES.items()
+)

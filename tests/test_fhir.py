@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.fhir import patients as patient_models
-from carelake.fhir.bundles import RAW_JSON, explode_entries, register_resources_function, resources
+from carelake.fhir.bundles import RAW_JSON, explode_entries, register_resources_function, resources, stored_of_type
 from carelake.fhir.clinical import staged_encounters
-from carelake.fhir.entries import read_resource_type, route_bundles, split_by_type
+from carelake.fhir.entries import route_bundles, split_by_type
 from carelake.fhir.export import bundle_pages, fhir_bundle_export
 from carelake.fhir.patients import publish_current_patients, publish_staged_patients, register_staging, staged_patients
 from carelake.quality.checks import ChecksFailed, NotNull
@@ -97,7 +97,7 @@ def test_one_type_is_read_back_alone_after_a_repeated_split(spark, tmp_path):
         stored = split_by_type(bundles(spark, *BUNDLES), str(tmp_path))
     assert stored.read().count() == 8
     for resource_type, ids in {"Encounter": [("e1",)], "patient": [("x",)], "Claim": []}.items():
-        assert rows(read_resource_type(spark, str(tmp_path), resource_type).select("resource_id")) == ids
+        assert rows(stored_of_type(stored.read(), resource_type).select("resource_id")) == ids
 
 
 def test_current_patients_are_published_only_if_their_tests_pass(spark, tmp_path, monkeypatch):

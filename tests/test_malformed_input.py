@@ -6,7 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.fhir.layer import publish_staging_layer
 from carelake.sources.csv_documents import cells_of, split_files
+from carelake.sources.tables import read_table
 from tests.awkward import Draw
 from tests.compare import assert_matches_sql, rows
 from tests.tables import bundle_records, table, write_tables
@@ -58,6 +60,12 @@ def test_values_of_the_wrong_shape_read_as_in_sql(spark, mutated_dir, name):
     assert_matches_sql(MODELS[name](spark, mutated_dir), STATEMENTS[name], mutated_dir)
 
 
+def test_models_built_from_the_stored_resources_equal_those_built_from_bundles(spark, mutated_dir, tmp_path):
+    for name, staged in publish_staging_layer(read_table(spark, mutated_dir, "fhir_bundles"), str(tmp_path)).items():
+        model = "staging_view" if name == "stg_fhir_patients" else name.removeprefix("stg_")
+        assert_matches_sql(staged, STATEMENTS[model], mutated_dir)
+
+
 def test_any_text_is_cut_into_the_cells_that_the_standard_gives(spark):
     draw, pieces = Random(1), ["A", "A", " ", ",", ",", "\n", "\r\n", "\r", '"', '""', ',"A\n,",', '\n"""A"\n']
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 9))) for _ in range(5000)]

@@ -27,6 +27,7 @@ STATEMENTS = {
     "lake_write": ingest_sql.LAKE_WRITE,
     "patient_projection": ingest_sql.PATIENT_PROJECTION,
     "fhir_bulk_export": fhir_sql.FHIR_BULK_EXPORT,
+    "fhir_staging_layer": fhir_sql.FHIR_STAGING_LAYER,
     "fhir_claim_lines": fhir_sql.FHIR_CLAIM_LINES,
     "fhir_conditions": fhir_sql.FHIR_CONDITIONS,
     "fhir_documents": fhir_sql.FHIR_DOCUMENTS,
