@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "stream": {"choices": list(_STREAMS)},
     "feeds": {"help": "the folder with a subfolder of arriving Parquet files per table"},
     "--close": {"action": "store_true", "help": "the feeds have ended: report waiting readings as unmatched"},
+    "--end-history": {"action": "store_true", "help": "first make all versions but the newest unreadable"},
     "--target": {"help": "publish the result as a lake table here"},
     "--option": {"action": "append", "default": [], "type": _key_and_value, "help": "a text parameter, as name=value"},
     "--table-format": {"default": "parquet", "help": "parquet, orc, iceberg or delta"},
@@ -119,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", _daily, "export", "data_dir", "lake", "run_id", "--year", "--wait-seconds")
     add("compact", _compact, "table")
     add("erase", _erase, "data_dir", "lake")
-    add("retired", _retired, "table")
+    add("retired", _retired, "table", "--end-history")
     add("models", _models)
     add("run", _run, "name", "data_dir", "--target", "--option")
     return parser
@@ -209,8 +210,10 @@ def _erase(spark: SparkSession, data_dir: str, lake: str) -> None:
     _show(erase_patients(read_table(spark, data_dir, "patient_updates"), lake, find_patient_columns(spark, lake)))
 
 
-def _retired(spark: SparkSession, table: str) -> None:
+def _retired(spark: SparkSession, table: str, end_history: bool) -> None:
     """List the folders that a table no longer needs, for a retention job to remove."""
+    if end_history:
+        LakeTable(spark, table).end_history()
     for folder in LakeTable(spark, table).retired_folders():
         print(folder)
 

@@ -81,8 +81,8 @@ def explode_entries(
     return unnest(parsed.drop(json_column, "defect"))
 
 
-def resources_of(bundles: DataFrame, resource_type: str, fields: str) -> DataFrame:
-    """The entries of exactly one type, with ``resource`` as a struct of ``id`` and the declared ``fields``.
+def resources_of(bundles: DataFrame, resource_type: str | list[str], fields: str) -> DataFrame:
+    """The entries of one or some types, with ``resource`` as a struct of ``id`` and the declared ``fields``.
 
     Instead of raw bundles this also takes their resources as stored by type, which need no parsing.
     """
@@ -97,10 +97,11 @@ def data_set_of(resource_type: ColumnOrName) -> Column:
     return F.when(matches(resource_type, TYPE_NAME), column(resource_type)).otherwise("unclassified")
 
 
-def stored_of_type(stored: DataFrame, resource_type: str) -> DataFrame:
-    """The stored resources of one type, reading no other type's files."""
-    data_set = stored.where(F.col("data_set") == data_set_of(F.lit(resource_type)))
-    return data_set.where(F.col("resource_type") == resource_type)
+def stored_of_type(stored: DataFrame, resource_type: str | list[str]) -> DataFrame:
+    """The stored resources of one or some types, reading no other type's files."""
+    types = [resource_type] if isinstance(resource_type, str) else resource_type
+    data_sets = stored.where(F.col("data_set").isin([data_set_of(F.lit(name)) for name in types]))
+    return data_sets.where(F.col("resource_type").isin(types))
 
 
 def resource_shape(fields: str = "") -> str:
@@ -108,8 +109,8 @@ def resource_shape(fields: str = "") -> str:
     return f"struct<resourceType: string, id: string{fields and ', '}{fields}>"
 
 
-def of_type(entries: DataFrame, resource_type: str) -> DataFrame:
-    return entries.where(F.col("resource.resourceType") == resource_type)
+def of_type(entries: DataFrame, resource_type: str | list[str]) -> DataFrame:
+    return entries.where(F.col("resource.resourceType").isin(resource_type))
 
 
 def resources(bundles: DataFrame, json_column: str, *resource_types: str, strict: bool = False) -> DataFrame:

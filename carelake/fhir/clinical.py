@@ -2,20 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.fhir.bundles import (
-    ENTRY_KEY,
-    first,
-    of_type,
-    parse_bundles,
-    read_bundle_table,
-    referenced_id,
-    resource_shape,
-    resources_of,
-    unnest,
-)
+from carelake.fhir.bundles import ENTRY_KEY, first, read_bundle_table, referenced_id, resources_of
 from carelake.functions.dates import instant, real_day
 from carelake.functions.json import json_number
 
@@ -99,17 +89,18 @@ def staged_observations(bundles: DataFrame) -> DataFrame:
 
 
 def staged_medication_requests(bundles: DataFrame) -> DataFrame:
-    """A drug given by reference is looked up in the request's own bundle before it is flattened, so without a join."""
-    shape = resource_shape(f"""status: string, subject: {_REFERENCE}, code: {_CONCEPT},
-        medicationCodeableConcept: variant, medicationReference: {_REFERENCE}""")
-    with_drugs = parse_bundles(bundles, shape).withColumn(
-        "drugs", F.filter("entry_list", lambda entry: entry["resource"]["resourceType"] == "Medication")
+    """Requests and Medication entries meet by bundle and URL, so no group is larger than a bundle."""
+    fields = f"""status: string, subject: {_REFERENCE}, code: {_CONCEPT},
+        medicationCodeableConcept: variant, medicationReference: {_REFERENCE}"""
+    is_drug = F.col("resource.resourceType") == "Medication"
+    offered = F.when(is_drug & F.isnotnull("url"), F.struct("entry_index", "resource.code"))
+    requests = (
+        resources_of(bundles, ["MedicationRequest", "Medication"], fields)
+        .withColumn("url", F.when(is_drug, F.col("fullUrl")).otherwise(F.col("resource.medicationReference.reference")))
+        .withColumn("drug", F.min(offered).over(Window.partitionBy("bundle_id", "url")))
+        .where(~is_drug)
     )
-    wanted = F.col("resource.medicationReference.reference")
-    requests = of_type(unnest(with_drugs), "MedicationRequest").withColumn(
-        "drug", first(F.filter("drugs", lambda entry: entry["fullUrl"] == wanted))
-    )
-    inline, referenced = F.col("resource.medicationCodeableConcept"), F.col("drug.resource.code")
+    inline, referenced = F.col("resource.medicationCodeableConcept"), F.col("drug.code")
     is_inline = inline.isNotNull() & ~F.is_variant_null(inline)
     concept = F.when(is_inline, F.try_variant_get(inline, "$", _CONCEPT)).otherwise(referenced)
     source = F.when(is_inline, "inline").when(F.isnotnull("drug"), "reference").otherwise("unresolved")

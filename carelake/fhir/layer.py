@@ -29,8 +29,7 @@ def publish_staging_layer(bundles: DataFrame, lake: str) -> dict[str, DataFrame]
         "stg_fhir_observations": clinical.staged_observations(stored),
         "stg_fhir_claim_lines": clinical.staged_claim_lines(stored),
         "stg_fhir_documents": clinical.staged_documents(stored),
-        # A prescription may need another entry of its bundle.
-        "stg_fhir_medication_requests": clinical.staged_medication_requests(bundles),
+        "stg_fhir_medication_requests": clinical.staged_medication_requests(stored),
     }
     return publish_all(models, lake)
 

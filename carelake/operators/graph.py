@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. They checkpoint as they go, so a lost executor costs little."""
+"""Graph algorithms as repeated joins. Each step is kept in the shared folder, so a lost executor costs little."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.frames import stack
 from carelake.operators.skew import lookup
-from carelake.workspace import checkpoint, checkpoint_counting, checkpoint_measuring
+from carelake.workspace import checkpoint, checkpoint_counting, checkpoint_measuring, write_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, 2020): each node merges into whichever of itself and its neighbours has the lowest hash.
     The graph shrinks by a constant factor per step, even along chains, and no neighbour list is built.
     """
-    edges, size = checkpoint_counting(_simple(edges))
+    edges, size = write_step(_simple(edges), F.count("*"))
     merges: list[tuple[DataFrame, int]] = []
     while size:
         seed = F.lit(len(merges))
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         relabelled = edges
         for end in "ab":
             relabelled = lookup(relabelled, merged.toDF(end, f"new_{end}"), [end], "inner", like=edges, size=size)
-        edges, size = checkpoint_counting(_simple(relabelled.selectExpr("new_a AS a", "new_b AS b")))
+        edges, size = write_step(_simple(relabelled.selectExpr("new_a AS a", "new_b AS b")), F.count("*"))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -66,7 +66,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             "hops + coalesce(onward_hops, 0) AS hops",
             "coalesce(onward_ended, true) AS ended",
         )
-        chains, unended = checkpoint_measuring(jumped, F.count_if(~F.col("ended")))
+        chains, unended = write_step(jumped, F.count_if(~F.col("ended")))
         if unended == before:
             break
     return chains.selectExpr("node", "if(ended, last, NULL) AS last", "if(ended, hops, NULL) AS hops")

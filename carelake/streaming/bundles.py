@@ -65,15 +65,15 @@ def _sightings(bundles: DataFrame) -> DataFrame:
     return (
         parse_bundles(bundles, resource_shape())
         .select("sender", "defect", F.coalesce(patients["id"], F.array()).alias("ids"))
-        .selectExpr("*", "array_compact(ids) AS known_ids")
-        .selectExpr("*", "explode(array_prepend(known_ids, NULL)) AS patient_id")
+        .selectExpr("*", "size(ids) AS sent", "size(array_compact(ids)) AS identified")
+        .selectExpr("*", "explode(array_prepend(array_compact(ids), NULL)) AS patient_id")
         .selectExpr(
             "sender",
             "patient_id",
             "int(patient_id IS NULL) AS bundles",
             "int(patient_id IS NULL AND defect IS NOT NULL) AS unusable",
-            "if(patient_id IS NULL, size(ids), 1) AS patients",
-            "if(patient_id IS NULL, size(ids) - size(known_ids), 0) AS null_ids",
+            "if(patient_id IS NULL, sent, 1) AS patients",
+            "if(patient_id IS NULL, sent - identified, 0) AS null_ids",
         )
     )
 

@@ -56,6 +56,17 @@ def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measuring(rows, F.count("*"))
 
 
+def write_step(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint_measuring`` for a loop that joins its state to itself: the rows are kept as a Parquet table.
+
+    A checkpoint inherits Spark's estimate of its size, and a join multiplies estimates. After some fifteen
+    such steps the number has so many digits that planning never ends. A table has its true size.
+    """
+    observation, folder = Observation(), new_folder(rows.sparkSession, "step")
+    rows.observe(observation, aggregate.alias("measured")).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["measured"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""

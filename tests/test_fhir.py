@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from carelake.fhir import patients as patient_models
 from carelake.fhir.bundles import RAW_JSON, explode_entries, register_resources_function, resources, stored_of_type
-from carelake.fhir.clinical import staged_encounters
+from carelake.fhir.clinical import staged_encounters, staged_medication_requests
 from carelake.fhir.entries import route_bundles, split_by_type
 from carelake.fhir.export import bundle_pages, fhir_bundle_export
 from carelake.fhir.patients import publish_current_patients, publish_staged_patients, register_staging, staged_patients
+from carelake.fhir.references import reference_integrity
 from carelake.quality.checks import ChecksFailed, NotNull
 from carelake.sources.lake import read_lake
 from tests.compare import rows
@@ -113,6 +114,21 @@ def test_current_patients_are_published_only_if_their_tests_pass(spark, tmp_path
     assert rows(current.read().select("patient_id", "gender", "copies")) == [("p1", "other", 2)]
 
 
+def test_links_within_a_very_large_bundle_are_resolved(spark):
+    entries = []
+    for number in map(str, range(20_000)):
+        drug = {"resourceType": "Medication", "id": number, "code": {"coding": [{"code": number}]}}
+        links = {"medicationReference": {"reference": f"urn:uuid:{number}"}, "subject": {"reference": f"x/{number}"}}
+        entries.append({"resource": {"resourceType": "MedicationRequest", "id": number, **links}})
+        entries.append({"fullUrl": f"urn:uuid:{number}", "resource": drug})
+    large = bundles(spark, json.dumps({"entry": entries}))
+    assert staged_medication_requests(large).where("drug_code = request_id").count() == 20_000
+    assert rows(reference_integrity(large).select("field", "same_bundle", "dangling")) == [
+        ("medicationReference", 20_000, 0),
+        ("subject", 0, 20_000),
+    ]
+
+
 def test_exported_pages_stage_back_to_the_same_encounters(spark, any_slices):
     visits = [{"id": f"e{n:02}", "patient": "busy", "start_time": f"2024-01-01 00:00:{n:02}"} for n in range(40)]
     people = table(spark, "patients", [{"id": "busy", "first_name": 'A "B"'}, {"id": "idle"}])

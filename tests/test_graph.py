@@ -36,6 +36,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, any_slices):
     assert sorted(members.values()) == [list(range(60)), list(range(100, 160)), [200, 201]]
 
 
+def test_a_chain_of_a_hundred_thousand_is_one_component(spark):
+    found = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows(found.groupBy("component").count().select("count")) == [(100_001,)]
+
+
 def test_links_are_followed_to_their_end_or_into_a_loop(spark):
     chain, funnel = list(pairwise(range(40))), [(node, 0) for node in range(100, 130)]
     looping = [(200, 201), (201, 202), (202, 201), (300, 300)]

@@ -23,7 +23,6 @@ STAGING_MODELS = [
     clinical.staged_encounters,
     clinical.staged_conditions,
     clinical.staged_observations,
-    clinical.staged_medication_requests,
     clinical.staged_claim_lines,
     violations,
 ]
@@ -45,6 +44,12 @@ def test_bundles_are_parsed_once_in_the_jvm_and_not_shuffled(spark, sample_dir,
     assert not re.search(r"\bExchange|Python|Arrow", text)
 
 
+def test_prescriptions_take_one_parse_and_shuffle_only_within_their_bundle(spark, sample_dir, plan):
+    text = plan(clinical.staged_medication_requests(read_table(spark, sample_dir, "fhir_bundles")))
+    assert text.count("parseJson") == text.count("hashpartitioning(") == text.count("hashpartitioning(bundle_id") == 1
+    assert not re.search("Python|Arrow|Join", text)
+
+
 @pytest.mark.parametrize("model", [quality_report, fhir_age_pyramid, check_accepted_values])
 def test_figures_that_share_their_counts_scan_the_bundles_once(spark, sample_dir, plan, model):
     rows = model(spark, sample_dir)
