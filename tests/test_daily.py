@@ -124,5 +124,12 @@ def test_a_feed_is_followed_and_its_table_compacted(spark, command, tmp_path):
     assert (staged.count(), len(staged.inputFiles())) == (3, 1)
 
 
+def test_earlier_versions_are_retired_only_on_request(command, export, tmp_path):
+    for _ in range(2):
+        command("ingest", export, tmp_path / "patients")
+    assert command("retired", tmp_path / "patients") == (0, "")
+    assert len(command("retired", tmp_path / "patients", "--end-history")[1].splitlines()) == 1
+
+
 def test_a_missing_table_is_reported_plainly(command, tmp_path):
     assert command("report", tmp_path) == (1, f"Failed: No table at {tmp_path}\n")

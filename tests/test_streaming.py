@@ -86,6 +86,21 @@ def test_arriving_files_are_loaded_or_refused_exactly_once(spark, tmp_path, cras
     assert refused == [("bad.csv", "bad_date"), ("empty.csv", "empty")]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    running = ingest_arrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/job", every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            (tmp_path / "draft").write_text(EXPORT)
+            (tmp_path / "draft").rename(tmp_path / "landing" / f"{number}.csv")
+            # The first wait may end with a poll that began before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert read_lake(spark, f"{tmp_path}/job/patients").count() == number * len(LAKE_ROWS)
+    finally:
+        running.stop()
+
+
 def test_bundles_are_staged_or_quarantined_exactly_once(spark, replay, awkward_dir):
     folder = replay(stage_arriving_patients, "fhir_bundles", read_records(awkward_dir, "fhir_bundles"), "patients")
     expected = staged_patients(read_table(spark, awkward_dir, "fhir_bundles"), True, [*ENTRY_KEY, "received_at"])
