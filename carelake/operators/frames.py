@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -18,6 +19,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def unique_name(label: str) -> str:
+    """A name for a helper column that cannot clash with any column of the caller's."""
+    return f"_{label}_{uuid.uuid4().int}"
+
+
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows where none of ``columns`` is null. Unlike ``dropna``, this filter reaches the file scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
@@ -65,7 +71,8 @@ def top_per_key(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    place = unique_name("place")
+    return top_per_key(rows, keys, order, 1, place).drop(place)
 
 
 def labels_where(conditions: dict[str, Column]) -> Column:

@@ -7,7 +7,6 @@ and a one-row summary per slice carries the aggregate over the cuts. Ordinary gr
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName, column
+from carelake.operators.frames import unique_name
 from carelake.operators.skew import slice_sample
 from carelake.workspace import checkpoint, checkpoint_measuring
 
@@ -58,7 +58,7 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None):
         self._keys, self._order = list(keys), list(order)
-        self._slice = f"_slice_{uuid.uuid4().hex}"
+        self._slice = unique_name("slice")
         self._cuts, self._most_cuts = self._find_cuts(like, size)
 
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:

@@ -6,15 +6,17 @@ A sample only decides how work is divided. Results are the same whatever it cont
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.workspace import checkpoint_counting
+from carelake.operators.frames import unique_name
+from carelake.workspace import checkpoint_counting, write_step
 
 ROWS_PER_SLICE_SETTING = "spark.carelake.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 32
 
@@ -38,45 +40,65 @@ def slice_sample(rows: DataFrame, size: int | None = None) -> tuple[DataFrame, i
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """Rows that were stored and measured once, to serve any number of lookups."""
+
+    rows: DataFrame
+    size: int
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Dimension:
+        as_text = F.struct(*(f"`{name}`" for name in rows.columns)).cast("string")
+        rows, size, text_bytes = write_step(rows, F.count("*"), F.coalesce(F.sum(F.octet_length(as_text)), F.lit(0)))
+        return cls(rows, size, size <= rows_per_slice(rows.sparkSession) and text_bytes <= MAX_BROADCAST_BYTES)
+
+    def pick(self, *columns: str) -> Dimension:
+        """Some of the columns, each as ``name`` or ``name AS other_name``."""
+        return replace(self, rows=self.rows.selectExpr(*columns))
+
+
 def lookup(
     facts: DataFrame,
-    dimension: DataFrame,
+    dimension: DataFrame | Dimension,
     on: Sequence[str],
     how: str = "left",
     like: DataFrame | None = None,
     size: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` (left or inner) to a ``dimension`` that has at most one row per key.
+    """Join ``facts`` (left, inner, semi or anti) to a ``dimension`` that has at most one row per key.
 
     A dimension measured to be small is broadcast. Otherwise the hot keys, null included, are salted:
     their facts are spread over one task per slice, and each such task gets a copy of the dimension row.
     ``like`` is a cheaper frame with about the keys of ``facts``, such as the scan behind them.
     """
-    on = list(on)
+    on, measured = list(on), isinstance(dimension, Dimension)
+    if measured and dimension.small:
+        return facts.join(F.broadcast(dimension.rows), on, how)
+
     sampled = slice_sample((facts if like is None else like).select(*on), size)
     if sampled is None:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension.rows if measured else dimension, on, how)
 
-    dimension, dimension_rows = checkpoint_counting(dimension)
-    if dimension_rows <= rows_per_slice(facts.sparkSession) and _text_bytes(dimension) <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(dimension), on, how)
+    dimension = dimension if measured else Dimension.of(dimension)
+    if dimension.small:
+        return facts.join(F.broadcast(dimension.rows), on, how)
 
     sample, per_slice = sampled
     slices = sample.groupBy(F.struct(*on).alias("_hot")).agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
     hot, hot_keys = checkpoint_counting(slices.where("_slices > 1"))
     if not hot_keys:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension.rows, on, how)
+
+    hot_key, slice_count, salt = map(unique_name, ("hot", "slices", "salt"))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
+    def salted(rows: DataFrame, choice: str) -> DataFrame:
         # Each hot key fills a slice, so there are at most MAX_SLICES of them.
-        marked = rows.join(F.broadcast(hot), F.struct(*on) == F.col("_hot"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
+        marked = rows.join(F.broadcast(hot.toDF(hot_key, slice_count)), F.struct(*on) == F.col(hot_key), "left")
+        return marked.withColumn(salt, F.expr(choice)).drop(hot_key, slice_count)
 
     # Salting by partition also parts exact copies and, unlike a random salt, is the same when a task is retried.
-    spread_facts = salted(facts, "spark_partition_id() % coalesce(_slices, 1)")
-    copies = salted(dimension, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return spread_facts.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def _text_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
+    spread_facts = salted(facts, f"spark_partition_id() % coalesce({slice_count}, 1)")
+    copies = salted(dimension.rows, f"explode(sequence(0L, coalesce({slice_count}, 1) - 1))")
+    return spread_facts.join(copies, [*on, salt], how).drop(salt)

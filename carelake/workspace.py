@@ -56,15 +56,22 @@ def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measuring(rows, F.count("*"))
 
 
-def write_step(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """``checkpoint_measuring`` for a loop that joins its state to itself: the rows are kept as a Parquet table.
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, of which readers can take single columns."""
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    A checkpoint inherits Spark's estimate of its size, and a join multiplies estimates. After some fifteen
-    such steps the number has so many digits that planning never ends. A table has its true size.
+
+def write_step(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """``stored``, and small aggregates that are taken while the rows are written.
+
+    This suits a loop that joins its state to itself. A checkpoint inherits Spark's estimate of its size, and a
+    join multiplies estimates, so that after some fifteen steps planning never ends. A table has its true size.
     """
-    observation, folder = Observation(), new_folder(rows.sparkSession, "step")
-    rows.observe(observation, aggregate.alias("measured")).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["measured"]
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    table = stored(rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))))
+    return table, *(observation.get[name] for name in names)
 
 
 @contextmanager
