@@ -39,7 +39,7 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[Chains, np.ndarray]], epochs: int = 6, learning_rate: float = 0.5
+        cls, batches: Sequence[tuple[Chains, np.ndarray]], epochs: int = 3, learning_rate: float = 0.5
     ) -> ChainCrf:
         """Maximise the likelihood of the tags, true for inside, with one AdaGrad step per batch.
 

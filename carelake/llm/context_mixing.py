@@ -17,8 +17,8 @@ import numpy as np
 
 from carelake.llm.texts import Texts, bounds_of, even_slices, is_space, ranges
 
-CONTEXTS = ("one byte", "two bytes", "four bytes", "word so far", "word before and word so far")
-_USEFUL_SLOT_BITS = (13, 16, 32, 32, 32)
+CONTEXTS = ("two bytes", "four bytes", "word so far", "word before and word so far")
+_USEFUL_SLOT_BITS = (16, 32, 32, 32)
 _SPACE, _END = 0x20, 0x0A
 # Weights are corrected after each block, and start afresh with each segment of a long text.
 _BLOCK_BYTES, _SEGMENT_BYTES, _PIECE_BYTES = 256, 16_000, 1 << 18
@@ -59,7 +59,7 @@ class Piece:
         at_start = running[stops - lengths]
         word = running[:-1] - np.repeat(at_start, lengths)
         word_before = np.repeat(np.diff(at_start, prepend=np.uint32(0)) * _ODD, lengths)
-        return [history >> 24, history >> 16, history, word, word + word_before], places
+        return [history >> 16, history, word, word + word_before], places
 
 
 def pieces(texts: Texts) -> Iterator[Piece]:
@@ -162,19 +162,19 @@ class Mixer:
         for row, cells in enumerate(slots.cells(piece.data, contexts)):
             packed[:, row] = table.take(cells).reshape(blocks, _BLOCK_BYTES)
         gate = np.where(piece.real, _GATE_OF_PLACE.take(places, mode="clip"), _GATES).reshape(blocks, 1, 1, -1)
-        map_rows = (contexts[0].astype(np.intp) * len(_LEVEL_CHANCES)).reshape(blocks, 1, _BLOCK_BYTES)
+        map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
 
         longest_first = np.argsort(-np.diff(bounds), kind="stable")
         firsts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
         weights = np.repeat(self.weights[None], len(firsts), axis=0)
-        map_cells = np.empty((blocks, 8, _BLOCK_BYTES), np.intp)
+        map_cells = np.empty((blocks, 8, _BLOCK_BYTES), np.uint16)
         for step in range(lengths[0]):
             now = firsts[lengths > step] + step
             by_bit = packed[now].view(np.int8).reshape(len(now), 2, -1, 4).transpose(0, 1, 3, 2)
             inputs = by_bit.astype(np.float32, order="C").reshape(len(now), 8, len(CONTEXTS), _BLOCK_BYTES)
             chosen = (gate[now] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
             mixed = ((weights[: len(now)] * (_INPUT_UNIT / _LEVEL_UNIT)) @ inputs * chosen).sum(axis=2)
-            levels = (np.clip(np.rint(mixed), -_TOP_LEVEL, _TOP_LEVEL) + _TOP_LEVEL).astype(np.intp)
+            levels = np.clip(mixed + (_TOP_LEVEL + 0.5), 0, 2 * _TOP_LEVEL).astype(np.uint16)
             map_cells[now] = levels + map_rows[now]
             gradient = (_LEVEL_ERRORS.take(levels)[:, :, None] * chosen) @ inputs.swapaxes(2, 3)
             correction = gradient * (_INPUT_UNIT * _LEARNING_RATE)

@@ -35,15 +35,21 @@ class LanguageModel:
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_slot_bits: int = 18, warm_up_tokens: int = 1_000_000) -> LanguageModel:
+    def fit(
+        cls,
+        docs: DataFrame,
+        max_slot_bits: int = 18,
+        warm_up_tokens: int = 1_000_000,
+        max_common_tokens: int = 1_000_000,
+    ) -> LanguageModel:
         """Count every byte and every word of ``text`` in all rows. Null counts as empty, and repeated rows count again.
 
-        The predictors' tables grow with the corpus up to ``2 ** max_slot_bits`` slots each, which makes 55 MB in all
+        The predictors' tables grow with the corpus up to ``2 ** max_slot_bits`` slots each, which makes 52 MiB in all
         by default. Beyond that, more contexts share a slot; none is left out. The mixer goes on learning from every
         text that it scores, but starts from what it learned on a sample of whole texts with about ``warm_up_tokens``.
         With no rows to learn from, every byte costs eight bits.
         """
-        vocabulary = Vocabulary.of(docs)
+        vocabulary = Vocabulary.of(docs, max_common_tokens)
         slots = Slots(max(min(vocabulary.total.bit_length() + 2, max_slot_bits), _FEWEST_SLOT_BITS))
         tables = _prediction_tables(docs, slots)
         draw = F.xxhash64("text") / 2.0**64 + 0.5

@@ -16,21 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName
+from carelake.llm.additive_model import sigmoid
 from carelake.llm.chain_crf import FEATURE_SLOTS, ChainCrf, Chains
 from carelake.llm.corpus import labelled_sample, or_empty
-from carelake.llm.texts import ODD_MULTIPLIER, Lists, Texts, chunks, in_chunks, true_runs
+from carelake.llm.texts import ODD_MULTIPLIER, Lists, Texts, chunks, in_chunks, shingle_sets, true_runs
 from carelake.operators.frames import constant_rows
 from carelake.workspace import stored
 
 _IN_TOKEN = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
-_STEM_BYTES = (3, 4, 5)
+_STEM_BYTES = (3, 5, 7)
 _TRAINING_BATCH_BYTES = 128 * 1024
 # A cue is at least so many times as common in toxic documents as in others.
 _CUE_LIFT = 20
-# A word that has this share of its documents in common with a stronger cue merely accompanies that cue.
-_COMPANION_SHARE = 0.8
+_SKETCH_SHINGLES = 16
 # Marginals below this do not add up, so that a long text does not become toxic through its length.
 _SUSPECT = 0.1
+_NEWTON_STEPS, _RIDGE = 20, 0.1
 
 
 @dataclass(frozen=True)
@@ -65,13 +66,48 @@ class Tokens:
         return places - first - np.searchsorted(continuation_bytes, places) + np.searchsorted(continuation_bytes, first)
 
 
-def fit_on_spans(examples: DataFrame, max_examples: int = 6_000, max_bytes: int = 16 * 1024 * 1024) -> ChainCrf:
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ``field``, and the logistic weights that turn the sum and the density of its marginals into a score."""
+
+    field: ChainCrf
+    calibration: np.ndarray
+
+    @classmethod
+    def fit(cls, batches: Sequence[tuple[Chains, np.ndarray]], toxic: Sequence[bool]) -> ToxicityModel:
+        """Learn the field from the tags of the tokens, then the weights from which of their texts are ``toxic``."""
+        field = ChainCrf.fit(batches)
+        if not any(tags.any() for _, tags in batches):
+            return cls(field, np.array([field.bias, 0, 0]))
+        evidence = np.vstack([_evidence(Lists(field.marginals(chains)[0], chains.bounds)) for chains, _ in batches])
+        weights = np.zeros(evidence.shape[1])
+        for _ in range(_NEWTON_STEPS):
+            chances = sigmoid(evidence @ weights)
+            curvature = (evidence.T * chances * (1 - chances)) @ evidence + _RIDGE * np.identity(len(weights))
+            weights += np.linalg.solve(curvature, evidence.T @ (toxic - chances) - _RIDGE * weights)
+        return cls(field, weights)
+
+    def tag(self, texts: pa.Array) -> pa.StructArray:
+        tokens = Tokens.of(texts)
+        chains = tokens.chains()
+        chances = Lists(self.field.marginals(chains)[0], tokens.bounds)
+        scores = sigmoid(_evidence(chances) @ self.calibration) * (chances.sizes > 0)
+
+        inside = chances.values >= 0.5
+        joined = inside & np.roll(inside, 1) & chains.continues
+        starts, stops = tokens.starts[inside & ~joined], tokens.stops[inside & ~np.roll(joined, -1)]
+        spans = pa.StructArray.from_arrays([tokens.offsets(starts), tokens.offsets(stops)], ["start", "stop"])
+        by_text = pa.ListArray.from_arrays(np.searchsorted(starts, tokens.texts.bounds).astype(np.int32), spans)
+        return pa.StructArray.from_arrays([scores, by_text], ["score", "spans"])
+
+
+def fit_on_spans(examples: DataFrame, max_examples: int = 6_000, max_bytes: int = 16 * 1024 * 1024) -> ToxicityModel:
     """Learn from ``text`` and its toxic ``spans``, an array of ``(start, stop)`` in characters; null means none.
 
     The field is fitted on a repeatable sample of at most ``max_examples`` whole texts and ``max_bytes`` of them.
     """
     sample = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans")).limit(max_examples)
-    batches = []
+    batches, toxic = [], []
     for chunk in _training_batches(sample, max_bytes):
         tokens = Tokens.of(chunk["text"])
         tags = Lists(np.zeros(len(tokens.starts), bool), tokens.bounds)
@@ -79,13 +115,14 @@ def fit_on_spans(examples: DataFrame, max_examples: int = 6_000, max_bytes: int
         for inside, start, stop, spans in zip(tags, starts, stops, chunk["spans"].to_pylist(), strict=True):
             for span in spans or ():
                 inside[np.searchsorted(stop, span["start"], side="right") : np.searchsorted(start, span["stop"])] = True
+            toxic.append(inside.any())
         batches.append((tokens.chains(), tags.values))
-    return ChainCrf.fit(batches)
+    return ToxicityModel.fit(batches, toxic)
 
 
 def fit_on_labels(
     docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, max_bytes: int = 16 * 1024 * 1024
-) -> ChainCrf:
+) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``), where 1 marks toxic text.
 
     The field is fitted on a repeatable sample of at most ``max_examples`` whole texts, at most half of them of
@@ -99,38 +136,29 @@ def fit_on_labels(
         tokens = Tokens.of(chunk["text"])
         in_toxic_text = np.repeat(chunk["label"].to_numpy() == 1, np.diff(tokens.bounds))
         batches.append((tokens.chains(), np.isin(tokens.forms, cues).any(axis=0) & in_toxic_text))
-    return ChainCrf.fit(batches)
+    return ToxicityModel.fit(batches, [label == 1 for chunk in sample for label in chunk["label"].to_pylist()])
 
 
-def toxicity(model: ChainCrf, text: ColumnOrName = "text") -> Column:
+def toxicity(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
     """A struct of the text's ``score`` from 0 to 1 and its offending ``spans``, as ``(start, stop)`` in characters.
 
-    A span is a run of tokens that are likelier toxic than not. The score is the chance that any suspect token is
-    toxic, and at least the highest marginal. It depends on that whole text alone. Without text or tokens it is 0.
+    A span is a run of tokens that are likelier toxic than not. The score is the chance that the text is toxic,
+    given its marginals. It depends on that whole text alone. Without text or tokens it is 0.
     """
 
     @F.arrow_udf("score double, spans array<struct<start: bigint, stop: bigint>>")
     def tag(texts: pa.Array) -> pa.Array:
-        return in_chunks(lambda part: _tag(model, part), texts)
+        return in_chunks(model.tag, texts)
 
     # Keeps Spark from tagging a text once more for each use of the result.
     return tag.asNondeterministic()(text)
 
 
-def _tag(model: ChainCrf, texts: pa.Array) -> pa.StructArray:
-    tokens = Tokens.of(texts)
-    chains = tokens.chains()
-    chances = Lists(model.marginals(chains)[0], tokens.bounds)
-    suspects = chances.where(chances.values >= _SUSPECT)
-    all_harmless = np.where(suspects.sizes, Lists(1 - suspects.values, suspects.bounds).reduce(np.multiply), 1)
-    scores = np.maximum(1 - all_harmless, chances.reduce(np.maximum))
-
-    inside = chances.values >= 0.5
-    joined = inside & np.roll(inside, 1) & chains.continues
-    starts, stops = tokens.starts[inside & ~joined], tokens.stops[inside & ~np.roll(joined, -1)]
-    spans = pa.StructArray.from_arrays([tokens.offsets(starts), tokens.offsets(stops)], ["start", "stop"])
-    by_text = pa.ListArray.from_arrays(np.searchsorted(starts, tokens.texts.bounds).astype(np.int32), spans)
-    return pa.StructArray.from_arrays([scores, by_text], ["score", "spans"])
+def _evidence(chances: Lists) -> np.ndarray:
+    """A row per text: 1, and the logarithms of its expected toxic tokens in all and per hundred tokens."""
+    expected = np.maximum(chances.where(chances.values >= _SUSPECT).reduce(np.add), chances.reduce(np.maximum))
+    per_hundred = 100 * expected / np.maximum(chances.sizes, 1)
+    return np.column_stack([np.ones_like(expected), np.log1p(expected), np.log1p(per_hundred)])
 
 
 def _training_batches(sample: DataFrame, max_bytes: int) -> list[pa.RecordBatch]:
@@ -146,27 +174,24 @@ def _training_batches(sample: DataFrame, max_bytes: int) -> list[pa.RecordBatch]
 
 
 def _cues(sample: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """The forms that occur in toxic texts far more than chance explains, without those that only accompany others.
+    """The forms that occur in toxic texts far more than chance explains.
 
-    The second test keeps the rare words of a toxic text that was copied many times from passing as cues.
+    A text whose lowest shingles were mostly seen before is a near copy and is not counted. Otherwise every rare
+    word of a much copied toxic text would pass as a cue.
     """
     forms_by_label: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    seen: set[int] = set()
     for chunk in sample:
         tokens = Tokens.of(chunk["text"])
         distinct = Lists(tokens.forms.T.ravel(), tokens.bounds * len(tokens.forms)).distinct()
-        for label, forms in zip(chunk["label"].to_pylist(), distinct, strict=True):
-            forms_by_label[label].append(forms)
-    if not all(sum(map(len, texts)) for texts in forms_by_label):
-        return np.empty(0, np.uint64)
-
+        triples = shingle_sets(Lists(tokens.forms[0], tokens.bounds), 3)
+        for label, forms, shingles in zip(chunk["label"].to_pylist(), distinct, triples, strict=True):
+            lowest = set(shingles[:_SKETCH_SHINGLES].tolist())
+            if len(lowest & seen) < len(lowest) / 2:
+                forms_by_label[label].append(forms)
+            seen |= lowest
     clean, toxic = forms_by_label
-    candidates = _overrepresented(toxic, clean)
-    holders = np.array([np.isin(candidates, forms, assume_unique=True) for forms in toxic]).T
-    cues: list[int] = []
-    for candidate, texts in enumerate(holders):
-        if holders[cues][:, texts].mean(axis=1).max(initial=0) < _COMPANION_SHARE:
-            cues.append(candidate)
-    return candidates[cues]
+    return _overrepresented(toxic, clean) if toxic and clean else np.empty(0, np.uint64)
 
 
 def _overrepresented(toxic: Sequence[np.ndarray], clean: Sequence[np.ndarray]) -> np.ndarray:

@@ -64,7 +64,7 @@ class Vocabulary:
     common_from: int
 
     @classmethod
-    def of(cls, docs: DataFrame, max_common: int = 1_000_000) -> Vocabulary:
+    def of(cls, docs: DataFrame, max_common: int) -> Vocabulary:
         """Count all tokens of ``text``. ``max_common`` bounds what tasks hold, and does not change any score."""
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
