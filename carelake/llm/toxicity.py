@@ -155,9 +155,12 @@ def toxicity(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
 
 
 def _evidence(chances: Lists) -> np.ndarray:
-    """A row per text: 1, and the logarithms of its expected toxic tokens in all and per hundred tokens."""
+    """A row per text: 1, and the logarithms of its expected toxic tokens in all and per hundred tokens.
+
+    Each text counts as a hundred tokens longer, so that one doubtful word does not condemn a very short one.
+    """
     expected = np.maximum(chances.where(chances.values >= _SUSPECT).reduce(np.add), chances.reduce(np.maximum))
-    per_hundred = 100 * expected / np.maximum(chances.sizes, 1)
+    per_hundred = 100 * expected / (chances.sizes + 100)
     return np.column_stack([np.ones_like(expected), np.log1p(expected), np.log1p(per_hundred)])
 
 
