@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import unique_name
+from carelake.operators.frames import row_hash, spread, unique_name
 from carelake.workspace import checkpoint_counting, write_step
 
 ROWS_PER_SLICE_SETTING = "spark.carelake.rowsPerSlice"
@@ -19,6 +19,7 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 32
+TILE_ROWS = 256
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -54,6 +55,11 @@ class Dimension:
         rows, size, text_bytes = write_step(rows, F.count("*"), F.coalesce(F.sum(F.octet_length(as_text)), F.lit(0)))
         return cls(rows, size, size <= rows_per_slice(rows.sparkSession) and text_bytes <= MAX_BROADCAST_BYTES)
 
+    @classmethod
+    def large(cls, rows: DataFrame) -> Dimension:
+        """For rows that are about as many as the facts. They are never broadcast, so the plan is one at any size."""
+        return cls(*write_step(rows, F.count("*")), small=False)
+
     def pick(self, *columns: str) -> Dimension:
         """Some of the columns, each as ``name`` or ``name AS other_name``."""
         return replace(self, rows=self.rows.selectExpr(*columns))
@@ -102,3 +108,21 @@ def lookup(
     spread_facts = salted(facts, f"spark_partition_id() % coalesce({slice_count}, 1)")
     copies = salted(dimension.rows, f"explode(sequence(0L, coalesce({slice_count}, 1) - 1))")
     return spread_facts.join(copies, [*on, salt], how).drop(salt)
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and all their pairs are wanted.
+
+    Such a key's right rows are dealt into tiles, and each tile meets a copy of its left rows in a task of its own.
+    """
+    on, tile_count, tile = list(on), unique_name("tiles"), unique_name("tile")
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(tile_count))
+    tiled = Dimension.of(sizes.where(F.col(tile_count) > 1))
+    if not tiled.size:
+        return left.join(right, on)
+
+    tiles = F.coalesce(tile_count, F.lit(1))
+    copies = lookup(spread(left, *left.columns), tiled, on).withColumn(tile, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = lookup(right, tiled, on).withColumn(tile, F.pmod(row_hash(right), tiles))
+    copies, dealt = (spread(side.drop(tile_count), *on, tile) for side in (copies, dealt))
+    return copies.join(dealt, [*on, tile]).drop(tile)
