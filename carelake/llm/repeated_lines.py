@@ -84,7 +84,7 @@ def _without(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> DataFram
         "n_dropped": F.size(dropped).cast("long"),
     }
     return (
-        lookup(docs.withColumn(document, _document()), Dimension.of(to_drop), [document])
+        lookup(docs.withColumn(document, _document()), Dimension.large(to_drop), [document])
         .withColumn(all_lines, _lines())
         .withColumns(rebuilt)
         .drop(document, numbers, all_lines)
