@@ -65,7 +65,9 @@ class LineRuns:
             raise ValueError(f"Batch {batch} was offered before batch {expected}")
         if batch == expected:
             settled = self._read(live).where(F.col("documents") >= self._min_documents)
-            self._write(Run(batch, 1), counts.join(settled.hint("merge"), "hash", "anti"))
+            # Naming the count keeps Spark from moving the join below it, where a hot line is not yet one row.
+            is_settled = (counts["hash"] == settled["hash"]) & (counts["documents"] > 0)
+            self._write(Run(batch, 1), counts.join(settled.hint("merge"), is_settled, "anti"))
         self._compact()
 
     def repeated(self) -> DataFrame:
