@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 # All repetition is possessive, so matching takes linear time and no stack however long a file is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FILE = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z))*+\z'
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 
+def well_quoted(text: Column, sep: str = ",") -> Column:
+    """Whether every quote opens a cell, closes one or stands doubled inside one."""
+    return text.rlike(rf'\A(?:[^"]++|(?<![^{sep}\n]){_QUOTED}(?=[{sep}]|\r?\n|\z))*+\z')
+
+
 def split_files(files: DataFrame, text_column: str = "csv_text") -> DataFrame:
     """Replace each file's text with its parts.
 
@@ -25,7 +29,7 @@ def split_files(files: DataFrame, text_column: str = "csv_text") -> DataFrame:
     text = F.ltrim(text_column, F.lit("\N{BYTE ORDER MARK}"))
     lines = F.col("_lines")
     return (
-        files.withColumn("_lines", F.when(text.rlike(_FILE), F.regexp_extract_all(text, F.lit(_RECORD), 0)))
+        files.withColumn("_lines", F.when(well_quoted(text), F.regexp_extract_all(text, F.lit(_RECORD), 0)))
         .withColumns(
             {
                 "broken_quoting": F.isnotnull(text_column) & lines.isNull(),

@@ -16,8 +16,6 @@ from carelake.operators.frames import stack
 from carelake.sources.csv_records import read_records
 from carelake.sources.files import DataFile, FileSystem
 
-TASK_BYTES = 2 * 1024**3
-
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim cells when writing.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
@@ -30,18 +28,18 @@ def read_csv(
 ) -> DataFrame:
     """CSV files that share one header, with detected column types unless ``infer`` is off.
 
-    Cells may hold line breaks, which makes each file one task. For very large files use ``read_export``,
-    or pass ``multiLine=False`` if they are known to have none.
+    Cells may hold line breaks, which makes each file one task, and Spark tolerates some broken quoting.
+    This suits a first look at a file. Loads use ``read_export``, which is strict and splits large files.
     """
     return spark.read.options(**(_DIALECT | _STRICT | options)).csv(path, schema=schema, inferSchema=infer)
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str], task_bytes: int = TASK_BYTES) -> DataFrame:
+def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of an export as text, with empty cells as null.
 
     An export is a file or a folder of files. Their headers may differ in order, case, separator and
-    extra columns, but a file that lacks one of ``columns`` fails before any row is read. A file of more
-    than ``task_bytes`` is read by many tasks at once.
+    extra columns, but a file that lacks one of ``columns`` fails before any row is read. Broken quoting
+    and a record with too few or too many cells fail the job too. A large file is read by many tasks at once.
     """
     parts = []
     for header_line, files in _files_by_header(spark, path).items():
@@ -50,14 +48,9 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str], task_byt
         if missing := [name for name in columns if name.lower() not in header]:
             raise ValueError(f"{files[0].path} lacks the required column(s) {', '.join(missing)}")
         positional = ", ".join(f"cell_{index} string" for index in range(len(header)))
-        paths = [file.path for file in files]
-        if max(file.size for file in files) > task_bytes:
-            parsed = F.from_csv("record", positional, _DIALECT | {"mode": "FAILFAST", "sep": sep})
-            cells = read_records(spark, paths, header_line).select(F.inline(F.array(parsed)))
-        else:
-            # Left to detect the line end, Spark would also rewrite the line breaks inside cells.
-            end = "\r\n" if header_line.endswith("\r") else "\n"
-            cells = read_csv(spark, paths, infer=False, schema=positional, enforceSchema=True, sep=sep, lineSep=end)
+        records = read_records(spark, [file.path for file in files], header_line, sep)
+        parsed = F.from_csv("record", positional, _DIALECT | {"mode": "FAILFAST", "sep": sep})
+        cells = records.select(F.inline(F.array(parsed)))
         parts.append(cells.select(*(empty_to_null(f"cell_{header.index(name.lower())}") for name in columns)))
     return stack(part.toDF(*columns) for part in parts)
 

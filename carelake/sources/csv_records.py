@@ -1,8 +1,8 @@
-"""Reading the records of CSV files in parallel, although their cells may hold line breaks.
+"""Reading the records of CSV files in parallel and strictly, although their cells may hold line breaks.
 
-Spark's reader either splits a file and breaks such cells, or keeps them and gives the whole file to
-one task. Here every task reads plain lines. Under RFC 4180 a line begins inside a cell exactly if an
-odd number of quotes precede it in its file, so a running count tells which lines belong together.
+Spark's reader either splits a file and breaks such cells, or gives the whole file to one task; and it recovers from
+broken quoting by losing rows. Here every task reads plain lines. Under RFC 4180 a line begins inside a cell exactly
+if an odd number of quotes precede it in its file, so a running count tells which lines belong together.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import stack
-from carelake.workspace import checkpoint
+from carelake.sources.csv_documents import well_quoted
+from carelake.workspace import stored
 
 
-def read_records(spark: SparkSession, files: Sequence[str], header_line: str) -> DataFrame:
+def read_records(spark: SparkSession, files: Sequence[str], header_line: str, sep: str) -> DataFrame:
     """The text of each ``record`` after the header, without its line end. Blank lines are skipped.
 
-    Files without line breaks inside cells are not shuffled. A file that ends inside a cell fails the job.
+    A quote that does not open a cell, close it or stand doubled inside it fails the job, and so does a file that
+    ends inside a cell. If every line is a whole record and none repeats the header, nothing is shuffled.
     """
     lines = spark.read.text(list(files), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -28,34 +30,54 @@ def read_records(spark: SparkSession, files: Sequence[str], header_line: str) ->
         F.col("value").alias("text"),
         ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("toggles"),
     )
-    whole = lines if lines.where("toggles = 1").isEmpty() else _join_broken_lines(lines)
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    is_header = (F.col("split") == 0) & (text == header_line)
-    return whole.where(~is_header & ~text.isin("", "\r")).select(record.alias("record"))
+    like_header = F.col("text") == header_line
+    if lines.agg(F.sum("toggles"), F.count_if(like_header)).first() == (0, len(files)):
+        records = lines.where(~like_header).select(_checked_text(F.lit(False), F.lit(False), sep).alias("text"))
+    else:
+        # Another scan might split the files elsewhere, so all counts are taken from one copy of the lines.
+        records = _join_broken_lines(stored(lines), sep)
+    record = F.nullif(_without_return(F.col("text")), F.lit(""))
+    return records.select(F.explode(F.array(record)).alias("record")).where("record IS NOT NULL")
 
 
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
+def _join_broken_lines(lines: DataFrame, sep: str) -> DataFrame:
     """Put together each run of lines from one that opens a cell to the next that closes one."""
-
-    def earlier_toggles(keys: list[str], order: str) -> Column:
-        return F.sum("toggles").over(Window.partitionBy(*keys).orderBy(order)) - F.col("toggles")
-
-    # Another scan might split the files elsewhere, so both counts are taken from one copy of the lines.
-    lines = checkpoint(lines)
-    splits = lines.groupBy("split", "file").agg(F.sum("toggles").alias("toggles"))
+    in_split = Window.partitionBy("split", "file").orderBy("line")
+    in_file = Window.partitionBy("file")
+    earlier_splits = F.sum("toggles").over(in_file.orderBy("split")) - F.col("toggles")
+    carried = F.when(F.sum("toggles").over(in_file) % 2 == 0, earlier_splits)
+    splits = (
+        lines.groupBy("split", "file")
+        .agg(F.sum("toggles").alias("toggles"), F.min("line").alias("first_line"))
+        .select("split", "file", "first_line", carried.otherwise(_fail("ends inside a quoted cell")).alias("carried"))
+    )
+    starts_inside, ends_inside = F.expr("toggled % 2 = 1"), F.expr("(toggled + toggles) % 2 = 1")
     counted = (
-        lines.withColumn("in_split", earlier_toggles(["split", "file"], "line"))
-        .join(splits.select("split", "file", earlier_toggles(["file"], "split").alias("carried")), ["split", "file"])
+        lines.withColumn("in_split", F.sum("toggles").over(in_split) - F.col("toggles"))
+        .join(splits, ["split", "file"])
+        .where("split > 0 OR line > first_line")
         .withColumn("toggled", F.col("carried") + F.col("in_split"))
+        .withColumn("text", _checked_text(starts_inside, ends_inside, sep))
     )
-    is_piece = F.expr("toggles = 1 OR toggled % 2 = 1")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    cut_off = F.raise_error(F.concat("file", F.lit(" ends inside a quoted cell")))
-    text = F.when(F.sum("toggles") == 2, F.array_join(pieces["text"], "\n")).otherwise(cut_off)
     joined = (
-        counted.where(is_piece)
+        counted.where(starts_inside | ends_inside)
         .groupBy("file", F.expr("toggled div 2"))
-        .agg(F.min("split").alias("split"), text.alias("text"))
+        .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
-    return stack(rows.select("split", "text") for rows in (counted.where(~is_piece), joined))
+    return stack(rows.select("text") for rows in (counted.where(~(starts_inside | ends_inside)), joined))
+
+
+def _checked_text(starts_inside: Column, ends_inside: Column, sep: str) -> Column:
+    """A line, which must be well quoted once the cells that go beyond it are closed."""
+    opening, closing = (F.when(inside, '"').otherwise("") for inside in (starts_inside, ends_inside))
+    is_sound = well_quoted(F.concat(opening, "text", closing, F.lit("\n")), sep)
+    return F.when(is_sound, F.col("text")).otherwise(_fail("has broken quoting"))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _fail(complaint: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f" {complaint}")))

@@ -30,16 +30,20 @@ def small_splits(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "small_splits"])
+def any_splits(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("task_bytes", [1, 10**6])
-def test_cells_survive_whether_or_not_the_file_is_split(small_splits, tmp_path, line_end, task_bytes):
+def test_cells_survive_whether_or_not_the_file_is_split(any_splits, tmp_path, line_end):
     written = awkward_file(tmp_path / "one.csv", line_end) + awkward_file(tmp_path / "two.csv", line_end)
-    assert Counter(rows(read_export(small_splits, str(tmp_path), ["n", "a", "b"], task_bytes=task_bytes))) == written
+    assert Counter(rows(read_export(any_splits, str(tmp_path), ["n", "a", "b"]))) == written
 
 
 def test_a_large_file_without_line_breaks_in_cells_is_split_and_not_shuffled(small_splits, tmp_path):
     written = awkward_file(tmp_path / "one.csv", "\n", CELLS[:5])
-    cells = read_export(small_splits, str(tmp_path), ["n", "a", "b"], task_bytes=1)
+    cells = read_export(small_splits, str(tmp_path), ["n", "a", "b"])
     assert cells.rdd.getNumPartitions() > 10
     assert Counter(rows(cells)) == written
 
@@ -47,16 +51,35 @@ def test_a_large_file_without_line_breaks_in_cells_is_split_and_not_shuffled(sma
 def test_one_cell_may_span_several_splits(small_splits, tmp_path):
     note = "a line of a long note\n" * 50
     (tmp_path / "notes.csv").write_text(f'n,note\n1,"{note}"\n2,short')
-    found = read_export(small_splits, str(tmp_path), ["n", "note"], task_bytes=1)
+    found = read_export(small_splits, str(tmp_path), ["n", "note"])
     assert rows(found) == [("1", note), ("2", "short")]
 
 
-@pytest.mark.parametrize("task_bytes", [1, 10**6])
-@pytest.mark.parametrize("record", ["1", "1,2,3", '"cut off,2'])
-def test_a_record_that_does_not_fit_fails(spark, tmp_path, record, task_bytes):
-    (tmp_path / "bad.csv").write_text(f"a,b\n{record}\n")
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|ends inside a quoted cell"):
-        rows(read_export(spark, str(tmp_path), ["a"], task_bytes=task_bytes))
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        ("1\n", "MALFORMED"),
+        ("1,2,3\n", "MALFORMED"),
+        ('"cut off,2\n', "ends inside a quoted cell"),
+        ('1,"cut off', "ends inside a quoted cell"),
+        ('1,"never closed\n' + "3,4\n" * 90, "ends inside a quoted cell"),
+        ('1,O"Neil\n3,4\n', "ends inside a quoted cell"),
+        ('1,O"Neil\n3,D"Arcy\n', "has broken quoting"),
+        ('1,"never closed\n3,"nor this\n', "has broken quoting"),
+        ('1,"closed" early\n', "has broken quoting"),
+    ],
+    ids=lambda text: text[:20],
+)
+def test_a_damaged_record_fails_whether_or_not_the_file_is_split(any_splits, tmp_path, damage, complaint):
+    # The damage is made up for the test.
+    (tmp_path / "bad.csv").write_text("a,b\n" + "1,2\n" * 90 + damage)
+    with pytest.raises(Exception, match=complaint):
+        rows(read_export(any_splits, str(tmp_path), ["a"]))
+
+
+def test_only_the_first_line_is_a_header(any_splits, tmp_path):
+    (tmp_path / "joined.csv").write_text("a,b\n1,2\n" * 50)
+    assert Counter(rows(read_export(any_splits, str(tmp_path), ["a"]))) == {("1",): 50, ("a",): 49}
 
 
 def test_files_with_different_headers_are_matched_by_name(spark, tmp_path):

@@ -16,6 +16,8 @@ from tests.compare import rows
 from tests.examples import BUNDLES, EXPORT, HEADER, LAKE_ROWS
 from tests.tables import table
 
+RECORD = "1,1980-03-15,A,B,white,F,01234\n"
+
 # Deliberately faulty deliveries, made up for the tests.
 DELIVERIES = [
     EXPORT,
@@ -54,8 +56,9 @@ def test_refreshing_twice_gives_each_row_once(spark, refresh):
         (EXPORT.replace("1950-01-01", "1990"), "Not a real yyyy-MM-dd day: 1990"),
         (EXPORT.replace("RACE", "OTHER"), "lacks the required column.* RACE"),
         ("", "has no header"),
+        (f'{HEADER}{RECORD * 9}1,,A,B,white,F,"01234\n{RECORD * 990}', "ends inside a quoted cell"),
     ],
-    ids=["impossible date", "partial date", "missing column", "empty file"],
+    ids=["impossible date", "partial date", "missing column", "empty file", "open quote"],
 )
 def test_a_failed_refresh_keeps_the_table_and_can_be_retried(spark, tmp_path, refresh, text, complaint):
     refresh(EXPORT)
