@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, publish_staged_patients
+from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, build_staging_model
 from carelake.functions.dates import REPORT_YEAR
 from carelake.ingest.bundles import load_bundle_files
 from carelake.ingest.clinical import CLINICAL_TABLES, load_clinical_exports
@@ -20,7 +20,7 @@ from carelake.plans.daily import DailyRun
 from carelake.plans.models import find_models
 from carelake.quality.checks import ChecksFailed, require
 from carelake.reports.demographics import PREVIEW_ROWS, dashboard
-from carelake.sources.lake import LakeTable, publish, read_lake
+from carelake.sources.lake import LakeTable, open_table, publish, read_lake
 from carelake.sources.object_store import connect_object_store
 from carelake.sources.tables import read_table
 from carelake.streaming.alerts import keep_pulse_alerts
@@ -30,6 +30,7 @@ from carelake.streaming.encounters import count_daily_encounters
 from carelake.streaming.feeds import read_feed
 from carelake.streaming.patients import keep_demographics_live, merge_arriving_updates
 from carelake.streaming.readings import ReadingJoin
+from carelake.workspace import shared_folder
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -175,9 +176,9 @@ def _load_bundles(spark: SparkSession, landing: str, data_dir: str) -> None:
 
 
 def _stage(spark: SparkSession, data_dir: str, lake: str) -> None:
-    """Flatten the bundles into the staged patient table."""
-    staged = publish_staged_patients(read_table(spark, data_dir, "fhir_bundles"), lake, typed=True)
-    print(f"{staged.read().count()} patients staged")
+    """Flatten the bundles into the staged patient table, and name it in the catalog."""
+    staged = build_staging_model(read_table(spark, data_dir, "fhir_bundles"), lake)
+    print(f"{staged.count()} patients staged")
 
 
 def _test(spark: SparkSession, lake: str) -> None:
@@ -201,20 +202,26 @@ def _daily(
 
 
 def _compact(spark: SparkSession, table: str) -> None:
-    """Merge a table's small files."""
-    _show(compact(LakeTable(spark, table)))
+    """Merge the small files of a table that streams or loads add to."""
+    if not isinstance(opened := open_table(spark, table), LakeTable):
+        raise SystemExit(f"There is no table at {table} that is added to, so there is nothing to merge")
+    _show(compact(opened))
 
 
 def _erase(spark: SparkSession, data_dir: str, lake: str) -> None:
     """Remove the patients that the change feed has deleted from each table of the lake that has patient ids."""
-    _show(erase_patients(read_table(spark, data_dir, "patient_updates"), lake, find_patient_columns(spark, lake)))
+    columns = find_patient_columns(spark, lake)
+    _show(erase_patients(read_table(spark, data_dir, "patient_updates"), lake, columns))
+    retired = [folder for name in columns for folder in open_table(spark, f"{lake}/{name}").retired_folders()]
+    print("Copies may remain here until a retention job removes them:", *retired, shared_folder(spark), sep="\n")
 
 
 def _retired(spark: SparkSession, table: str, end_history: bool) -> None:
     """List the folders that a table no longer needs, for a retention job to remove."""
-    if end_history:
-        LakeTable(spark, table).end_history()
-    for folder in LakeTable(spark, table).retired_folders():
+    opened = open_table(spark, table)
+    if end_history and isinstance(opened, LakeTable):
+        opened.end_history()
+    for folder in opened.retired_folders():
         print(folder)
 
 

@@ -24,6 +24,7 @@ from carelake.functions.dates import instant, real_day
 from carelake.functions.text import non_empty
 from carelake.quality.checks import ColumnType, NotNull, Unique, require
 from carelake.sources.lake import Batch, LakeTable
+from carelake.sources.plain_table import PlainTable
 from carelake.workspace import cached, new_folder
 
 STAGING_NAME = "stg_fhir_patients"
@@ -78,10 +79,17 @@ def staging(
         yield _stage(of_type(unnest(sifted), "Patient"), typed, keep)
 
 
-def publish_staged_patients(bundles: DataFrame, lake: str, typed: bool = False) -> LakeTable:
+def publish_staged_patients(bundles: DataFrame, lake: str, typed: bool = False) -> PlainTable:
     """Replace ``stg_fhir_patients`` and ``unreadable_bundles`` under ``lake``, and return the former."""
     with staging(bundles, f"{lake}/unreadable_bundles", typed) as patients:
-        return LakeTable(bundles.sparkSession, f"{lake}/{STAGING_NAME}").replace(patients)
+        return PlainTable(bundles.sparkSession, f"{lake}/{STAGING_NAME}").replace(patients)
+
+
+def build_staging_model(bundles: DataFrame, lake: str) -> DataFrame:
+    """Publish the typed staging model under ``lake`` and in the catalog, where later sessions find its latest build."""
+    table = publish_staged_patients(bundles, lake, typed=True)
+    table.register(STAGING_NAME)
+    return table.read()
 
 
 def fhir_patients(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
@@ -106,7 +114,7 @@ def primary_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.select(*ENTRY_KEY, "last_name", "first_name", first("name")["use"].alias("name_use"))
 
 
-def publish_current_patients(bundles: DataFrame, lake: str) -> LakeTable:
+def publish_current_patients(bundles: DataFrame, lake: str) -> PlainTable:
     """Replace ``current_patients`` under ``lake`` with each id's newest resource, if it passes the model's tests.
 
     Newest goes by the sender's ``meta.lastUpdated``, so an old version that arrives late never wins;
@@ -117,14 +125,14 @@ def publish_current_patients(bundles: DataFrame, lake: str) -> LakeTable:
     recency = F.struct(instant("lastUpdated"), "received_at", "bundle_id", -F.col("entry_index"))
     values = F.struct("birth_date", "last_name", "first_name", "gender", "bundle_id")
     with cached(versions):
-        LakeTable(spark, f"{lake}/patients_without_id").replace(versions.where("coalesce(patient_id, '') = ''"))
+        PlainTable(spark, f"{lake}/patients_without_id").replace(versions.where("coalesce(patient_id, '') = ''"))
         current = (
             versions.where(non_empty("patient_id"))
             .groupBy("patient_id")
             .agg(F.max_by(values, recency).alias("newest"), F.count("*").alias("copies"))
             .select("patient_id", "newest.*", "copies")
         )
-        table = LakeTable(spark, f"{lake}/current_patients")
+        table = PlainTable(spark, f"{lake}/current_patients")
         return table.replace(current, audit=lambda written: require(written, STAGING_CHECKS))
 
 

@@ -11,7 +11,7 @@ from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.operators.frames import stack
 from carelake.sources.csv_exports import read_typed_export
 from carelake.sources.files import FileSystem
-from carelake.sources.lake import LakeTable
+from carelake.sources.lake import publish
 from carelake.sources.tables import SCHEMAS
 from carelake.workspace import side_by_side
 
@@ -24,7 +24,7 @@ def load_clinical_exports(
 ) -> DataFrame:
     """Replace ``<lake>/<table>`` with each export ``<landing>/<table>[.csv]``; returns the control totals.
 
-    A missing column or a value that does not fit its type fails that table's load, which leaves
+    A missing column, broken quoting or a value that does not fit its type fails that table's load, which leaves
     its earlier contents readable. ``tables`` may include ``patients``, with all the export's columns.
     """
     system = FileSystem(spark, landing)
@@ -33,7 +33,7 @@ def load_clinical_exports(
         path = f"{landing}/{table}"
         headers = list(EXPORT_HEADERS.values()) if table == "patients" else None
         export = read_typed_export(spark, path if system.exists(path) else f"{path}.csv", SCHEMAS[table], headers)
-        return LakeTable(spark, f"{lake}/{table}").replace(export).read()
+        return publish(export, f"{lake}/{table}", table)
 
     return control_totals(dict(zip(tables, side_by_side(spark, load, tables), strict=True)))
 

@@ -11,8 +11,9 @@ from carelake.functions.dates import parse_date
 from carelake.functions.text import ColumnOrName, empty_to_null, full_name
 from carelake.sources.csv_exports import read_export
 from carelake.sources.files import wait_for_files
-from carelake.sources.lake import CONNECTOR_FORMATS, LakeTable, publish, read_lake, replace_table, write_lake
+from carelake.sources.lake import publish, read_lake, replace_table, write_lake
 from carelake.sources.object_store import connect_object_store
+from carelake.sources.plain_table import PLAIN_FORMATS, PlainTable
 from carelake.sources.tables import read_table
 
 RAW_TABLE_NAME = "raw_patients"
@@ -70,18 +71,27 @@ def refresh_patients(
 ) -> DataFrame:
     """Replace the patient table at ``target`` with the CSV export, and name it ``table_name`` for SQL users.
 
-    The job waits for the export to land and fails on a missing column or a bad birth date. A failed run
-    leaves the earlier table and its name as they were, so it can simply be run again.
+    The job waits for the export to land and fails on a missing column, broken quoting or a bad birth date.
+    A failed run leaves the earlier table and its name as they were, so it can simply be run again.
     """
     connect_object_store(spark)
     wait_for_files(spark, export, wait_seconds)
     cells = read_export(spark, export, list(REQUIRED_HEADERS.values())).toDF(*REQUIRED_HEADERS)
-    write_lake(normalize_patients(cells, strict=True), target, table_format)
+    return publish_patients(normalize_patients(cells, strict=True), target, table_format, table_name)
+
+
+def publish_patients(
+    patients: DataFrame, target: str, table_format: str = "parquet", table_name: str = RAW_TABLE_NAME
+) -> DataFrame:
+    """Replace the patient table at ``target``, give it a name and read it back."""
+    spark = patients.sparkSession
+    if table_format in PLAIN_FORMATS:
+        table = PlainTable(spark, target, table_format).replace(patients)
+        table.register(table_name)
+        return table.read()
+    write_lake(patients, target, table_format)
     loaded = read_lake(spark, target, table_format)
-    if table_format in CONNECTOR_FORMATS:
-        loaded.createOrReplaceTempView(table_name)
-    else:
-        LakeTable(spark, target).register(table_name)
+    loaded.createOrReplaceTempView(table_name)
     return loaded
 
 
@@ -103,7 +113,7 @@ def full_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the five lake columns as the catalog table ``raw_patients`` and read them by that name."""
+    """Store the five lake columns under the catalog name ``raw_patients`` and read them by that name."""
     replace_table(patient_projection(spark, data_dir), RAW_TABLE_NAME, location)
     return spark.table(RAW_TABLE_NAME)
 

@@ -16,7 +16,7 @@ from carelake.functions.dates import hours_between
 from carelake.learning.common import time_split
 from carelake.marts.entities import distinct_encounters
 from carelake.operators.skew import lookup
-from carelake.sources.lake import LakeTable
+from carelake.sources.plain_table import PlainTable
 from carelake.sources.tables import read_table
 from carelake.workspace import checkpoint, new_folder
 
@@ -43,8 +43,8 @@ class CostModel:
     """The fitted model, as the tables ``kinds`` and ``providers`` in a folder."""
 
     def __init__(self, spark: SparkSession, model_dir: str):
-        self._kinds = LakeTable(spark, f"{model_dir}/kinds")
-        self._providers = LakeTable(spark, f"{model_dir}/providers")
+        self._kinds = PlainTable(spark, f"{model_dir}/kinds")
+        self._providers = PlainTable(spark, f"{model_dir}/providers")
 
     def fit(self, bills: DataFrame) -> CostModel:
         """Replace both tables. The rollup's grand total is the row for kinds that these bills lack."""
@@ -82,7 +82,7 @@ def score_costs(encounters: DataFrame, model_dir: str) -> DataFrame:
     metrics = scored.where("split = 'test'").selectExpr(
         "count(*) AS test_encounters", "sqrt(avg(pow(ln(expected_cost) - log_cost, 2))) AS log_error"
     )
-    log.info("Cost model: %s", LakeTable(spark, f"{model_dir}/metrics").replace(metrics).read().first())
+    log.info("Cost model: %s", PlainTable(spark, f"{model_dir}/metrics").replace(metrics).read().first())
     return scored.selectExpr("id AS encounter_id", "split", "actual_cost", "expected_cost")
 
 

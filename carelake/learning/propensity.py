@@ -18,7 +18,7 @@ from carelake.marts.entities import distinct_encounters, people
 from carelake.marts.population import HIGH_BLOOD_SUGAR
 from carelake.operators.frames import known
 from carelake.operators.ordered import OrderedGroups, nearest
-from carelake.sources.lake import LakeTable
+from carelake.sources.plain_table import PlainTable
 from carelake.sources.tables import read_tables
 from carelake.workspace import checkpoint, new_folder
 
@@ -116,8 +116,8 @@ def matched_cohort(population: DataFrame, study_dir: str | None = None) -> DataF
     """Fit the propensity ``model``, match with it, and save it and the ``pairs`` under ``study_dir``."""
     spark = population.sparkSession
     folder = study_dir or new_folder(spark, "matched_cohort")
-    model = LakeTable(spark, f"{folder}/model").replace(fit_logistic(population, COVARIATES, "treated")).read()
-    return LakeTable(spark, f"{folder}/pairs").replace(match_on_propensity(population, model)).read()
+    model = PlainTable(spark, f"{folder}/model").replace(fit_logistic(population, COVARIATES, "treated")).read()
+    return PlainTable(spark, f"{folder}/pairs").replace(match_on_propensity(population, model)).read()
 
 
 def compare_groups(population: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from carelake.marts.entities import inpatient_rows, people
 from carelake.marts.utilization import READMISSION_DAYS, stays_with_next
 from carelake.operators.ordered import OrderedGroups, nearest
 from carelake.operators.skew import lookup
-from carelake.sources.lake import LakeTable
+from carelake.sources.plain_table import PlainTable
 from carelake.sources.tables import read_tables
 from carelake.workspace import checkpoint, new_folder
 
@@ -58,12 +58,12 @@ def score_readmission_risk(encounters: DataFrame, patients: DataFrame, model_dir
     spark = encounters.sparkSession
     stays = checkpoint(labelled_stays(encounters, patients))
     fitted = fit_logistic(stays.where("split = 'train'"), FEATURES, "readmitted")
-    saved = LakeTable(spark, f"{model_dir}/coefficients").replace(fitted).read()
+    saved = PlainTable(spark, f"{model_dir}/coefficients").replace(fitted).read()
     scored = stays.select("encounter_id", "split", "readmitted", probability(log_odds(saved)).alias("risk"))
     metrics = scored.where("split = 'test'").selectExpr(
         "count(*) AS test_stays", "-avg(ln(greatest(if(readmitted, risk, 1 - risk), 1e-15))) AS log_loss"
     )
-    log.info("Readmission model: %s", LakeTable(spark, f"{model_dir}/metrics").replace(metrics).read().first())
+    log.info("Readmission model: %s", PlainTable(spark, f"{model_dir}/metrics").replace(metrics).read().first())
     return scored
 
 

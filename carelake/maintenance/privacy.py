@@ -14,8 +14,8 @@ from carelake.marts.entities import people
 from carelake.operators.frames import constant_rows
 from carelake.operators.skew import lookup
 from carelake.quality.checks import ChecksFailed
-from carelake.sources.files import FileSystem
-from carelake.sources.lake import LakeTable, publish
+from carelake.sources.lake import LakeTable, find_tables, open_table, publish
+from carelake.sources.plain_table import PlainTable
 from carelake.sources.tables import read_table
 from carelake.workspace import checkpoint, checkpoint_counting, side_by_side
 
@@ -29,6 +29,7 @@ PATIENT_COLUMNS = {
     "conditions": "patient",
     "medications": "patient",
 }
+_PATIENT_ID_NAMES = ["patient_id", "patient", "master_id", "person_source_value"]
 
 MIN_GROUP_SIZE = 5
 OLDEST_AGE_BAND = 90
@@ -36,12 +37,13 @@ EXAMPLE_SECRET = "example"
 
 
 def find_patient_columns(spark: SparkSession, lake: str) -> dict[str, str]:
-    """Each table directly under ``lake`` that has a column of patient ids, with that column."""
+    """Each table at any depth under ``lake`` that has a column of patient ids, with that column."""
     found = {}
-    for name in FileSystem(spark, lake).subfolders(lake):
-        table = LakeTable(spark, f"{lake}/{name}")
-        columns = table.read(partitions=[]).columns if table.exists() else []
-        if candidates := [one for one in ("patient_id", "patient", PATIENT_COLUMNS.get(name)) if one in columns]:
+    for name in find_tables(spark, lake):
+        columns = open_table(spark, f"{lake}/{name}").read().columns
+        # In rows of the patient export and of its change feed, the id is the patient's.
+        names = [*_PATIENT_ID_NAMES, "id"] if "birthdate" in columns else _PATIENT_ID_NAMES
+        if candidates := [one for one in names if one in columns]:
             found[name] = candidates[0]
     return found
 
@@ -50,24 +52,25 @@ def erase_patients(updates: DataFrame, lake: str, patient_columns: Mapping[str,
     """Remove every patient whose last update is a delete from the tables under ``lake``; returns a receipt per table.
 
     A table is rewritten only where it holds such a patient, and is then read back to prove that none is
-    left. Its earlier versions stop being readable; purge its ``retired_folders`` to destroy their files.
-    Running the job again finishes a stopped run and otherwise removes nothing.
+    left. Its earlier versions stop being readable, by location or by catalog name; purge its ``retired_folders``
+    to destroy their files. Running the job again finishes a stopped run and otherwise removes nothing.
     """
     spark = updates.sparkSession
     deletes = latest_changes(updates).where("change_kind = 'delete'")
     erased = checkpoint(deletes.select("id", F.lit(True).alias("erased")))
     receipts = side_by_side(
         spark,
-        lambda name: (name, *_erase(LakeTable(spark, f"{lake}/{name}"), patient_columns[name], erased)),
+        lambda name: (name, *_erase(open_table(spark, f"{lake}/{name}"), patient_columns[name], erased)),
         patient_columns,
     )
     schema = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint, patients_removed bigint"
     return constant_rows(spark, receipts, schema)
 
 
-def _erase(table: LakeTable, column: str, erased: DataFrame) -> tuple[int, int, int, int]:
+def _erase(table: LakeTable | PlainTable, column: str, erased: DataFrame) -> tuple[int, int, int, int]:
     erased = erased.withColumnRenamed("id", column)
-    partition_by = table.latest().partition_by
+    versioned = isinstance(table, LakeTable)
+    partition_by = table.latest().partition_by if versioned else None
 
     def inspect() -> Row:
         """The table's rows, its erased patients, and the partitions that hold those."""
@@ -87,7 +90,7 @@ def _erase(table: LakeTable, column: str, erased: DataFrame) -> tuple[int, int,
 
     before = after = inspect()
     if before.patients:
-        rows = table.read(partitions=before.partitions if partition_by else None)
+        rows = table.read(partitions=before.partitions) if partition_by else table.read()
         kept = lookup(rows, erased, [column]).where("erased IS NULL").select(*rows.columns)
         if partition_by:
             table.replace_partitions(kept, before.partitions)
@@ -96,7 +99,8 @@ def _erase(table: LakeTable, column: str, erased: DataFrame) -> tuple[int, int,
         after = inspect()
         if after.patients:
             raise ChecksFailed(f"{after.patients} erased patient(s) can still be read from {table.location}")
-    table.end_history()
+    if versioned:
+        table.end_history()
     return before.rows, before.rows - after.rows, after.rows, before.patients
 
 

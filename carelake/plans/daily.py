@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, publish_staged_patients
+from carelake.fhir.patients import STAGING_CHECKS, STAGING_NAME, build_staging_model
 from carelake.functions.dates import REPORT_YEAR
 from carelake.ingest.patients import WAIT_SECONDS, refresh_patients
 from carelake.quality.checks import run_checks
 from carelake.reports.demographics import publish_dashboard
 from carelake.sources.lake import Batch, LakeTable
+from carelake.sources.plain_table import PlainTable
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ class DailyRun:
 
     def run(self, through: str = STAGES[-1]) -> DataFrame:
         """Finish the stages up to ``through``, and return the run's record as ``(stage, metric, value)``."""
-        record = self._table(f"runs/{self.run_id}")
+        record = LakeTable(self.spark, f"{self.lake}/runs/{self.run_id}")
         jobs = (self._ingest, self._stage_patients, self._test, self._report)
         for stage, job in zip(STAGES[: STAGES.index(through) + 1], jobs, strict=False):
             if record.latest().holds(Batch(stage)):
@@ -64,7 +65,7 @@ class DailyRun:
         return loaded.agg(F.count("*").alias("rows"))
 
     def _stage_patients(self) -> DataFrame:
-        return publish_staged_patients(self.bundles, self.lake, typed=True).read().agg(F.count("*").alias("rows"))
+        return build_staging_model(self.bundles, self.lake).agg(F.count("*").alias("rows"))
 
     def _test(self) -> DataFrame:
         results = self._table("test_results").replace(run_checks(self._table(STAGING_NAME).read(), STAGING_CHECKS))
@@ -79,5 +80,5 @@ class DailyRun:
             "max(value) FILTER (WHERE section = 'average_age') AS average_age",
         )
 
-    def _table(self, name: str) -> LakeTable:
-        return LakeTable(self.spark, f"{self.lake}/{name}")
+    def _table(self, name: str) -> PlainTable:
+        return PlainTable(self.spark, f"{self.lake}/{name}")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
 from typing import NamedTuple
@@ -29,6 +28,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def holds(self, folder: str, pattern: str) -> bool:
+        """Whether a name directly inside ``folder`` matches a glob pattern. The names stay in the JVM."""
+        if not self.exists(folder):
+            return False
+        matching = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._system.listStatus(self._path(folder), matching)) > 0
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -54,12 +63,9 @@ class FileSystem:
 
     def data_files(self, path: str) -> list[DataFile]:
         """The file at ``path`` or the files directly inside it, without markers such as ``_SUCCESS``."""
-        return _data_files(self._system.listStatus(self._path(path)))
-
-    def empty_files(self, folder: str) -> list[str]:
-        """The paths of the data files of no bytes."""
-        listing = self._system.listStatus(self._path(folder))
-        return [file.path for file in _data_files(status for status in listing if not status.getLen())]
+        listing = self._system.listStatus(self._path(path))
+        files = (DataFile(status.getPath().toString(), status.getLen()) for status in listing if status.isFile())
+        return sorted(file for file in files if not file.path.rpartition("/")[2].startswith(("_", ".")))
 
     def first_line(self, path: str) -> str:
         """The text before the first line feed of a UTF-8 file, which may be compressed."""
@@ -89,11 +95,6 @@ class FileSystem:
         return getattr(self._jvm, name)
 
 
-def _data_files(listing: Iterable) -> list[DataFile]:
-    files = (DataFile(status.getPath().toString(), status.getLen()) for status in listing if status.isFile())
-    return sorted(file for file in files if not file.path.rpartition("/")[2].startswith(("_", ".")))
-
-
 def wait_for_files(spark: SparkSession, path: str, timeout_seconds: float, poll_seconds: float = 10) -> None:
     """Wait until ``path`` is a file, or a folder of files that no Spark job is still writing."""
     system = FileSystem(spark, path)

@@ -1,15 +1,16 @@
-"""Lake tables: Spark output folders that are published all at once.
+"""Reading and writing lake tables.
 
-Overwriting a folder in place destroys the old rows before the new ones are safe. So each write goes
-to a new folder, and only then does a small version file name the folders that make up the table::
+A table that is replaced whole is a ``PlainTable``, an ordinary folder. A table that streams and merges change
+piece by piece is a ``LakeTable``. Each of its writes goes to a new folder, and only then does a small version
+file name the folders that make up the table::
 
-    patients/_versions/00000002.json
-    patients/data/write=<unique>/[<partition column>=<value>/]part-*.parquet
+    readings/_versions/00000002.json
+    readings/_data/write=<unique>/[<partition column>=<value>/]part-*.parquet
 
 Spark reads and writes all data; this only stands in for a table format where no connector is installed.
-A failed write is never seen, earlier versions stay readable, and since all paths are relative the
-table can be moved. A table has one writer at a time. Nothing is deleted here: ``retired_folders``
-tells a retention job what it may remove.
+A failed write is never seen, and since all paths are relative the table can be moved. A plain reader skips
+names that begin with an underscore, so it fails rather than mix versions. A table has one writer at a time.
+Nothing is deleted here: ``retired_folders`` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -27,13 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carelake.sources.files import FileSystem
+from carelake.sources.plain_table import PLAIN_FORMATS, Audit, PlainTable
 from carelake.workspace import new_folder, side_by_side
 
 # Formats whose Spark connectors keep their own transaction log.
 CONNECTOR_FORMATS = ("iceberg", "delta")
 
-Audit = Callable[[DataFrame], None]
-
 
 class Batch(NamedTuple):
     """Names a write, so that the table can ignore it when it is repeated. A source's numbers rise."""
@@ -154,26 +154,6 @@ class LakeTable:
         ]
         return [self._data(folder) for folder in on_disk if folder not in in_use]
 
-    def register(self, name: str) -> None:
-        """Create the external catalog table ``name`` over the newest version, or point it there.
-
-        Unless the columns or the format have changed, the name moves in one step and is never missing.
-        """
-        version, catalog = self.latest(), self.spark.catalog
-        if version.partition_by or len(version.folders) != 1:
-            raise ValueError("Only an unpartitioned table that was written in one piece can be given a name")
-        folder, schema = self._files.qualified(self._data(version.folders[0])), self._scan(version, []).schema
-        layout = f"{version.file_format} {schema.simpleString()}"
-        if catalog.tableExists(name):
-            existing = catalog.getTable(name)
-            if existing.tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table, so it is left alone")
-            if existing.description == layout:
-                self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
-                return
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        catalog.createTable(name, folder, version.file_format, schema, description=layout)
-
     def _publish(
         self,
         rows: DataFrame,
@@ -223,7 +203,7 @@ class LakeTable:
         return [f"{write}/{name}" for name in self._files.subfolders(self._data(write)) if "=" in name]
 
     def _data(self, folder: str) -> str:
-        return f"{self.location}/data/{folder}"
+        return f"{self.location}/_data/{folder}"
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/_versions/{number:08d}.json"
@@ -244,13 +224,32 @@ def _within(folders: list[str], partitions: Iterable) -> list[str]:
     return [folder for folder in folders if _partition(folder) in wanted]
 
 
+def open_table(spark: SparkSession, location: str, file_format: str | None = None) -> PlainTable | LakeTable:
+    """The table at ``location``, of the kind that it is. A new one is plain, if its format states its own types."""
+    versioned = LakeTable(spark, location, file_format=file_format)
+    if versioned.exists() or file_format not in (None, *PLAIN_FORMATS):
+        return versioned
+    return PlainTable(spark, location, file_format)
+
+
+def find_tables(spark: SparkSession, lake: str) -> Iterator[str]:
+    """The paths within ``lake`` of its tables, at any depth."""
+    for name in FileSystem(spark, lake).subfolders(lake):
+        if name.startswith(("_", ".")):
+            continue
+        if open_table(spark, f"{lake}/{name}").exists():
+            yield name
+        else:
+            yield from (f"{name}/{inner}" for inner in find_tables(spark, f"{lake}/{name}"))
+
+
 def write_lake(rows: DataFrame, target: str, table_format: str = "parquet") -> None:
     """Replace the table at ``target``. A format without a connector on the class path fails.
 
     For a connector's format, a ``target`` without a slash is a name in its catalog, such as ``lake.patients``.
     """
     if table_format not in CONNECTOR_FORMATS:
-        LakeTable(rows.sparkSession, target, file_format=table_format).replace(rows)
+        open_table(rows.sparkSession, target, table_format).replace(rows)
     elif "/" in target:
         rows.write.format(table_format).mode("overwrite").save(target)
     else:
@@ -258,16 +257,16 @@ def write_lake(rows: DataFrame, target: str, table_format: str = "parquet") -> N
 
 
 def read_lake(spark: SparkSession, location: str, table_format: str = "parquet") -> DataFrame:
-    """Read a table that ``write_lake`` wrote, failing if there is none."""
+    """Read a lake table, or a folder of Parquet or ORC files that any other tool wrote. Fails if there is none."""
     if table_format not in CONNECTOR_FORMATS:
-        return LakeTable(spark, location).read()
+        return open_table(spark, location).read()
     return spark.read.format(table_format).load(location) if "/" in location else spark.table(location)
 
 
 def publish(rows: DataFrame, target: str | None, label: str) -> DataFrame:
     """Replace the table at ``target``, by default a new one named after ``label``, and read it back."""
     spark = rows.sparkSession
-    return LakeTable(spark, target or new_folder(spark, label)).replace(rows).read()
+    return open_table(spark, target or new_folder(spark, label)).replace(rows).read()
 
 
 def publish_all(tables: Mapping[str, DataFrame], lake: str) -> dict[str, DataFrame]:
@@ -284,6 +283,6 @@ def append_all(tables: Mapping[str, DataFrame], lake: str, batch: Batch | None)
 
 
 def replace_table(rows: DataFrame, name: str, location: str | None = None) -> None:
-    """Store ``rows`` as the catalog table ``name``. The name moves only once all rows are written."""
+    """Store ``rows`` under the catalog name ``name``. The name moves only once all rows are written."""
     spark = rows.sparkSession
-    LakeTable(spark, location or new_folder(spark, name)).replace(rows).register(name)
+    PlainTable(spark, location or new_folder(spark, name)).replace(rows).register(name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.frames import spread
 from carelake.sources.files import FileSystem
-from carelake.sources.lake import LakeTable
+from carelake.sources.lake import read_lake
 
 SCHEMAS = {
     "patients": """
@@ -31,6 +31,12 @@ SCHEMAS = {
         description string, dispenses int, total_cost decimal(12,2)""",
     "organizations": "id string, org_name string, city string, state_code string, zip string",
     "payers": "id string, payer_name string, ownership string",
+    "concept_map": """
+        source_code string, domain string, concept_id bigint, concept_name string, valid_from date, valid_to date""",
+    "fhir_elements": """
+        element string, data_type string, repeats boolean, required boolean, pattern string,
+        allowed array<string>, needs array<string>, excludes array<string>""",
+    "partner_bundles": "bundle_id bigint, sender string, received_at timestamp, raw_json_data string",
 }
 
 # Spark does not cut files into pieces smaller than this by default.
@@ -42,7 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if FileSystem(spark, path).exists(path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return LakeTable(spark, f"{data_dir}/{name}").read()
+    return read_lake(spark, f"{data_dir}/{name}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.ingest.deliveries import judge_files, lake_rows
 from carelake.ingest.patients import LAKE_SCHEMA
-from carelake.operators.frames import constant_rows, stack
+from carelake.operators.frames import stack
 from carelake.sources.csv_documents import explode_records
-from carelake.sources.files import FileSystem
 from carelake.sources.lake import Batch, LakeTable, append_all
-from carelake.streaming.feeds import ANY_FILE_AGE, start
+from carelake.streaming.feeds import ANY_FILE_AGE, batch_files, start
 from carelake.workspace import cached
 
+MAX_BATCH_BYTES = 8 * 1024**3
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -30,27 +30,30 @@ def ingest_arrivals(
     folder: str,
     every: str | None = None,
     name_of: Callable[[Column], Column] = base_name,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Append each new file's rows to ``<folder>/patients`` exactly once, or list it in ``refused_files``.
 
     A file is refused whole for any fault in its quoting, header, records or birth dates. Move files into
     ``landing`` once they are complete, each under a name of its own. ``name_of`` turns a file's path
-    into the ``file_name`` that its rows carry.
+    into the ``file_name`` that its rows carry. A backlog is worked off in batches of ``max_batch_bytes``.
     """
     LakeTable(spark, f"{folder}/patients").create(f"{LAKE_SCHEMA}, file_name string")
-    refused = LakeTable(spark, f"{folder}/refused_files").create("path string, file_name string, status string")
+    LakeTable(spark, f"{folder}/refused_files").create("path string, file_name string, status string")
 
     def load(files: DataFrame, batch: Batch) -> None:
-        texts = [files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))]
-        # A file of no bytes starts a batch like any other, but Spark gives no row for it.
-        if empty := FileSystem(spark, landing).empty_files(landing):
-            texts.append(constant_rows(spark, zip(empty), "path string").join(refused.read(), "path", "anti"))
-        with cached(judge_files(stack(texts).withColumn("file_name", name_of(F.col("path"))))) as judged:
+        texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+        file_name = name_of(F.col("path")).alias("file_name")
+        with cached(judge_files(texts.select("*", file_name))) as judged:
+            # A file of no bytes starts a batch like any other, but Spark gives no row for it.
+            empty = batch_files(spark, folder, batch).join(judged, "path", "anti")
+            verdicts = stack([judged, empty.select("path", file_name, F.lit("empty").alias("status"))])
             outputs = {
                 "patients": lake_rows(explode_records(judged.where("status = 'ok'")), ["file_name"]),
-                "refused_files": judged.where("status <> 'ok'").select("path", "file_name", "status"),
+                "refused_files": verdicts.where("status <> 'ok'").select("path", "file_name", "status"),
             }
             append_all(outputs, folder, batch)
 
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE).load(landing)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.options(maxBytesPerTrigger=max_batch_bytes, **ANY_FILE_AGE).load(landing)
     return start(files, load, folder, every)

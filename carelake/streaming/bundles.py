@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.fhir.bundles import ENTRY_KEY, parse_bundles, resource_shape
 from carelake.fhir.patients import staging
-from carelake.operators.frames import stack
+from carelake.operators.frames import known, stack
 from carelake.sources.lake import Batch, LakeTable
-from carelake.streaming.feeds import drain, start, start_stateful
+from carelake.streaming.feeds import start, start_stateful
+from carelake.workspace import stored
 
 _COUNTS = ("bundles", "unusable", "patients", "null_ids")
 _SCORECARD = f"sender string, {', '.join(f'{name} bigint' for name in _COUNTS)}, repeated_ids bigint, passed boolean"
@@ -31,31 +32,21 @@ def monitor_senders(bundles: DataFrame, folder: str, every: str | None = None) -
     """Publish each sender's counts and the outcome of the id tests to ``<folder>/scorecard`` after every batch.
 
     The state store counts per sender and patient id, so a large sender is spread over all partitions.
-    A batch touches only its own ids, however many have been seen before.
+    A batch touches only its own ids, however many have been seen before. Those that repeat are listed in
+    ``repeated_ids``, once each.
     """
 
     def publish(changed: DataFrame, batch: Batch) -> None:
-        scorecard = LakeTable(changed.sparkSession, f"{folder}/scorecard").create(_SCORECARD)
-        if scorecard.latest().holds(batch):
-            drain(changed)
-        else:
-            scorecard.replace(_updated_scorecard(scorecard.read(), changed), batch)
-
-    # Spark stamps all rows of a batch with one time, and keeps it when the batch is offered again.
-    # An id has just begun to repeat if all its sightings but one carry the present stamp.
-    stamp = F.unix_millis(F.current_timestamp()).cast("decimal(16,0)")
-    odd_one_out = F.col("stamps") - (F.col("patients") - 1) * stamp
-    counts = (
-        _sightings(bundles)
-        .withColumn("stamp", stamp)
-        .groupBy("sender", "patient_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
-            F.sum("stamp").alias("stamps"),
-            F.array(F.min("stamp"), F.max("stamp")).alias("extremes"),
-        )
-        .withColumn("newly_repeated", (F.col("patients") > 1) & F.array_contains("extremes", odd_one_out))
-    )
+        spark = changed.sparkSession
+        scorecard = LakeTable(spark, f"{folder}/scorecard").create(_SCORECARD)
+        repeated = LakeTable(spark, f"{folder}/repeated_ids").create("sender string, patient_id string")
+        news = stored(changed.where("patient_id IS NULL OR patients > 1"))
+        repeats = known(news, "patient_id").select("sender", "patient_id")
+        repeated.append(repeats.subtract(repeated.read()), batch)
+        totals = stack([scorecard.read(), news.where("patient_id IS NULL")]).select("sender", *_COUNTS)
+        scorecard.replace(_scorecard(totals, repeated.read()), batch)
+
+    counts = _sightings(bundles).groupBy("sender", "patient_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return start_stateful(counts, publish, folder, every)
 
 
@@ -78,13 +69,11 @@ def _sightings(bundles: DataFrame) -> DataFrame:
     )
 
 
-def _updated_scorecard(scorecard: DataFrame, changed: DataFrame) -> DataFrame:
-    """A sender's totals only grow, so the greater is the newer. Newly repeated ids are added to the earlier ones."""
-    totals = (f"if(patient_id IS NULL, {name}, 0) AS {name}" for name in _COUNTS)
-    news = changed.selectExpr("sender", *totals, "int(patient_id IS NOT NULL AND newly_repeated) AS repeated_ids")
+def _scorecard(totals: DataFrame, repeated: DataFrame) -> DataFrame:
+    """A sender's totals only grow, so of an earlier and a new one the greater holds."""
     return (
-        stack([scorecard, news])
+        stack([totals, repeated])
         .groupBy("sender")
-        .agg(*(F.max(name).alias(name) for name in _COUNTS), F.sum("repeated_ids").alias("repeated_ids"))
+        .agg(*(F.max(name).alias(name) for name in _COUNTS), F.count("patient_id").alias("repeated_ids"))
         .withColumn("passed", F.expr("null_ids = 0 AND repeated_ids = 0"))
     )

@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.sources.files import FileSystem
 from carelake.sources.lake import Batch
 from carelake.sources.tables import SCHEMAS
 
@@ -51,10 +53,20 @@ def start(
     )
 
 
+def batch_files(spark: SparkSession, folder: str, batch: Batch) -> DataFrame:
+    """The ``path`` of each file in a batch of a stream with one source, from Spark's own record of that batch."""
+    record = f"{folder}/checkpoint/sources/0/{batch.number}"
+    record = record if FileSystem(spark, folder).exists(record) else f"{record}.compact"
+    files = spark.read.schema("path string, batchId bigint").json(record).where(F.col("batchId") == batch.number)
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(decoded, ":///", ":/").alias("path"))
+
+
 def start_stateful(totals: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
-    """``start`` for an aggregation, whose handler gets the changed groups and must read or ``drain`` them all.
+    """``start`` for an aggregation, whose handler gets the changed groups and must read them all.
 
-    The state is kept in ``spark.default.parallelism`` partitions as of the first start.
+    The state advances only as they are read. It is kept in ``spark.default.parallelism`` partitions
+    as of the first start.
     """
     spark = totals.sparkSession
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -62,11 +74,6 @@ def start_stateful(totals: DataFrame, handle: BatchHandler, folder: str, every:
         return start(totals, handle, folder, every, "update")
 
 
-def drain(rows: DataFrame) -> None:
-    """Read a batch to its end without keeping it. A stream's state advances only as its batch is read."""
-    rows.write.format("noop").mode("append").save()
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back straight after."""

@@ -26,8 +26,8 @@ _VISIT = ("encounter_class", "organization")
 class ReadingJoin:
     """Each observation that names an encounter, ``matched`` if the two landed within a week of each other.
 
-    Observations may come any time late. Encounters must come in order of ``received_at``, give or take
-    ``disorder_hours``, because a reading gives up waiting once their feed has passed its week.
+    Either feed may come in any order. A reading is reported as unmatched once the encounter feed has passed its week
+    by ``disorder_hours``. An encounter that is later still corrects it, at the cost of joining all such readings again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, disorder_hours: int = 24):
@@ -44,11 +44,11 @@ class ReadingJoin:
 
     def close(self) -> None:
         """Report the readings that still wait as unmatched. Call this after both feeds have ended."""
-        self._readings.replace_partitions(self.waiting().withColumn("state", F.lit("settled")), ["waiting"])
+        self._readings.replace_partitions(self.waiting().withColumn("state", F.lit("given_up")), ["waiting"])
 
     def settled(self) -> DataFrame:
-        """The joined rows so far. They are only ever added to."""
-        return self._readings.read(partitions=["settled"]).select(*_READING, "matched", *_VISIT)
+        """The joined rows so far. A match is final."""
+        return self._readings.read(partitions=["settled", "given_up"]).select(*_READING, "matched", *_VISIT)
 
     def waiting(self) -> DataFrame:
         return self._readings.read(partitions=["waiting"])
@@ -59,8 +59,9 @@ class ReadingJoin:
         def months_at(offset: int) -> Column:
             return F.collect_set(utc_month_label(F.timestamp_micros(landed + offset)))
 
-        months, newest_visit = rows.agg(
+        months, oldest_visit, newest_visit = rows.agg(
             F.array_union(months_at(-MATCH_WITHIN_MICROS), months_at(MATCH_WITHIN_MICROS)),
+            F.min(F.when(is_visit, landed)),
             F.max(F.when(is_visit, landed)),
         ).first()
         new_visits = rows.where(is_visit).select(
@@ -72,15 +73,26 @@ class ReadingJoin:
         self._visits.append(new_visits.hint("rebalance", "landed_month"), batch)
         visits = self._visits.read(partitions=months).drop("landed_month").distinct()
 
-        unsettled = stack([rows.where(~is_visit), *([self.waiting()] if self._readings.exists() else [])])
+        reopened = self._states_to_reopen(oldest_visit)
+        fresh = rows.where(~is_visit).withColumn("state", F.lit("waiting"))
+        unsettled = stack([fresh, *([self._readings.read(partitions=reopened)] if reopened else [])])
         matched = F.abs(F.col("visit_landed") - landed) <= MATCH_WITHIN_MICROS
-        is_settled = F.isnotnull("visit_landed") | (landed + self._patience < F.lit(newest_visit))
-        joined = lookup(unsettled.select(*_READING, "received_at"), visits, ["encounter"]).select(
+        is_overdue = landed + self._patience < F.lit(newest_visit)
+        state = F.when(F.isnotnull("visit_landed"), "settled").when(is_overdue, "given_up").otherwise(F.col("state"))
+        joined = lookup(unsettled.select(*_READING, "received_at", "state"), visits, ["encounter"]).select(
             *_READING,
             "received_at",
             F.coalesce(matched, F.lit(False)).alias("matched"),
             *(F.when(matched, F.col(name)).alias(name) for name in _VISIT),
-            F.when(is_settled, "settled").otherwise("waiting").alias("state"),
+            state.alias("state"),
         )
         # One version adds the settled rows and replaces the waiting ones, so no reading is ever in both.
-        self._readings.replace_partitions(joined, ["waiting"], batch)
+        self._readings.replace_partitions(joined, reopened, batch)
+
+    def _states_to_reopen(self, oldest_visit: int | None) -> list[str]:
+        """The waiting readings are joined again, and those given up if a new encounter is old enough to match one."""
+        if not self._readings.exists():
+            return []
+        earliest = F.timestamp_micros(F.lit(oldest_visit).cast("long") - MATCH_WITHIN_MICROS)
+        within_reach = self._readings.read(partitions=["given_up"]).where(F.col("received_at") >= earliest)
+        return ["waiting"] if within_reach.isEmpty() else ["waiting", "given_up"]

@@ -52,16 +52,16 @@ def any_slices(request):
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
     """Gives a function that makes the next publication of a named table fail, after its files were written."""
-    create_text, doomed = FileSystem.create_text, set()
+    rename, doomed = FileSystem.rename, set()
 
-    def create_unless_doomed(system: FileSystem, path: str, text: str) -> None:
-        table = path.split("/")[-3]
+    def rename_unless_doomed(system: FileSystem, source: str, target: str) -> None:
+        table = target.partition("/_versions/")[0].rpartition("/")[2]
         if table in doomed:
             doomed.remove(table)
             raise OSError("simulated crash")
-        create_text(system, path, text)
+        rename(system, source, target)
 
-    monkeypatch.setattr(FileSystem, "create_text", create_unless_doomed)
+    monkeypatch.setattr(FileSystem, "rename", rename_unless_doomed)
     return doomed.add
 
 

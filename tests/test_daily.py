@@ -7,11 +7,11 @@ from carelake.ingest.clinical import CLINICAL_TABLES
 from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.plans.daily import DailyRun
 from carelake.sources.csv_exports import write_export
-from carelake.sources.lake import LakeTable, read_lake
+from carelake.sources.lake import find_tables, open_table, read_lake
 from carelake.sources.tables import read_table
 from tests.compare import rows
-from tests.examples import BUNDLES, EXPORT
-from tests.tables import bundle_records, table, write_table
+from tests.examples import BUNDLES, EXPORT, patient
+from tests.tables import bundle, bundle_records, table, write_table
 
 RECORD = [
     ("ingest", "rows", 6),
@@ -52,7 +52,9 @@ def test_a_resumed_run_does_not_redo_finished_stages(spark, daily, export):
     export.write_text("no longer an export")
     assert rows(daily.run()) == rows(daily.run()) == RECORD
     for name in ("patients", "stg_fhir_patients", "test_results", "report_figures", "report_preview"):
-        assert LakeTable(spark, f"{daily.lake}/{name}").latest().number == 1
+        written_once = open_table(spark, f"{daily.lake}/{name}")
+        assert (written_once.exists(), written_once.retired_folders()) == (True, [])
+    assert spark.newSession().table("stg_fhir_patients").count() == 4
 
 
 def test_a_stage_that_fails_once_is_retried(daily, crash_before_publishing):
@@ -64,7 +66,7 @@ def test_a_stage_that_fails_twice_stops_the_run(spark, daily, export):
     export.write_text(EXPORT.replace("1950-01-01", "1950"))
     with pytest.raises(Exception, match="Not a real yyyy-MM-dd day"):
         daily.run()
-    assert not LakeTable(spark, f"{daily.lake}/stg_fhir_patients").exists()
+    assert not open_table(spark, f"{daily.lake}/stg_fhir_patients").exists()
 
 
 def test_ingest_then_report(command, export, tmp_path):
@@ -112,7 +114,32 @@ def test_exports_are_loaded_modelled_and_erased(spark, command, awkward_dir, tmp
     write_table(tmp_path / "patient_updates.parquet", "patient_updates", [request])
     command("erase", tmp_path, lake)
     assert tables_with_the_patient() == []
-    assert command("retired", f"{lake}/summary")[1].startswith(f"{lake}/summary/data/")
+    assert command("retired", f"{lake}/summary")[1].startswith(f"{lake}/_summary.history/")
+
+
+def test_an_erased_patient_is_in_no_nested_table_and_under_no_name(spark, command, export, tmp_path):
+    lake, reader = tmp_path / "lake", spark.newSession()
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/1.csv").write_text(EXPORT)
+    sent = bundle_records(bundle(patient(id="007"), patient(id="008")))
+    for path in ("feeds/fhir_bundles/1.parquet", "fhir_bundles.parquet"):
+        write_table(tmp_path / path, "fhir_bundles", sent)
+    command("ingest", export, lake / "patients")
+    command("stage", tmp_path, lake)
+    command("watch", tmp_path / "landing", lake)
+    command("follow", "staged_patients", tmp_path / "feeds", lake)
+
+    def places_with(patient_id: str) -> set[str]:
+        tables = {f"at {name}": read_lake(spark, f"{lake}/{name}") for name in find_tables(spark, str(lake))}
+        tables |= {name: reader.table(name) for name in ("raw_patients", "stg_fhir_patients")}
+        return {place for place, held in tables.items() if any(patient_id in row for row in rows(held))}
+
+    everywhere = places_with("007")
+    assert everywhere >= {"raw_patients", "stg_fhir_patients", "at arrivals/patients", "at staged_patients/patients"}
+    request = {"update_id": 1, "changed_at": "2024-01-01", "change_kind": "delete", "id": "007"}
+    write_table(tmp_path / "patient_updates.parquet", "patient_updates", [request])
+    assert spark.conf.get("spark.checkpoint.dir") in command("erase", tmp_path, lake)[1]
+    assert (places_with("007"), places_with("008")) == (set(), everywhere)
 
 
 def test_a_feed_is_followed_and_its_table_compacted(spark, command, tmp_path):
@@ -124,9 +151,14 @@ def test_a_feed_is_followed_and_its_table_compacted(spark, command, tmp_path):
     assert (staged.count(), len(staged.inputFiles())) == (3, 1)
 
 
-def test_earlier_versions_are_retired_only_on_request(command, export, tmp_path):
-    for _ in range(2):
+def test_a_replaced_table_is_retired_at_once(command, export, tmp_path):
+    for replaced in range(2):
         command("ingest", export, tmp_path / "patients")
+        assert len(command("retired", tmp_path / "patients")[1].splitlines()) == replaced
+
+
+def test_readable_versions_are_retired_only_on_request(spark, command, tmp_path):
+    LakeTable(spark, f"{tmp_path}/patients").replace(spark.range(1)).replace(spark.range(2))
     assert command("retired", tmp_path / "patients") == (0, "")
     assert len(command("retired", tmp_path / "patients", "--end-history")[1].splitlines()) == 1
 

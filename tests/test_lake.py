@@ -2,15 +2,17 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from carelake.quality.checks import ChecksFailed, Unique, require
 from carelake.sources.lake import Batch, LakeTable, read_lake, replace_table, write_lake
 from carelake.sources.object_store import object_store_settings
+from carelake.sources.plain_table import PlainTable
 from carelake.workspace import checkpoint_counting, new_folder, shared_folder
 from tests.compare import rows
-from tests.tables import frame
+from tests.tables import arrow_table, frame
 
 
 def failing(spark):
@@ -37,6 +39,39 @@ def test_a_failed_write_or_audit_leaves_the_earlier_rows(spark, tmp_path):
     assert rows(table.read()) == [(0,)]
 
 
+def test_a_folder_that_another_tool_wrote_is_read_and_left_alone(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    pq.write_table(arrow_table("month string, n int", [("01", 1)]), tmp_path / "theirs/a.parquet")
+    pq.write_table(arrow_table("n int, month string", [(2, "02")]), tmp_path / "theirs/b.parquet")
+    assert rows(read_lake(spark, f"{tmp_path}/theirs").select("month", "n")) == [("01", 1), ("02", 2)]
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["a.parquet", "b.parquet", "theirs"]
+
+
+def test_another_tool_reads_exactly_the_last_rows_published(spark, tmp_path, crash_before_publishing):
+    location = f"{tmp_path}/numbers"
+    for size in (5, 2):
+        write_lake(spark.range(size), location)
+    with pytest.raises(Exception, match="bad row"):
+        write_lake(failing(spark), location)
+    crash_before_publishing("numbers")
+    with pytest.raises(OSError, match="simulated crash"):
+        write_lake(spark.range(3), location)
+    assert sorted(pq.read_table(location)["id"].to_pylist()) == [0, 1]
+
+
+def test_a_writer_killed_between_its_two_moves_loses_nothing(spark, tmp_path):
+    table = PlainTable(spark, f"{tmp_path}/numbers").replace(spark.range(2))
+    (tmp_path / "numbers").rename(tmp_path / "_numbers.history/outgoing")
+    assert (table.read().count(), table.retired_folders()) == (2, [])
+    assert (table.replace(table.read().limit(1)).read().count(), len(table.retired_folders())) == (1, 1)
+
+
+def test_a_plain_read_of_a_versioned_table_fails_rather_than_mix_versions(spark, tmp_path):
+    LakeTable(spark, str(tmp_path)).replace(spark.range(1)).replace(spark.range(2))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_a_moved_table_reads_the_same(spark, tmp_path):
     records = by_month(spark, ("01", 1), ("a/b=c", 2))
     LakeTable(spark, str(tmp_path / "old"), partition_by="month").replace(records)

@@ -86,6 +86,17 @@ def test_arriving_files_are_loaded_or_refused_exactly_once(spark, tmp_path, cras
     assert refused == [("bad.csv", "bad_date"), ("empty.csv", "empty")]
 
 
+def test_a_backlog_is_worked_off_in_batches_that_each_refuse_their_own_empty_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for number in range(22):
+        (tmp_path / "landing" / f"a+{number} é.csv").write_text(EXPORT * (number % 2))
+    ingest_arrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/job", max_batch_bytes=len(EXPORT) + 9).awaitTermination()
+    assert len(list((tmp_path / "job/checkpoint/commits").glob("[0-9]*"))) == 11
+    assert read_lake(spark, f"{tmp_path}/job/patients").count() == 11 * len(LAKE_ROWS)
+    refused = read_lake(spark, f"{tmp_path}/job/refused_files").drop("path")
+    assert rows(refused) == sorted((f"a+{number} é.csv", "empty") for number in range(0, 22, 2))
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     running = ingest_arrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/job", every="100 milliseconds")
@@ -199,3 +210,7 @@ def test_readings_wait_a_week_for_their_encounter(spark, tmp_path, crash_before_
     join.close()
     assert settled() == [*matched, ("last", False, None), ("never", False, None), ("stale", False, None)]
     assert join.waiting().isEmpty()
+
+    deliver("2024-01-30", [], ["never"])
+    assert settled() == [*matched, ("last", False, None), ("never", True, "o1"), ("stale", False, None)]
+    assert join.waiting().isEmpty()
