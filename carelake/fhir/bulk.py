@@ -2,34 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.fhir.bundles import RAW_JSON, TYPE_NAME, explode_entries, read_bundle_table, resource_shape
+from carelake.fhir.bundles import ENTRY_KEY, RAW_JSON, TYPE_NAME, explode_entries, read_bundle_table, resource_shape
 from carelake.functions.dates import instant
 from carelake.functions.json import json_text
-from carelake.functions.text import matches, non_empty
+from carelake.functions.text import matches
 from carelake.operators.frames import first_per_key
-from carelake.sources.lake import LakeTable
-from carelake.workspace import new_folder
+from carelake.sources.lake import LakeTable, write_lake
+from carelake.workspace import new_folder, stored
+
+# From where the last match ended: all that is not a number, strings whole, and then a number that is a value.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
-def current_resources(bundles: DataFrame) -> DataFrame:
-    """The newest version of each resource that has a type and an id, with its JSON text as ``value``.
+def resource_lines(bundles: DataFrame) -> DataFrame:
+    """Each entry's resource as one line of JSON, ``value``, or with the ``reason`` why it cannot be exported.
 
-    Newest goes by ``meta.lastUpdated``, then by arrival, bundle and earliest entry.
+    In FHIR 7.10 is more precise than 7.1, so numbers pass through Spark's parser as marked text and keep their digits.
     """
-    versions = explode_entries(bundles).withColumns(
-        {
-            "resource_type": json_text("resource", "$.resourceType"),
-            "id": json_text("resource", "$.id"),
-            "updated_at": instant(json_text("resource", "$.meta.lastUpdated")),
-        }
+    mark = uuid.uuid4().hex
+
+    def text_at(path: str) -> Column:
+        return F.replace(json_text("resource", path), F.lit(mark))
+
+    marked = bundles.withColumn(RAW_JSON, F.regexp_replace(RAW_JSON, _UP_TO_NUMBER, f'$1"{mark}$2"'))
+    reason = F.when(~matches(F.coalesce("resource_type", F.lit("")), TYPE_NAME), "no_type")
+    return (
+        explode_entries(marked)
+        .select(
+            *ENTRY_KEY,
+            "received_at",
+            text_at("$.resourceType").alias("resource_type"),
+            text_at("$.id").alias("id"),
+            instant(json_text("resource", "$.meta.lastUpdated")).alias("updated_at"),
+            F.regexp_replace(F.to_json("resource"), f'"{mark}([^"]*)"', "$1").alias("value"),
+        )
+        .withColumn("reason", reason.when(F.coalesce("id", F.lit("")) == "", "no_id"))
     )
-    identified = versions.where(matches("resource_type", TYPE_NAME) & non_empty("id"))
+
+
+def export_resources(bundles: DataFrame, target: str) -> LakeTable:
+    """Replace ``<target>/resources`` with the newest version of each resource, and ``set_aside`` with the unusable.
+
+    Newest goes by ``meta.lastUpdated``, then by arrival, bundle and earliest entry. So every resource is exported,
+    superseded or set aside.
+    """
+    lines = stored(resource_lines(bundles))
+    write_lake(lines.where("reason IS NOT NULL").select(*ENTRY_KEY, "reason", "value"), f"{target}/set_aside")
     recency = [*map(F.desc, ("updated_at", "received_at", "bundle_id")), "entry_index"]
-    newest = first_per_key(identified, ["resource_type", "id"], recency)
-    return newest.select(F.to_json("resource").alias("value"), "resource_type")
+    newest = first_per_key(lines.where("reason IS NULL"), ["resource_type", "id"], recency)
+    export = LakeTable(bundles.sparkSession, f"{target}/resources", "resource_type", "text")
+    return export.replace(newest.select("value", "resource_type"))
 
 
 def as_bundles(lines: DataFrame) -> DataFrame:
@@ -40,8 +70,7 @@ def as_bundles(lines: DataFrame) -> DataFrame:
 
 def fhir_bulk_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the current version of every resource as lines of JSON by type, and index what can be read back."""
-    export = LakeTable(spark, target or new_folder(spark, "bulk_export"), "resource_type", "text")
-    lines = export.replace(current_resources(read_bundle_table(spark, data_dir))).read()
+    lines = export_resources(read_bundle_table(spark, data_dir), target or new_folder(spark, "bulk_export")).read()
     return explode_entries(as_bundles(lines), resource_shape("meta: struct<lastUpdated: string>")).selectExpr(
         "resource.resourceType AS resource_type",
         "resource.id AS resource_id",

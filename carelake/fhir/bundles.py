@@ -22,7 +22,24 @@ TYPE_NAME = "[A-Z][A-Za-z]{0,63}"
 
 # Spark's parser stops after the first JSON value and ignores what follows. Parsing "[document,hash]"
 # and finding the hash in second place proves that the document was exactly one value.
-_SEALED = "try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+_WITH_SEAL = "concat('[', {text}, ',', xxhash64({text}), ']')"
+# That parser also rejects long strings and deep nesting, so what it rejects gets a second one without those limits.
+# Building a variant recurses, so its depth stays bounded. A third parser skips over the text, to tell if it is valid.
+MAX_NESTING = 2_500
+_UNLIMITED = 2**31 - 1
+_STRICT_JSON = (
+    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth'"
+)
+# Only a single value is valid both as a member and as an element.
+_AS_SKIPPED = """concat('{{"member":', {text}, ',"element":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
+_SEALED = f"""coalesce(
+    try_parse_json({_WITH_SEAL}),
+    get(from_json(concat('[', {_WITH_SEAL}, ']'), 'array<variant>', map({_STRICT_JSON}, '{MAX_NESTING}')), 0),
+    if(from_json({_AS_SKIPPED}, 'seal bigint', map({_STRICT_JSON}, '{_UNLIMITED}')).seal = xxhash64({{text}}),
+        raise_error(concat('Bundle ', {{name}}, ' is valid JSON, but too large or too deeply nested to be read')),
+        NULL))"""
+_BY_DIGEST = "concat('with SHA-256 ', sha2({text}, 256))"
 _INTACT = "try_variant_get(_sealed, '$[1]', 'bigint') <=> _seal"
 _ENTRY = "struct<fullUrl: string, resource: {shape}>"
 _ENTRIES = f"if({_INTACT}, try_variant_get(_sealed, '$[0].entry', 'array<{_ENTRY}>'), NULL)"
@@ -47,10 +64,14 @@ def parse_bundles(bundles: DataFrame, shape: str = "variant", json_column: str =
     ``defect`` is null for a JSON object with a non-empty ``entry`` array. Otherwise it is ``blank``,
     ``not_json``, ``not_object``, ``no_entries`` or ``entry_not_array``. A filter on either column would
     be pushed below the parse and repeat it, so explode, write or cache the result first.
+
+    A valid document is never called damaged. One beyond 128 MiB when parsed, or nested over ``MAX_NESTING`` deep,
+    fails the job by name. This turns on ``spark.sql.variant.allowDuplicateKeys`` for the rest of the session.
     """
     _allow_repeated_keys(bundles.sparkSession)
     text = f"`{json_column}`"
-    sealed = bundles.selectExpr("*", f"{_SEALED.format(text=text)} AS _sealed", f"xxhash64({text}) AS _seal")
+    name = "bundle_id" if "bundle_id" in bundles.columns else _BY_DIGEST.format(text=text)
+    sealed = bundles.selectExpr("*", f"{_SEALED.format(text=text, name=name)} AS _sealed", f"xxhash64({text}) AS _seal")
     return sealed.selectExpr(
         "* EXCEPT (_sealed, _seal)",
         f"{_ENTRIES.format(shape=shape)} AS entry_list",
@@ -139,6 +160,7 @@ def register_resources_function(spark: SparkSession) -> None:
     Add the argument ``strict => true`` to fail on an unreadable document.
     """
     _allow_repeated_keys(spark)
+    sealed = _SEALED.format(text="document", name=_BY_DIGEST.format(text="document"))
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION
         fhir_resources(document STRING, wanted_type STRING, strict BOOLEAN DEFAULT false)
@@ -147,7 +169,7 @@ def register_resources_function(spark: SparkSession) -> None:
         FROM (
             SELECT {_DEFECT.format(text="document")} AS defect, {_ENTRIES.format(shape="variant")} AS entry_list,
                 strict AND {_UNREADABLE.format(text="document")} AS refused
-            FROM (SELECT {_SEALED.format(text="document")} AS _sealed, xxhash64(document) AS _seal))
+            FROM (SELECT {sealed} AS _sealed, xxhash64(document) AS _seal))
         LATERAL VIEW OUTER posexplode(if(refused, {_FAILURE}, entry_list)) AS entry_index, entry
         WHERE try_variant_get(entry.resource, '$.resourceType', 'string') = wanted_type
     """)

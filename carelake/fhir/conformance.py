@@ -1,161 +1,178 @@
-"""Validating resources against the FHIR standard.
+"""Validating resources against the element definitions in the table ``fhir_elements``.
 
-A row is either a JSON object that is still to be checked or a violation that was found. Each step opens
-the objects, joins their elements to the definitions and checks them, leaving the objects one level
-down. All steps run in one pass over the bundles, without a shuffle.
+Every element is checked, however deeply it is nested, in one pass over the bundles and without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+import sys
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from carelake.fhir.bundles import RAW_JSON, parse_bundles, read_bundle_table, resource_shape
+from carelake.fhir.walking import JSON_TYPES, entry_resources, valid_text
+from carelake.operators.frames import stack
+from carelake.sources.tables import read_documents, read_table
+
+# Tasks carry this code, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-from carelake.fhir.bundles import ENTRY_KEY, explode_entries, read_bundle_table
-from carelake.fhir.definitions import DEPTH, ELEMENTS, PRIMITIVES, RESOURCES
-from carelake.functions.dates import instant, real_day
-from carelake.functions.json import json_text, json_type
-from carelake.functions.text import matches
-from carelake.operators.frames import constant_rows
+MAX_ELEMENTS = 100_000
+_VIOLATION = """
+    bundle_id bigint, sender string, entry_index int, resource_type string, resource_id string,
+    path string, rule string, value string"""
 
-_OBJECT = "map<string, variant>"
-_DEFINITION = "owner string, name string, element_type string, required boolean, repeats boolean, allowed array<string>"
-_RESOURCE = (*ENTRY_KEY, "resource_type", "resource_id")
+# The definitions of each type's elements, by key.
+Definitions = Mapping[str, Mapping[str, dict]]
 
 
-def violations(bundles: DataFrame) -> DataFrame:
-    """One row per violation, with the ``path`` in its resource, the broken ``rule`` and the offending ``value``.
+def violations(bundles: DataFrame, elements: DataFrame) -> DataFrame:
+    """One row per violation, with the ``path`` in its resource, the broken ``rule`` and any offending text ``value``.
 
-    The rules are ``required``, ``cardinality`` (a list for a single value or the reverse), ``empty``,
-    ``type``, ``format``, ``value_list``, ``unsupported_type`` and the standard's invariants by their keys.
+    The rules are ``unsupported_type``, ``unknown_element``, ``required``, ``needs`` and ``excludes`` (another key
+    must or must not stand beside this one), ``cardinality`` (a list for a single value or the reverse), ``empty``,
+    ``type``, ``format``, ``value_list``, and some of the standard's invariants by their keys.
     """
-    definitions = F.broadcast(constant_rows(bundles.sparkSession, ELEMENTS, _DEFINITION))
-    kind = F.col("resource_type")
-    supported = kind.isin(*RESOURCES)
-    rows = (
-        explode_entries(bundles, _OBJECT)
-        .withColumns({"resource_type": json_text("resource.resourceType"), "resource_id": json_text("resource.id")})
-        .select(
-            *_RESOURCE,
-            F.when(F.isnull("resource"), "resource").when(supported, kind).otherwise("resourceType").alias("path"),
-            F.when(supported, kind).alias("owner"),
-            F.when(supported, F.col("resource")).alias("fields"),
-            F.when(kind.isNull(), "required").when(~supported, "unsupported_type").alias("rule"),
-            F.when(~supported, kind).alias("value"),
-        )
-    )
-    members, value_rule = _members_to_check(), _value_rule()
-    for _ in range(DEPTH):
-        rows = _check_values(_open_objects(rows, members, definitions), value_rule)
-    return rows.where("rule IS NOT NULL").select(*_RESOURCE, "path", "rule", "value")
+    if elements.count() > MAX_ELEMENTS:
+        raise ValueError(f"Every task holds the element definitions, so there may be at most {MAX_ELEMENTS}")
+    definitions: dict[str, dict[str, dict]] = {}
+    for element in elements.toArrow().to_pylist():
+        owner, _, key = element["element"].partition(".")
+        element["pattern"] = element["pattern"] and re.compile(element["pattern"])
+        definitions.setdefault(owner, {})[key] = element
+    required = {owner: [key for key in keys if keys[key]["required"]] for owner, keys in definitions.items()}
+    schema = to_arrow_schema(StructType.fromDDL(_VIOLATION))
+
+    def validate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (bundle_id, sender, index, *map(_text, (*_identity(resource), *violation)))
+                for bundle_id, sender, document in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+                for index, resource in enumerate(entry_resources(bundle_id, document))
+                for violation in _check(resource, definitions, required)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(schema)))
+
+    return bundles.select("bundle_id", "sender", RAW_JSON).mapInArrow(validate, _VIOLATION)
 
 
 def fhir_conformance_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every resource for required fields, types, value lists and invariants, and list the violations."""
-    return violations(read_bundle_table(spark, data_dir))
+    return violations(read_bundle_table(spark, data_dir), read_table(spark, data_dir, "fhir_elements"))
 
 
-def _open_objects(rows: DataFrame, members: Column, definitions: DataFrame) -> DataFrame:
-    """One row per element of each object, as its ``items``, and one per broken invariant."""
-    shape_rule = """CASE
-        WHEN rule IS NOT NULL THEN rule
-        WHEN element IS NULL THEN if(required, 'required', name)
-        WHEN repeats <> (list IS NOT NULL) AND NOT is_variant_null(element) THEN 'cardinality'
-        WHEN size(list) = 0 THEN 'empty' END"""
-    return (
-        rows.select("*", F.inline_outer(members).alias("name", "element"))
-        .join(definitions, ["owner", "name"], "left")
-        .where("element_type IS NOT NULL OR element IS NULL")
-        .withColumn("list", F.try_variant_get("element", "$", "array<variant>"))
-        .selectExpr(
-            *_RESOURCE,
-            "if(element_type IS NULL, path, concat(path, '.', name)) AS path",
-            f"{shape_rule} AS rule",
-            "value",
-            "element_type",
-            "allowed",
-            "list IS NOT NULL AS listed",
-            "coalesce(list, array(element)) AS items",
-        )
+def sender_conformance(bundles: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per sender: bundles, those that yield nothing, resources, those that break a rule, and the violations."""
+    sent = parse_bundles(bundles, resource_shape()).selectExpr(
+        "sender", "1 AS bundles", "int(defect IS NOT NULL) AS unusable_bundles", "array_size(entry_list) AS resources"
     )
-
-
-def _check_values(elements: DataFrame, value_rule: Column) -> DataFrame:
-    """Check each item against its type. Sound primitives are dropped, and sound objects go on to be opened."""
-    # Reading the primitive in a generator of its own keeps each generated method small enough for the JIT compiler.
-    primitive = F.struct(json_text("item").alias("text"), json_type("item").alias("json_type"))
-    return (
-        elements.selectExpr("*", "posexplode_outer(if(rule IS NULL, items, NULL)) AS (position, item)")
-        .withColumn("fields", F.try_variant_get("item", "$", _OBJECT))
-        .select("*", F.inline(F.array(F.when(F.isnull("fields"), primitive))))
-        .withColumn("rule", F.coalesce("rule", value_rule))
-        .selectExpr(
-            *_RESOURCE,
-            """inline(if(rule IS NULL AND fields IS NULL, NULL, array(named_struct(
-                'path', if(listed AND position IS NOT NULL, concat(path, '[', position, ']'), path),
-                'owner', if(rule IS NULL, element_type, NULL),
-                'fields', if(rule IS NULL, fields, NULL),
-                'rule', rule,
-                'value', coalesce(value, text)))))""",
-        )
-    )
-
-
-def _value_rule() -> Column:
-    kind, text = F.col("element_type"), F.col("text")
-    json_types = F.lit([expected for expected, _ in PRIMITIVES.values()])
-    expected_type = F.try_element_at(F.map_from_arrays(F.lit(list(PRIMITIVES)), json_types), kind)
-    well_formed = F.coalesce(*(F.when(kind == name, matches(text, form)) for name, (_, form) in PRIMITIVES.items()))
-    names_a_day = kind.isin("date", "dateTime", "instant") & (F.length(text) >= 10)
+    faults = violations(bundles, elements).groupBy("sender", "bundle_id", "entry_index").count()
+    counts = stack([sent, faults.selectExpr("sender", "1 AS faulty_resources", "count AS violations")])
     return (
-        F.when(F.is_variant_null("item") | (text == "") | (F.size("fields") == 0), "empty")
-        .when(~expected_type.eqNullSafe(F.col("json_type")), "type")
-        .when(~well_formed | names_a_day & real_day(F.substring(text, 1, 10)).isNull(), "format")
-        .when(~F.array_contains("allowed", text), "value_list")
+        counts.groupBy("sender")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]))
+        .withColumn("conforming_share", 1 - F.try_divide("faulty_resources", "resources"))
     )
 
 
-def _members_to_check() -> Column:
-    """An object's keys and values; and without a value, the required keys it lacks and the invariants it breaks."""
-    owner, invariants = F.col("owner"), _broken_invariants()
-    extras = F.when(owner.isNull(), F.array())
-    for name in dict.fromkeys(element.owner for element in ELEMENTS):
-        required = [F.lit(element.name) for element in ELEMENTS if element.owner == name and element.required]
-        broken = [F.when(is_broken, key) for key, is_broken in invariants.get(name, {}).items()]
-        if required or broken:
-            extras = extras.when(owner == name, F.array(*required, *broken))
-    faults = F.array_except(F.array_compact(extras.otherwise(F.array())), F.map_keys("fields"))
-    valueless = F.transform(faults, lambda name: F.struct(name.alias("key"), F.lit(None).alias("value")))
-    return F.concat(F.map_entries("fields"), valueless)
-
-
-def _broken_invariants() -> dict[str, dict[str, Column]]:
-    """Per type and invariant key, when an object breaks it. A key ending in [x] is a choice of one element."""
-
-    def has(name: str) -> Column:
-        return F.map_contains_key("fields", name)
-
-    def choices(prefix: str) -> Column:
-        return F.regexp_count(F.array_join(F.map_keys("fields"), " "), F.lit(f"(^| ){prefix}[A-Z]"))
-
-    def at_most_one(*prefixes: str) -> dict[str, Column]:
-        return {f"{prefix}[x]": choices(prefix) > 1 for prefix in prefixes}
-
-    start, end = json_text("fields.start"), json_text("fields.end")
-    first_day, last_day = (real_day(F.substring(time, 1, 10)) for time in (start, end))
-    status = F.coalesce(json_text("fields.clinicalStatus", "$.coding[0].code"), F.lit(""))
-    is_mistake = json_text("fields.verificationStatus", "$.coding[0].code") == "entered-in-error"
-    return {
-        "Patient": at_most_one("deceased"),
-        "Condition": {
-            "con-4": (choices("abatement") > 0) & ~status.isin("inactive", "remission", "resolved"),
-            "con-5": is_mistake & has("clinicalStatus"),
-            **at_most_one("onset", "abatement"),
-        },
-        "Observation": {"obs-6": has("dataAbsentReason") & (choices("value") > 0), **at_most_one("value", "effective")},
-        "ObservationComponent": at_most_one("value"),
-        "MedicationRequest": {"medication[x]": choices("medication") != 1},
-        "Organization": {"org-1": ~has("name") & ~has("identifier")},
-        "Extension": {"ext-1": has("extension") == (choices("value") > 0)},
-        "Period": {"per-1": F.coalesce(instant(start) > instant(end), first_day > last_day)},
-        "Quantity": {"qty-3": has("code") & ~has("system")},
-    }
+def partner_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of what each new sender submitted keeps the rules, to decide whose feed can be accepted."""
+    submitted = read_documents(spark, data_dir, "partner_bundles")
+    return sender_conformance(submitted, read_table(spark, data_dir, "fhir_elements"))
+
+
+def _check(resource, definitions: Definitions, required: Mapping[str, list[str]]) -> Iterator[tuple]:
+    """The ``(path, rule, value)`` of each violation in one resource."""
+    kind, _ = _identity(resource)
+    if kind is None:
+        yield "resourceType" if type(resource) is dict else "resource", "required", None
+        return
+    if type(kind) is not str or "resourceType" not in definitions.get(kind, ()):
+        yield "resourceType", "unsupported_type", kind
+        return
+    objects = [(kind, kind, resource)]
+    for path, owner, fields in objects:
+        elements = definitions[owner]
+        for key in required[owner]:
+            if key not in fields and fields.keys().isdisjoint(elements[key]["excludes"] or ()):
+                yield f"{path}.{key}", "required", None
+        if owner in _INVARIANTS and _INVARIANTS[owner][1](fields):
+            yield path, _INVARIANTS[owner][0], None
+        for key, value in fields.items():
+            element, listed = elements.get(key), type(value) is list
+            if rule := _misplaced(element, value, fields):
+                yield f"{path}.{key}", rule, value
+                if rule not in ("needs", "excludes"):
+                    continue
+            for position, item in enumerate(value if listed else (value,)):
+                if (rule := _malformed(element, item, definitions)) or type(item) is dict:
+                    place = f"{path}.{key}[{position}]" if listed else f"{path}.{key}"
+                    if rule:
+                        yield place, rule, item
+                    else:
+                        objects.append((place, element["data_type"], item))
+
+
+def _misplaced(element: dict | None, value, fields: dict) -> str | None:
+    if element is None:
+        return "unknown_element"
+    if value is not None and element["repeats"] != (type(value) is list):
+        return "cardinality"
+    if value == []:
+        return "empty"
+    if element["excludes"] and not fields.keys().isdisjoint(element["excludes"]):
+        return "excludes"
+    return "needs" if element["needs"] and not fields.keys() >= set(element["needs"]) else None
+
+
+def _malformed(element: dict, item, definitions: Definitions) -> str | None:
+    if item in (None, "", {}):
+        return "empty"
+    if JSON_TYPES[type(item)] != ("object" if element["data_type"] in definitions else element["data_type"]):
+        return "type"
+    if type(item) is str and element["pattern"] and not element["pattern"].fullmatch(item):
+        return "format"
+    return "value_list" if element["allowed"] and item not in element["allowed"] else None
+
+
+def _identity(resource) -> tuple:
+    return (resource.get("resourceType"), resource.get("id")) if type(resource) is dict else (None, None)
+
+
+def _text(value) -> str | None:
+    return valid_text(value) if type(value) is str else None
+
+
+def _ends_before_it_starts(period: dict) -> bool:
+    start, end = period.get("start"), period.get("end")
+    if type(start) is not str or type(end) is not str:
+        return False
+    try:
+        return datetime.fromisoformat(start) > datetime.fromisoformat(end)
+    except (ValueError, TypeError):
+        known = min(len(start), len(end), len("yyyy-MM-dd"))
+        return start[:known] > end[:known]
+
+
+def _abated_but_not_over(condition: dict) -> bool:
+    match condition:
+        case {"clinicalStatus": {"coding": [{"code": "inactive" | "remission" | "resolved"}, *_]}}:
+            return False
+    return any(key.startswith("abatement") for key in condition)
+
+
+# Per type, the key of an invariant of the standard that definitions cannot express, and when an object breaks it.
+_INVARIANTS = {
+    "Condition": ("con-4", _abated_but_not_over),
+    "Extension": ("ext-1", lambda fields: not any(key.startswith(("value", "extension")) for key in fields)),
+    "Organization": ("org-1", lambda fields: "name" not in fields and "identifier" not in fields),
+    "Period": ("per-1", _ends_before_it_starts),
+}

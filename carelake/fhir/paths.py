@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import RAW_JSON, read_bundle_table
+from carelake.fhir.walking import JSON_TYPES, entry_resources, valid_text
 
 _TALLY = "resource_type string, path string, json_type string, leaves bigint, resources bigint, first_seen bigint"
 
@@ -22,7 +22,7 @@ def path_profile(bundles: DataFrame) -> DataFrame:
     depth, so each task walks its documents in Python and hands on one row per path and batch.
     """
     return (
-        bundles.select(RAW_JSON, F.unix_micros("received_at"))
+        bundles.select("bundle_id", RAW_JSON, F.unix_micros("received_at"))
         .mapInArrow(_leaf_counter(), _TALLY)
         .groupBy("resource_type", "path", "json_type")
         .agg(
@@ -40,19 +40,10 @@ def fhir_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _leaf_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Build the task function as a closure, so that executors need not have this package installed."""
-    json_types = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
     names = [declaration.split()[0] for declaration in _TALLY.split(", ")]
 
-    def valid_text(text: str) -> str:
-        return text.encode(errors="replace").decode()
-
-    def typed_resources(text: str | None) -> list[dict]:
-        try:
-            # int() refuses NaN and Infinity, which Python would accept although they are not JSON.
-            entries = json.loads(text, parse_int=float, parse_constant=int)["entry"]
-        except (ValueError, TypeError, KeyError, RecursionError):
-            return []
-        found = [entry.get("resource") for entry in entries if type(entry) is dict] if type(entries) is list else []
+    def typed_resources(bundle_id: int, text: str | None) -> list[dict]:
+        found = entry_resources(bundle_id, text)
         return [resource for resource in found if type(resource) is dict and type(resource.get("resourceType")) is str]
 
     def leaves(resource: dict) -> tuple[tuple[str, type], ...]:
@@ -69,14 +60,14 @@ def _leaf_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             arrivals_by_shape: dict[tuple, list[int]] = {}
-            for text, received in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                for resource in typed_resources(text):
+            for bundle_id, text, received in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for resource in typed_resources(bundle_id, text):
                     arrivals_by_shape.setdefault((resource["resourceType"], leaves(resource)), []).append(received)
             tally: dict[tuple, tuple[int, int, int]] = {}
             for (resource_type, shape), arrivals in arrivals_by_shape.items():
                 copies, earliest = len(arrivals), min(arrivals)
                 for (path, kind), count in Counter(shape).items():
-                    key = (valid_text(resource_type), valid_text(path), json_types[kind])
+                    key = (valid_text(resource_type), valid_text(path), JSON_TYPES[kind])
                     total, holders, first_seen = tally.get(key, (0, 0, earliest))
                     tally[key] = (total + count * copies, holders + copies, min(first_seen, earliest))
             if tally:

@@ -1,6 +1,9 @@
 """Each rule of the FHIR validation on a resource that is made up to break it."""
 
-from carelake.fhir.conformance import violations
+import pytest
+
+from carelake.fhir.conformance import sender_conformance, violations
+from carelake.sources.tables import read_table
 from tests.compare import rows
 from tests.examples import patient
 from tests.tables import bundle, bundle_records, table
@@ -9,9 +12,17 @@ SUBJECT = {"subject": {"reference": "Patient/p1"}}
 ENCOUNTER = {"resourceType": "Encounter", "status": "finished", "class": {"code": "AMB"}}
 OBSERVATION = {"resourceType": "Observation", "status": "final", "code": {"coding": [{"code": "OB105"}]}}
 REQUEST = {"resourceType": "MedicationRequest", "status": "active", "intent": "order", **SUBJECT}
+CONDITION = {"resourceType": "Condition", **SUBJECT}
+BANANA = {"coding": [{"code": "banana"}]}
+
+
+def extensions(depth: int) -> list[dict]:
+    """The innermost lacks its url."""
+    return [{"url": "x", "extension": extensions(depth - 1)} if depth > 1 else {"valueString": "y"}]
+
 
 SOUND = [
-    patient(id="p-1.a", active=True, birthDate="1990-05", name=[{"given": ["Ana"]}], notInTheStandard=7),
+    patient(id="p-1.a", active=True, birthDate="1990-05", name=[{"given": ["Ana"]}]),
     patient(extension=[{"url": "x/race", "extension": [{"url": "text", "valueString": "asian"}]}]),
     ENCOUNTER | {"period": {"start": "2024-03-01T11:00:00+02:00", "end": "2024-03-01T10:00:00Z"}},
     OBSERVATION | {"valueQuantity": {"value": -1.5, "unit": "kg"}},
@@ -34,30 +45,58 @@ BROKEN = [
     (patient(name=[]), "Patient.name", "empty"),
     (patient(name=["Wu"]), "Patient.name[0]", "type"),
     (patient(name=[{"family": "Wu"}, {"given": ["A", ""]}]), "Patient.name[1].given[1]", "empty"),
-    (patient(deceasedBoolean=True, deceasedDateTime="2020"), "Patient", "deceased[x]"),
+    (patient(birthdate="1990"), "Patient.birthdate", "unknown_element"),
+    (patient(telecom=5), "Patient.telecom", "cardinality"),
+    (patient(multipleBirthInteger="two"), "Patient.multipleBirthInteger", "type"),
+    ({"resourceType": "Procedure", **SUBJECT}, "Procedure.status", "required"),
+    (CONDITION | {"clinicalStatus": BANANA}, "Condition.clinicalStatus.coding[0].code", "value_list"),
+    (patient(extension=extensions(10)), "Patient" + ".extension[0]" * 10 + ".url", "required"),
+    (patient(extension=extensions(200)), "Patient" + ".extension[0]" * 200 + ".url", "required"),
     (patient(extension=[{"url": "x"}]), "Patient.extension[0]", "ext-1"),
     (patient(link=[{"type": "refer"}]), "Patient.link[0].other", "required"),
     ({"resourceType": "Encounter", "status": "finished"}, "Encounter.class", "required"),
     (ENCOUNTER | {"period": {"start": "2024-03-02", "end": "2024-03-01"}}, "Encounter.period", "per-1"),
     (ENCOUNTER | {"type": [{"coding": [{"code": " x"}]}]}, "Encounter.type[0].coding[0].code", "format"),
     (OBSERVATION | {"valueQuantity": {"value": "12"}}, "Observation.valueQuantity.value", "type"),
-    (OBSERVATION | {"valueQuantity": {"code": "kg"}}, "Observation.valueQuantity", "qty-3"),
-    (OBSERVATION | {"valueString": "x", "dataAbsentReason": {"text": "y"}}, "Observation", "obs-6"),
-    ({"resourceType": "Condition", "abatementDateTime": "2020", **SUBJECT}, "Condition", "con-4"),
-    (REQUEST, "MedicationRequest", "medication[x]"),
+    (OBSERVATION | {"valueQuantity": {"code": "kg"}}, "Observation.valueQuantity.code", "needs"),
+    (CONDITION | {"abatementDateTime": "2020"}, "Condition", "con-4"),
+    (REQUEST, "MedicationRequest.medicationCodeableConcept", "required"),
     ({"resourceType": "Organization"}, "Organization", "org-1"),
 ]
 
 
-def found_in(spark, resources) -> list[tuple]:
-    bundles = table(spark, "fhir_bundles", bundle_records(bundle(*resources), "{not JSON"))
-    return rows(violations(bundles).select("entry_index", "path", "rule"))
+@pytest.fixture
+def elements(spark, sample_dir):
+    return read_table(spark, sample_dir, "fhir_elements")
+
 
+def found_in(elements, resources) -> list[tuple]:
+    bundles = table(elements.sparkSession, "fhir_bundles", bundle_records(bundle(*resources), "{not JSON"))
+    return rows(violations(bundles, elements).select("entry_index", "path", "rule"))
 
-def test_sound_resources_have_no_violations(spark):
-    assert found_in(spark, SOUND) == []
 
+def test_sound_resources_have_no_violations(elements):
+    assert found_in(elements, SOUND) == []
 
-def test_each_fault_is_reported_once_at_its_path(spark):
+
+def test_each_fault_is_reported_once_at_its_path(elements):
     expected = [(index, path, rule) for index, (_, path, rule) in enumerate(BROKEN)]
-    assert found_in(spark, [resource for resource, _, _ in BROKEN]) == expected
+    assert found_in(elements, [resource for resource, _, _ in BROKEN]) == expected
+
+
+def test_each_key_that_excludes_another_is_reported(elements):
+    twice_dead = patient(deceasedBoolean=True, deceasedDateTime="2020")
+    assert found_in(elements, [twice_dead, OBSERVATION | {"valueString": "x", "dataAbsentReason": {"text": "y"}}]) == [
+        (0, "Patient.deceasedBoolean", "excludes"),
+        (0, "Patient.deceasedDateTime", "excludes"),
+        (1, "Observation.dataAbsentReason", "excludes"),
+    ]
+
+
+def test_a_sender_is_judged_by_the_share_of_sound_resources(spark, elements):
+    documents = bundle_records(bundle(*SOUND[:3], patient(id=7, gender="x")), None, "{not JSON")
+    sent = [record | {"sender": sender} for record, sender in zip(documents, ["a", "a", None], strict=True)]
+    assert rows(sender_conformance(table(spark, "partner_bundles", sent), elements)) == [
+        (None, 1, 1, 0, 0, 0, None),
+        ("a", 2, 1, 4, 1, 2, 0.75),
+    ]

@@ -8,11 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.fhir import patients as patient_models
-from carelake.fhir.bundles import RAW_JSON, explode_entries, register_resources_function, resources, stored_of_type
-from carelake.fhir.clinical import staged_encounters, staged_medication_requests
+from carelake.fhir.bulk import export_resources
+from carelake.fhir.bundles import (
+    MAX_NESTING,
+    RAW_JSON,
+    explode_entries,
+    register_resources_function,
+    resources,
+    stored_of_type,
+)
+from carelake.fhir.clinical import staged_documents, staged_encounters, staged_medication_requests
 from carelake.fhir.entries import route_bundles, split_by_type
 from carelake.fhir.export import bundle_pages, fhir_bundle_export
-from carelake.fhir.patients import publish_current_patients, publish_staged_patients, register_staging, staged_patients
+from carelake.fhir.patients import (
+    build_staging_model,
+    publish_current_patients,
+    publish_staged_patients,
+    register_staging,
+    staged_patients,
+)
 from carelake.fhir.references import reference_integrity
 from carelake.quality.checks import ChecksFailed, NotNull
 from carelake.sources.lake import read_lake
@@ -78,6 +92,45 @@ def test_sql_users_get_resources_from_a_table_function(spark):
         rows(spark.sql(query.format("'Patient', strict => true")))
 
 
+def test_a_name_in_the_catalog_follows_each_build_that_succeeds(spark, tmp_path, crash_before_publishing):
+    reader = spark.newSession()
+    for count, patients in ((1, 1), (4, 4)):
+        build_staging_model(bundles(spark, *BUNDLES[:count]), str(tmp_path))
+        assert reader.table("stg_fhir_patients").count() == patients
+    crash_before_publishing("stg_fhir_patients")
+    with pytest.raises(OSError, match="simulated crash"):
+        build_staging_model(bundles(spark), str(tmp_path))
+    assert reader.table("stg_fhir_patients").count() == 4
+
+
+def nested(depth: int) -> str:
+    return bundle(patient(id="deep", extension="here")).replace('"here"', "[" * depth + "]" * depth)
+
+
+def test_a_very_long_note_and_deep_nesting_are_staged_whole(spark, tmp_path):
+    note = {"resourceType": "DocumentReference", "id": "note", "description": "x" * 25_000_000}
+    sent = bundles(spark, bundle(note, patient(id="wordy")), nested(1_100), nested(100_000)[:-1])
+    assert rows(staged_documents(sent).select(F.length("description"))) == [(25_000_000,)]
+    assert rows(publish_staged_patients(sent, str(tmp_path)).read().select("patient_id")) == [("deep",), ("wordy",)]
+    assert rows(read_lake(spark, f"{tmp_path}/unreadable_bundles").select("bundle_id")) == [(2,)]
+
+
+def test_a_valid_bundle_that_cannot_be_read_fails_by_name(spark):
+    assert staged_patients(bundles(spark, nested(MAX_NESTING - 10))).count() == 1
+    with pytest.raises(Exception, match="Bundle 1 is valid JSON, but"):
+        staged_patients(bundles(spark, BUNDLES[0], nested(100_000))).count()
+
+
+def test_each_resource_is_exported_with_its_digits_superseded_or_set_aside(spark, tmp_path):
+    reading = '{"id":1.50,"note":"a \\"2.0\\",","resourceType":"Observation","values":[7.10,-1e2,0]}'
+    documents = [f'{{"entry": [{{"resource": {reading}}}]}}', *BUNDLES, '{"entry": [{"resource": {"id": 01}}]}']
+    exported = export_resources(bundles(spark, *documents), str(tmp_path))
+    assert rows(exported.read(partitions=["Observation"]).select("value")) == [(reading,)]
+    assert exported.read().count() == 5
+    set_aside = read_lake(spark, f"{tmp_path}/set_aside").drop("value")
+    assert rows(set_aside) == [(4, 0, "no_id"), (4, 1, "no_type"), (4, 2, "no_type")]
+
+
 def test_staging_sets_damaged_documents_aside(spark, tmp_path):
     for _ in range(2):
         staged = publish_staged_patients(bundles(spark, *DAMAGED, *BUNDLES), str(tmp_path))

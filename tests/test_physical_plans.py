@@ -15,7 +15,7 @@ from carelake.marts.population import blood_sugar_care_gaps
 from carelake.quality.consistency import check_accepted_values
 from carelake.quality.staging import quality_report
 from carelake.reports.demographics import average_age, fhir_age_pyramid, patient_preview
-from carelake.sources.tables import read_table
+from carelake.sources.tables import read_table, read_tables
 
 STAGING_MODELS = [
     staged_patients,
@@ -24,7 +24,6 @@ STAGING_MODELS = [
     clinical.staged_conditions,
     clinical.staged_observations,
     clinical.staged_claim_lines,
-    violations,
 ]
 
 
@@ -44,6 +43,12 @@ def test_bundles_are_parsed_once_in_the_jvm_and_not_shuffled(spark, sample_dir,
     assert not re.search(r"\bExchange|Python|Arrow", text)
 
 
+def test_validation_is_one_pass_without_a_shuffle(spark, sample_dir, plan):
+    text = plan(violations(*read_tables(spark, sample_dir, "fhir_bundles", "fhir_elements")))
+    assert text.count("ReadSchema") == 1
+    assert "Exchange" not in text
+
+
 def test_prescriptions_take_one_parse_and_shuffle_only_within_their_bundle(spark, sample_dir, plan):
     text = plan(clinical.staged_medication_requests(read_table(spark, sample_dir, "fhir_bundles")))
     assert text.count("parseJson") == text.count("hashpartitioning(") == text.count("hashpartitioning(bundle_id") == 1
