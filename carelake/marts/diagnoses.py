@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import constant_rows, known
-from carelake.operators.similarity import nearest_sets
+from carelake.operators.similarity import SUBSET_SPAN, nearest_sets
 from carelake.sources.tables import read_table
 from carelake.workspace import checkpoint_counting, checkpoint_measuring
 
@@ -85,12 +85,15 @@ def frequent_condition_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_sets(read_table(spark, data_dir, "conditions"))
 
 
-def most_alike(conditions: DataFrame, neighbours: int = 5, min_codes: int = 3) -> DataFrame:
-    """The nearest patients by the share of their codes that both have. See ``nearest_sets`` for what may be missed."""
+def most_alike(conditions: DataFrame, neighbours: int = 5, min_codes: int = 3, span: int = SUBSET_SPAN) -> DataFrame:
+    """The nearest patients by the share of their codes that both have.
+
+    The search is exact among patients with up to ``span`` codes; see ``nearest_sets`` for the others.
+    """
     sets = diagnosis_sets(conditions).where(F.size("codes") >= min_codes)
-    return nearest_sets(sets.toDF("owner", "items"), neighbours).withColumnRenamed("owner", "patient")
+    return nearest_sets(sets.toDF("owner", "items"), neighbours, span).withColumnRenamed("owner", "patient")
 
 
-def similar_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_patients(spark: SparkSession, data_dir: str, span: int | str = SUBSET_SPAN) -> DataFrame:
     """For each patient with three or more diagnoses, the five patients whose diagnoses are most alike."""
-    return most_alike(read_table(spark, data_dir, "conditions"))
+    return most_alike(read_table(spark, data_dir, "conditions"), span=int(span))

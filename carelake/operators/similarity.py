@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import spread, top_per_key
-from carelake.operators.skew import lookup
+from carelake.operators.frames import spread, stack, top_per_key
+from carelake.operators.skew import Dimension, lookup, pair_up
 from carelake.workspace import checkpoint, checkpoint_counting
 
 MAX_EDITS = 2
+SUBSET_SPAN = 6
 _SEGMENTS = 5
-_SUBSET_SPAN = 6
+_TEXTS_PER_SIGNATURE = 32
+
+# Which two segments were edited, by how much the text grew, and how far the first edit moved the part between them.
+_AS_SHORTER = [(first, second, 0, 0) for first, second in combinations(range(_SEGMENTS), 2)]
+_AS_LONGER = [
+    (first, second, growth, shift)
+    for first, second, _, _ in _AS_SHORTER
+    for growth in range(MAX_EDITS + 1)
+    for shift in (range(growth - 1, 2) if second > first + 1 else [0])
+]
 
 
 def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) -> DataFrame:
@@ -22,72 +32,84 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) ->
 
     The search is exact. Cut a text into five segments: two edits leave at least three intact, and these
     reappear in the other text at nearly the same places (Li, Deng, Wang and Feng, 2011). Only distinct
-    texts that share such a signature are compared, so even a huge block is spread over all tasks.
+    texts that share such a signature are compared. Where many share one, as with a long common prefix, what is
+    left of them is cut up in the same way, until few share a signature or all that do are close.
     """
     owned, size = checkpoint_counting(rows.select(*block, text, owner).toDF(*block, "text", "owner").distinct())
     shared = owned.groupBy(*block).count().where("count > 1").drop("count")
-    texts = spread(lookup(owned.drop("owner"), shared, block, "inner", size=size).distinct(), "text", *block)
-
-    def signed(layouts: list[tuple[int, int, int, int]], name: str) -> DataFrame:
-        choices = ", ".join(f"struct{layout}" for layout in layouts)
-        laid_out = texts.selectExpr("*", f"inline(array({choices})) AS (first, second, growth, shift)")
-        return laid_out.selectExpr(*block, f"text AS {name}", f"{_signature(block)} AS signature")
-
-    edited = list(combinations(range(_SEGMENTS), 2))
-    as_shorter = [(first, second, 0, 0) for first, second in edited]
-    as_longer = [
-        (first, second, growth, shift)
-        for first, second in edited
-        for growth in range(MAX_EDITS + 1)
-        for shift in (range(growth - 1, 2) if second > first + 1 else [0])
-    ]
+    texts = lookup(owned.drop("owner"), shared, block, "inner", size=size).distinct()
     matches = (
-        signed(as_shorter, "shorter")
-        .join(signed(as_longer, "longer").hint("merge"), ["signature", *block])
-        .select(*block, "shorter", "longer", F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"))
+        stack(_candidates(checkpoint(spread(texts, "text", *block)), block))
+        .withColumn("distance", F.levenshtein("shorter", "longer", MAX_EDITS))
         .where("distance >= 0")
         .distinct()
     )
+    for side, holder in (("shorter", "one"), ("longer", "other")):
+        matches = pair_up(matches, owned.toDF(*block, side, holder), [*block, side])
     return (
-        matches.join(owned.toDF(*block, "shorter", "one"), [*block, "shorter"])
-        .join(owned.toDF(*block, "longer", "other"), [*block, "longer"])
-        .where("one <> other")
+        matches.where("one <> other")
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.min("distance").alias("distance"))
     )
 
 
-def _signature(block: Sequence[str]) -> str:
-    """SQL for the hash of what lies before, between and after the edited segments ``first`` and ``second``.
-
-    The segments are those of a text ``growth`` characters shorter, and the first edit moved the
-    middle part by ``shift``.
+def _candidates(texts: DataFrame, block: Sequence[str]) -> Iterator[DataFrame]:
+    """Pairs of a ``shorter`` and a ``longer`` text, from each round of cutting."""
+    on, pair = ["signature", *block], [*block, "shorter", "longer"]
+    whole = texts.withColumns({"signature": F.xxhash64(*block), "rest": F.col("text")})
+    shorter, longer = (whole.withColumnRenamed("text", side) for side in ("shorter", "longer"))
+    while True:
+        shorter, longer = _cut(shorter, _AS_SHORTER), _cut(longer, _AS_LONGER)
+        crowds = shorter.groupBy("signature", (F.length("rest") > MAX_EDITS).alias("divisible")).count()
+        crowded = Dimension.of(crowds.where(F.col("count") > _TEXTS_PER_SIGNATURE).drop("count"))
+        yield lookup(shorter, crowded, ["signature"], "anti").join(longer.hint("merge"), on).select(*pair)
+        if not crowded.size:
+            return
+        sides = (lookup(side, crowded, ["signature"], "inner") for side in (shorter, longer))
+        sides = [checkpoint(spread(side, "signature", "rest")) for side in sides]
+        yield pair_up(*(side.where("NOT divisible") for side in sides), on).select(*pair)
+        shorter, longer = (side.where("divisible").drop("divisible") for side in sides)
+
+
+def _cut(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
+    """For each layout, hash the intact parts of ``rest`` into the ``signature``, and leave the two edited segments.
+
+    The segments are those of a text ``growth`` characters shorter.
     """
-    length = "(length(text) - growth)"
-
-    def part(start: str, stop: str, moved: str) -> str:
-        begin, end = (f"int({length} * ({segment}) div {_SEGMENTS})" for segment in (start, stop))
-        return f"substr(text, {begin} + {moved} + 1, {end} - {begin})"
-
-    before, between = part("0", "first", "0"), part("first + 1", "second", "shift")
-    after = part("second + 1", str(_SEGMENTS), "growth")
-    return f"xxhash64({', '.join(block)}, first, second, {length}, {before}, {between}, {after})"
+    length = "(length(rest) - growth)"
+    edges = [("0", "0"), ("first", "0"), ("first + 1", "shift"), ("second", "shift"), ("second + 1", "growth")]
+    places = [f"(int({length} * ({segment}) div {_SEGMENTS}) + {moved})" for segment, moved in edges]
+    spans = list(pairwise([*places, "length(rest)"]))
+    before, edited, between, also_edited, after = (f"substr(rest, {a} + 1, {b} - {a})" for a, b in spans)
+    choices = ", ".join(f"struct{layout}" for layout in layouts)
+    return (
+        texts.selectExpr("*", f"inline(array({choices})) AS (first, second, growth, shift)")
+        .where(" AND ".join([f"{length} >= 0", *(f"{a} <= {b}" for a, b in spans)]))
+        .withColumns(
+            {
+                "signature": F.expr(f"xxhash64(signature, first, second, {length}, {before}, {between}, {after})"),
+                "rest": F.expr(f"concat({edited}, {also_edited})"),
+            }
+        )
+        .select(*texts.columns)
+    )
 
 
-def nearest_sets(sets: DataFrame, neighbours: int) -> DataFrame:
+def nearest_sets(sets: DataFrame, neighbours: int, span: int = SUBSET_SPAN) -> DataFrame:
     """For each ``(owner, items)``, the others of highest Jaccard ``similarity``, as ``neighbour`` and ``place``.
 
     Among all sets that contain a given overlap, the smallest are the most similar. So every set is filed
     under its subsets, and only the smallest few sets under each subset are needed as candidates. That is
-    exact among sets of up to six items. A larger set is filed under the subsets of each run of six of
-    its items, which keeps the work linear but may miss a neighbour. ``items`` must be sorted and distinct.
+    exact among sets of up to ``span`` items. A larger set is filed under the subsets of each run of so many of
+    its items, which keeps the work linear but may miss a neighbour. Each step up in ``span`` can double the work.
+    ``items`` must be sorted and distinct.
     """
     wanted = neighbours + 1
     hashes = F.transform("items", lambda item: F.xxhash64(item))
     sets, size = checkpoint_counting(sets.select("owner", hashes.alias("items")))
     # Of many owners of one set, a few are enough to stand for all as neighbours.
     delegates = checkpoint(spread(top_per_key(sets, ["items"], ["owner"], wanted), "owner"))
-    filed = delegates.withColumn("subset", F.explode(_subset_hashes("items")))
+    filed = delegates.withColumn("subset", F.explode(_subset_hashes("items", span)))
     smallest = (
         top_per_key(filed, ["subset"], [F.size("items"), "owner"], wanted)
         .groupBy("subset")
@@ -112,7 +134,7 @@ def nearest_sets(sets: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
-def _subset_hashes(hashes: str) -> Column:
+def _subset_hashes(hashes: str, span: int) -> Column:
     """The XOR of the whole set, and of each non-empty subset of each run of its items."""
     empty, size = F.lit(0).cast("bigint"), F.size(hashes)
 
@@ -120,9 +142,9 @@ def _subset_hashes(hashes: str) -> Column:
         return F.concat(found, F.transform(found, lambda subset: subset.bitwiseXOR(item)))
 
     def subsets_from(start: Column) -> Column:
-        run = F.slice(hashes, F.greatest(F.least(start, size - _SUBSET_SPAN + 1), F.lit(1)), _SUBSET_SPAN)
+        run = F.slice(hashes, F.greatest(F.least(start, size - span + 1), F.lit(1)), span)
         return F.aggregate(run, F.array(empty), with_and_without)
 
     whole = F.aggregate(hashes, empty, lambda so_far, item: so_far.bitwiseXOR(item))
-    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(_SUBSET_SPAN))
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(span))
     return F.array_remove(F.array_union(F.flatten(F.transform(starts, subsets_from)), F.array(whole)), empty)

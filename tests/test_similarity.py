@@ -1,13 +1,18 @@
 """Similarity searches against comparing all pairs."""
 
+import string
 from collections import defaultdict
 from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.marts.diagnoses import similar_patients
+from carelake.operators import similarity
+from carelake.operators.frames import stack
 from carelake.operators.similarity import close_texts, nearest_sets
+from carelake.operators.skew import pair_up
 from tests.compare import rows
 from tests.tables import frame, read_records
 
@@ -28,10 +33,10 @@ def jaccard(one: set, other: set) -> float:
 def share_of_best(found: list[tuple], sets: dict[str, set]) -> float:
     """Check that the rows are true and in order, and give their similarity as a share of the best possible."""
     neighbours = defaultdict(list)
-    for owner, neighbour, place, similarity in found:
+    for owner, neighbour, place, alike in found:
         assert owner != neighbour
-        assert 0 < similarity == pytest.approx(jaccard(sets[owner], sets[neighbour]))
-        neighbours[owner].append((-similarity, neighbour, place))
+        assert 0 < alike == pytest.approx(jaccard(sets[owner], sets[neighbour]))
+        neighbours[owner].append((-alike, neighbour, place))
     for listed in neighbours.values():
         assert [place for _, _, place in sorted(listed)] == [1, 2, 3, 4, 5][: len({row[1] for row in listed})]
     best = (sorted(jaccard(sets[owner], sets[other]) for other in sets if other != owner)[-5:] for owner in sets)
@@ -43,7 +48,9 @@ def search(spark, sets: dict[str, set]) -> list[tuple]:
     return rows(nearest_sets(frame(spark, "owner string, items array<int>", listed), 5))
 
 
-def test_close_texts_finds_every_pair_within_two_edits(spark):
+@pytest.mark.parametrize("texts_per_signature", [1, 32])
+def test_close_texts_finds_every_pair_within_two_edits(spark, monkeypatch, texts_per_signature):
+    monkeypatch.setattr(similarity, "_TEXTS_PER_SIGNATURE", texts_per_signature)
     draw, letters = Random(1), "abc😀"
 
     def mistype(text: str) -> str:
@@ -64,6 +71,20 @@ def test_close_texts_finds_every_pair_within_two_edits(spark):
     assert rows(found) == sorted((*pair, distance) for pair, distance in expected.items() if distance <= 2)
 
 
+def test_names_with_a_long_common_part_are_not_all_compared(spark):
+    draw = Random(4)
+    names = ["unidentified patient " + "".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(20_000)]
+    texts = frame(spark, "block int, text string", [(1, name) for name in names])
+    assert stack(similarity._candidates(texts, ["block"])).count() < 300 * len(names)
+
+
+def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
+    left, right = (spark.range(6_000).selectExpr("int(id < 5999) AS key", f"id AS {name}") for name in "ab")
+    per_task = [size for _, size in rows(pair_up(left, right, ["key"]).groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 2
+    assert sum(per_task) == 5_999**2 + 1
+
+
 def test_nearest_sets_is_exact_for_small_sets_even_if_many_are_equal(spark, any_slices):
     draw = Random(2)
     sets = {f"p{n}": {1, 2, 3} if n % 3 == 0 else set(draw.sample(range(14), draw.randint(1, 6))) for n in range(150)}
