@@ -2,25 +2,25 @@
 
 Keys are 64-bit hashes of the source values, so every table derives them without a global sequence,
 and they stay the same from one export to the next. The feeds use local codes: these are kept as
-source values, under concept 0 unless a code map gives them a standard concept.
+source values, under concept 0 unless the concept map has a standard concept for the day of the event.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import utc_day
 from carelake.marts.entities import people
 from carelake.marts.observations import current_observations
-from carelake.operators.frames import known, stack
-from carelake.operators.skew import lookup
+from carelake.operators.frames import constant_rows, known, stack
+from carelake.operators.skew import Dimension, lookup
 from carelake.quality.checks import Unique, require
-from carelake.sources.lake import publish_all
+from carelake.sources.lake import write_lake
 from carelake.sources.tables import read_table
-from carelake.workspace import checkpoint, new_folder
+from carelake.workspace import new_folder, side_by_side, stored
 
 # Standard OMOP concept ids.
 UNMAPPED = 0
@@ -54,42 +54,55 @@ SOURCES = {
     "observation": "observations",
 }
 
+# The concept that says what a row is, in the tables that have one.
+_MAIN_CONCEPTS = {
+    "visit_occurrence": "visit_concept_id",
+    "condition_occurrence": "condition_concept_id",
+    "drug_exposure": "drug_concept_id",
+    "measurement": "measurement_concept_id",
+    "observation": "observation_concept_id",
+}
+
 
-def research_tables(raw: Mapping[str, DataFrame], code_map: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The research tables by name. ``code_map`` holds one ``concept_id`` per ``code``.
+def research_tables(raw: Mapping[str, DataFrame], concept_map: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The research tables by name. Without a ``concept_map``, no event has a standard concept.
 
     As the model demands, a person needs a birth date, and an event needs a person and a date. Resent
     rows count once, and an event's visit is null unless that visit was exported too.
     """
-    persons = checkpoint(known(people(raw["patients"]), "born").withColumn("person_id", F.xxhash64("patient")))
+    persons = stored(known(people(raw["patients"]), "born").withColumn("person_id", F.xxhash64("patient")))
     # Two patients whose ids happened to hash alike would become one person.
     require(persons, [Unique("person_id")])
-
-    def of_persons(rows: DataFrame, like: DataFrame) -> DataFrame:
-        return lookup(rows, persons.select("patient", "person_id"), ["patient"], "inner", like)
+    person_ids = Dimension.of(persons.select("patient", "person_id"))
 
     sites = raw["organizations"].selectExpr("xxhash64(id) AS care_site_id", "org_name", "id AS organization")
     dated = known(raw["encounters"], "start_time").drop("code", "description", "base_cost", "received_at")
-    visits = checkpoint(
-        of_persons(lookup(dated, sites.drop("org_name"), ["organization"]), dated)
+    at_sites = lookup(dated, Dimension.of(sites.drop("org_name")), ["organization"])
+    visits = stored(
+        lookup(at_sites, person_ids, ["patient"], "inner", like=dated)
         .distinct()
         .withColumns({"visit_occurrence_id": F.xxhash64("id"), "stop_time": F.greatest("start_time", "stop_time")})
     )
+    visit_ids = Dimension.of(visits.selectExpr("id AS encounter", "patient", "visit_occurrence_id"))
+    mappings = None if concept_map is None else Dimension.of(_mappings(concept_map))
 
-    def events(rows: DataFrame, like: DataFrame) -> DataFrame:
-        visit_ids = visits.selectExpr("id AS encounter", "patient", "visit_occurrence_id")
-        linked = lookup(of_persons(rows, like), visit_ids, ["encounter", "patient"], like=like)
-        if code_map is None:
+    def events(rows: DataFrame, source: str, domain: str, day: Column) -> DataFrame:
+        linked = lookup(rows, person_ids, ["patient"], "inner", like=raw[source])
+        linked = lookup(linked, visit_ids, ["encounter", "patient"], like=raw[source])
+        if mappings is None:
             return linked.withColumn("concept_id", F.lit(UNMAPPED))
-        return lookup(linked, code_map, ["code"], like=like).fillna(UNMAPPED, ["concept_id"])
+        mapped = lookup(linked, mappings, ["code"], like=raw[source])
+        return mapped.withColumn("concept_id", _concept_on(domain, day)).drop("mappings")
 
-    def distinct_events(rows: DataFrame) -> DataFrame:
-        distinct = known(rows, "start_date").drop("description").distinct()
-        return events(distinct.withColumn("event_id", F.xxhash64(F.to_json(F.struct("*")))), rows)
+    def distinct_events(source: str, domain: str) -> DataFrame:
+        distinct = known(raw[source], "start_date").drop("description").distinct()
+        keyed = distinct.withColumn("event_id", F.xxhash64(F.to_json(F.struct("*"))))
+        return events(keyed, source, domain, F.col("start_date"))
 
-    def results(rows: DataFrame) -> DataFrame:
-        keyed = current_observations(rows).withColumn("event_id", F.xxhash64("patient", "code", "observed_at"))
-        return events(keyed, rows)
+    def results(wanted: Column) -> DataFrame:
+        current = current_observations(raw["observations"].where(wanted))
+        keyed = current.withColumn("event_id", F.xxhash64("patient", "code", "observed_at"))
+        return events(keyed, "observations", "measurement", utc_day("observed_at"))
 
     is_answer, from_record = F.col("category").eqNullSafe("survey"), F.lit(FROM_HEALTH_RECORD)
     return {
@@ -102,29 +115,54 @@ def research_tables(raw: Mapping[str, DataFrame], code_map: DataFrame | None = N
         "observation_period": _period(visits, "observation_period").withColumn("period_type_concept_id", from_record),
         "payer_plan_period": _payer_plan_period(visits, raw["payers"]),
         "cost": _cost(visits),
-        "condition_occurrence": _condition_occurrence(distinct_events(raw["conditions"])),
-        "drug_exposure": _drug_exposure(distinct_events(raw["medications"])),
-        "measurement": _result(results(raw["observations"].where(~is_answer)), "measurement"),
-        "observation": _result(results(raw["observations"].where(is_answer)), "observation"),
+        "condition_occurrence": _condition_occurrence(distinct_events("conditions", "condition")),
+        "drug_exposure": _drug_exposure(distinct_events("medications", "drug")),
+        "measurement": _result(results(~is_answer), "measurement"),
+        "observation": _result(results(is_answer), "observation"),
     }
 
 
 def research_model_export(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    """Replace the research tables under ``lake``, and list each one's rows and persons beside its source's rows."""
+    """Replace the research tables under ``lake``, and list their rows, and those without a standard concept."""
     raw = {name: read_table(spark, data_dir, name) for name in {*SOURCES.values(), "payers"}}
-    exported = publish_all(research_tables(raw), lake or new_folder(spark, "research_model"))
-    sizes = stack(
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            f"'{SOURCES[name]}' AS source_table",
-            "count(*) AS row_count",
-            f"{'count(DISTINCT person_id)' if 'person_id' in rows.columns else 'bigint(NULL)'} AS persons",
-        )
-        for name, rows in exported.items()
-    )
-    sources = stack(raw[name].selectExpr(f"'{name}' AS source_table", "count(*) AS source_rows") for name in raw)
-    listed = sizes.join(sources, "source_table")
-    return listed.select("table_name", "row_count", "persons", "source_table", "source_rows")
+    tables = research_tables(raw, _concept_map(spark, data_dir))
+    lake = lake or new_folder(spark, "research_model")
+
+    def export(name: str) -> tuple:
+        """Rows are counted as they are written, so nothing is read back."""
+        counts, concept = Observation(), _MAIN_CONCEPTS.get(name)
+        unmapped = F.count_if(F.col(concept) == UNMAPPED if concept else F.lit(False))
+        write_lake(tables[name].observe(counts, F.count("*").alias("rows"), unmapped.alias("none")), f"{lake}/{name}")
+        return name, counts.get["rows"], counts.get["none"], SOURCES[name]
+
+    columns = "table_name string, row_count bigint, unmapped_rows bigint, source_table string"
+    exported = constant_rows(spark, side_by_side(spark, export, tables), columns)
+    sources = stack(rows.select(F.lit(name).alias("source_table")) for name, rows in raw.items())
+    listed = exported.join(sources.groupBy("source_table").count(), "source_table", "left")
+    return listed.selectExpr(*exported.columns, "coalesce(count, 0) AS source_rows")
+
+
+def _concept_map(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    try:
+        return read_table(spark, data_dir, "concept_map")
+    except FileNotFoundError:
+        return None
+
+
+def _mappings(concept_map: DataFrame) -> DataFrame:
+    """Each code's mappings in order of precedence: the one that began last, then the smallest concept."""
+    age = F.coalesce(-F.unix_date("valid_from"), F.lit(2**31 - 1)).alias("age")
+    mapping = F.struct(age, "concept_id", "domain", "valid_from", "valid_to")
+    by_code = concept_map.groupBy(F.col("source_code").alias("code"))
+    return by_code.agg(F.sort_array(F.collect_set(mapping)).alias("mappings"))
+
+
+def _concept_on(domain: str, day: Column) -> Column:
+    def holds(mapping: Column) -> Column:
+        first, last = (F.coalesce(mapping[bound], day) for bound in ("valid_from", "valid_to"))
+        return (mapping["domain"] == domain) & day.between(first, last)
+
+    return F.coalesce(F.get(F.filter("mappings", holds), 0)["concept_id"], F.lit(UNMAPPED))
 
 
 def _concept(column: str, concepts: Mapping[str, int]) -> Column:

@@ -5,8 +5,9 @@ import pytest
 from carelake.functions.sql import PEOPLE
 from carelake.marts.research import SOURCES, research_model_export, research_tables
 from carelake.sources.lake import read_lake
-from carelake.sources.tables import SCHEMAS, read_table
+from carelake.sources.tables import SCHEMAS
 from tests.compare import rows, sql_rows
+from tests.tables import table
 
 OF_PERSONS = f"patient IN (SELECT patient FROM {PEOPLE} WHERE born IS NOT NULL)"
 
@@ -38,8 +39,19 @@ def test_every_dated_event_of_a_person_is_exported_once(exported, awkward_dir, n
     assert len(exported[name]) == len(sql_rows(events, awkward_dir))
 
 
-def test_a_code_map_supplies_standard_concepts(spark, awkward_dir):
-    raw = {name: read_table(spark, awkward_dir, name) for name in SCHEMAS}
-    diagnoses = research_tables(raw, spark.sql("SELECT 'CX001' AS code, 42 AS concept_id"))["condition_occurrence"]
-    concepts = dict(rows(diagnoses.select("condition_source_value", "condition_concept_id").distinct()))
-    assert (concepts["CX001"], concepts["CX002"]) == (42, 0)
+def test_an_event_gets_the_concept_that_held_on_its_day(spark):
+    mappings = [
+        ("CX001", "condition", 41, None, None, "2022-06-30"),
+        *[("CX001", "condition", 43, None, "2022-01-01", "2022-12-31")] * 2,
+        ("CX001", "condition", 44, None, "2022-01-01", "2022-12-31"),
+        ("CX001", "billing", 7, None, "2022-06-01", None),
+    ]
+    days = ["2021-12-31", "2022-01-01", "2022-12-31", "2023-01-01"]
+    records = {
+        "patients": [{"id": "p", "birthdate": "1980-01-01"}],
+        "conditions": [{"patient": "p", "code": code, "start_date": on} for on in days for code in ("CX001", "CX002")],
+    }
+    raw = {name: table(spark, name, records.get(name, [])) for name in SCHEMAS}
+    diagnoses = research_tables(raw, table(spark, "concept_map", mappings))["condition_occurrence"]
+    found = rows(diagnoses.select("condition_source_value", "condition_start_date", "condition_concept_id"))
+    assert [concept for _, _, concept in found] == [41, 43, 43, 0, 0, 0, 0, 0]
