@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import stack
-from carelake.operators.skew import lookup
-from carelake.workspace import checkpoint, checkpoint_counting, checkpoint_measuring, write_step
+from carelake.operators.skew import Dimension, lookup
+from carelake.workspace import checkpoint, checkpoint_counting, stored, write_step
+
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,38 +72,36 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_nodes: int = 500
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 6
 ) -> DataFrame:
     """``(node, score)``: weighted PageRank over distinct ``(source, target, weight)`` edges among ``nodes``.
 
-    A score is the node's share of the visits by walkers that start once from every node and stop where
-    they would jump. Nodes are hashed into blocks of about ``block_nodes``. In each pass, tasks solve the
-    walk within their blocks exactly and a join carries it between blocks (block Jacobi iteration).
+    This is power iteration, until a pass changes the scores by less than ``tolerance`` in all. The steps of a pass
+    form one job, in which the edges are shuffled once and each step shuffles only partial sums. How many walkers
+    jump is measured after each pass, and the next is scaled so that one lands on every node per step.
     """
-    blocks = max(math.ceil(nodes.count() / block_nodes), 1)
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def visits_within_block(arrivals: pd.DataFrame, inner_steps: pd.DataFrame) -> pd.DataFrame:
-        place, system = pd.Index(arrivals["node"]).get_indexer, np.identity(len(arrivals))
-        system[place(inner_steps["target"]), place(inner_steps["source"])] -= inner_steps["chance"].to_numpy()
-        return arrivals.assign(visits=np.linalg.solve(system, arrivals["visits"]))
-
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    steps = checkpoint(lookup(edges, leaving, ["source"]).select("source", "target", chance))
-    inner = steps.where(block("source") == block("target")).groupBy(block("source"))
-    outer, crossings = checkpoint_counting(steps.where(block("source") != block("target")))
-
-    arrivals = starts = nodes.select("node", F.lit(1.0).alias("visits"))
-    earlier_total = 0.0
-    while True:
-        solved = arrivals.groupBy(block("node")).cogroup(inner).applyInPandas(visits_within_block, starts.schema)
-        visits, total = checkpoint_measuring(solved, F.sum("visits"))
-        # No node's visits ever fall, so the growth of their sum is all that has changed.
-        if not crossings or total - earlier_total < tolerance * total:
-            return visits.select("node", (F.col("visits") / total).alias("score"))
-        crossed = lookup(outer, visits.toDF("source", "visits"), ["source"], "inner", size=crossings)
-        inflow = stack([starts, crossed.selectExpr("target AS node", "visits * chance AS visits")])
-        arrivals, earlier_total = inflow.groupBy("node").agg(F.sum("visits").alias("visits")), total
+    leaving = Dimension.of(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
+    chances = lookup(edges, leaving, ["source"]).selectExpr("source", "target", f"{damping}D * weight / leaving")
+    # An edge of no weight to itself keeps a node that nothing leads to.
+    steps, size = write_step(nodes.selectExpr("node", "node AS target", "0D AS chance").union(chances), F.count("*"))
+    start = steps.groupBy("node").agg((1 - F.sum("chance")).alias("jump_chance"), F.lit(1.0).alias("walkers"))
+    jumping = F.expr("sum(walkers * jump_chance)")
+    state, count, total, jumpers = write_step(start, F.count("*"), F.sum("walkers"), jumping)
+
+    # Planning and compiling anew for every step would take longer than the steps, and fixed partitions can be reused.
+    session = nodes.sparkSession.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    session.conf.set("spark.sql.shuffle.partitions", 2 + size // _EDGES_PER_TASK)
+    steps = session.read.schema(steps.schema).parquet(*steps.inputFiles())
+
+    change = math.inf
+    while count and change > tolerance * total:
+        moved = before = state.select("node", "jump_chance", (F.col("walkers") * count / jumpers).alias("walkers"))
+        for _ in range(steps_per_pass):
+            walked = steps.join(moved.hint("merge"), "node").groupBy(F.col("target").alias("node"))
+            moved = walked.agg(F.expr("1 + sum(walkers * chance) AS walkers"))
+        compared = moved.join(before.withColumnRenamed("walkers", "before").hint("merge"), "node")
+        measures = F.expr("sum(abs(walkers - before))"), F.sum("walkers"), jumping
+        state, change, total, jumpers = write_step(compared, *measures)
+    return nodes.join(state, "node").select("node", (F.col("walkers") / total).alias("score"))

@@ -52,14 +52,14 @@ def test_links_are_followed_to_their_end_or_into_a_loop(spark):
     ]
 
 
-@pytest.mark.parametrize("block_nodes", [2, 500])
-def test_page_rank_with_dead_ends_and_an_isolated_node(spark, block_nodes):
+@pytest.mark.parametrize("steps_per_pass", [3, 8])
+def test_page_rank_with_dead_ends_and_an_isolated_node(spark, steps_per_pass):
     edges = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("b", "d"): 2})
     found = page_rank(
         frame(spark, "node string", zip("abcde")),
         frame(spark, "source string, target string, weight bigint", [(*ends, n) for ends, n in edges.items()]),
         damping=0.5,
-        block_nodes=block_nodes,
+        steps_per_pass=steps_per_pass,
     )
     assert dict(rows(found)) == pytest.approx(walk(list("abcde"), edges, 0.5), abs=1e-9)
 
