@@ -51,3 +51,24 @@ FUZZY_DUPLICATE_PATIENTS = f"""
         array_to_string([chr(list_position(alphabet, c)) FOR c IN one], ''),
         array_to_string([chr(list_position(alphabet, c)) FOR c IN other], '')))::INT AS distance
     FROM pairs GROUP BY 1, 2 HAVING distance <= 2"""
+
+
+def _commonest(trait: str, counts: str = "true") -> str:
+    return f"""(
+        SELECT {trait} FROM registered r WHERE r.master_id = m.master_id AND {trait} <> '' AND {counts}
+        GROUP BY {trait} ORDER BY count(DISTINCT id) DESC, {trait} LIMIT 1) AS {trait}"""
+
+
+PATIENT_RECORD_MERGE = f"""
+    WITH masters AS MATERIALIZED ({PATIENT_IDENTITY_CLUSTERS}), registered AS (
+        FROM patients JOIN masters ON id = patient_id
+    ), history AS (
+        SELECT patient FROM encounters UNION ALL SELECT patient FROM observations
+        UNION ALL SELECT patient FROM conditions UNION ALL SELECT patient FROM medications
+    ), counted AS (
+        SELECT master_id, registrations, count(patient) AS clinical_rows,
+            count(*) FILTER (patient <> master_id) AS moved_rows
+        FROM masters LEFT JOIN history ON patient = patient_id GROUP BY ALL)
+    SELECT master_id, registrations, {_commonest("birthdate", f"{day('birthdate')} <> '1900-01-01'")},
+        {", ".join(map(_commonest, ["first_name", "last_name", "gender", "race"]))}, clinical_rows, moved_rows
+    FROM counted m"""

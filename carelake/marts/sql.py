@@ -265,3 +265,38 @@ TREATMENT_PATHWAYS = """
         FROM started GROUP BY patient)
     SELECT coalesce(drugs, '') AS pathway, count(*) AS patients, count(*) / sum(count(*)) OVER () AS share
     FROM cohort LEFT JOIN sequences USING (patient) GROUP BY 1"""
+
+HOSPITAL_SCORECARD = f"""
+    WITH stays AS (
+        SELECT *, {utc("start_time")}::DATE AS admitted FROM {_STAYS} JOIN {PEOPLE} USING (patient)
+        WHERE organization IS NOT NULL AND admitted BETWEEN born AND '2024-12-01' AND coalesce(admitted <= died, true)
+    ), measured AS (
+        SELECT organization, code, {band("year(admitted) - year(born)", 10)} AS age_band,
+            unnest(['death', 'stay_days', 'cost']) AS measure,
+            unnest([
+                coalesce(died - admitted <= 30, false)::DOUBLE,
+                (epoch_us(stop_time) - epoch_us(start_time)) / 86400e6,
+                CASE WHEN total_claim_cost > 0 THEN total_claim_cost::DOUBLE END]) AS value
+        FROM stays
+    ), compared AS (
+        SELECT *, avg(value) OVER (PARTITION BY measure, code, age_band) AS mean FROM measured WHERE value IS NOT NULL)
+    SELECT organization, measure, count(*) AS stays, sum(value) AS observed, sum(mean) AS expected,
+        observed / nullif(expected, 0) AS ratio
+    FROM compared GROUP BY organization, measure"""
+
+_FIRST_DAYS = """(
+    SELECT patient, code, min(start_date) AS day FROM {} WHERE patient IS NOT NULL AND code IS NOT NULL GROUP BY ALL)"""
+
+DRUG_SAFETY_SIGNALS = f"""
+    WITH starts AS (
+        SELECT *, count(*) OVER (PARTITION BY code) AS new_users FROM {_FIRST_DAYS.format("medications")}
+        WHERE day BETWEEN '2021-07-01' AND '2024-06-30'
+    ), cases AS (
+        SELECT s.code AS drug_code, c.code AS condition_code, new_users,
+            count(*) FILTER (s.day - c.day BETWEEN 1 AND 180) AS cases_before,
+            count(*) FILTER (c.day - s.day BETWEEN 1 AND 180) AS cases_after
+        FROM starts s JOIN {_FIRST_DAYS.format("conditions")} c USING (patient) GROUP BY ALL)
+    SELECT *, (cases_after + 0.5::DOUBLE) / (cases_before + 0.5) AS ratio,
+        ratio * exp(-1.96 * sqrt(1e0 / (cases_after + 0.5) + 1e0 / (cases_before + 0.5))) AS lower_bound,
+        lower_bound > 1 AS signal
+    FROM cases WHERE cases_before + cases_after > 0"""

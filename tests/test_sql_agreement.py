@@ -106,6 +106,9 @@ STATEMENTS = {
     "care_episodes": marts_sql.CARE_EPISODES,
     "inpatient_census": marts_sql.INPATIENT_CENSUS,
     "readmissions_30_day": marts_sql.READMISSIONS_30_DAY,
+    "hospital_scorecard": marts_sql.HOSPITAL_SCORECARD,
+    "drug_safety_signals": marts_sql.DRUG_SAFETY_SIGNALS,
+    "patient_record_merge": identity_sql.PATIENT_RECORD_MERGE,
     "fuzzy_duplicate_patients": identity_sql.FUZZY_DUPLICATE_PATIENTS,
     "patient_identity_clusters": identity_sql.PATIENT_IDENTITY_CLUSTERS,
     "patient_link_resolution": identity_sql.PATIENT_LINK_RESOLUTION,
@@ -117,6 +120,7 @@ SLICED = """
     fhir_bundle_export fuzzy_duplicate_patients landing_file_audit observation_encounter_matching observation_outliers
     patient_history patient_identity_clusters patient_link_resolution readmissions_30_day source_freshness
     stratified_patient_sample vital_rolling_baseline discharge_follow_up frequent_emergency_visitors payer_periods
+    hospital_scorecard patient_record_merge
 """.split()
 
 # These answer through a name in the session, so two runs cannot overlap.
