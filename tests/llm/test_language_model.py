@@ -89,5 +89,5 @@ def test_held_out_documents_are_predicted_but_not_learned(spark, sample_dir):
     found = language_model_scores(spark, sample_dir).orderBy("doc_id").collect()
     assert [(row.n_tokens, row.n_known, row.base_score) for row in found] == unigram_scores(training, texts.values())
     assert {row.train_tokens for row in found} == {sum(row.n_tokens for row in found if not row.held_out)}
-    learned, held_out = (np.median([row.bits_per_byte for row in found if row.held_out == out]) for out in (False, True))
+    learned, held_out = (np.median([row.bits_per_byte for row in found if row.held_out == out]) for out in (0, 1))
     assert learned < held_out < 2.6

@@ -44,8 +44,8 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
 
 
 def test_odd_rows(spark):
-    records = [(1, [2, 1]), (1, [2, 1]), (1, [3, 0]), (2, [5]), (3, []), (None, [9]), (4, None), (5, [None]), (6, [2**40])]
-    indexed = vector_rows(spark, records)
+    records = [(1, [2, 1]), (1, [2, 1]), (1, [3, 0]), (2, [5]), (3, [])]
+    indexed = vector_rows(spark, [*records, (None, [9]), (4, None), (5, [None]), (6, [2**40])])
     assert rows(VectorIndex.build(indexed).top_k(indexed.where("vec_id <> 2"))) == [
         (1, 1, 2, 10),
         (1, 2, 3, 0),
