@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from carelake.llm.texts import Lists, binary_column, bounds_of, bytes_of, is_space
+from carelake.llm.texts import Lists, binary_column, bounds_of, bytes_of, in_range, is_space
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 600_000
@@ -26,8 +26,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives exactly the tokenizer's ids. The strings of special tokens are ordinary text, and null is empty.
 
-    A byte-level tokenizer never merges a word with the white space after it. So texts are cut there, and each
-    distinct word is encoded only once, which is several times faster. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges a word with the white space or punctuation after it. So texts are cut
+    there, and each distinct word is encoded only once, which is several times faster.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -63,7 +64,12 @@ class Encoder:
         return Lists(ids.view(_ID), id_bounds[np.searchsorted(cuts, text_bounds)] // _ID.itemsize)
 
     def _learn(self, words: tuple[bytes, ...]) -> None:
-        ids = np.array(self._ids([word.decode() for word in words]), _ID)
+        """Words that begin with white space and end without are cut apart again if joined, so they go as one text."""
+        spaced, others = [], []
+        for word in words:
+            (spaced if word[:1].isspace() and 0x20 < word[-1] < 0x80 else others).append(word)
+        words = (*spaced, *others)
+        ids = np.array(self._ids([part.decode() for part in (b"".join(spaced), *others)]), _ID)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([*map(len, words)])) * _ID.itemsize
         packed = ids.tobytes()
         self._known.update(zip(words, (packed[start:stop] for start, stop in pairwise(bounds.tolist())), strict=True))
@@ -73,12 +79,13 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each place where white space follows a character that is surely not white space."""
+    """The bounds of the texts, and where white space follows anything else, or a stop or comma follows a letter."""
     solid = data > 0x20
     # White space beyond ASCII is two bytes from C2, or three bytes from E1, E2 or E3.
     solid[1:] &= data[:-1] != 0xC2
     solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & is_space(data[1:])
+    stop_or_comma = (data == ord(".")) | (data == ord(","))
+    cuts[1:-1] = (solid[:-1] & is_space(data[1:])) | (in_range(data[:-1], "a", "z") & stop_or_comma[1:])
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

@@ -48,7 +48,7 @@ def loads(pieces: list[dict]) -> np.ndarray:
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_the_tokenizers_for_any_white_space(file):
-    draw, letters = Random(1), ["a", "é", "’", "«", "7", "'s", *" " * 3, *"\n\t\x1c\x85\xa0   　"]
+    draw, letters = Random(1), ["a", "é", "’", "«", "7", "'s", ".", ",", *" " * 3, *"\n\t\x1c\x85\xa0   　"]
     texts = [None, *("".join(draw.choices(letters, k=draw.randint(0, 12))) for _ in range(3_000))]
     vocabulary = read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], file)))
     found = Encoder(vocabulary).encode(pa.array(texts))
@@ -79,7 +79,7 @@ def test_documents_are_packed_with_little_padding(spark, sample_dir, ids_of):
 
 def test_each_limit_is_reached_and_none_exceeded(spark, ids_of):
     draw, limits = Random(2), Limits(tokens=120, segments=4, loss_tokens=60)
-    records = [(n, prose(draw, draw.choice([0, 2, 9, 70])), prose(draw, draw.choice([0, 2, 9, 40]))) for n in range(300)]
+    records = [(n, *(prose(draw, draw.choice([0, 2, 9, longest])) for longest in (70, 40))) for n in range(300)]
     examples = frame(spark, "doc_id int, question string, text string", records)
     pieces = pack(examples, limits, prompt="question").toArrow().to_pylist()
     assert tuple(loads(pieces).max(axis=0)) == limits
@@ -108,7 +108,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_o
 
 def test_a_reply_is_prompted_by_the_turn_before(spark):
     # The chat turns are made up for the test.
-    turns = [(1, 0, "user", "hi"), *[(1, 1, "assistant", "hello")] * 2, (1, 2, None, None), (2, None, "assistant", None)]
+    reply = (1, 1, "assistant", "hello")
+    turns = [(1, 0, "user", "hi"), reply, reply, (1, 2, None, None), (2, None, "assistant", None)]
     found = replies(frame(spark, "conv_id bigint, turn bigint, role string, text string", turns))
     assert rows(found) == [(1, "hi", "hello"), (2, None, "")]
 
