@@ -120,7 +120,7 @@ def patient_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version stamps and the active flag of each Patient resource, as the text that was sent."""
+    """The version stamps and the active flag of each Patient resource, as text."""
     patients = resources(read_bundle_table(spark, data_dir), RAW_JSON, "Patient")
     paths = {"version_id": "$.meta.versionId", "last_updated": "$.meta.lastUpdated", "active": "$.active"}
     return patients.select(

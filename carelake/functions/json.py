@@ -14,7 +14,7 @@ def json_at(document: ColumnOrName, path: str) -> Column:
 
 
 def json_text(document: ColumnOrName, path: str = "$") -> Column:
-    """The value at a path as unquoted text; a JSON null gives null."""
+    """The value at a path as unquoted text; a JSON null gives null. A variant holds no spelling: 1.50 gives 1.5."""
     return F.try_variant_get(document, path, "string")
 
 

@@ -17,7 +17,7 @@ from carelake.workspace import checkpoint_counting, write_step
 ROWS_PER_SLICE_SETTING = "spark.carelake.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_SLICES = 4_096
+MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
 TILE_ROWS = 256
 

@@ -13,7 +13,7 @@ from carelake.ingest.patients import LAKE_SCHEMA
 from carelake.operators.frames import stack
 from carelake.sources.csv_documents import explode_records
 from carelake.sources.lake import Batch, LakeTable, append_all
-from carelake.streaming.feeds import ANY_FILE_AGE, batch_files, start
+from carelake.streaming.feeds import batch_files, max_file_age, start
 from carelake.workspace import cached
 
 MAX_BATCH_BYTES = 8 * 1024**3
@@ -55,5 +55,5 @@ def ingest_arrivals(
             append_all(outputs, folder, batch)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(maxBytesPerTrigger=max_batch_bytes, **ANY_FILE_AGE).load(landing)
+    files = reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=max_file_age(spark)).load(landing)
     return start(files, load, folder, every)

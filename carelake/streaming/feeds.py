@@ -15,8 +15,7 @@ from carelake.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
-# Spark would otherwise overlook a file that was written over a week before the newest it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+MAX_FILE_AGE_SETTING = "spark.carelake.maxFileAge"
 
 # State lives on disk rather than on the heap, and each batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -27,9 +26,17 @@ _STATE_SETTINGS = {
 }
 
 
+def max_file_age(spark: SparkSession) -> str:
+    """How much older than the newest file a file may be and still be read. Spark remembers the names of all these.
+
+    Spark's own week would overlook a backfill of old files without a word, so by default there is no bound.
+    """
+    return spark.conf.get(MAX_FILE_AGE_SETTING, "36500d")
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=max_file_age(spark))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
