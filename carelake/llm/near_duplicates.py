@@ -67,14 +67,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fore
     involved = Dimension.of(involved.select("doc_id", "text_hash"))
     texts = lookup(rows, involved, ["doc_id", "text_hash"], "semi", like=sketches, size=documents)
     texts = texts.selectExpr("doc_id AS node", "text").dropDuplicates(["node"])
-    labels = _classes(Dimension.of(texts), found, similarity)
+    labels = _classes(Dimension.large(texts), found, similarity)
 
     names = Dimension.of(labels.groupBy("label").agg(F.min("node").alias("component_id")))
     named = lookup(labels, names, ["label"]).selectExpr("node AS doc_id", "component_id")
     component = "coalesce(component_id, doc_id) AS component_id"
     by_set = nodes.join(named, "doc_id", "left").selectExpr("set_hash", component)
     return (
-        lookup(sketches, Dimension.of(by_set), ["set_hash"], size=documents)
+        lookup(sketches, Dimension.large(by_set), ["set_hash"], size=documents)
         .selectExpr("doc_id", "size AS n_shingles", component)
         .withColumn("kept", F.expr("doc_id = component_id"))
     )
