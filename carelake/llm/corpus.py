@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName
 from carelake.operators.frames import first_per_key
+from carelake.operators.skew import Dimension, lookup
 from carelake.sources.files import FileSystem
 
 SCHEMAS = {
@@ -63,6 +64,17 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without each ``doc_id`` of ``dropped``, and with one row of any id that repeats. Null ids all stay."""
+    kept = lookup(docs, Dimension.of(dropped.select("doc_id")), ["doc_id"], "anti")
+    repeated = Dimension.of(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if repeated.size:
+        by_content = [F.xxhash64("text"), F.xxhash64(F.struct("*").cast("string"))]
+        once = first_per_key(lookup(kept, repeated, ["doc_id"], "semi"), ["doc_id"], by_content)
+        kept = lookup(kept, repeated, ["doc_id"], "anti").union(once)
+    return kept.select(*(f"`{name}`" for name in docs.columns))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``(doc_id, text, label)`` for the documents among at most ``max_examples`` labelled ids, drawn by hash.
 

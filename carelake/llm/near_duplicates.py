@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import crowds
+from carelake.llm.corpus import without_documents
 from carelake.llm.lsh_forest import Forest
 from carelake.llm.texts import Lists, Texts, chunks, shingle_sets
-from carelake.operators.frames import first_per_key, unique_name
+from carelake.operators.frames import first_per_key
 from carelake.operators.graph import connected_components
 from carelake.operators.skew import Dimension, lookup
 from carelake.workspace import stored, write_step
@@ -84,16 +85,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
     """One row, with all its columns, of each class of ``near_duplicates``; and all rows without an id."""
-    dropped = Dimension.of(near_duplicates(docs, similarity, forest).where("NOT kept").select("doc_id"))
-    in_order = [f"`{name}`" for name in docs.columns]
-    kept = lookup(docs, dropped, ["doc_id"], "anti")
-    repeated = Dimension.of(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
-    if repeated.size:
-        row_hash = unique_name("hash")
-        repeats = lookup(kept, repeated, ["doc_id"], "semi").withColumn(row_hash, F.hash(F.struct("*").cast("string")))
-        once = first_per_key(repeats, ["doc_id"], [F.xxhash64("text"), row_hash]).drop(row_hash)
-        kept = lookup(kept, repeated, ["doc_id"], "anti").union(once)
-    return kept.select(*in_order)
+    return without_documents(docs, near_duplicates(docs, similarity, forest).where("NOT kept"))
 
 
 def _sketches(rows: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
