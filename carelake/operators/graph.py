@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.skew import Dimension, lookup
-from carelake.workspace import checkpoint, checkpoint_counting, stored, write_step
+from carelake.workspace import checkpoint, checkpoint_counting, write_step
 
 _EDGES_PER_TASK = 1_000_000
 

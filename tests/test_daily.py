@@ -7,7 +7,7 @@ from carelake.ingest.clinical import CLINICAL_TABLES
 from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.plans.daily import DailyRun
 from carelake.sources.csv_exports import write_export
-from carelake.sources.lake import find_tables, open_table, read_lake
+from carelake.sources.lake import LakeTable, find_tables, open_table, read_lake
 from carelake.sources.tables import read_table
 from tests.compare import rows
 from tests.examples import BUNDLES, EXPORT, patient
