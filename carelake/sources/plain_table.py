@@ -39,13 +39,15 @@ class PlainTable:
         return self._files.is_file(folder) or self._files.holds(folder, "{_SUCCESS,*.parquet,*.orc,*=*}")
 
     def read(self) -> DataFrame:
-        """The rows. The files may order their columns differently."""
-        if not self.exists():
+        """The rows. The files may have any names, and may order their columns differently."""
+        if not (self.exists() or self._files.holds(self.location, "[!_.]*")):
             raise FileNotFoundError(f"No table at {self.location}")
         return self.spark.read.load(self._current(), self._format(), self._written_schema)
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> PlainTable:
         """An ``audit`` sees the newly written rows before any reader does, and refuses them by raising."""
+        if self._files.holds(self.location, "*") and not self.exists():
+            raise ValueError(f"{self.location} holds something other than a plain table, so it is left alone")
         draft, file_format = f"{self._history}/{uuid.uuid4()}", self._format()
         rows.write.save(draft, file_format)
         if audit:

@@ -41,10 +41,10 @@ def test_a_failed_write_or_audit_leaves_the_earlier_rows(spark, tmp_path):
 
 def test_a_folder_that_another_tool_wrote_is_read_and_left_alone(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
-    pq.write_table(arrow_table("month string, n int", [("01", 1)]), tmp_path / "theirs/a.parquet")
-    pq.write_table(arrow_table("n int, month string", [(2, "02")]), tmp_path / "theirs/b.parquet")
+    pq.write_table(arrow_table("month string, n int", [("01", 1)]), tmp_path / "theirs/000_0")
+    pq.write_table(arrow_table("n int, month string", [(2, "02")]), tmp_path / "theirs/001_0")
     assert rows(read_lake(spark, f"{tmp_path}/theirs").select("month", "n")) == [("01", 1), ("02", 2)]
-    assert sorted(path.name for path in tmp_path.rglob("*")) == ["a.parquet", "b.parquet", "theirs"]
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["000_0", "001_0", "theirs"]
 
 
 def test_another_tool_reads_exactly_the_last_rows_published(spark, tmp_path, crash_before_publishing):
@@ -59,6 +59,12 @@ def test_another_tool_reads_exactly_the_last_rows_published(spark, tmp_path, cra
     assert sorted(pq.read_table(location)["id"].to_pylist()) == [0, 1]
 
 
+def test_a_folder_of_other_things_is_not_replaced(spark, tmp_path):
+    write_lake(spark.range(1), f"{tmp_path}/lake/numbers")
+    with pytest.raises(ValueError, match="left alone"):
+        write_lake(spark.range(1), f"{tmp_path}/lake")
+
+
 def test_a_writer_killed_between_its_two_moves_loses_nothing(spark, tmp_path):
     table = PlainTable(spark, f"{tmp_path}/numbers").replace(spark.range(2))
     (tmp_path / "numbers").rename(tmp_path / "_numbers.history/outgoing")
