@@ -54,9 +54,9 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, owner: str) ->
 
 
 def _candidates(texts: DataFrame, block: Sequence[str]) -> Iterator[DataFrame]:
-    """Pairs of a ``shorter`` and a ``longer`` text, from each round of cutting."""
+    """Pairs of a ``shorter`` and a ``longer`` text, after each cut."""
     on, pair = ["signature", *block], [*block, "shorter", "longer"]
-    whole = texts.withColumns({"signature": F.xxhash64(*block), "rest": F.col("text")})
+    whole = texts.withColumn("signature", F.xxhash64(*block)).selectExpr("*", "text AS rest", "int(NULL) AS grown")
     shorter, longer = (whole.withColumnRenamed("text", side) for side in ("shorter", "longer"))
     while True:
         shorter, longer = _cut(shorter, _AS_SHORTER), _cut(longer, _AS_LONGER)
@@ -74,7 +74,7 @@ def _candidates(texts: DataFrame, block: Sequence[str]) -> Iterator[DataFrame]:
 def _cut(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
     """For each layout, hash the intact parts of ``rest`` into the ``signature``, and leave the two edited segments.
 
-    The segments are those of a text ``growth`` characters shorter.
+    The segments are those of a text ``growth`` characters shorter. Later cuts keep the growth of the first.
     """
     length = "(length(rest) - growth)"
     edges = [("0", "0"), ("first", "0"), ("first + 1", "shift"), ("second", "shift"), ("second + 1", "growth")]
@@ -84,11 +84,13 @@ def _cut(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFram
     choices = ", ".join(f"struct{layout}" for layout in layouts)
     return (
         texts.selectExpr("*", f"inline(array({choices})) AS (first, second, growth, shift)")
+        .where("growth = coalesce(grown, growth)")
         .where(" AND ".join([f"{length} >= 0", *(f"{a} <= {b}" for a, b in spans)]))
         .withColumns(
             {
                 "signature": F.expr(f"xxhash64(signature, first, second, {length}, {before}, {between}, {after})"),
                 "rest": F.expr(f"concat({edited}, {also_edited})"),
+                "grown": F.col("growth"),
             }
         )
         .select(*texts.columns)
