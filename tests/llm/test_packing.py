@@ -77,6 +77,13 @@ def test_documents_are_packed_with_little_padding(spark, sample_dir, ids_of):
     assert 0.99 * 2048 < loads(pieces)[:, 0].mean() <= loads(pieces)[:, 0].max() <= 2048
 
 
+def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
+    draw = Random(3)
+    records = [(number % 90, prose(draw, draw.randint(0, 900))) for number in range(100)]
+    first, retried = (rows(pack(documents(spark, order).coalesce(1))) for order in (records, records[::-1]))
+    assert first == retried
+
+
 def test_each_limit_is_reached_and_none_exceeded(spark, ids_of):
     draw, limits = Random(2), Limits(tokens=120, segments=4, loss_tokens=60)
     records = [(n, *(prose(draw, draw.choice([0, 2, 9, longest])) for longest in (70, 40))) for n in range(300)]
