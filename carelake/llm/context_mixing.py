@@ -137,7 +137,7 @@ class Mixer:
 
     @classmethod
     def untrained(cls) -> Mixer:
-        weights = np.full((8, _GATES, len(CONTEXTS)), 1 / len(CONTEXTS), np.float32)
+        weights = np.full((8 * len(CONTEXTS), _GATES), 1 / len(CONTEXTS), np.float32)
         return cls(weights, np.zeros((256, len(_LEVEL_CHANCES)), np.int64))
 
     def after_reading(self, piece: Piece, slots: Slots, table: np.ndarray) -> Mixer:
@@ -161,7 +161,7 @@ class Mixer:
         packed = np.empty((blocks, 2 * len(CONTEXTS), _BLOCK_BYTES), np.uint32)
         for row, cells in enumerate(slots.cells(piece.data, contexts)):
             packed[:, row] = table.take(cells).reshape(blocks, _BLOCK_BYTES)
-        gate = np.where(piece.real, _GATE_OF_PLACE.take(places, mode="clip"), _GATES).reshape(blocks, 1, 1, -1)
+        gate = np.where(piece.real, _GATE_OF_PLACE.take(places, mode="clip"), _GATES).reshape(blocks, 1, -1)
         map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
 
         longest_first = np.argsort(-np.diff(bounds), kind="stable")
@@ -173,10 +173,12 @@ class Mixer:
             by_bit = packed[now].view(np.int8).reshape(len(now), 2, -1, 4).transpose(0, 1, 3, 2)
             inputs = by_bit.astype(np.float32, order="C").reshape(len(now), 8, len(CONTEXTS), _BLOCK_BYTES)
             chosen = (gate[now] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-            mixed = ((weights[: len(now)] * (_INPUT_UNIT / _LEVEL_UNIT)) @ inputs * chosen).sum(axis=2)
+            in_force = (weights[: len(now)] * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen
+            mixed = np.einsum("sbcp,sbcp->sbp", in_force.reshape(inputs.shape), inputs)
             levels = np.clip(mixed + (_TOP_LEVEL + 0.5), 0, 2 * _TOP_LEVEL).astype(np.uint16)
             map_cells[now] = levels + map_rows[now]
-            gradient = (_LEVEL_ERRORS.take(levels)[:, :, None] * chosen) @ inputs.swapaxes(2, 3)
+            inputs *= _LEVEL_ERRORS.take(levels)[:, :, None]
+            gradient = inputs.reshape(in_force.shape) @ chosen.swapaxes(1, 2)
             correction = gradient * (_INPUT_UNIT * _LEARNING_RATE)
             weights[: len(now)] += np.clip(correction, -_LARGEST_CORRECTION, _LARGEST_CORRECTION)
         return map_cells, weights

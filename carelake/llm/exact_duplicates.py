@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName
-from carelake.llm.corpus import or_empty
+from carelake.llm.corpus import or_empty, without_documents
+from carelake.operators.frames import unique_name
 from carelake.operators.skew import Dimension, lookup
 from carelake.workspace import write_step
 
@@ -24,15 +25,20 @@ def exact_duplicates(
     their verdict because they share their id. Other columns are ignored, and no rows give no rows.
     """
     rank = F.struct(F.lit(0) if preference is None else preference, F.isnull("doc_id"), "doc_id")
-    rows = (
-        docs.select(F.struct("doc_id").alias("id"), rank.alias("rank"), or_empty(content).alias("content"))
-        .withColumn("digest", F.unhex(F.sha2("content", 256)))
-        .withColumn("hash", F.substring("digest", 1, hash_bytes))
-    )
-    index, size = write_step(rows.select("id", "digest", "hash"), F.count("*"))
+    row_id = unique_name("id")
+    docs = docs.withColumn(row_id, F.xxhash64("doc_id"))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(row_id, "doc_id", rank.alias("rank"), or_empty(content).alias("content"))
+            .withColumn("digest", F.unhex(F.sha2("content", 256)))
+            .withColumn("hash", F.substring("digest", 1, hash_bytes))
+        )
+
+    index, size = write_step(hashed(docs).drop("rank", "content"), F.count("*"))
     shared_hashes = Dimension.of(index.groupBy("hash").count().where("count > 1"))
-    suspect_ids = Dimension.of(lookup(index, shared_hashes, ["hash"], "semi", size=size).select("id").distinct())
-    suspects = lookup(rows, suspect_ids, ["id"], "semi", like=index, size=size)
+    suspect_ids = Dimension.of(lookup(index, shared_hashes, ["hash"], "semi", size=size).select(row_id).distinct())
+    suspects = hashed(lookup(docs, suspect_ids, [row_id], "inner", like=index, size=size))
 
     groups = suspects.groupBy("hash", "content").agg(
         F.min("rank")["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
@@ -48,11 +54,17 @@ def exact_duplicates(
     if collisions.isEmpty():
         return verdicts
     colliding = lookup(suspects, Dimension.of(collisions), ["hash"], "semi")
-    return verdicts.union(_verdicts(lookup(colliding, groups.join(collisions, "hash", "semi"), ["hash", "content"])))
+    return verdicts.union(_verdicts(lookup(colliding, groups.join(collisions, "hash"), ["hash", "content"])))
+
+
+def drop_exact_duplicates(docs: DataFrame, content: ColumnOrName = "text") -> DataFrame:
+    """One row, with all its columns, of each id that ``exact_duplicates`` keeps; and all rows without an id."""
+    verdicts = exact_duplicates(docs, content).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return without_documents(docs, verdicts.where("NOT kept"))
 
 
 def _verdicts(grouped: DataFrame) -> DataFrame:
     """A row that has no group is alone."""
-    return grouped.withColumn("keep_id", F.expr("if(group_size IS NULL, id.doc_id, keep_id)")).selectExpr(
-        "id.doc_id", "keep_id", "coalesce(group_size, 1) AS group_size", "id.doc_id <=> keep_id AS kept", "digest"
+    return grouped.withColumn("keep_id", F.expr("if(group_size IS NULL, doc_id, keep_id)")).selectExpr(
+        "doc_id", "keep_id", "coalesce(group_size, 1) AS group_size", "doc_id <=> keep_id AS kept", "digest"
     )

@@ -54,10 +54,10 @@ class LanguageModel:
         tables = _prediction_tables(docs, slots)
         draw = F.xxhash64("text") / 2.0**64 + 0.5
         sample = docs.select("text").where(draw * vocabulary.total <= warm_up_tokens).distinct()
-        as_if_new = _broadcast(tables, "as_if_new", slots)
+        as_if_new = _broadcast(tables, "as_if_new")
         mixer = _warm_up(sample, slots, as_if_new)
         as_if_new.destroy()
-        return cls(vocabulary, slots, _broadcast(tables, "predictions", slots), mixer)
+        return cls(vocabulary, slots, _broadcast(tables, "predictions"), mixer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of ``docs`` (``doc_id``, ``text``), whatever its id; other columns are ignored.
@@ -66,14 +66,15 @@ class LanguageModel:
         as a code length. ``base_score`` is that of the unigram model, which knows ``n_known`` of the ``n_tokens``.
         A null or empty text is the end alone. A text's scores do not depend on the rows beside it.
         """
-        common, slots, table, mixer = self.vocabulary.common, self.slots, self.table, self.mixer
+        common, slots, stretches, mixer = self.vocabulary.common, self.slots, self.table, self.mixer
 
         def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = _expanded(stretches, slots)
             for chunk in chunks(batches):
                 texts = Texts.of(chunk["text"]).lowered()
                 bits, sizes = np.zeros((2, len(chunk)))
                 for piece in pieces(texts):
-                    np.add.at(bits, piece.text_numbers, mixer.bits(piece, slots, table.value))
+                    np.add.at(bits, piece.text_numbers, mixer.bits(piece, slots, table))
                     np.add.at(sizes, piece.text_numbers, piece.lengths)
                 scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
                 yield pa.record_batch({"doc_id": chunk["doc_id"], **scores, **common.tally(texts)})
@@ -92,7 +93,7 @@ def _prediction_tables(docs: DataFrame, slots: Slots) -> DataFrame:
     def stretches(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for number, stretch in enumerate(counts.reshape(-1, _CELLS_PER_ROW)):
             if stretch.any():
-                yield pa.record_batch({"stretch": [number], "counts": [zstandard.compress(stretch.tobytes(), 1)]})
+                yield pa.record_batch({"stretch": [number], "counts": [_compressed(stretch)]})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, counted = np.zeros(slots.size, np.uint32), 0
@@ -111,7 +112,7 @@ def _prediction_tables(docs: DataFrame, slots: Slots) -> DataFrame:
             for part in parts:
                 counts += np.frombuffer(zstandard.decompress(part["counts"]), np.uint32)
             tables = {"predictions": predictions(counts), "as_if_new": predictions(counts, leave_one_out=True)}
-            yield pa.record_batch({"stretch": [number], **{name: [table.tobytes()] for name, table in tables.items()}})
+            yield pa.record_batch({"stretch": [number]} | {name: [_compressed(odds)] for name, odds in tables.items()})
 
     return stored(
         docs.select("text")
@@ -122,22 +123,31 @@ def _prediction_tables(docs: DataFrame, slots: Slots) -> DataFrame:
     )
 
 
-def _broadcast(tables: DataFrame, column: str, slots: Slots) -> Broadcast:
-    """One of the tables for all tasks. ``slots`` fixes its size."""
+def _broadcast(tables: DataFrame, column: str) -> Broadcast:
+    """The compressed stretches of one of the tables, for all tasks. The number of slots bounds their size."""
+    stretches = {number: bytes(odds) for number, odds in tables.select("stretch", column).collect()}
+    return tables.sparkSession.sparkContext.broadcast(stretches)
+
+
+def _compressed(cells: np.ndarray) -> bytes:
+    return zstandard.compress(cells.tobytes(), 1)
+
+
+def _expanded(stretches: Broadcast, slots: Slots) -> np.ndarray:
     table = np.zeros(slots.size, np.uint32)
-    for number, odds in tables.select("stretch", column).toLocalIterator():
-        table.reshape(-1, _CELLS_PER_ROW)[number] = np.frombuffer(odds, np.uint32)
-    return tables.sparkSession.sparkContext.broadcast(table)
+    for number, odds in stretches.value.items():
+        table.reshape(-1, _CELLS_PER_ROW)[number] = np.frombuffer(zstandard.decompress(odds), np.uint32)
+    return table
 
 
-def _warm_up(sample: DataFrame, slots: Slots, table: Broadcast) -> Mixer:
+def _warm_up(sample: DataFrame, slots: Slots, stretches: Broadcast) -> Mixer:
     """Several mixers each read a share of the sample. Their weights are averaged and their outcomes added."""
     untrained = Mixer.untrained()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = untrained
+        mixer, table = untrained, _expanded(stretches, slots)
         for piece in _pieces(batches):
-            mixer = mixer.after_reading(piece, slots, table.value)
+            mixer = mixer.after_reading(piece, slots, table)
         if mixer is not untrained:
             yield pa.record_batch({"weights": [mixer.weights.ravel()], "outcomes": [mixer.outcomes.ravel()]})
 

@@ -78,7 +78,7 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(visit)
         .agg(F.max_by("rule", F.struct("labels", "segments")).alias("rule"))
     )
-    judged = lookup(captures, Dimension.of(rules), [visit]).drop(visit)
+    judged = lookup(captures, Dimension.large(rules), [visit]).drop(visit)
     return judged.withColumn("blocked", F.expr("rule.action <=> 'block'"))
 
 

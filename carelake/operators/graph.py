@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.skew import Dimension, lookup
-from carelake.workspace import checkpoint, checkpoint_counting, write_step
+from carelake.workspace import checkpoint_counting, write_step
 
+_STEPS_PER_HASH = 2
 _EDGES_PER_TASK = 1_000_000
 
 
@@ -18,31 +19,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): each node merges into whichever of itself and its neighbours has the lowest hash.
-    The graph shrinks by a constant factor per step, even along chains, and no neighbour list is built.
+    With each new hash the graph shrinks by a constant factor, even along chains, and no neighbour list is built.
+    A hash serves two steps in a row, in which its lowest node draws in a whole star.
     """
     edges, size = write_step(_simple(edges), F.count("*"))
-    merges: list[tuple[DataFrame, int]] = []
+    merges: list[Dimension] = []
     while size:
-        seed = F.lit(len(merges))
+        seed = F.lit(len(merges) // _STEPS_PER_HASH)
         lower = F.least(*(F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
-        merged = checkpoint(
+        merged = Dimension.of(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
             .groupBy("node")
             .agg(F.min("lower")["node"].alias("component"))
         )
-        merges.append((merged, 2 * size))
+        merges.append(merged)
         relabelled = edges
         for end in "ab":
-            relabelled = lookup(relabelled, merged.toDF(end, f"new_{end}"), [end], "inner", like=edges, size=size)
+            renamed = merged.pick(f"node AS {end}", f"component AS new_{end}")
+            relabelled = lookup(relabelled, renamed, [end], "inner", like=edges, size=size)
         edges, size = write_step(_simple(relabelled.selectExpr("new_a AS a", "new_b AS b")), F.count("*"))
 
     if not merges:
         return edges.toDF("node", "component")
-    labels, _ = merges.pop()
-    for merged, size in reversed(merges):
-        onward = lookup(merged, labels.toDF("component", "final"), ["component"], size=size)
-        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
-    return checkpoint(labels)
+    labels = merges.pop()
+    for merged in reversed(merges):
+        onward = labels.pick("node AS component", "component AS final")
+        joined = lookup(merged.rows, onward, ["component"], size=merged.size)
+        labels = Dimension.of(joined.select("node", F.coalesce("final", "component").alias("component")))
+    return labels.rows
 
 
 def _simple(edges: DataFrame) -> DataFrame:

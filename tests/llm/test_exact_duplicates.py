@@ -2,7 +2,7 @@
 
 import pytest
 
-from carelake.llm.exact_duplicates import exact_duplicates
+from carelake.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tests.compare import rows
 from tests.llm.corpora import documents
 
@@ -27,3 +27,8 @@ def test_nulls_and_repeated_rows(spark):
         *[(3, 3, 2, True)] * 2,
         (7, 7, 2, True),
     ]
+
+
+def test_one_row_of_each_text_stays_with_its_columns(spark):
+    kept = drop_exact_duplicates(documents(spark, [(2, "a"), (1, "a"), (1, "a"), (3, None), (None, "a")]))
+    assert rows(kept.select("doc_id", "kept")) == [(None, "theirs"), (1, "theirs"), (3, "theirs")]
