@@ -23,6 +23,7 @@ _SPACE, _END = 0x20, 0x0A
 # Weights are corrected after each block, and start afresh with each segment of a long text.
 _BLOCK_BYTES, _SEGMENT_BYTES, _PIECE_BYTES = 256, 16_000, 1 << 18
 _HISTORY_BYTES = 4
+_STREAMS_PER_STEP = 16
 # The gate tells apart the eight bits of a byte, and bytes 0, 1 to 2 and 3 onwards of a word.
 _GATE_OF_PLACE = np.array([0, 1, 1, 2], np.uint8)
 _GATES = 3
@@ -34,9 +35,15 @@ _LEVEL_CHANCES = 1 / (1 + np.exp(-_LEVEL_UNIT * np.arange(-_TOP_LEVEL, _TOP_LEVE
 _LEVEL_ERRORS = (1 - _LEVEL_CHANCES).astype(np.float32)
 _MAP_PRIOR = 100
 _BYTE_AT_PLACE = np.random.default_rng(0).integers(2**32, size=32 * 256, dtype=np.uint32)
+_BYTE_AT_PLACE[_END::256] = 0
 _ODD = np.uint32(0x9E3779B1)
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places that are known to be in range, which spares the check."""
+    return table.take(places, mode="clip")
+
+
 @dataclass(frozen=True)
 class Piece:
     """Segments of texts, each padded to whole blocks with enough end marks to clear every context."""
@@ -53,12 +60,13 @@ class Piece:
         history = np.ndarray(len(self.data), "<u4", padded, strides=(1,)).copy()
         stops = np.flatnonzero((self.data == _SPACE) | (self.data == _END)) + 1
         lengths = np.diff(stops, prepend=0)
-        places = ranges(0, lengths)
-        values = _BYTE_AT_PLACE.take((places & 31) << 8 | self.data) * (self.data != _END)
-        running = np.concatenate([np.zeros(1, np.uint32), np.cumsum(values, dtype=np.uint32)])
-        at_start = running[stops - lengths]
-        word = running[:-1] - np.repeat(at_start, lengths)
-        word_before = np.repeat(np.diff(at_start, prepend=np.uint32(0)) * _ODD, lengths)
+        starts, words = (stops - lengths).astype(np.int32), np.repeat(np.arange(len(stops)), lengths)
+        places = np.arange(len(words), dtype=np.int32) - _at(starts, words)
+        values = _at(_BYTE_AT_PLACE, (places & 31) << 8 | self.data)
+        running = np.cumsum(values, dtype=np.uint32) - values
+        at_start = _at(running, starts)
+        word = running - _at(at_start, words)
+        word_before = _at(np.diff(at_start, prepend=np.uint32(0)) * _ODD, words)
         return [history >> 16, history, word, word + word_before], places
 
 
@@ -98,18 +106,24 @@ class Slots:
     def size(self) -> int:
         return self._bounds[-1]
 
-    def cells(self, data: np.ndarray, contexts: list[np.ndarray]) -> Iterator[np.ndarray]:
-        """Each byte's cell for its upper half in every context, and then for its lower half."""
+    def cells(self, data: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each context and each half of a byte: where the context's slots begin, and the cells from there."""
         upper, lower = (data >> 4).astype(np.uint32), (data & 15).astype(np.uint32)
-        mixed = [(hashed ^ (hashed >> 15)) * _ODD for hashed in (context * _ODD for context in contexts)]
-        for known, half in ((np.uint32(0), upper), ((upper + 1) * _ODD, lower)):
-            for hashed, first, useful in zip(mixed, self._bounds, _USEFUL_SLOT_BITS):
-                yield ((hashed + known) >> (32 - min(self.bits, useful)) << 4 | half) + np.uint32(first)
+        known_upper = (upper + 1) * _ODD
+        for context, first, useful in zip(contexts, self._bounds, _USEFUL_SLOT_BITS):
+            hashed = context * _ODD
+            hashed ^= hashed >> 15
+            hashed *= _ODD
+            for cells, half in ((hashed, upper), (hashed + known_upper, lower)):
+                cells >>= 32 - min(self.bits, useful)
+                cells <<= 4
+                cells |= half
+                yield first, cells
 
     def count(self, piece: Piece, counts: np.ndarray) -> None:
         contexts = [context[piece.real] for context in piece.contexts()[0]]
-        for cells in self.cells(piece.data[piece.real], contexts):
-            np.add.at(counts, cells.astype(np.intp), counts.dtype.type(1))
+        for first, cells in self.cells(piece.data[piece.real], contexts):
+            np.add.at(counts[first:], cells, counts.dtype.type(1))
 
 
 def predictions(counts: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
@@ -151,34 +165,45 @@ class Mixer:
         """The code length of each segment. Each has its own copy of the weights, so none affects another."""
         cells, _ = self._read(piece, slots, table, piece.block_bounds)
         refined = (self.outcomes + _MAP_PRIOR * _LEVEL_CHANCES) / (self.outcomes + self.outcomes[:, ::-1] + _MAP_PRIOR)
-        per_byte = (-np.log2(refined)).astype(np.float32).take(cells).sum(axis=1).ravel() * piece.real
+        costs = -np.log2(refined).astype(np.float32)
+        per_byte = sum(_at(costs, cells[:, bit]) for bit in range(8)).ravel() * piece.real
         return np.add.reduceat(per_byte, piece.block_bounds[:-1] * _BLOCK_BYTES, dtype=np.float64)
 
     def _read(self, piece: Piece, slots: Slots, table: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read streams of blocks side by side. Gives each bit's cell of the map, and the final weights."""
         contexts, places = piece.contexts()
         blocks = len(piece.data) // _BLOCK_BYTES
-        packed = np.empty((blocks, 2 * len(CONTEXTS), _BLOCK_BYTES), np.uint32)
-        for row, cells in enumerate(slots.cells(piece.data, contexts)):
-            packed[:, row] = table.take(cells).reshape(blocks, _BLOCK_BYTES)
+        packed = np.empty((blocks, 2, len(CONTEXTS), _BLOCK_BYTES), np.uint32)
+        for row, (first, cells) in enumerate(slots.cells(piece.data, contexts)):
+            packed[:, row % 2, row // 2] = _at(table[first:], cells).reshape(blocks, _BLOCK_BYTES)
         gate = np.where(piece.real, _GATE_OF_PLACE.take(places, mode="clip"), _GATES).reshape(blocks, 1, -1)
+        open_gates = gate == np.arange(_GATES, dtype=np.uint8)[:, None]
         map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
 
         longest_first = np.argsort(-np.diff(bounds), kind="stable")
         firsts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
         weights = np.repeat(self.weights[None], len(firsts), axis=0)
         map_cells = np.empty((blocks, 8, _BLOCK_BYTES), np.uint16)
-        for step in range(lengths[0]):
-            now = firsts[lengths > step] + step
+        for streams, now in _steps(firsts, lengths):
             by_bit = packed[now].view(np.int8).reshape(len(now), 2, -1, 4).transpose(0, 1, 3, 2)
             inputs = by_bit.astype(np.float32, order="C").reshape(len(now), 8, len(CONTEXTS), _BLOCK_BYTES)
-            chosen = (gate[now] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-            in_force = (weights[: len(now)] * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen
+            chosen = open_gates[now].astype(np.float32)
+            in_force = (weights[streams] * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen
             mixed = np.einsum("sbcp,sbcp->sbp", in_force.reshape(inputs.shape), inputs)
-            levels = np.clip(mixed + (_TOP_LEVEL + 0.5), 0, 2 * _TOP_LEVEL).astype(np.uint16)
+            mixed += _TOP_LEVEL + 0.5
+            levels = mixed.clip(0, 2 * _TOP_LEVEL, out=mixed).astype(np.uint16)
             map_cells[now] = levels + map_rows[now]
-            inputs *= _LEVEL_ERRORS.take(levels)[:, :, None]
+            inputs *= _at(_LEVEL_ERRORS, levels)[:, :, None]
             gradient = inputs.reshape(in_force.shape) @ chosen.swapaxes(1, 2)
             correction = gradient * (_INPUT_UNIT * _LEARNING_RATE)
-            weights[: len(now)] += np.clip(correction, -_LARGEST_CORRECTION, _LARGEST_CORRECTION)
+            weights[streams] += correction.clip(-_LARGEST_CORRECTION, _LARGEST_CORRECTION)
         return map_cells, weights
+
+
+def _steps(firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some streams, which are given longest first, and the next block of each: few enough to stay in a core's cache."""
+    for step in range(lengths[0]):
+        unfinished = np.count_nonzero(lengths > step)
+        for start in range(0, unfinished, _STREAMS_PER_STEP):
+            streams = slice(start, min(start + _STREAMS_PER_STEP, unfinished))
+            yield streams, firsts[streams] + step

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ SCHEMAS = {
 SPACES = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 _SMALLEST_TASK_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +40,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(tasks, "doc_id") if 1 < tasks <= spark.sparkContext.defaultParallelism else docs
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python a few megabytes at a time, for the actions inside the block. No result depends on it."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 

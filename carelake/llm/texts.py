@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROW_OVERHEAD_BYTES = 128
+_REUSED_BYTES = 30 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -20,6 +21,8 @@ def chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, columns: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in ``columns``, to bound the working memory."""
+    # Once a large block was freed, the C allocator reuses each chunk's arrays instead of asking the system anew.
+    np.empty(_REUSED_BYTES, np.uint8)
     for batch in batches:
         lengths = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
         for rows in even_slices(lengths + _ROW_OVERHEAD_BYTES, size):

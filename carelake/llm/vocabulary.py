@@ -25,6 +25,7 @@ SMOOTHING = 0.1
 TALLY_COLUMNS = "n_tokens bigint, n_known bigint, gain double, rare array<bigint>"
 _END_TOKEN = 0
 _CHUNKS_COUNTED_TOGETHER = 16
+_BUCKET_BITS = 13
 
 
 def tokens_of(texts: Texts) -> Lists:
@@ -33,6 +34,13 @@ def tokens_of(texts: Texts) -> Lists:
     return Lists(hashes, words.bounds + np.arange(len(words.bounds)))
 
 
+def _bucketed(tokens: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Ascending tokens and their counts as one row per range of hashes, which is cheaper to shuffle than one each."""
+    buckets, firsts = np.unique(tokens >> (64 - _BUCKET_BITS), return_index=True)
+    lists = (Lists(values, np.append(firsts, len(tokens))).to_arrow() for values in (tokens, counts))
+    return pa.record_batch([buckets, *lists], ["bucket", "token", "count"])
+
+
 @dataclass(frozen=True)
 class CommonTokens:
     """The commonest tokens, with how much likelier than an unknown one each is, as a power of ten."""
@@ -70,10 +78,17 @@ class Vocabulary:
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = (tokens_of(Texts.of(chunk["text"]).lowered()).values for chunk in chunks(batches))
             for several in batched(hashes, _CHUNKS_COUNTED_TOGETHER):
-                yield pa.record_batch(list(np.unique(np.concatenate(several), return_counts=True)), ["token", "count"])
-
-        partial = docs.select("text").mapInArrow(count, "token bigint, count bigint")
-        summed = partial.groupBy("token").agg(F.sum("count").alias("count"))
+                yield _bucketed(*np.unique(np.concatenate(several), return_counts=True))
+
+        summed = (
+            docs.select("text")
+            .mapInArrow(count, "bucket bigint, token array<bigint>, count array<bigint>")
+            .repartition("bucket")
+            .select("bucket", F.inline(F.arrays_zip("token", "count")))
+            .groupBy("bucket", "token")
+            .agg(F.sum("count").alias("count"))
+            .drop("bucket")
+        )
         counts, total, distinct = write_step(summed, F.coalesce(F.sum("count"), F.lit(0)), F.count("*"))
 
         common_from, held = 1, distinct
