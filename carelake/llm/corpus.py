@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +38,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(tasks, "doc_id") if 1 < tasks <= spark.sparkContext.defaultParallelism else docs
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand texts to Python a few megabytes at a time, for the actions inside the block. No result depends on it."""
-    before = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES_SETTING, before)
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on the session hands rows to Python a few megabytes at a time, unless its owner chose a size.
+
+    By default a batch of texts has 64 MB, of which the JVM and each Python worker keep copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def or_empty(text: ColumnOrName = "text") -> Column:

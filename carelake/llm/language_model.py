@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.context_mixing import Mixer, Piece, Slots, pieces, predictions
-from carelake.llm.corpus import small_batches
+from carelake.llm.corpus import use_small_batches
 from carelake.llm.texts import Texts, chunks
 from carelake.llm.vocabulary import TALLY_COLUMNS, Vocabulary
 from carelake.workspace import stored
@@ -50,10 +50,10 @@ class LanguageModel:
         text that it scores, but starts from what it learned on a sample of whole texts with about ``warm_up_tokens``.
         With no rows to learn from, every byte costs eight bits.
         """
-        with small_batches(docs.sparkSession):
-            vocabulary = Vocabulary.of(docs, max_common_tokens)
-            slots = Slots(max(min(vocabulary.total.bit_length() + 2, max_slot_bits), _FEWEST_SLOT_BITS))
-            tables = _prediction_tables(docs, slots)
+        use_small_batches(docs.sparkSession)
+        vocabulary = Vocabulary.of(docs, max_common_tokens)
+        slots = Slots(max(min(vocabulary.total.bit_length() + 2, max_slot_bits), _FEWEST_SLOT_BITS))
+        tables = _prediction_tables(docs, slots)
         draw = F.xxhash64("text") / 2.0**64 + 0.5
         sample = docs.select("text").where(draw * vocabulary.total <= warm_up_tokens).distinct()
         as_if_new = _broadcast(tables, "as_if_new")
@@ -82,9 +82,7 @@ class LanguageModel:
                 yield pa.record_batch({"doc_id": chunk["doc_id"], **scores, **common.tally(texts)})
 
         schema = f"doc_id bigint, score double, bits_per_byte double, {TALLY_COLUMNS}"
-        tallies = docs.selectExpr("bigint(doc_id)", "text").mapInArrow(score_partition, schema)
-        with small_batches(docs.sparkSession):
-            return self.vocabulary.finish(tallies)
+        return self.vocabulary.finish(docs.selectExpr("bigint(doc_id)", "text").mapInArrow(score_partition, schema))
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import crowds
-from carelake.llm.corpus import without_documents
+from carelake.llm.corpus import use_small_batches, without_documents
 from carelake.llm.lsh_forest import Forest
 from carelake.llm.texts import Lists, Texts, chunks, shingle_sets
 from carelake.operators.frames import first_per_key
@@ -56,6 +56,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fore
     A text that is null or has no words is linked with nothing. Rows that share an id are one document, whose text
     is the one with the lowest hash. Rows without an id take no part. Other columns are ignored; no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )

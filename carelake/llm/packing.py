@@ -1,7 +1,7 @@
 """Packing examples into training sequences under simultaneous limits on tokens, segments and loss-bearing tokens.
 
 This is vector bin packing by the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, 2011). Each task
-tokenizes and packs its own rows, a pool of a few thousand at a time, so nothing is shuffled.
+tokenizes and packs its own rows, a pool of a few megabytes at a time, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName
-from carelake.llm.corpus import or_empty
+from carelake.llm.corpus import or_empty, use_small_batches
 from carelake.llm.texts import Lists, binary_column, bounds_of, bytes_of, chunks
 from carelake.llm.tokens import Encoder, read_vocabulary
 from carelake.operators.ordered import OrderedGroups, nearest
@@ -55,6 +55,7 @@ def pack(
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1")
+    use_small_batches(examples.sparkSession)
     vocabulary = read_vocabulary(tokenizer_file)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import ColumnOrName
 from carelake.llm.additive_model import AdditiveModel
-from carelake.llm.corpus import labelled_sample
+from carelake.llm.corpus import labelled_sample, use_small_batches
 from carelake.llm.texts import Lists, Texts, chunks, in_chunks, shingle_sets
 
 _BYTE_CLASSES = {
@@ -66,6 +66,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50
         for chunk in chunks(batches):
             yield chunk.select(["doc_id", "label"]).append_column("features", pa.array(list(_features(chunk["text"]))))
 
+    use_small_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, max_examples)
     measured = sample.mapInArrow(measure, "doc_id bigint, label int, features array<double>")
     examples = measured.toArrow().sort_by("doc_id")

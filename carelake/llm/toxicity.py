@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import ColumnOrName
 from carelake.llm.additive_model import sigmoid
 from carelake.llm.chain_crf import FEATURE_SLOTS, ChainCrf, Chains
-from carelake.llm.corpus import labelled_sample, or_empty
+from carelake.llm.corpus import labelled_sample, or_empty, use_small_batches
 from carelake.llm.texts import ODD_MULTIPLIER, Lists, Texts, chunks, in_chunks, shingle_sets, true_runs
 from carelake.operators.frames import constant_rows
 from carelake.workspace import stored
@@ -166,6 +166,7 @@ def _evidence(chances: Lists) -> np.ndarray:
 
 def _training_batches(sample: DataFrame, max_bytes: int) -> list[pa.RecordBatch]:
     """As many rows of a sample of bounded count as fit in ``max_bytes``, in an order that depends on their content."""
+    use_small_batches(sample.sparkSession)
     sample = stored(sample.withColumn("draw", F.xxhash64(F.lit("order"), *sample.columns)))
     chosen = []
     for draw, size in sorted(sample.groupBy("draw").agg(F.sum(F.octet_length(or_empty()))).collect()):
