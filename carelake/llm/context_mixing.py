@@ -1,24 +1,23 @@
 """Predicting text bit by bit with logistic context mixing (Mahoney, 2005), on many texts at once.
 
-Each predictor hashes a context to a slot of counts, and gives the log-odds of the next bit from them. A mixer adds
+Each predictor gives the log-odds of the next bit from the counts of the bytes that followed its context. A mixer adds
 these up with weights that a gate selects, and corrects the weights online as it reads. A probability map then
 refines the mixer's estimate by how such estimates have turned out.
 
-A slot counts the 16 values of half a byte, which settles the odds of its four bits. All log-odds are those of the
-bit that actually came, so one table lookup serves four predictions.
+A cell is a context's 56-bit hash with a byte below it, so a context's cells lie together once they are sorted. All
+log-odds are those of the bit that actually came, so looking up one cell serves eight predictions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from carelake.llm.texts import Texts, bounds_of, even_slices, is_space, ranges
+from carelake.llm.texts import Texts, bounds_of, even_slices, is_space, ranges, scramble
 
 CONTEXTS = ("two bytes", "four bytes", "word so far", "word before and word so far")
-_USEFUL_SLOT_BITS = (16, 32, 32, 32)
 _SPACE, _END = 0x20, 0x0A
 # Weights are corrected after each block, and start afresh with each segment of a long text.
 _BLOCK_BYTES, _SEGMENT_BYTES, _PIECE_BYTES = 256, 16_000, 1 << 18
@@ -34,9 +33,12 @@ _LEVEL_UNIT, _TOP_LEVEL = 1 / 8, 96
 _LEVEL_CHANCES = 1 / (1 + np.exp(-_LEVEL_UNIT * np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1)))
 _LEVEL_ERRORS = (1 - _LEVEL_CHANCES).astype(np.float32)
 _MAP_PRIOR = 100
-_BYTE_AT_PLACE = np.random.default_rng(0).integers(2**32, size=32 * 256, dtype=np.uint32)
-_BYTE_AT_PLACE[_END::256] = 0
-_ODD = np.uint32(0x9E3779B1)
+_BYTE = np.uint64(0xFF)
+_EACH_BYTE = np.uint64(0x0101010101010101)
+_CONTEXT_SEEDS = scramble(np.arange(1, len(CONTEXTS) + 1, dtype=np.uint64))
+
+# Gives, for each cell, the log-odds of its eight bits as signed bytes within one 64-bit number.
+Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -62,13 +64,18 @@ class Piece:
         lengths = np.diff(stops, prepend=0)
         starts, words = (stops - lengths).astype(np.int32), np.repeat(np.arange(len(stops)), lengths)
         places = np.arange(len(words), dtype=np.int32) - _at(starts, words)
-        values = _at(_BYTE_AT_PLACE, (places & 31) << 8 | self.data)
-        running = np.cumsum(values, dtype=np.uint32) - values
+        values = scramble((places + 1).astype(np.uint64) << 8 | self.data) * (self.data != _END)
+        running = np.cumsum(values, dtype=np.uint64) - values
         at_start = _at(running, starts)
         word = running - _at(at_start, words)
-        word_before = _at(np.diff(at_start, prepend=np.uint32(0)) * _ODD, words)
+        word_before = _at(scramble(np.diff(at_start, prepend=np.uint64(0))), words)
         return [history >> 16, history, word, word + word_before], places
 
+    def cells(self, contexts: list[np.ndarray] | None = None) -> np.ndarray:
+        """The cells of the real bytes, for one of ``CONTEXTS`` after the other. Pass the ``contexts`` if known."""
+        data, seeded = self.data[self.real], zip(contexts or self.contexts()[0], _CONTEXT_SEEDS, strict=True)
+        return np.concatenate([scramble(context[self.real] + seed) & ~_BYTE | data for context, seed in seeded])
+
 
 def pieces(texts: Texts) -> Iterator[Piece]:
     """What is predicted of lower-cased texts: their words with one space between them, then an end mark."""
@@ -93,50 +100,64 @@ def pieces(texts: Texts) -> Iterator[Piece]:
 
 
 @dataclass(frozen=True)
-class Slots:
-    """The layout of the table of counts: up to ``2 ** bits`` slots of 16 cells for each context."""
-
-    bits: int
-
-    @property
-    def _bounds(self) -> list[int]:
-        return bounds_of([16 << min(self.bits, useful) for useful in _USEFUL_SLOT_BITS]).tolist()
-
-    @property
-    def size(self) -> int:
-        return self._bounds[-1]
-
-    def cells(self, data: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-        """For each context and each half of a byte: where the context's slots begin, and the cells from there."""
-        upper, lower = (data >> 4).astype(np.uint32), (data & 15).astype(np.uint32)
-        known_upper = (upper + 1) * _ODD
-        for context, first, useful in zip(contexts, self._bounds, _USEFUL_SLOT_BITS):
-            hashed = context * _ODD
-            hashed ^= hashed >> 15
-            hashed *= _ODD
-            for cells, half in ((hashed, upper), (hashed + known_upper, lower)):
-                cells >>= 32 - min(self.bits, useful)
-                cells <<= 4
-                cells |= half
-                yield first, cells
-
-    def count(self, piece: Piece, counts: np.ndarray) -> None:
-        contexts = [context[piece.real] for context in piece.contexts()[0]]
-        for first, cells in self.cells(piece.data[piece.real], contexts):
-            np.add.at(counts[first:], cells, counts.dtype.type(1))
-
-
-def predictions(counts: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
-    """For each cell, the log-odds of its four bits as signed bytes within one 32-bit number.
-
-    With ``leave_one_out`` they are as if the bits had been seen once less, which is how new text will find them.
-    """
-    odds = np.empty((len(counts), 4), np.int8)
-    for bit, values in enumerate((8, 4, 2, 1)):
-        seen = counts.reshape(-1, 2, values).sum(axis=2, dtype=np.float64)
-        ratio = (np.maximum(seen - leave_one_out, 0) + _COUNT_PRIOR) / (seen[:, ::-1] + _COUNT_PRIOR)
-        odds[:, bit] = np.clip(np.rint(np.log(ratio) / _INPUT_UNIT), -127, 127).repeat(values)
-    return odds.view(np.uint32).ravel()
+class Counts:
+    """Distinct ``cells``, ascending, and how many ``times`` each was seen."""
+
+    cells: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray) -> Counts:
+        return cls(*np.unique(cells, return_counts=True))
+
+    @classmethod
+    def sum(cls, parts: Sequence[Counts]) -> Counts:
+        """The parts added up. Their own cells may repeat, and come in any order."""
+        cells = np.concatenate([np.empty(0, np.uint64), *(part.cells for part in parts)])
+        times = np.concatenate([np.empty(0, np.int64), *(part.times for part in parts)])
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        firsts = np.flatnonzero(np.diff(cells, prepend=~cells[:1]))
+        return cls(cells[firsts], np.add.reduceat(times[order], firsts))
+
+    def context_starts(self, cells: np.ndarray) -> np.ndarray:
+        """Where the context of each of ``cells`` begins, or would begin."""
+        return np.searchsorted(self.cells, cells & ~_BYTE)
+
+    def predictor(self, leave_one_out: bool = False) -> Predictor:
+        """Predicts from contexts that are here with all their cells. Any other context gives even odds.
+
+        With ``leave_one_out`` the odds are as if the bits had been seen once less, which is how new text finds them.
+        """
+        if not len(self.cells):
+            return np.zeros_like
+        before = bounds_of(self.times)
+
+        def log_odds(seen: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+            ratio = (np.maximum(seen - leave_one_out, 0) + _COUNT_PRIOR) / (other + _COUNT_PRIOR)
+            return np.clip(np.rint(np.log(ratio) / _INPUT_UNIT), -127, 127).astype(np.int8)
+
+        def bit_by_bit(cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
+            odds = np.empty((len(cells), 8), np.int8)
+            low, high = before[starts], before[np.searchsorted(self.cells, cells | _BYTE, "right")]
+            for bit, shift in enumerate(range(7, -1, -1)):
+                middle = before[np.searchsorted(self.cells, (cells >> shift | 1) << shift)]
+                is_one, both = (cells >> shift & 1).astype(bool), high - low
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+                odds[:, bit] = log_odds(high - low, both - (high - low))
+            return odds.view(np.uint64).ravel()
+
+        def predict(cells: np.ndarray) -> np.ndarray:
+            starts, odds = self.context_starts(cells), np.zeros_like(cells)
+            first, second = (self.cells.take(starts + step, mode="clip") ^ cells for step in (0, 1))
+            # Most rare contexts were only ever followed by the byte in question, so its bits all have the same odds.
+            alone = (first == 0) & (second > _BYTE)
+            odds[alone] = log_odds(self.times[starts[alone]], 0).astype(np.uint64) * _EACH_BYTE
+            contested = (first <= _BYTE) & ~alone
+            odds[contested] = bit_by_bit(cells[contested], starts[contested])
+            return odds
+
+        return predict
 
 
 @dataclass(frozen=True)
@@ -154,28 +175,28 @@ class Mixer:
         weights = np.full((8 * len(CONTEXTS), _GATES), 1 / len(CONTEXTS), np.float32)
         return cls(weights, np.zeros((256, len(_LEVEL_CHANCES)), np.int64))
 
-    def after_reading(self, piece: Piece, slots: Slots, table: np.ndarray) -> Mixer:
+    def after_reading(self, piece: Piece, predict: Predictor) -> Mixer:
         """The mixer once it has read all of a piece as one stream."""
-        cells, weights = self._read(piece, slots, table, piece.block_bounds[[0, -1]])
+        cells, weights = self._read(piece, predict, piece.block_bounds[[0, -1]])
         real = np.broadcast_to(piece.real.reshape(-1, 1, _BLOCK_BYTES), cells.shape)
         seen = np.bincount(cells[real], minlength=self.outcomes.size).reshape(self.outcomes.shape)
         return Mixer(weights[0], self.outcomes + seen)
 
-    def bits(self, piece: Piece, slots: Slots, table: np.ndarray) -> np.ndarray:
+    def bits(self, piece: Piece, predict: Predictor) -> np.ndarray:
         """The code length of each segment. Each has its own copy of the weights, so none affects another."""
-        cells, _ = self._read(piece, slots, table, piece.block_bounds)
+        cells, _ = self._read(piece, predict, piece.block_bounds)
         refined = (self.outcomes + _MAP_PRIOR * _LEVEL_CHANCES) / (self.outcomes + self.outcomes[:, ::-1] + _MAP_PRIOR)
         costs = -np.log2(refined).astype(np.float32)
         per_byte = sum(_at(costs, cells[:, bit]) for bit in range(8)).ravel() * piece.real
         return np.add.reduceat(per_byte, piece.block_bounds[:-1] * _BLOCK_BYTES, dtype=np.float64)
 
-    def _read(self, piece: Piece, slots: Slots, table: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _read(self, piece: Piece, predict: Predictor, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read streams of blocks side by side. Gives each bit's cell of the map, and the final weights."""
         contexts, places = piece.contexts()
         blocks = len(piece.data) // _BLOCK_BYTES
-        packed = np.empty((blocks, 2, len(CONTEXTS), _BLOCK_BYTES), np.uint32)
-        for row, (first, cells) in enumerate(slots.cells(piece.data, contexts)):
-            packed[:, row % 2, row // 2] = _at(table[first:], cells).reshape(blocks, _BLOCK_BYTES)
+        packed = np.zeros((blocks, len(CONTEXTS), _BLOCK_BYTES), np.uint64)
+        for row, odds in enumerate(predict(piece.cells(contexts)).reshape(len(CONTEXTS), -1)):
+            packed[:, row][piece.real.reshape(blocks, -1)] = odds
         gate = np.where(piece.real, _GATE_OF_PLACE.take(places, mode="clip"), _GATES).reshape(blocks, 1, -1)
         open_gates = gate == np.arange(_GATES, dtype=np.uint8)[:, None]
         map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
@@ -185,7 +206,7 @@ class Mixer:
         weights = np.repeat(self.weights[None], len(firsts), axis=0)
         map_cells = np.empty((blocks, 8, _BLOCK_BYTES), np.uint16)
         for streams, now in _steps(firsts, lengths):
-            by_bit = packed[now].view(np.int8).reshape(len(now), 2, -1, 4).transpose(0, 1, 3, 2)
+            by_bit = packed[now].view(np.int8).reshape(len(now), -1, 8).swapaxes(1, 2)
             inputs = by_bit.astype(np.float32, order="C").reshape(len(now), 8, len(CONTEXTS), _BLOCK_BYTES)
             chosen = open_gates[now].astype(np.float32)
             in_force = (weights[streams] * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen

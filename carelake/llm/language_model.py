@@ -3,63 +3,48 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.context_mixing import Mixer, Piece, Slots, pieces, predictions
+from carelake.llm.context_mixing import Mixer, Piece, Predictor
+from carelake.llm.context_table import ContextTable
 from carelake.llm.corpus import use_small_batches
-from carelake.llm.texts import Texts, chunks
+from carelake.llm.texts import Texts
 from carelake.llm.vocabulary import TALLY_COLUMNS, Vocabulary
-from carelake.workspace import stored
-
-_CELLS_PER_ROW = 1 << 14
-_FEWEST_SLOT_BITS = 10
-_WARM_UP_STREAMS = 8
-# A task's counts are 32 bits wide, so it hands them on before any could overflow.
-_BYTES_PER_COUNT = 1 << 30
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     vocabulary: Vocabulary
-    slots: Slots
-    table: Broadcast
+    contexts: ContextTable
     mixer: Mixer
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
-        max_slot_bits: int = 18,
+        max_common_cells: int = 2_000_000,
         warm_up_tokens: int = 1_000_000,
         max_common_tokens: int = 1_000_000,
     ) -> LanguageModel:
         """Count every byte and every word of ``text`` in all rows. Null counts as empty, and repeated rows count again.
 
-        The predictors' tables grow with the corpus up to ``2 ** max_slot_bits`` slots each, which makes 52 MiB in all
-        by default. Beyond that, more contexts share a slot; none is left out. The mixer goes on learning from every
-        text that it scores, but starts from what it learned on a sample of whole texts with about ``warm_up_tokens``.
+        Every context keeps counts of its own, however large the corpus. The two maxima bound what each task holds,
+        and change no score. The mixer goes on learning from every text that it scores, but starts from what it
+        learned on a sample of whole texts with about ``warm_up_tokens``.
         With no rows to learn from, every byte costs eight bits.
         """
         use_small_batches(docs.sparkSession)
         vocabulary = Vocabulary.of(docs, max_common_tokens)
-        slots = Slots(max(min(vocabulary.total.bit_length() + 2, max_slot_bits), _FEWEST_SLOT_BITS))
-        tables = _prediction_tables(docs, slots)
+        contexts = ContextTable.of(docs, max_common_cells)
         draw = F.xxhash64("text") / 2.0**64 + 0.5
         sample = docs.select("text").where(draw * vocabulary.total <= warm_up_tokens).distinct()
-        as_if_new = _broadcast(tables, "as_if_new")
-        mixer = _warm_up(sample, slots, as_if_new)
-        as_if_new.destroy()
-        return cls(vocabulary, slots, _broadcast(tables, "predictions"), mixer)
+        return cls(vocabulary, contexts, _warm_up(sample, contexts))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of ``docs`` (``doc_id``, ``text``), whatever its id; other columns are ignored.
@@ -68,94 +53,34 @@ class LanguageModel:
         as a code length. ``base_score`` is that of the unigram model, which knows ``n_known`` of the ``n_tokens``.
         A null or empty text is the end alone. A text's scores do not depend on the rows beside it.
         """
-        common, slots, stretches, mixer = self.vocabulary.common, self.slots, self.table, self.mixer
-
-        def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = _expanded(stretches, slots)
-            for chunk in chunks(batches):
-                texts = Texts.of(chunk["text"]).lowered()
-                bits, sizes = np.zeros((2, len(chunk)))
-                for piece in pieces(texts):
-                    np.add.at(bits, piece.text_numbers, mixer.bits(piece, slots, table))
-                    np.add.at(sizes, piece.text_numbers, piece.lengths)
-                scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
-                yield pa.record_batch({"doc_id": chunk["doc_id"], **scores, **common.tally(texts)})
-
-        schema = f"doc_id bigint, score double, bits_per_byte double, {TALLY_COLUMNS}"
-        return self.vocabulary.finish(docs.selectExpr("bigint(doc_id)", "text").mapInArrow(score_partition, schema))
-
-
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-    return (piece for chunk in chunks(batches) for piece in pieces(Texts.of(chunk["text"]).lowered()))
-
-
-def _prediction_tables(docs: DataFrame, slots: Slots) -> DataFrame:
-    """Each task counts into its own table. Stretches of the tables are then summed, and turned into log-odds."""
-
-    def stretches(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for number, stretch in enumerate(counts.reshape(-1, _CELLS_PER_ROW)):
-            if stretch.any():
-                yield pa.record_batch({"stretch": [number], "counts": [_compressed(stretch)]})
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(slots.size, np.uint32), 0
-        for piece in _pieces(batches):
-            slots.count(piece, counts)
-            counted += len(piece.data)
-            if counted > _BYTES_PER_COUNT:
-                yield from stretches(counts)
-                counts[:], counted = 0, 0
-        yield from stretches(counts)
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks(batches, columns=["counts"]) for row in chunk.to_pylist())
-        for number, parts in groupby(rows, itemgetter("stretch")):
-            counts = np.zeros(_CELLS_PER_ROW, np.int64)
-            for part in parts:
-                counts += np.frombuffer(zstandard.decompress(part["counts"]), np.uint32)
-            tables = {"predictions": predictions(counts), "as_if_new": predictions(counts, leave_one_out=True)}
-            yield pa.record_batch({"stretch": [number]} | {name: [_compressed(odds)] for name, odds in tables.items()})
-
-    return stored(
-        docs.select("text")
-        .mapInArrow(count, "stretch bigint, counts binary")
-        .repartition("stretch")
-        .sortWithinPartitions("stretch")
-        .mapInArrow(add_up, "stretch bigint, predictions binary, as_if_new binary")
-    )
-
-
-def _broadcast(tables: DataFrame, column: str) -> Broadcast:
-    """The compressed stretches of one of the tables, for all tasks. The number of slots bounds their size."""
-    stretches = {number: bytes(odds) for number, odds in tables.select("stretch", column).collect()}
-    return tables.sparkSession.sparkContext.broadcast(stretches)
-
-
-def _compressed(cells: np.ndarray) -> bytes:
-    return zstandard.compress(cells.tobytes(), 1)
-
-
-def _expanded(stretches: Broadcast, slots: Slots) -> np.ndarray:
-    table = np.zeros(slots.size, np.uint32)
-    for number, odds in stretches.value.items():
-        table.reshape(-1, _CELLS_PER_ROW)[number] = np.frombuffer(zstandard.decompress(odds), np.uint32)
-    return table
-
-
-def _warm_up(sample: DataFrame, slots: Slots, stretches: Broadcast) -> Mixer:
-    """Several mixers each read a share of the sample. Their weights are averaged and their outcomes added."""
+        common, mixer = self.vocabulary.common, self.mixer
+
+        def score_share(share: pa.Table, pieces: Iterator[tuple[Piece, Predictor]]) -> pa.Table:
+            bits, sizes = np.zeros((2, len(share)))
+            for piece, predict in pieces:
+                np.add.at(bits, piece.text_numbers, mixer.bits(piece, predict))
+                np.add.at(sizes, piece.text_numbers, piece.lengths)
+            scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
+            tally = common.tally(Texts.of(share["text"].combine_chunks()).lowered())
+            return pa.table({"doc_id": share["doc_id"], "copies": share["copies"], **scores, **tally})
+
+        schema = f"doc_id bigint, copies bigint, score double, bits_per_byte double, {TALLY_COLUMNS}"
+        distinct = docs.selectExpr("bigint(doc_id)", "text").groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+        scored = self.vocabulary.finish(self.contexts.read(distinct, score_share, schema))
+        return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+
+
+def _warm_up(texts: DataFrame, contexts: ContextTable) -> Mixer:
+    """Several mixers each read a share of the texts. Their weights are averaged and their outcomes added."""
     untrained = Mixer.untrained()
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, table = untrained, _expanded(stretches, slots)
-        for piece in _pieces(batches):
-            mixer = mixer.after_reading(piece, slots, table)
-        if mixer is not untrained:
-            yield pa.record_batch({"weights": [mixer.weights.ravel()], "outcomes": [mixer.outcomes.ravel()]})
+    def learn(share: pa.Table, pieces: Iterator[tuple[Piece, Predictor]]) -> pa.Table:
+        mixer = untrained
+        for piece, predict in pieces:
+            mixer = mixer.after_reading(piece, predict)
+        return pa.table({"weights": [mixer.weights.ravel()], "outcomes": [mixer.outcomes.ravel()]})
 
-    stream = F.pmod(F.hash("text"), F.lit(_WARM_UP_STREAMS))
-    streams = sample.repartitionById(_WARM_UP_STREAMS, stream).sortWithinPartitions(F.xxhash64("text"))
-    learned = streams.mapInArrow(read, "weights array<float>, outcomes array<bigint>").toArrow()
+    learned = contexts.read(texts, learn, "weights array<float>, outcomes array<bigint>", leave_one_out=True).toArrow()
     if not learned.num_rows:
         return untrained
     weights, outcomes = (np.stack(learned[name].to_numpy()) for name in ("weights", "outcomes"))

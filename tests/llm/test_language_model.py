@@ -3,13 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelake.llm.context_mixing import Mixer, Piece, Slots, pieces, predictions
+from carelake.llm.context_mixing import Counts, Mixer, Piece, pieces
 from carelake.llm.language_model import LanguageModel
 from carelake.llm.queries import language_model_scores
 from carelake.llm.texts import Texts
@@ -34,10 +35,9 @@ def pieces_of(texts: list[str | None]) -> list[Piece]:
 
 @pytest.fixture(scope="module")
 def small_model():
-    slots, (piece,) = Slots(12), pieces_of([prose(Random(1), 20_000)])
-    counts = np.zeros(slots.size, np.uint32)
-    slots.count(piece, counts)
-    return Mixer.untrained().after_reading(piece, slots, predictions(counts, True)), slots, predictions(counts)
+    (piece,) = pieces_of([prose(Random(1), 20_000)])
+    counts = Counts.of(piece.cells())
+    return Mixer.untrained().after_reading(piece, counts.predictor(leave_one_out=True)), counts.predictor()
 
 
 def test_every_word_of_every_text_is_predicted():
@@ -77,6 +77,48 @@ def test_scores_follow_the_counts_and_ignore_the_rows_beside(spark, any_slices):
     assert rows(model.score(docs.union(docs).repartition(3)).select("doc_id", "score")) == sorted(scores * 2)
 
 
+@pytest.mark.parametrize("leave_one_out", [False, True])
+def test_odds_are_those_of_plain_counts(leave_one_out):
+    def bits_in_context(text: str) -> list[tuple]:
+        data, found = f"{text}\n".encode(), [[], [], [], []]
+        for place, byte in enumerate(data):
+            history, so_far = b"\n" * 4 + data[:place], tuple(data[:place].split(b" "))
+            for kind, context in enumerate([history[-2:], history[-4:], so_far[-1:], so_far[-2:]]):
+                found[kind] += [(kind, context, (256 + byte) >> shift) for shift in range(7, -1, -1)]
+        return sum(found, [])
+
+    learned, new = prose(Random(4), 600), prose(Random(5), 200)
+    seen = Counter(bits_in_context(learned))
+    ratios = [
+        (max(seen[kind, context, bits] - leave_one_out, 0) + 0.4) / (seen[kind, context, bits ^ 1] + 0.4)
+        for kind, context, bits in bits_in_context(new)
+    ]
+    predict = Counts.of(pieces_of([learned])[0].cells()).predictor(leave_one_out)
+    found = predict(pieces_of([new])[0].cells()).view(np.int8)
+    assert found.tolist() == np.rint(16 * np.log(ratios)).clip(-127, 127).tolist()
+
+
+def test_a_large_corpus_lends_no_counts_to_contexts_that_it_lacks(spark):
+    # The random letters are made up for the test, to give about a million distinct contexts.
+    draw = Random(6)
+    training = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz   ", k=10_000)) for _ in range(60)]
+    model = replace(LanguageModel.fit(documents(spark, enumerate(training))), mixer=Mixer.untrained())
+    digits = "".join(draw.choices("0123456789", k=200))
+    short, long = rows(model.score(documents(spark, enumerate([digits[:100], digits]))).select("doc_id", "score"))
+    assert short[1] - long[1] == pytest.approx(800 * math.log10(2))
+
+
+def test_joined_counts_score_like_counts_held_in_one_place(spark):
+    training = [prose(Random(seed), 400) for seed in range(20)]
+    texts = [training[0], prose(Random(99), 400), *ODD_TEXTS]
+    model = LanguageModel.fit(documents(spark, enumerate(training)).repartition(3), max_common_cells=500)
+    counts = Counts.sum([Counts.of(piece.cells()) for piece in pieces_of(training)])
+    assert 0 < np.count_nonzero(counts.times >= model.contexts.common_from) <= 500 < len(counts.cells)
+    bits = [sum(model.mixer.bits(piece, counts.predictor()).sum() for piece in pieces_of([text])) for text in texts]
+    found = rows(model.score(documents(spark, enumerate(texts))).select("doc_id", "score"))
+    assert [-score / math.log10(2) for _, score in found] == pytest.approx(bits, rel=1e-9)
+
+
 def test_without_training_text_a_byte_costs_eight_bits(spark):
     model = LanguageModel.fit(documents(spark, []))
     found = model.score(documents(spark, [(None, "ab c")])).select("doc_id", "bits_per_byte", "score", "base_score")
