@@ -17,6 +17,8 @@ from carelake.llm.corpus import use_small_batches
 from carelake.llm.texts import Texts
 from carelake.llm.vocabulary import TALLY_COLUMNS, Vocabulary
 
+_WEIGHT_UNIT = 2.0**-20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -26,25 +28,18 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        max_common_cells: int = 2_000_000,
-        warm_up_tokens: int = 1_000_000,
-        max_common_tokens: int = 1_000_000,
+        cls, docs: DataFrame, max_common_cells: int = 2_000_000, max_common_tokens: int = 1_000_000
     ) -> LanguageModel:
         """Count every byte and every word of ``text`` in all rows. Null counts as empty, and repeated rows count again.
 
         Every context keeps counts of its own, however large the corpus. The two maxima bound what each task holds,
         and change no score. The mixer goes on learning from every text that it scores, but starts from what it
-        learned on a sample of whole texts with about ``warm_up_tokens``.
-        With no rows to learn from, every byte costs eight bits.
+        learned by reading each distinct text once. With no rows to learn from, every byte costs eight bits.
         """
         use_small_batches(docs.sparkSession)
         vocabulary = Vocabulary.of(docs, max_common_tokens)
         contexts = ContextTable.of(docs, max_common_cells)
-        draw = F.xxhash64("text") / 2.0**64 + 0.5
-        sample = docs.select("text").where(draw * vocabulary.total <= warm_up_tokens).distinct()
-        return cls(vocabulary, contexts, _warm_up(sample, contexts))
+        return cls(vocabulary, contexts, _learn_mixer(docs.select("text").distinct(), contexts))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of ``docs`` (``doc_id``, ``text``), whatever its id; other columns are ignored.
@@ -70,19 +65,31 @@ class LanguageModel:
         return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
 
 
-def _warm_up(texts: DataFrame, contexts: ContextTable) -> Mixer:
-    """Several mixers each read a share of the texts. Their weights are averaged and their outcomes added."""
+def _learn_mixer(texts: DataFrame, contexts: ContextTable) -> Mixer:
+    """One mixer reads each share of the texts. Their weights are averaged by bits read and their outcomes added."""
     untrained = Mixer.untrained()
 
     def learn(share: pa.Table, pieces: Iterator[tuple[Piece, Predictor]]) -> pa.Table:
         mixer = untrained
         for piece, predict in pieces:
             mixer = mixer.after_reading(piece, predict)
-        return pa.table({"weights": [mixer.weights.ravel()], "outcomes": [mixer.outcomes.ravel()]})
-
-    learned = contexts.read(texts, learn, "weights array<float>, outcomes array<bigint>", leave_one_out=True).toArrow()
-    if not learned.num_rows:
+        outcomes = mixer.outcomes.ravel()
+        weights = np.zeros_like(outcomes)
+        weights[: mixer.weights.size] = np.rint(mixer.weights.ravel() / _WEIGHT_UNIT)
+        learned = pa.table({"place": np.arange(len(outcomes)), "weight": weights * outcomes.sum(), "outcome": outcomes})
+        return learned.filter((weights != 0) | (outcomes != 0))
+
+    # Whole numbers add up alike in any order.
+    sums = (
+        contexts.read(texts, learn, "place bigint, weight bigint, outcome bigint", leave_one_out=True)
+        .groupBy("place")
+        .agg(F.sum(F.col("weight").cast("decimal(38,0)")).cast("double"), F.sum("outcome"))
+        .toArrow()
+    )
+    if not sums.num_rows:
         return untrained
-    weights, outcomes = (np.stack(learned[name].to_numpy()) for name in ("weights", "outcomes"))
-    mean = np.average(weights, axis=0, weights=outcomes.sum(axis=1)).astype(np.float32)
-    return Mixer(mean.reshape(untrained.weights.shape), outcomes.sum(axis=0).reshape(untrained.outcomes.shape))
+    places, *totals = (column.to_numpy() for column in sums.columns)
+    weights, outcomes = np.zeros(untrained.outcomes.size), np.zeros(untrained.outcomes.size, np.int64)
+    weights[places], outcomes[places] = totals
+    mean = (weights[: untrained.weights.size] * _WEIGHT_UNIT / outcomes.sum()).astype(np.float32)
+    return Mixer(mean.reshape(untrained.weights.shape), outcomes.reshape(untrained.outcomes.shape))

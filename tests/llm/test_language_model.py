@@ -119,6 +119,13 @@ def test_joined_counts_score_like_counts_held_in_one_place(spark):
     assert [-score / math.log10(2) for _, score in found] == pytest.approx(bits, rel=1e-9)
 
 
+def test_the_mixer_learns_from_every_text_of_a_large_corpus(spark):
+    training = [" ".join(Random(seed).choices("abcdefgh", k=6_000)) for seed in range(200)]
+    model = LanguageModel.fit(documents(spark, enumerate(training)))
+    assert model.vocabulary.total > 1_200_000
+    assert model.mixer.outcomes.sum() == 8 * sum(len(text) + 1 for text in training)
+
+
 def test_without_training_text_a_byte_costs_eight_bits(spark):
     model = LanguageModel.fit(documents(spark, []))
     found = model.score(documents(spark, [(None, "ab c")])).select("doc_id", "bits_per_byte", "score", "base_score")
