@@ -2,6 +2,7 @@
 
 This is vector bin packing by the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, 2011). Each task
 tokenizes and packs its own rows, a pool of a few megabytes at a time, so nothing is shuffled.
+Only the turns of conversations are shuffled, to put them in order.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from carelake.functions.text import ColumnOrName
 from carelake.llm.corpus import or_empty, use_small_batches
 from carelake.llm.texts import Lists, binary_column, bounds_of, bytes_of, chunks
 from carelake.llm.tokens import Encoder, read_vocabulary
-from carelake.operators.ordered import OrderedGroups, nearest
+from carelake.operators.ordered import OrderedGroups, nearest, total
 
 _POOL_BYTES = 8 * 1024 * 1024
+_STRETCH_TOKENS = 1 << 16
 _ID_BYTES = 4
 _PIECE_COLUMNS = """
     example_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint,
@@ -76,16 +78,87 @@ def pack(
     )
 
 
+def pack_conversations(
+    turns: DataFrame,
+    limits: Limits = Limits(),
+    role: str = "assistant",
+    end_id: int = 1,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Like ``pack``, with each conversation of ``(conv_id, turn, role, text)`` as an example and its id as ``doc_id``.
+
+    Its ids are those of all its turns in order, each followed by ``end_id``. Only the turns of ``role`` bear loss,
+    so a piece also has a ``loss_mask`` with one byte, 0 or 1, per id. A conversation that exceeds a limit is cut into
+    consecutive pieces. A very long one is packed by several tasks, in stretches that each have an ``example_id``.
+
+    A null text is empty. Repeated rows count once, and turns that tie are in order of text.
+    """
+    if min(limits) < 1:
+        raise ValueError("Every limit must be at least 1")
+    use_small_batches(turns.sparkSession)
+    vocabulary, end = read_vocabulary(tokenizer_file), F.lit(end_id.to_bytes(_ID_BYTES, "little"))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for chunk in chunks(batches):
+            encoder = encoder or Encoder(vocabulary)
+            ids = encoder.encode(chunk["text"])
+            yield chunk.append_column("ids", binary_column(ids.values, ids.bounds))
+
+    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = 0
+        for pool in chunks(batches, _POOL_BYTES, ("ids",)):
+            pieces = _pack_stretches(pool, limits, sequences)
+            sequences = pc.max(pieces["sequence_id"]).as_py() + 1
+            yield pieces
+
+    turns = turns.select(F.col("conv_id").alias("doc_id"), "turn", "role", or_empty().alias("text"))
+    encoded = (
+        turns.mapInArrow(encode, turns.schema.toNullable().add("ids", "binary"))
+        .distinct()
+        .withColumn("ids", F.concat("ids", end))
+        .withColumn("size", F.expr(f"length(ids) div {_ID_BYTES}"))
+    )
+    in_order = OrderedGroups(turns, ["doc_id"], ["turn", "text", "role"])
+    flag = F.when(F.col("role") == role, "\1").otherwise("\0")
+    stretches = (
+        in_order.after(in_order.before(encoded, earlier=total("size")), later=total("size"))
+        .withColumn("loss_mask", F.repeat(flag, F.col("size").cast("int")).cast("binary"))
+        .groupBy("doc_id", F.expr(f"earlier div {_STRETCH_TOKENS}").alias("stretch"))
+        .agg(
+            F.min("earlier").alias("start"),
+            F.expr("max(earlier + size + later) AS doc_tokens"),
+            F.sort_array(F.collect_list(F.struct("earlier", "ids", "loss_mask"))).alias("turns"),
+        )
+    )
+    joined = {
+        name: F.unhex(F.array_join(F.transform(f"turns.{name}", lambda part: F.hex(part)), ""))
+        for name in ("ids", "loss_mask")
+    }
+    columns = f"doc_id {turns.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}, loss_mask binary"
+    return (
+        stretches.withColumns(joined)
+        .drop("turns")
+        .sortWithinPartitions("doc_id", "start")
+        .withColumn("example_id", F.monotonically_increasing_id())
+        .mapInArrow(pack_partition, columns)
+        .withColumn("sequence_id", F.expr("shiftleft(shiftright(example_id, 33), 33) + sequence_id"))
+    )
+
+
 def padded_sequences(pieces: DataFrame, tokens: int = 2048, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``lengths`` and ``loss_tokens`` of its segments for the masks.
 
     A sequence is padded to ``tokens``, unless its length is a power of two and so already suits a smaller batch shape.
+    If the pieces have a ``loss_mask``, so has the sequence; its padding bears no loss.
     """
     used = F.col("used")
     padding = F.when(F.bit_count(used) == 1, 0).otherwise(tokens - used)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     pad = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids")))
+    masks = ["loss_mask"] if "loss_mask" in pieces.columns else []
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids", *masks)))
+    mask = F.aggregate("parts.loss_mask", F.lit(b""), lambda head, flags: F.concat(head, flags))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("used"))
@@ -95,6 +168,7 @@ def padded_sequences(pieces: DataFrame, tokens: int = 2048, pad_id: int = 0) ->
             F.col("parts.length").alias("lengths"),
             "parts.loss_tokens",
             padding.alias("padding"),
+            *(F.rpad(mask, (used + padding).cast("int"), F.lit(b"\0")).alias(name) for name in masks),
         )
     )
 
@@ -173,6 +247,32 @@ def _cut(prompt_sizes: np.ndarray, totals: np.ndarray, limits: Limits) -> Iterat
             start = stop
 
 
+def _pack_stretches(pool: pa.RecordBatch, limits: Limits, first_sequence: int) -> pa.RecordBatch:
+    mask, bounds = bytes_of(pool["loss_mask"])
+    losses_before, cuts = bounds_of(mask), [0]
+    for end in bounds[1:].tolist():
+        while (start := cuts[-1]) < end:
+            within_loss = np.searchsorted(losses_before, losses_before[start] + limits.loss_tokens, "right") - 1
+            cuts.append(min(end, start + limits.tokens, within_loss))
+    cuts = np.array(cuts)
+    rows, lengths, losses = np.searchsorted(bounds, cuts[1:]) - 1, np.diff(cuts), np.diff(losses_before[cuts])
+    bins, offsets = place_by_dot_product(np.column_stack([lengths, np.ones_like(lengths), losses]), limits)
+    return pa.record_batch(
+        {
+            "doc_id": pool["doc_id"].take(rows),
+            "example_id": pool["example_id"].take(rows),
+            "start": pool["start"].to_numpy()[rows] + cuts[:-1] - bounds[rows],
+            "length": lengths,
+            "loss_tokens": losses,
+            "doc_tokens": pool["doc_tokens"].take(rows),
+            "sequence_id": first_sequence + bins,
+            "offset": offsets,
+            "ids": binary_column(bytes_of(pool["ids"])[0], cuts * _ID_BYTES),
+            "loss_mask": binary_column(mask, cuts),
+        }
+    )
+
+
 def _example_bytes(prompts: Lists, texts: Lists, end_id: int) -> np.ndarray:
     parts = (binary_column(ids.values, ids.bounds) for ids in (prompts, texts))
     return bytes_of(pc.binary_join_element_wise(*parts, end_id.to_bytes(_ID_BYTES, "little"), b""))[0]

@@ -10,7 +10,7 @@ from carelake.llm.exact_duplicates import exact_duplicates
 from carelake.llm.language_model import LanguageModel
 from carelake.llm.mixing import Mix, cycled_weights
 from carelake.llm.near_duplicates import Similarity, near_duplicates
-from carelake.llm.packing import Limits, pack, replies
+from carelake.llm.packing import Limits, pack, pack_conversations
 from carelake.llm.quality import fit_quality_model, quality_score
 from carelake.llm.repeated_lines import drop_repeated_lines
 from carelake.llm.toxicity import fit_on_labels, toxicity
@@ -27,9 +27,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the assistant's replies with their prompts: at most 16 in a sequence, and loss on 1,280 tokens."""
-    examples = replies(read_corpus(spark, data_dir, "conversations"))
-    return piece_digests(pack(examples, Limits(tokens=2048, segments=16, loss_tokens=1280), prompt="prompt"))
+    """The same for whole conversations: at most 16 pieces in a sequence, and loss on 1,280 tokens of the assistant."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return piece_digests(pack_conversations(turns, Limits(tokens=2048, segments=16, loss_tokens=1280)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

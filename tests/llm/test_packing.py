@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from carelake.llm.packing import Limits, pack, padded_sequences, place_by_dot_product, replies
+from carelake.llm.packing import Limits, pack, pack_conversations, padded_sequences, place_by_dot_product, replies
 from carelake.llm.queries import packed_documents, packed_replies
 from carelake.llm.tokens import Encoder, read_vocabulary
 from tests.compare import rows
@@ -125,3 +125,40 @@ def test_a_reply_is_prompted_by_the_turn_before(spark):
 def test_replies_keep_their_limits(spark, request, tables):
     pieces = packed_replies(spark, request.getfixturevalue(tables)).toArrow().to_pylist()
     assert (loads(pieces) <= (2048, 16, 1280)).all()
+
+
+def test_every_turn_reaches_a_sequence(spark, sample_dir, ids_of):
+    records, expected = read_records(sample_dir, "conversations"), defaultdict(list)
+    for conv_id, _, text, _ in sorted({(row["conv_id"], row["turn"], row["text"], row["role"]) for row in records}):
+        expected[conv_id] += [*ids_of(text), 1]
+    for held in grouped(packed_replies(spark, sample_dir).toArrow().to_pylist(), "doc_id", "start"):
+        own = np.array(expected.pop(held[0]["doc_id"]), "<u4")
+        assert len(own) == held[0]["doc_tokens"] == sum(piece["length"] for piece in held)
+        assert all(piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]]) for piece in held)
+    assert not expected
+
+
+def test_conversations_come_back_whole_with_loss_on_the_replies(spark, ids_of, any_slices):
+    # The chat turns are made up for the test.
+    draw, limits = Random(4), Limits(tokens=500, segments=4, loss_tokens=200)
+    roles = ["system", *["user", "assistant"] * 40, None]
+    talks = {1: [(role, prose(draw, 500)) for role in roles], 2: [(role, "hi") for role in roles[:5]]}
+    talks[None] = [("assistant", None)]
+    turns = [(conv_id, number, *turn) for conv_id, talk in talks.items() for number, turn in enumerate(talk)]
+    sent = frame(spark, "conv_id bigint, turn bigint, role string, text string", turns[::-1] + turns[:3])
+    packed = pack_conversations(sent, limits)
+    pieces = packed.toArrow().to_pylist()
+    assert (loads(pieces) <= limits).all()
+    assert len({piece["example_id"] for piece in pieces}) > len(talks)
+    for held in grouped(pieces, "doc_id", "start"):
+        talk = talks.pop(held[0]["doc_id"])
+        ids, mask = (b"".join(piece[name] for piece in held) for name in ("ids", "loss_mask"))
+        expected = [(token, role == "assistant") for role, text in talk for token in [*ids_of(text), 1]]
+        assert list(zip(np.frombuffer(ids, "<u4").tolist(), mask, strict=True)) == expected
+        assert {piece["doc_tokens"] for piece in held} == {len(expected)}
+        assert all(piece["loss_tokens"] == sum(piece["loss_mask"]) for piece in held)
+    assert not talks
+    sequences = {row.sequence_id: row for row in padded_sequences(packed, tokens=500).collect()}
+    for held in grouped(pieces, "sequence_id", "offset"):
+        sequence = sequences[held[0]["sequence_id"]]
+        assert sequence.loss_mask == b"".join(piece["loss_mask"] for piece in held) + bytes(sequence.padding)
