@@ -1,6 +1,7 @@
 """Validating resources against the element definitions in the table ``fhir_elements``.
 
 Every element is checked, however deeply it is nested, in one pass over the bundles and without a shuffle.
+Definitions too many for every task to hold are joined to rows of elements instead, with the same results.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.fhir.bundles import RAW_JSON, parse_bundles, read_bundle_table, resource_shape
+from carelake.fhir.element_rows import joined_violations
 from carelake.fhir.walking import JSON_TYPES, entry_resources, valid_text
 from carelake.operators.frames import stack
+from carelake.operators.skew import rows_per_slice
 from carelake.sources.tables import read_documents, read_table
 
 # Tasks carry this code, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ELEMENTS = 100_000
 _VIOLATION = """
     bundle_id bigint, sender string, entry_index int, resource_type string, resource_id string,
     path string, rule string, value string"""
@@ -41,8 +43,8 @@ def violations(bundles: DataFrame, elements: DataFrame) -> DataFrame:
     must or must not stand beside this one), ``cardinality`` (a list for a single value or the reverse), ``empty``,
     ``type``, ``format``, ``value_list``, and some of the standard's invariants by their keys.
     """
-    if elements.count() > MAX_ELEMENTS:
-        raise ValueError(f"Every task holds the element definitions, so there may be at most {MAX_ELEMENTS}")
+    if elements.count() > rows_per_slice(elements.sparkSession):
+        return joined_violations(bundles, elements, _INVARIANTS)
     definitions: dict[str, dict[str, dict]] = {}
     for element in elements.toArrow().to_pylist():
         owner, _, key = element["element"].partition(".")

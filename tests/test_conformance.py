@@ -93,6 +93,16 @@ def test_each_key_that_excludes_another_is_reported(elements):
     ]
 
 
+def test_any_number_of_definitions_gives_the_same_violations(spark, elements):
+    unused = spark.range(100_001).selectExpr("concat('Unused', id, '.key') AS element", "'string' AS data_type")
+    shallow = [resource for resource, path, _ in BROKEN if path.count(".") < 20]
+    resources = [*SOUND, *shallow, patient(deceasedBoolean=True, deceasedDateTime="x"), {"resourceType": 7}]
+    bundles = table(spark, "fhir_bundles", bundle_records(bundle(*resources), "{not JSON"))
+    expected = rows(violations(bundles, elements))
+    assert len(expected) > len(shallow)
+    assert rows(violations(bundles, elements.unionByName(unused, allowMissingColumns=True))) == expected
+
+
 def test_a_sender_is_judged_by_the_share_of_sound_resources(spark, elements):
     documents = bundle_records(bundle(*SOUND[:3], patient(id=7, gender="x")), None, "{not JSON")
     sent = [record | {"sender": sender} for record, sender in zip(documents, ["a", "a", None], strict=True)]
