@@ -13,6 +13,7 @@ from carelake.functions.json import json_text
 from carelake.functions.text import matches
 from carelake.operators.frames import first_per_key
 from carelake.sources.lake import LakeTable, write_lake
+from carelake.sources.plain_table import PlainTable
 from carelake.workspace import new_folder, stored
 
 # From where the last match ended: all that is not a number, strings whole, and then a number that is a value.
@@ -48,17 +49,19 @@ def resource_lines(bundles: DataFrame) -> DataFrame:
     )
 
 
-def export_resources(bundles: DataFrame, target: str) -> LakeTable:
+def export_resources(bundles: DataFrame, target: str) -> PlainTable | LakeTable:
     """Replace ``<target>/resources`` with the newest version of each resource, and ``set_aside`` with the unusable.
 
     Newest goes by ``meta.lastUpdated``, then by arrival, bundle and earliest entry. So every resource is exported,
-    superseded or set aside.
+    superseded or set aside. The export is an ordinary folder, unless a versioned table already stands there.
     """
     lines = stored(resource_lines(bundles))
     write_lake(lines.where("reason IS NOT NULL").select(*ENTRY_KEY, "reason", "value"), f"{target}/set_aside")
     recency = [*map(F.desc, ("updated_at", "received_at", "bundle_id")), "entry_index"]
     newest = first_per_key(lines.where("reason IS NULL"), ["resource_type", "id"], recency)
-    export = LakeTable(bundles.sparkSession, f"{target}/resources", "resource_type", "text")
+    spark, location = bundles.sparkSession, f"{target}/resources"
+    kind = LakeTable if LakeTable(spark, location).exists() else PlainTable
+    export = kind(spark, location, file_format="text", partition_by="resource_type")
     return export.replace(newest.select("value", "resource_type"))
 
 

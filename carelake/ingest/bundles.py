@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import RAW_JSON
 from carelake.sources.files import FileSystem
-from carelake.sources.lake import LakeTable
+from carelake.sources.lake import open_table
 
 _TEXT_BYTES_PER_TASK = 512 * 1024 * 1024
 
@@ -31,7 +31,7 @@ def load_bundle_files(spark: SparkSession, folder: str, target: str) -> DataFram
     """Replace the raw bundle table at ``target`` with a folder's documents; returns each one's size and SHA-256."""
     # Spark packs only a few small files into a task, which would leave the table as fragmented as the folder.
     tasks = max(FileSystem(spark, folder).size(folder) // _TEXT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    loaded = LakeTable(spark, target).replace(read_bundle_files(spark, folder).coalesce(tasks)).read()
+    loaded = open_table(spark, target).replace(read_bundle_files(spark, folder).coalesce(tasks)).read()
     return loaded.select(
         "bundle_id",
         F.octet_length(RAW_JSON).cast("bigint").alias("size_bytes"),

@@ -1,4 +1,4 @@
-"""A table that is an ordinary folder of Parquet or ORC files, which any tool can read or write.
+"""A table that is an ordinary folder of Parquet, ORC or text files, which any tool can read or write.
 
 Overwriting a folder in place destroys the old rows before the new ones are safe. So new rows are written beside it,
 under ``_<name>.history``, and the two folders then change places. The location never holds rows of two versions.
@@ -8,7 +8,7 @@ Nothing is deleted here: ``retired_folders`` tells a retention job what it may r
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,12 +22,18 @@ Audit = Callable[[DataFrame], None]
 
 
 class PlainTable:
-    """A table that is always replaced whole, by one writer at a time. ``file_format`` defaults to its files'."""
+    """A table that is always replaced whole, by one writer at a time. ``file_format`` defaults to its files'.
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str | None = None):
+    ``partition_by`` names a text column with few values, each of which is written to a folder of its own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, file_format: str | None = None, partition_by: str | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._file_format = file_format
+        self._partition_by = partition_by
         self._files = FileSystem(spark, location)
         self._written_schema: StructType | None = None
         parent, slash, name = self.location.rpartition("/")
@@ -38,18 +44,22 @@ class PlainTable:
         folder = self._current()
         return self._files.is_file(folder) or self._files.holds(folder, "{_SUCCESS,*.parquet,*.orc,*=*}")
 
-    def read(self) -> DataFrame:
-        """The rows. The files may have any names, and may order their columns differently."""
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows, or those of some partitions. The files may have any names, and any order of columns."""
         if not (self.exists() or self._files.holds(self.location, "[!_.]*")):
             raise FileNotFoundError(f"No table at {self.location}")
-        return self.spark.read.load(self._current(), self._format(), self._written_schema)
+        rows = self.spark.read.load(self._current(), self._format(), self._written_schema)
+        return rows if partitions is None else rows.where(rows[self._partition_by].isin(list(partitions)))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> PlainTable:
         """An ``audit`` sees the newly written rows before any reader does, and refuses them by raising."""
         if self._files.holds(self.location, "*") and not self.exists():
             raise ValueError(f"{self.location} holds something other than a plain table, so it is left alone")
         draft, file_format = f"{self._history}/{uuid.uuid4()}", self._format()
-        rows.write.save(draft, file_format)
+        rows.write.save(draft, file_format, partitionBy=self._partition_by)
+        if self._partition_by and not self._files.holds(draft, "*=*"):
+            # Without rows there is no partition, so an empty file has to tell readers the format.
+            rows.drop(self._partition_by).limit(0).write.save(draft, file_format, "append")
         if audit:
             audit(self.spark.read.load(draft, file_format, rows.schema))
         self._settle()
@@ -81,7 +91,14 @@ class PlainTable:
         return [folder for name in names if (folder := f"{self._history}/{name}") != self._current()]
 
     def _format(self) -> str:
-        return self._file_format or ("orc" if self._files.holds(self._current(), "*.orc") else "parquet")
+        if self._file_format:
+            return self._file_format
+        folder = self._current()
+        if self._files.holds(folder, "*=*"):
+            folder = next((f"{folder}/{name}" for name in self._files.subfolders(folder) if "=" in name), folder)
+        if self._files.holds(folder, "part-*.txt"):
+            return "text"
+        return "orc" if self._files.holds(folder, "*.orc") else "parquet"
 
     def _current(self) -> str:
         """The location, unless a writer was killed just after it had moved the old rows out."""

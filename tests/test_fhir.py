@@ -131,6 +131,15 @@ def test_each_resource_is_exported_with_its_digits_superseded_or_set_aside(spark
     assert rows(set_aside) == [(4, 0, "no_id"), (4, 1, "no_type"), (4, 2, "no_type")]
 
 
+def test_the_bulk_export_is_an_ordinary_folder_per_type(spark, tmp_path):
+    export_resources(bundles(spark, "{}"), str(tmp_path))
+    assert read_lake(spark, f"{tmp_path}/resources").count() == 0
+    for _ in range(2):
+        export_resources(bundles(spark, bundle(patient(id="p1"), patient(id="p2"))), str(tmp_path))
+    assert spark.read.text(f"{tmp_path}/resources/resource_type=Patient").count() == 2
+    assert rows(read_lake(spark, f"{tmp_path}/resources").select("resource_type")) == [("Patient",)] * 2
+
+
 def test_staging_sets_damaged_documents_aside(spark, tmp_path):
     for _ in range(2):
         staged = publish_staged_patients(bundles(spark, *DAMAGED, *BUNDLES), str(tmp_path))

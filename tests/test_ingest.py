@@ -115,6 +115,14 @@ def test_bundle_files_are_loaded_byte_for_byte_and_can_be_staged(spark, tmp_path
     assert rows(staging_view(spark, str(tmp_path)).select("patient_id")) == [("p1",)]
 
 
+def test_loaded_bundles_are_an_ordinary_parquet_folder(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for number in range(2):
+        (tmp_path / "landing" / f"{number}.json").write_text("{}")
+        load_bundle_files(spark, str(tmp_path / "landing"), str(tmp_path / "raw"))
+    assert rows(spark.read.parquet(str(tmp_path / "raw")).select("bundle_id")) == [(0,), (1,)]
+
+
 def test_the_audit_gives_each_file_its_first_fault(spark):
     assert rows(audit_files(deliveries(spark))) == [
         (0, "ok", 6, None, None),
