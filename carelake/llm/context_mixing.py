@@ -24,7 +24,6 @@ _BLOCK_BYTES, _SEGMENT_BYTES, _PIECE_BYTES = 256, 16_000, 1 << 18
 _HISTORY_BYTES = 4
 _STREAMS_PER_STEP = 16
 # The gate tells apart the eight bits of a byte, and bytes 0, 1 to 2 and 3 onwards of a word.
-_GATE_OF_PLACE = np.array([0, 1, 1, 2], np.uint8)
 _GATES = 3
 _COUNT_PRIOR, _INPUT_UNIT = 0.4, 1 / 16
 _LEARNING_RATE, _LARGEST_CORRECTION = 0.002, 0.03
@@ -35,10 +34,12 @@ _LEVEL_ERRORS = (1 - _LEVEL_CHANCES).astype(np.float32)
 _MAP_PRIOR = 100
 _BYTE = np.uint64(0xFF)
 _EACH_BYTE = np.uint64(0x0101010101010101)
-_CONTEXT_SEEDS = scramble(np.arange(1, len(CONTEXTS) + 1, dtype=np.uint64))
+CONTEXT_SEEDS = scramble(np.arange(1, len(CONTEXTS) + 1, dtype=np.uint64))
 
 # Gives, for each cell, the log-odds of its eight bits as signed bytes within one 64-bit number.
 Predictor = Callable[[np.ndarray], np.ndarray]
+# A predictor, or what it gives for all bytes of a piece, in a row per context. The odds of padding are ignored.
+Odds = Predictor | np.ndarray
 
 
 def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -46,6 +47,16 @@ def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="clip")
 
 
+def letter_hashes(places: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """What bytes at these places of a word add to the hash of the word so far."""
+    return scramble((places + 1).astype(np.uint64) << 8 | data)
+
+
+def cells_of(contexts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The cells of bytes that came in these contexts, to which their ``CONTEXT_SEEDS`` were added."""
+    return scramble(contexts) & ~_BYTE | data
+
+
 @dataclass(frozen=True)
 class Piece:
     """Segments of texts, each padded to whole blocks with enough end marks to clear every context."""
@@ -56,25 +67,56 @@ class Piece:
     block_bounds: np.ndarray
     text_numbers: np.ndarray
 
-    def contexts(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each byte, a hash of each of ``CONTEXTS``, and its place in its word."""
+    @classmethod
+    def joined(cls, parts: Sequence[Piece]) -> Piece:
+        each = ((part.data, part.real, part.lengths, np.diff(part.block_bounds), part.text_numbers) for part in parts)
+        data, real, lengths, blocks, text_numbers = map(np.concatenate, zip(*each, strict=True))
+        return cls(data, real, lengths, bounds_of(blocks), text_numbers)
+
+    def five_bytes(self) -> np.ndarray:
+        """Each byte above the four before it, as one number. Padding repeats the first number, to add no other."""
+        padded = np.pad(self.data, _HISTORY_BYTES, constant_values=_END)
+        fives = np.ndarray(len(self.data), "<u8", padded, strides=(1,)) & 0xFFFFFFFFFF
+        fives[~self.real] = fives[0]
+        return fives
+
+    def word_spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the real bytes of each word start and stop, with the space or end mark that follows it."""
+        ends = self._ends_word() | ~np.roll(self.real, -1)
+        return np.flatnonzero(self.real & np.roll(ends, 1)), np.flatnonzero(self.real & ends) + 1
+
+    def gates(self) -> np.ndarray:
+        """The gate of each byte. Padding has none, which is written as their number."""
+        first, second, third = (np.roll(~self._ends_word(), step).view(np.uint8) for step in (1, 2, 3))
+        return np.where(self.real, first + (first & second & third), _GATES)
+
+    def contexts(self) -> list[np.ndarray]:
+        """For each byte, a hash of each of ``CONTEXTS``."""
         padded = np.concatenate([np.full(_HISTORY_BYTES, _END, np.uint8), self.data])
         history = np.ndarray(len(self.data), "<u4", padded, strides=(1,)).copy()
-        stops = np.flatnonzero((self.data == _SPACE) | (self.data == _END)) + 1
+        stops = np.flatnonzero(self._ends_word()) + 1
         lengths = np.diff(stops, prepend=0)
         starts, words = (stops - lengths).astype(np.int32), np.repeat(np.arange(len(stops)), lengths)
         places = np.arange(len(words), dtype=np.int32) - _at(starts, words)
-        values = scramble((places + 1).astype(np.uint64) << 8 | self.data) * (self.data != _END)
+        values = letter_hashes(places, self.data) * (self.data != _END)
         running = np.cumsum(values, dtype=np.uint64) - values
         at_start = _at(running, starts)
         word = running - _at(at_start, words)
         word_before = _at(scramble(np.diff(at_start, prepend=np.uint64(0))), words)
-        return [history >> 16, history, word, word + word_before], places
+        return [history >> 16, history, word, word + word_before]
+
+    def cells(self) -> np.ndarray:
+        """The cells of the real bytes, for one of ``CONTEXTS`` after the other."""
+        data, seeded = self.data[self.real], zip(self.contexts(), CONTEXT_SEEDS, strict=True)
+        return np.concatenate([cells_of(context[self.real] + seed, data) for context, seed in seeded])
 
-    def cells(self, contexts: list[np.ndarray] | None = None) -> np.ndarray:
-        """The cells of the real bytes, for one of ``CONTEXTS`` after the other. Pass the ``contexts`` if known."""
-        data, seeded = self.data[self.real], zip(contexts or self.contexts()[0], _CONTEXT_SEEDS, strict=True)
-        return np.concatenate([scramble(context[self.real] + seed) & ~_BYTE | data for context, seed in seeded])
+    def odds(self, predict: Predictor) -> np.ndarray:
+        odds = np.zeros((len(CONTEXTS), len(self.data)), np.uint64)
+        odds[:, self.real] = predict(self.cells()).reshape(len(CONTEXTS), -1)
+        return odds
+
+    def _ends_word(self) -> np.ndarray:
+        return (self.data == _SPACE) | (self.data == _END)
 
 
 def pieces(texts: Texts) -> Iterator[Piece]:
@@ -99,6 +141,23 @@ def pieces(texts: Texts) -> Iterator[Piece]:
         yield Piece(laid_out, real, lengths[part], bounds_of(blocks[part]), text_numbers[part])
 
 
+def _order_of(cells: np.ndarray) -> np.ndarray:
+    """``argsort``, at nearly the speed of ``sort``: part of each hash first makes way for its cell's position."""
+    bits = len(cells).bit_length()
+    keys = (cells >> bits & ~_BYTE | cells & _BYTE) << bits | np.arange(len(cells), dtype=np.uint64)
+    nearly = (np.sort(keys) & (1 << bits) - 1).view(np.int64)
+    return nearly[np.argsort(cells[nearly], kind="stable")]
+
+
+def predict_each_once(predict: Predictor, cells: np.ndarray) -> np.ndarray:
+    """The odds of cells that repeat and come in any order."""
+    order, odds = _order_of(cells), np.empty_like(cells)
+    cells = cells[order]
+    is_new = np.diff(cells, prepend=~cells[:1]) != 0
+    odds[order] = predict(cells[is_new])[np.cumsum(is_new) - 1]
+    return odds
+
+
 @dataclass(frozen=True)
 class Counts:
     """Distinct ``cells``, ascending, and how many ``times`` each was seen."""
@@ -115,7 +174,7 @@ class Counts:
         """The parts added up. Their own cells may repeat, and come in any order."""
         cells = np.concatenate([np.empty(0, np.uint64), *(part.cells for part in parts)])
         times = np.concatenate([np.empty(0, np.int64), *(part.times for part in parts)])
-        order = np.argsort(cells, kind="stable")
+        order = _order_of(cells)
         cells = cells[order]
         firsts = np.flatnonzero(np.diff(cells, prepend=~cells[:1]))
         return cls(cells[firsts], np.add.reduceat(times[order], firsts))
@@ -175,30 +234,26 @@ class Mixer:
         weights = np.full((8 * len(CONTEXTS), _GATES), 1 / len(CONTEXTS), np.float32)
         return cls(weights, np.zeros((256, len(_LEVEL_CHANCES)), np.int64))
 
-    def after_reading(self, piece: Piece, predict: Predictor) -> Mixer:
+    def after_reading(self, piece: Piece, odds: Odds) -> Mixer:
         """The mixer once it has read all of a piece as one stream."""
-        cells, weights = self._read(piece, predict, piece.block_bounds[[0, -1]])
+        cells, weights = self._read(piece, odds, piece.block_bounds[[0, -1]])
         real = np.broadcast_to(piece.real.reshape(-1, 1, _BLOCK_BYTES), cells.shape)
         seen = np.bincount(cells[real], minlength=self.outcomes.size).reshape(self.outcomes.shape)
         return Mixer(weights[0], self.outcomes + seen)
 
-    def bits(self, piece: Piece, predict: Predictor) -> np.ndarray:
+    def bits(self, piece: Piece, odds: Odds) -> np.ndarray:
         """The code length of each segment. Each has its own copy of the weights, so none affects another."""
-        cells, _ = self._read(piece, predict, piece.block_bounds)
+        cells, _ = self._read(piece, odds, piece.block_bounds)
         refined = (self.outcomes + _MAP_PRIOR * _LEVEL_CHANCES) / (self.outcomes + self.outcomes[:, ::-1] + _MAP_PRIOR)
         costs = -np.log2(refined).astype(np.float32)
         per_byte = sum(_at(costs, cells[:, bit]) for bit in range(8)).ravel() * piece.real
         return np.add.reduceat(per_byte, piece.block_bounds[:-1] * _BLOCK_BYTES, dtype=np.float64)
 
-    def _read(self, piece: Piece, predict: Predictor, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _read(self, piece: Piece, odds: Odds, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read streams of blocks side by side. Gives each bit's cell of the map, and the final weights."""
-        contexts, places = piece.contexts()
         blocks = len(piece.data) // _BLOCK_BYTES
-        packed = np.zeros((blocks, len(CONTEXTS), _BLOCK_BYTES), np.uint64)
-        for row, odds in enumerate(predict(piece.cells(contexts)).reshape(len(CONTEXTS), -1)):
-            packed[:, row][piece.real.reshape(blocks, -1)] = odds
-        gate = np.where(piece.real, _GATE_OF_PLACE.take(places, mode="clip"), _GATES).reshape(blocks, 1, -1)
-        open_gates = gate == np.arange(_GATES, dtype=np.uint8)[:, None]
+        packed = (piece.odds(odds) if callable(odds) else odds).reshape(len(CONTEXTS), blocks, -1).swapaxes(0, 1).copy()
+        open_gates = piece.gates().reshape(blocks, 1, -1) == np.arange(_GATES, dtype=np.uint8)[:, None]
         map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
 
         longest_first = np.argsort(-np.diff(bounds), kind="stable")

@@ -1,63 +1,75 @@
 """The counts of every context in a corpus, and reading texts with the predictions that follow from them.
 
 The counts stay a table of any size, in buckets by hash whose number grows with the corpus. Tasks hold only the
-commonest cells, and the others are found by a join: each piece of text asks the buckets for its rare cells, and the
-answers are sent back to it. Cells travel as one row per bucket, which is cheaper to shuffle than one row each.
+commonest cells, and the others are found by a join: each share of the texts asks the buckets for its rare cells, and
+the answers are sent back to it. Rare cells travel as the tails of runs, one row per bucket. A tail goes to the bucket
+of its first context, and so do all that share any later context with it, which keeps every context whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.context_mixing import Counts, Piece, Predictor, pieces
+from carelake.llm.context_mixing import Counts, Piece, predict_each_once
+from carelake.llm.context_runs import (
+    SQUEEZED,
+    SQUEEZED_TYPE,
+    TAIL_COLUMNS,
+    Passage,
+    Tails,
+    numbers,
+    squeezed,
+    squeezed_odds,
+    unsqueezed,
+    unsqueezed_odds,
+)
 from carelake.llm.corpus import or_empty
-from carelake.llm.texts import Texts, binary_column, bytes_of, chunks
-from carelake.workspace import stored
+from carelake.llm.texts import binary_column, bounds_of, bytes_of, chunks
+from carelake.operators.frames import stack
+from carelake.workspace import releasing_shuffles, stored, stored_by
 
-_TEXT_BYTES_PER_BUCKET, _FEWEST_BUCKET_BITS = 1 << 20, 6
+_TEXT_BYTES_PER_BUCKET, _FEWEST_BUCKET_BITS, _BUCKETS_PER_TASK = 1 << 22, 6, 8
 _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES = 1 << 20, 8
-_CELLS_PER_ROW = 1 << 10
-_CELLS_SUMMED_TOGETHER = 1 << 22
+_TEXT_BYTES_PER_PASS, _MOST_PASSES = 1 << 26, 4
+_TEXT_BYTES_TO_FIND_COMMON = 1 << 24
+_RUNS_PER_ROW = 1 << 9
+_RUNS_SUMMED_TOGETHER = 1 << 19
+_COUNT_COLUMNS = f"bucket bigint, {TAIL_COLUMNS}, times {SQUEEZED}, common_times {SQUEEZED}"
+_COMMON_COLUMNS = ("common_cells", "odds", "odds_leaving_one_out")
+_ANSWER_COLUMNS = f"share bigint, bucket bigint, first {SQUEEZED}, later {SQUEEZED}"
 
-# Turns a share of the rows, and the pieces of their texts with a predictor for each, into the rows of a result.
-Reader = Callable[[pa.Table, Iterator[tuple[Piece, Predictor]]], pa.Table]
+# Turns a share of the rows, and the pieces of their texts with the odds for each, into the rows of a result.
+Reader = Callable[[pa.Table, Iterator[tuple[Piece, np.ndarray]]], pa.Table]
+# Tails, and how many times each was seen.
+_Tally = tuple[Tails, np.ndarray]
 
 
 @dataclass(frozen=True)
 class _CommonCells:
     cells: np.ndarray
-    odds: np.ndarray
+    odds: np.ndarray | None = None
 
     @cached_property
-    def _index(self) -> pd.Index:
+    def index(self) -> pd.Index:
         return pd.Index(self.cells)
 
-    def missing(self, cells: np.ndarray) -> np.ndarray:
-        """The distinct ``cells`` that are not common, ascending."""
-        return Counts.of(cells[self._index.get_indexer(cells) < 0]).cells
-
-    def predict(self, cells: np.ndarray, missing_odds: np.ndarray) -> np.ndarray:
-        places, odds = self._index.get_indexer(cells), np.empty_like(cells)
-        common = places >= 0
-        missing, ranks = np.unique(cells[~common], return_inverse=True)
-        if len(missing) != len(missing_odds):
-            raise ValueError("The texts changed while they were read")
-        odds[common], odds[~common] = self.odds[places[common]], missing_odds[ranks]
-        return odds
-
 
 @dataclass(frozen=True)
 class ContextTable:
-    """``counts`` has whole contexts in rows of ``(bucket, cells, times)``. Cells from ``common_from`` up are common."""
+    """``counts`` has rows of tails for each bucket, and one more with its common cells and their odds.
+
+    Cells are common if a sample of the texts has them ``common_from`` times. That decides only how they are looked up:
+    common or not, each cell is counted in all texts.
+    """
 
     counts: DataFrame
     bucket_bits: int
@@ -66,153 +78,200 @@ class ContextTable:
     @classmethod
     def of(cls, docs: DataFrame, max_common: int) -> ContextTable:
         """Count all cells of ``text``. ``max_common`` bounds what tasks hold, and does not change any prediction."""
-        bucket_bits = max((_text_bytes(docs) // _TEXT_BYTES_PER_BUCKET).bit_length(), _FEWEST_BUCKET_BITS)
+        spark, texts = docs.sparkSession, docs.select("text")
+        size = texts.agg(F.sum(_text_bytes())).first()[0] or 0
+        bucket_bits = max((size // _TEXT_BYTES_PER_BUCKET).bit_length(), _FEWEST_BUCKET_BITS)
+        sample = texts.sample(min(_TEXT_BYTES_TO_FIND_COMMON / max(size, 1), 1.0), seed=0)
+        cells, common_from = _commonest(sample, max_common)
+        common = spark.sparkContext.broadcast(_CommonCells(cells))
+        common_bounds = np.searchsorted(_bucket_of(cells, bucket_bits), np.arange(2**bucket_bits + 1))
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (Counts.of(piece.cells()) for chunk in chunks(batches) for piece in _pieces(chunk["text"]))
-            for summed in _partial_sums(parts):
-                yield _rows(bucket_bits, summed.cells, times=summed.times)
+            common_times = np.zeros(len(common.value.cells), np.int64)
+
+            def tally(chunk: pa.RecordBatch) -> _Tally:
+                passage = Passage(chunk["text"])
+                split, times = passage.split(common.value.index), passage.times()
+                np.add.at(common_times, split.common_ranks, times[split.common_runs])
+                return split.tails, times[split.tail_runs]
+
+            for tails, times in map(_summed, _few_at_a_time(map(tally, chunks(batches)))):
+                buckets, bounds = _row_per_bucket(tails.firsts, bucket_bits)
+                yield _count_rows(buckets, **tails.to_columns(bounds), times=squeezed(times, bounds))
+            if common_times.any():
+                yield _count_rows(np.arange(2**bucket_bits), common_times=squeezed(common_times, common_bounds))
+
+        def add_up_bucket(bucket: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = common.value.cells[common_bounds[bucket] : common_bounds[bucket + 1]]
+            own_times, total = np.zeros(len(own), np.int64), []
+
+            def tally(rows: pa.RecordBatch) -> _Tally:
+                if len(own):
+                    own_times[:] += unsqueezed(rows["common_times"]).reshape(-1, len(own)).sum(axis=0)
+                return Tails.from_rows(rows), unsqueezed(rows["times"])
+
+            for several in _few_at_a_time(map(tally, batches)):
+                total = [_summed(total + several)]
+            tails, times = total[0]
+            bounds = np.append(np.arange(0, len(times), _RUNS_PER_ROW), len(times))
+            columns = tails.to_columns(bounds) | {"times": squeezed(times, bounds)}
+            yield _count_rows(np.full(len(bounds) - 1, bucket), *_COMMON_COLUMNS, **columns)
+
+            # The other cells of a common cell's context are common too, or the first of a tail.
+            near = Counts.sum([Counts(own, own_times), Counts(tails.firsts, times)])
+            values = [own, *(near.predictor(leave_one_out)(own) for leave_one_out in (False, True))]
+            bounds = bounds_of([len(own)])
+            columns = {name: binary_column(array, bounds) for name, array in zip(_COMMON_COLUMNS, values, strict=True)}
+            yield _count_rows(np.array([bucket]), *_COMMON_COLUMNS, common_times=squeezed(own_times, bounds), **columns)
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for bucket in _buckets(batches):
-                total = Counts.sum([])
-                for summed in _partial_sums(map(_counts, bucket)):
-                    total = Counts.sum([total, summed])
-                starts = total.context_starts(total.cells[::_CELLS_PER_ROW])
-                yield _rows(bucket_bits, total.cells, starts, times=total.times)
-
-        def magnitudes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = np.bincount(np.frexp(_numbers(batch["times"]))[1])
-                yield pa.record_batch({"digits": np.arange(len(cells)), "cells": cells})
-
-        columns = "bucket bigint, cells binary, times binary"
-        counted = docs.select("text").mapInArrow(count, columns)
-        counts = stored(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, columns))
-
-        by_digits = counts.select("times").mapInArrow(magnitudes, "digits bigint, cells bigint").groupBy("digits")
-        held = 0
-        for digits, cells in sorted(by_digits.sum("cells").collect(), reverse=True):
-            held += cells
-            if held > max_common:
-                return cls(counts, bucket_bits, 2**digits)
-        return cls(counts, bucket_bits, 1)
+            for bucket, rows in _buckets(batches):
+                yield from add_up_bucket(bucket, rows)
+
+        tasks = max(2**bucket_bits // _BUCKETS_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+        counted = texts.mapInArrow(count, _COUNT_COLUMNS).repartition(tasks, "bucket").sortWithinPartitions("bucket")
+        summed = counted.mapInArrow(add_up, _COUNT_COLUMNS + "".join(f", {name} binary" for name in _COMMON_COLUMNS))
+        return cls(stored_by(summed, "bucket", tasks), bucket_bits, common_from)
 
     def read(self, docs: DataFrame, reader: Reader, schema: str, leave_one_out: bool = False) -> DataFrame:
-        """Apply ``reader`` to all ``docs``, about a megabyte of ``text`` at a time.
+        """Apply ``reader`` to all distinct ``docs`` and their number of ``copies``, a megabyte of ``text`` at a time.
 
-        Shares and their order go by a hash of the rows, whatever their partitions. So collapse exact copies first.
+        Shares and their order go by a hash of the rows, whatever their partitions. Questions and answers are several
+        times the size of the texts, so a large corpus is read in parts, each of which frees the disk for the next.
         """
-        bucket_bits, common = self.bucket_bits, docs.sparkSession.sparkContext.broadcast(self._common(leave_one_out))
+        spark, bucket_bits = docs.sparkSession, self.bucket_bits
+        common = spark.sparkContext.broadcast(self._common(leave_one_out))
 
         def ask(share: pa.Table) -> pa.Table:
-            asked = []
-            for number, piece in enumerate(_pieces(_in_order(share)["text"].combine_chunks())):
-                rows = _rows(bucket_bits, common.value.missing(piece.cells()))
-                rows = rows.append_column("share", pa.repeat(share["share"][0], len(rows)))
-                asked.append(rows.append_column("piece", pa.repeat(number, len(rows))))
-            return pa.Table.from_batches(asked)
-
-        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for bucket in _buckets(batches):
-                parts, predict = [], None
-                for rows in bucket:
-                    # A bucket's counts belong to no share, so they are sorted before all that ask for them.
-                    counted, asked = rows[: rows["share"].null_count], rows[rows["share"].null_count :]
-                    if len(counted):
-                        parts.append(_counts(counted))
-                    if len(asked):
-                        predict = predict or Counts.sum(parts).predictor(leave_one_out)
-                        cells, bounds = bytes_of(asked["cells"])
-                        distinct, ranks = np.unique(cells.view(np.uint64), return_inverse=True)
-                        odds = binary_column(predict(distinct)[ranks].view(np.uint8), bounds)
-                        yield asked.select(["share", "piece", "bucket"]).append_column("odds", odds)
+            tails = Passage(_in_order(share)["text"].combine_chunks()).split(common.value.index).tails
+            buckets, bounds = _row_per_bucket(tails.firsts, bucket_bits)
+            asker = pa.repeat(share["share"][0], len(buckets))
+            return pa.table({"share": asker, "bucket": buckets, **tails.to_columns(bounds)})
+
+        def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
+            tails = Tails.from_rows(asked)
+            first, later = (counts.predictor(leave_one_out) for counts in _counts_for(tails, counted))
+            bounds = bytes_of(asked["firsts"].combine_chunks())[1] // 8 if len(asked) else bounds_of([])
+            firsts = squeezed_odds(predict_each_once(first, tails.firsts), bounds)
+            laters = squeezed_odds(predict_each_once(later, tails.later_cells()), bounds_of(tails.lengths)[bounds])
+            return pa.table({"share": asked["share"], "bucket": asked["bucket"], "first": firsts, "later": laters})
 
         def read_share(share: pa.Table, answers: pa.Table) -> pa.Table:
-            share, answers = _in_order(share), answers.sort_by([("piece", "ascending"), ("bucket", "ascending")])
-            numbers, odds = answers["piece"].to_numpy(), answers["odds"].combine_chunks()
-
-            def predictor(number: int) -> Predictor:
-                start, stop = np.searchsorted(numbers, [number, number + 1])
-                return partial(common.value.predict, missing_odds=_numbers(odds[start:stop]))
-
-            numbered = enumerate(_pieces(share["text"].combine_chunks()))
-            return reader(share, ((piece, predictor(number)) for number, piece in numbered))
-
-        place, shares = F.xxhash64(*docs.columns), max(_text_bytes(docs) // _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES)
-        dealt = docs.withColumns({"place": place, "share": F.pmod(place, F.lit(shares))}).groupBy("share")
-        answered = (
-            dealt.applyInArrow(ask, "bucket bigint, cells binary, share bigint, piece bigint")
-            .unionByName(self.counts, allowMissingColumns=True)
-            .repartition("bucket")
-            .sortWithinPartitions("bucket", "share")
-            .mapInArrow(answer, "share bigint, piece bigint, bucket bigint, odds binary")
-        )
-        return dealt.cogroup(answered.groupBy("share")).applyInArrow(read_share, schema)
+            share, answers = _in_order(share), answers.sort_by("bucket")
+            passage = Passage(share["text"].combine_chunks())
+            odds = common.value.odds, unsqueezed_odds(answers["first"]), unsqueezed_odds(answers["later"])
+            return reader(share, passage.predicted(passage.split(common.value.index), *odds))
+
+        def read_part(part: DataFrame) -> DataFrame:
+            dealt = part.groupBy(*part.columns).agg(F.count("*").alias("copies")).groupBy("share")
+            asked = dealt.applyInArrow(ask, f"share bigint, bucket bigint, {TAIL_COLUMNS}").groupBy("bucket")
+            counts = self.counts.drop("odds", "odds_leaving_one_out").groupBy("bucket")
+            answered = counts.cogroup(asked).applyInArrow(answer, _ANSWER_COLUMNS)
+            return stored(dealt.cogroup(answered.groupBy("share")).applyInArrow(read_share, schema))
+
+        with releasing_shuffles(spark):
+            placed = docs.withColumn("place", F.xxhash64(*docs.columns))
+            size = placed.select("place", _text_bytes().alias("size")).distinct().agg(F.sum("size")).first()[0] or 0
+            shares = max(size // _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES)
+            passes = min(size // _TEXT_BYTES_PER_PASS + 1, _MOST_PASSES)
+            shared = placed.withColumn("share", F.pmod("place", F.lit(shares)))
+            return stack(read_part(shared.where(F.col("share") % passes == number)) for number in range(passes))
 
     def _common(self, leave_one_out: bool) -> _CommonCells:
-        common_from = self.common_from
+        head = self.counts.select("common_cells", "odds_leaving_one_out" if leave_one_out else "odds").dropna()
+        return _CommonCells(*map(numbers, head.toArrow().columns))
+
 
-        def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts = Counts.sum([_counts(batch)])
-                cells = counts.cells[counts.times >= common_from]
-                odds = counts.predictor(leave_one_out)(cells)
-                yield pa.record_batch({"cell": cells.view(np.int64), "odds": odds.view(np.int64)})
+def _commonest(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
+    """At ``most`` so many cells, ascending, and the count from which all cells of ``texts`` are among them."""
+    room = most >> _FEWEST_BUCKET_BITS
 
-        head = self.counts.mapInArrow(pick, "cell bigint, odds bigint").toArrow()
-        return _CommonCells(*(column.to_numpy().view(np.uint64) for column in head.columns))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            counts = Passage(chunk["text"]).counts()
+            buckets, bounds = _row_per_bucket(counts.cells, _FEWEST_BUCKET_BITS)
+            columns = [binary_column(values, bounds) for values in (counts.cells, counts.times)]
+            yield pa.record_batch([buckets, *columns], ["bucket", "cells", "times"])
 
+    def pick(rows: pa.Table) -> pa.Table:
+        counts = Counts.sum([Counts(numbers(rows["cells"]), numbers(rows["times"], np.int64))])
+        least = np.sort(counts.times)[::-1][room:].max(initial=0) + 1
+        held = counts.times >= least
+        bounds = np.array([0, np.count_nonzero(held)])
+        columns = [binary_column(values[held], bounds) for values in (counts.cells, counts.times)]
+        return pa.table([pa.array([least]), *columns], ["least", "cells", "times"])
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(or_empty()) + 1)).first()[0] or 0
+    counted = texts.mapInArrow(count, "bucket bigint, cells binary, times binary").groupBy("bucket")
+    picked = counted.applyInArrow(pick, "least bigint, cells binary, times binary").toArrow()
+    least = max(picked["least"].to_pylist(), default=1)
+    return np.sort(numbers(picked["cells"])[numbers(picked["times"], np.int64) >= least]), least
 
 
-def _pieces(texts: pa.Array) -> Iterator[Piece]:
-    return pieces(Texts.of(texts).lowered())
+def _text_bytes() -> Column:
+    return F.octet_length(or_empty()) + 1
 
 
 def _in_order(share: pa.Table) -> pa.Table:
     return share.sort_by([("place", "ascending"), ("text", "ascending")])
 
 
-def _numbers(column: pa.Array) -> np.ndarray:
-    return bytes_of(column)[0].view(np.uint64) if len(column) else np.empty(0, np.uint64)
+def _counts_for(asked: Tails, bucket: pa.Table) -> tuple[Counts, Counts]:
+    """The counts that predict the first cells of some tails, and those that predict their later cells."""
+    tails, times = Tails.from_rows(bucket), unsqueezed(bucket["times"])
+    common = Counts(numbers(bucket["common_cells"]), unsqueezed(bucket["common_times"]))
+    wanted = np.flatnonzero(pd.Index(tails.firsts).isin(asked.firsts))
+    later = Counts(tails.take(wanted).later_cells(), np.repeat(times[wanted], tails.lengths[wanted]))
+    return Counts.sum([common, Counts(tails.firsts, times)]), Counts.sum([later])
+
+
+def _count_rows(buckets: np.ndarray, *more: str, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of ``_COUNT_COLUMNS`` and any ``more``, null where no column is given."""
+    kinds = dict(firsts=pa.binary(), lengths=SQUEEZED_TYPE, data=pa.binary())
+    kinds |= dict(times=SQUEEZED_TYPE, common_times=SQUEEZED_TYPE) | dict.fromkeys(more, pa.binary())
+    nulls = {name: pa.nulls(len(buckets), kind) for name, kind in kinds.items()}
+    return pa.record_batch({"bucket": buckets} | nulls | columns)
+
+
+def _bucket_of(cells: np.ndarray, bucket_bits: int) -> np.ndarray:
+    return (cells >> (64 - bucket_bits)).view(np.int64)
 
 
-def _counts(rows: pa.RecordBatch) -> Counts:
-    """The rows end to end, as a part for ``Counts.sum``."""
-    return Counts(_numbers(rows["cells"]), _numbers(rows["times"]).view(np.int64))
+def _row_per_bucket(cells: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of cells that are sorted by bucket, and the bounds of each one's cells."""
+    buckets = _bucket_of(cells, bucket_bits)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return buckets[starts], np.append(starts, len(cells))
 
 
-def _rows(bucket_bits: int, cells: np.ndarray, starts: np.ndarray | None = None, **more: np.ndarray) -> pa.RecordBatch:
-    """Ascending cells and any numbers beside them, cut into rows at ``starts``; by default one row per bucket."""
-    buckets = (cells >> (64 - bucket_bits)).view(np.int64)
-    if starts is None:
-        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    bounds = np.append(starts, len(cells))
-    columns = {name: binary_column(values, bounds) for name, values in {"cells": cells, **more}.items()}
-    return pa.record_batch({"bucket": buckets[starts], **columns})
+def _summed(parts: list[_Tally]) -> _Tally:
+    """The distinct tails in the order of their first cells, with their counts added up."""
+    tails = Tails.joined([tails for tails, _ in parts])
+    kinds, distinct = pd.factorize(tails.hashes())
+    example, total = np.zeros((2, len(distinct)), np.int64)
+    example[kinds] = np.arange(len(kinds))
+    np.add.at(total, kinds, np.concatenate([times for _, times in parts]))
+    order = np.argsort(tails.firsts[example])
+    return tails.take(example[order]), total[order]
 
 
-def _partial_sums(parts: Iterable[Counts]) -> Iterator[Counts]:
-    """Sums of consecutive parts, few enough at a time to bound the working memory."""
-    waiting, cells = [], 0
-    for part in parts:
-        waiting.append(part)
-        cells += len(part.cells)
-        if cells >= _CELLS_SUMMED_TOGETHER:
-            yield Counts.sum(waiting)
-            waiting, cells = [], 0
+def _few_at_a_time(parts: Iterable[_Tally]) -> Iterator[list[_Tally]]:
+    """Consecutive parts, few enough at a time to bound the working memory."""
+    waiting, runs = [], 0
+    for tails, times in parts:
+        waiting.append((tails, times))
+        runs += len(times)
+        if runs >= _RUNS_SUMMED_TOGETHER:
+            yield waiting
+            waiting, runs = [], 0
     if waiting:
-        yield Counts.sum(waiting)
+        yield waiting
 
 
-def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The rows of each bucket, from batches that are sorted by bucket."""
+def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each bucket and its rows, from batches that are sorted by bucket."""
     runs = (
         batch[start:stop]
         for batch in batches
         for start, stop in pairwise(np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1, append=-1)))
     )
-    return (rows for _, rows in groupby(runs, lambda rows: rows["bucket"][0].as_py()))
+    return groupby(runs, lambda rows: rows["bucket"][0].as_py())

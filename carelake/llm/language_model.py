@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.context_mixing import Mixer, Piece, Predictor
+from carelake.llm.context_mixing import Mixer, Piece
 from carelake.llm.context_table import ContextTable
 from carelake.llm.corpus import use_small_batches
 from carelake.llm.texts import Texts
 from carelake.llm.vocabulary import TALLY_COLUMNS, Vocabulary
+from carelake.workspace import releasing_shuffles
 
 _WEIGHT_UNIT = 2.0**-20
 
@@ -37,9 +38,10 @@ class LanguageModel:
         learned by reading each distinct text once. With no rows to learn from, every byte costs eight bits.
         """
         use_small_batches(docs.sparkSession)
-        vocabulary = Vocabulary.of(docs, max_common_tokens)
-        contexts = ContextTable.of(docs, max_common_cells)
-        return cls(vocabulary, contexts, _learn_mixer(docs.select("text").distinct(), contexts))
+        with releasing_shuffles(docs.sparkSession):
+            vocabulary = Vocabulary.of(docs, max_common_tokens)
+            contexts = ContextTable.of(docs, max_common_cells)
+            return cls(vocabulary, contexts, _learn_mixer(docs.select("text"), contexts))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of ``docs`` (``doc_id``, ``text``), whatever its id; other columns are ignored.
@@ -50,29 +52,29 @@ class LanguageModel:
         """
         common, mixer = self.vocabulary.common, self.mixer
 
-        def score_share(share: pa.Table, pieces: Iterator[tuple[Piece, Predictor]]) -> pa.Table:
+        def score_share(share: pa.Table, pieces: Iterator[tuple[Piece, np.ndarray]]) -> pa.Table:
             bits, sizes = np.zeros((2, len(share)))
-            for piece, predict in pieces:
-                np.add.at(bits, piece.text_numbers, mixer.bits(piece, predict))
+            for piece, odds in pieces:
+                np.add.at(bits, piece.text_numbers, mixer.bits(piece, odds))
                 np.add.at(sizes, piece.text_numbers, piece.lengths)
             scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
             tally = common.tally(Texts.of(share["text"].combine_chunks()).lowered())
             return pa.table({"doc_id": share["doc_id"], "copies": share["copies"], **scores, **tally})
 
         schema = f"doc_id bigint, copies bigint, score double, bits_per_byte double, {TALLY_COLUMNS}"
-        distinct = docs.selectExpr("bigint(doc_id)", "text").groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
-        scored = self.vocabulary.finish(self.contexts.read(distinct, score_share, schema))
+        tallies = self.contexts.read(docs.selectExpr("bigint(doc_id)", "text"), score_share, schema)
+        scored = self.vocabulary.finish(tallies)
         return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
 
 
 def _learn_mixer(texts: DataFrame, contexts: ContextTable) -> Mixer:
-    """One mixer reads each share of the texts. Their weights are averaged by bits read and their outcomes added."""
+    """One mixer reads each share of the distinct texts. Weights are averaged by bits read, and outcomes added."""
     untrained = Mixer.untrained()
 
-    def learn(share: pa.Table, pieces: Iterator[tuple[Piece, Predictor]]) -> pa.Table:
+    def learn(share: pa.Table, pieces: Iterator[tuple[Piece, np.ndarray]]) -> pa.Table:
         mixer = untrained
-        for piece, predict in pieces:
-            mixer = mixer.after_reading(piece, predict)
+        for piece, odds in pieces:
+            mixer = mixer.after_reading(piece, odds)
         outcomes = mixer.outcomes.ravel()
         weights = np.zeros_like(outcomes)
         weights[: mixer.weights.size] = np.rint(mixer.weights.ravel() / _WEIGHT_UNIT)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.sources.files import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -63,6 +65,20 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``stored`` in ``partitions`` by a hash of ``key``, so that grouping or joining by it needs no shuffle.
+
+    Only the catalog can tell Spark of that layout. The table's name is dropped once it is resolved; its files stay.
+    """
+    spark = rows.sparkSession
+    name, folder = f"step_{uuid.uuid4().hex}", new_folder(spark, "step")
+    path = FileSystem(spark, folder).qualified(folder)
+    rows.write.bucketBy(partitions, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def write_step(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """``stored``, and small aggregates that are taken while the rows are written.
 
@@ -84,6 +100,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Give the session these settings for the actions inside the block, and its own back afterwards."""
+    own = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Submit one independent job per item at once, so that small ones use the cores that large ones leave idle.
 

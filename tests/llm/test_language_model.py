@@ -1,15 +1,18 @@
 """The language model on held-out text, and its unigram baseline against plain Python."""
 
 import math
+import time
 import zlib
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from carelake.llm import context_table
 from carelake.llm.context_mixing import Counts, Mixer, Piece, pieces
 from carelake.llm.language_model import LanguageModel
 from carelake.llm.queries import language_model_scores
@@ -119,6 +122,31 @@ def test_joined_counts_score_like_counts_held_in_one_place(spark):
     assert [-score / math.log10(2) for _, score in found] == pytest.approx(bits, rel=1e-9)
 
 
+def test_the_counts_take_a_few_bytes_of_disk_per_byte_of_text(spark, tmp_path, monkeypatch):
+    # The random letters are made up for the test, so that hardly a pair of words repeats.
+    training = [" ".join("".join(draw.choices("abcd", k=7)) for _ in range(2_000)) for draw in map(Random, range(40))]
+    monkeypatch.setattr("carelake.workspace.shared_folder", lambda _: str(tmp_path))
+    context_table.ContextTable.of(documents(spark, enumerate(training)), max_common=5_000)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2.5 * sum(map(len, training))
+
+
+def test_reading_in_parts_changes_no_score_and_leaves_no_shuffle_or_table_behind(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    docs = documents(spark, ((seed, prose(Random(seed), 200)) for seed in range(30)))
+    at_once = rows(LanguageModel.fit(docs).score(docs))
+    monkeypatch.setattr(context_table, "_TEXT_BYTES_PER_PASS", 1_000)
+    files, tables = shuffle_files(), spark.catalog.listTables()
+    model = LanguageModel.fit(docs, max_common_cells=0)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert (shuffle_files() - files, spark.catalog.listTables()) == (set(), tables)
+    assert rows(model.score(docs)) == at_once
+
+
 def test_the_mixer_learns_from_every_text_of_a_large_corpus(spark):
     training = [" ".join(Random(seed).choices("abcdefgh", k=6_000)) for seed in range(200)]
     model = LanguageModel.fit(documents(spark, enumerate(training)))
