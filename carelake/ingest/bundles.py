@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.fhir.bundles import RAW_JSON
-from carelake.sources.files import FileSystem
 from carelake.sources.lake import open_table
+from carelake.workspace import settings
 
-_TEXT_BYTES_PER_TASK = 512 * 1024 * 1024
+_FILE_OPEN_COST_BYTES = 16 * 1024
 
 
 def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +29,10 @@ def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_bundle_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Replace the raw bundle table at ``target`` with a folder's documents; returns each one's size and SHA-256."""
-    # Spark packs only a few small files into a task, which would leave the table as fragmented as the folder.
-    tasks = max(FileSystem(spark, folder).size(folder) // _TEXT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    loaded = open_table(spark, target).replace(read_bundle_files(spark, folder).coalesce(tasks)).read()
+    # By default Spark packs only a few small files into a task, which would leave the table as fragmented as the
+    # folder. Coalescing is no remedy: files are ordered by size, so one task would get all the largest.
+    with settings(spark, {"spark.sql.files.openCostInBytes": _FILE_OPEN_COST_BYTES}):
+        loaded = open_table(spark, target).replace(read_bundle_files(spark, folder)).read()
     return loaded.select(
         "bundle_id",
         F.octet_length(RAW_JSON).cast("bigint").alias("size_bytes"),

@@ -123,6 +123,19 @@ def test_loaded_bundles_are_an_ordinary_parquet_folder(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "raw")).select("bundle_id")) == [(0,), (1,)]
 
 
+def test_large_bundles_are_spread_over_tasks_and_small_ones_share_them(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for number, size in enumerate([300_000] * 30 + [10] * 300):
+        (tmp_path / "landing" / f"{number}.json").write_text("{}".ljust(size))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000_000)
+    assert load_bundle_files(session, str(tmp_path / "landing"), str(tmp_path / "raw")).count() == 330
+    loaded = spark.read.parquet(str(tmp_path / "raw")).selectExpr("_metadata.file_name", "length(raw_json_data)")
+    written = [size for _, size in rows(loaded.groupBy("file_name").sum())]
+    assert max(written) <= 1_000_000
+    assert len(written) < 20
+
+
 def test_the_audit_gives_each_file_its_first_fault(spark):
     assert rows(audit_files(deliveries(spark))) == [
         (0, "ok", 6, None, None),
