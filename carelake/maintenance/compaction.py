@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelake.operators.frames import constant_rows, row_hash, stack
 from carelake.quality.checks import ChecksFailed
 from carelake.sources.lake import Folder, LakeTable
+from carelake.workspace import writing_unsorted
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 _PARTITIONS_PER_VERSION = 64
@@ -20,9 +21,9 @@ _PARTITIONS_PER_VERSION = 64
 def compact(table: LakeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's small files; returns its ``files_before`` and ``files_after``.
 
-    Writes whose files are already well sized are left alone, and nothing is shuffled. New files take the
-    place of the old only once their rows are verified, a few partitions at a time, so a stopped run keeps
-    its progress and the table stays readable.
+    Writes whose files are already well sized are left alone, and nothing is shuffled or sorted. New files
+    take the place of the old only once their rows are verified, a few partitions at a time, so a stopped run
+    keeps its progress and the table stays readable.
     """
 
     def needed(folders: list[Folder]) -> int:
@@ -35,7 +36,8 @@ def compact(table: LakeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
         # A union of nothing but one-task inputs would itself run as one task.
         merged = stack([nothing, *(table.read_folders(folders).coalesce(needed(folders)) for folders in groups)])
         old = [folder for folders in groups for folder in folders]
-        table.replace_folders(merged, old, audit=partial(require_same_rows, table.read_folders(old)))
+        with writing_unsorted(table.spark):
+            table.replace_folders(merged, old, audit=partial(require_same_rows, table.read_folders(old)))
 
     after = table.folders_by_partition()
     counts = [(name, _files(folders), _files(after.get(name, []))) for name, folders in before.items()]

@@ -18,6 +18,8 @@ from carelake.sources.files import FileSystem
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_OPEN_FILES_PER_TASK = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -121,6 +123,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
 
 
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task streams its rows to the files of a few partitions, and sorts only if it meets more.
+
+    By default it first holds all its rows to sort them by partition, even if they all belong to one.
+    """
+    return settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK})
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Submit one independent job per item at once, so that small ones use the cores that large ones leave idle.
 

@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelake.functions.sql import MERGED_PATIENTS
@@ -94,6 +95,25 @@ def test_compaction_aims_at_the_target_size_and_leaves_well_sized_files(spark, t
     assert well_sized in stored.latest().folders
 
 
+def test_compaction_does_not_hold_a_partition_in_memory_to_sort_it(spark, tmp_path, monkeypatch):
+    session, save, plans = spark.newSession(), DataFrameWriter.save, []
+    readings = session.range(60, numPartitions=3).selectExpr("id", "id % 2 AS year")
+    fragmented = LakeTable(session, f"{tmp_path}/readings", "year").replace(readings)
+    readings.write.saveAsTable("same_layout", partitionBy="year", path=f"{tmp_path}/same_layout")
+
+    def explain_and_save(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(session.sql("EXPLAIN INSERT INTO same_layout SELECT * FROM {new}", new=writer._df).first()[0])
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    own_settings = session.conf.getAll
+    report = rows(compact(fragmented))
+    session.sql("DROP TABLE same_layout")
+    assert report == [(0, 3, 1), (1, 3, 1)]
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in plans] == [(True, False)]
+    assert session.conf.getAll == own_settings
+
+
 def test_verification_notices_a_value_in_the_wrong_column(spark):
     with pytest.raises(ChecksFailed):
         require_same_rows(frame(spark, "a int, b int", [(1, None)]), frame(spark, "a int, b int", [(None, 1)]))
