@@ -22,7 +22,7 @@ _SPACE, _END = 0x20, 0x0A
 # Weights are corrected after each block, and start afresh with each segment of a long text.
 _BLOCK_BYTES, _SEGMENT_BYTES, _PIECE_BYTES = 256, 16_000, 1 << 18
 _HISTORY_BYTES = 4
-_STREAMS_PER_STEP = 16
+_BLOCKS_PER_STEP = 16
 # The gate tells apart the eight bits of a byte, and bytes 0, 1 to 2 and 3 onwards of a word.
 _GATES = 3
 _COUNT_PRIOR, _INPUT_UNIT = 0.4, 1 / 16
@@ -149,13 +149,10 @@ def _order_of(cells: np.ndarray) -> np.ndarray:
     return nearly[np.argsort(cells[nearly], kind="stable")]
 
 
-def predict_each_once(predict: Predictor, cells: np.ndarray) -> np.ndarray:
-    """The odds of cells that repeat and come in any order."""
-    order, odds = _order_of(cells), np.empty_like(cells)
-    cells = cells[order]
-    is_new = np.diff(cells, prepend=~cells[:1]) != 0
-    odds[order] = predict(cells[is_new])[np.cumsum(is_new) - 1]
-    return odds
+def log_odds(seen: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    """The log-odds, as signed bytes, of bits that were ``seen`` so often against the ``other``."""
+    ratio = (np.maximum(seen, 0) + _COUNT_PRIOR) / (other + _COUNT_PRIOR)
+    return np.clip(np.rint(np.log(ratio) / _INPUT_UNIT), -127, 127).astype(np.int8)
 
 
 @dataclass(frozen=True)
@@ -192,10 +189,6 @@ class Counts:
             return np.zeros_like
         before = bounds_of(self.times)
 
-        def log_odds(seen: np.ndarray, other: np.ndarray | int) -> np.ndarray:
-            ratio = (np.maximum(seen - leave_one_out, 0) + _COUNT_PRIOR) / (other + _COUNT_PRIOR)
-            return np.clip(np.rint(np.log(ratio) / _INPUT_UNIT), -127, 127).astype(np.int8)
-
         def bit_by_bit(cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
             odds = np.empty((len(cells), 8), np.int8)
             low, high = before[starts], before[np.searchsorted(self.cells, cells | _BYTE, "right")]
@@ -203,7 +196,7 @@ class Counts:
                 middle = before[np.searchsorted(self.cells, (cells >> shift | 1) << shift)]
                 is_one, both = (cells >> shift & 1).astype(bool), high - low
                 low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-                odds[:, bit] = log_odds(high - low, both - (high - low))
+                odds[:, bit] = log_odds(high - low - leave_one_out, both - (high - low))
             return odds.view(np.uint64).ravel()
 
         def predict(cells: np.ndarray) -> np.ndarray:
@@ -211,7 +204,7 @@ class Counts:
             first, second = (self.cells.take(starts + step, mode="clip") ^ cells for step in (0, 1))
             # Most rare contexts were only ever followed by the byte in question, so its bits all have the same odds.
             alone = (first == 0) & (second > _BYTE)
-            odds[alone] = log_odds(self.times[starts[alone]], 0).astype(np.uint64) * _EACH_BYTE
+            odds[alone] = log_odds(self.times[starts[alone]] - leave_one_out, 0).astype(np.uint64) * _EACH_BYTE
             contested = (first <= _BYTE) & ~alone
             odds[contested] = bit_by_bit(cells[contested], starts[contested])
             return odds
@@ -237,8 +230,10 @@ class Mixer:
     def after_reading(self, piece: Piece, odds: Odds) -> Mixer:
         """The mixer once it has read all of a piece as one stream."""
         cells, weights = self._read(piece, odds, piece.block_bounds[[0, -1]])
-        real = np.broadcast_to(piece.real.reshape(-1, 1, _BLOCK_BYTES), cells.shape)
-        seen = np.bincount(cells[real], minlength=self.outcomes.size).reshape(self.outcomes.shape)
+        # Padding is counted in a cell beyond the map.
+        size = self.outcomes.size
+        np.maximum(cells, ~piece.real.reshape(-1, 1, _BLOCK_BYTES) * np.uint16(size), out=cells)
+        seen = np.bincount(cells.ravel(), minlength=size)[:size].reshape(self.outcomes.shape)
         return Mixer(weights[0], self.outcomes + seen)
 
     def bits(self, piece: Piece, odds: Odds) -> np.ndarray:
@@ -252,7 +247,7 @@ class Mixer:
     def _read(self, piece: Piece, odds: Odds, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read streams of blocks side by side. Gives each bit's cell of the map, and the final weights."""
         blocks = len(piece.data) // _BLOCK_BYTES
-        packed = (piece.odds(odds) if callable(odds) else odds).reshape(len(CONTEXTS), blocks, -1).swapaxes(0, 1).copy()
+        packed = (piece.odds(odds) if callable(odds) else odds).reshape(len(CONTEXTS), blocks, -1).swapaxes(0, 1)
         open_gates = piece.gates().reshape(blocks, 1, -1) == np.arange(_GATES, dtype=np.uint8)[:, None]
         map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
 
@@ -261,25 +256,36 @@ class Mixer:
         weights = np.repeat(self.weights[None], len(firsts), axis=0)
         map_cells = np.empty((blocks, 8, _BLOCK_BYTES), np.uint16)
         for streams, now in _steps(firsts, lengths):
-            by_bit = packed[now].view(np.int8).reshape(len(now), -1, 8).swapaxes(1, 2)
-            inputs = by_bit.astype(np.float32, order="C").reshape(len(now), 8, len(CONTEXTS), _BLOCK_BYTES)
-            chosen = open_gates[now].astype(np.float32)
-            in_force = (weights[streams] * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen
-            mixed = np.einsum("sbcp,sbcp->sbp", in_force.reshape(inputs.shape), inputs)
-            mixed += _TOP_LEVEL + 0.5
-            levels = mixed.clip(0, 2 * _TOP_LEVEL, out=mixed).astype(np.uint16)
-            map_cells[now] = levels + map_rows[now]
-            inputs *= _at(_LEVEL_ERRORS, levels)[:, :, None]
-            gradient = inputs.reshape(in_force.shape) @ chosen.swapaxes(1, 2)
-            correction = gradient * (_INPUT_UNIT * _LEARNING_RATE)
-            weights[streams] += correction.clip(-_LARGEST_CORRECTION, _LARGEST_CORRECTION)
+            by_bit = np.ascontiguousarray(packed[now]).view(np.int8).reshape(now.size, -1, 8).swapaxes(1, 2)
+            inputs = by_bit.astype(np.float32, order="C").reshape(*now.shape, 8, len(CONTEXTS), _BLOCK_BYTES)
+            map_cells[now] = _mix(inputs, open_gates[now].astype(np.float32), weights[streams])
+        map_cells += map_rows
         return map_cells, weights
 
 
+def _mix(blocks: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The level of each bit in consecutive blocks of some streams. Corrects ``weights``, and overwrites ``blocks``."""
+    levels = np.empty((*blocks.shape[:3], _BLOCK_BYTES), np.float32)
+    for inputs, chosen, mixed in zip(blocks, gates, levels, strict=True):
+        in_force = (weights * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen
+        np.einsum("sbcp,sbcp->sbp", in_force.reshape(inputs.shape), inputs, out=mixed)
+        mixed += _TOP_LEVEL + 0.5
+        inputs *= _LEVEL_ERRORS.take(mixed.astype(np.int32), mode="clip")[:, :, None]
+        correction = inputs.reshape(in_force.shape) @ chosen.mT
+        correction *= _INPUT_UNIT * _LEARNING_RATE
+        weights += np.minimum(np.maximum(correction, -_LARGEST_CORRECTION), _LARGEST_CORRECTION)
+    return levels.clip(0, 2 * _TOP_LEVEL, out=levels).astype(np.uint16)
+
+
 def _steps(firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Some streams, which are given longest first, and the next block of each: few enough to stay in a core's cache."""
-    for step in range(lengths[0]):
-        unfinished = np.count_nonzero(lengths > step)
-        for start in range(0, unfinished, _STREAMS_PER_STEP):
-            streams = slice(start, min(start + _STREAMS_PER_STEP, unfinished))
-            yield streams, firsts[streams] + step
+    """Some streams, which are given longest first, and their next blocks: few enough to stay in a core's cache.
+
+    There is a column of blocks for each stream. The fewer streams are left, the further each goes in one step.
+    """
+    done = 0
+    while unfinished := np.count_nonzero(lengths > done):
+        ahead = np.arange(done, min(done + max(_BLOCKS_PER_STEP // unfinished, 1), lengths[unfinished - 1]))
+        for start in range(0, unfinished, _BLOCKS_PER_STEP):
+            streams = slice(start, min(start + _BLOCKS_PER_STEP, unfinished))
+            yield streams, firsts[streams] + ahead[:, None]
+        done += len(ahead)

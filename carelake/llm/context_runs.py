@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from carelake.llm.context_mixing import CONTEXT_SEEDS, CONTEXTS, Counts, Piece, cells_of, letter_hashes, pieces
-from carelake.llm.texts import Texts, binary_column, bounds_of, bytes_of, ranges, scramble
+from carelake.llm.texts import ODD_MULTIPLIER, Texts, binary_column, bounds_of, bytes_of, ranges, scramble
 
 SQUEEZED = "struct<masks: binary, bytes: binary>"
 SQUEEZED_TYPE = pa.struct({"masks": pa.binary(), "bytes": pa.binary()})
 TAIL_COLUMNS = f"firsts binary, lengths {SQUEEZED}, data binary"
+_INVERSE_MULTIPLIER = np.uint64(pow(int(ODD_MULTIPLIER), -1, 1 << 64))
 
 
 def numbers(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
@@ -29,6 +31,13 @@ def numbers(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.nd
     return np.concatenate([np.empty(0, np.uint8), *(bytes_of(part)[0] for part in parts if len(part))]).view(kind)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct ones, and these in the order in which they first occur."""
+    # pandas is twice as fast on well-spread values, in a table that starts small enough for a core's cache.
+    kinds, distinct = pd.factorize(values.view(np.uint64) * ODD_MULTIPLIER, size_hint=min(len(values), 1 << 17))
+    return kinds, (distinct * _INVERSE_MULTIPLIER).view(values.dtype)
+
+
 def squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A ``SQUEEZED`` column of 64-bit numbers: the bytes that are not zero, and a mask of them for each number."""
     data = values.view(np.uint8)
@@ -44,18 +53,6 @@ def unsqueezed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return data.view(np.int64)
 
 
-def squeezed_odds(odds: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Most bits of a rare cell have the odds of the bit before, so only the changes are kept."""
-    return squeezed(odds ^ odds << 8, bounds)
-
-
-def unsqueezed_odds(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    odds = unsqueezed(column).view(np.uint64)
-    for shift in (8, 16, 32):
-        odds ^= odds << shift
-    return odds
-
-
 def _run_cells(contexts: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
     """The cells of runs that begin in ``contexts``, from their bytes end to end."""
     running = np.zeros(len(data) + 1, np.uint64)
@@ -65,10 +62,7 @@ def _run_cells(contexts: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> n
 
 @dataclass(frozen=True)
 class Tails:
-    """The first cell of each tail, and the bytes that follow these end to end.
-
-    Later cells are hashed onwards from the first, so they can be compared only with those of other tails.
-    """
+    """The first cell of each tail, and the bytes that follow these end to end."""
 
     firsts: np.ndarray
     lengths: np.ndarray
@@ -82,34 +76,70 @@ class Tails:
     def joined(cls, parts: Sequence[Tails]) -> Tails:
         return cls(*map(np.concatenate, zip(*((part.firsts, part.lengths, part.data) for part in parts), strict=True)))
 
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        return bounds_of(self.lengths)
+
     def to_columns(self, bounds: np.ndarray) -> dict[str, pa.Array]:
         """``TAIL_COLUMNS``, with the tails from each of ``bounds`` to the next in one row."""
-        data = binary_column(self.data, bounds_of(self.lengths)[bounds])
+        data = binary_column(self.data, self.bounds[bounds])
         return {"firsts": binary_column(self.firsts, bounds), "lengths": squeezed(self.lengths, bounds), "data": data}
 
     def take(self, chosen: np.ndarray) -> Tails:
         lengths = self.lengths[chosen]
-        return Tails(self.firsts[chosen], lengths, self.data[ranges(bounds_of(self.lengths)[chosen], lengths)])
+        return Tails(self.firsts[chosen], lengths, self.data[ranges(self.bounds[chosen], lengths)])
 
     def hashes(self) -> np.ndarray:
-        bounds = bounds_of(self.lengths)
-        return scramble(self.firsts) + Texts(self.data, bounds).hashes(bounds[:-1], bounds[1:])
+        return scramble(self.firsts) + Texts(self.data, self.bounds).hashes(self.bounds[:-1], self.bounds[1:])
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Finds cells among a fixed set that is too large for a core's cache, in about two reads of memory each.
 
-    def later_cells(self) -> np.ndarray:
-        return _run_cells(self.firsts, self.lengths, self.data)
+    ``keys`` ascend. They are the cells times an odd number, which spreads even those of one context evenly.
+    """
+
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray) -> CellIndex:
+        return cls(np.sort(cells * ODD_MULTIPLIER))
+
+    def ranks(self, cells: np.ndarray) -> np.ndarray:
+        """The place of each cell among the keys, or -1."""
+        if not len(self.keys):
+            return np.full(len(cells), -1)
+        keys = cells * ODD_MULTIPLIER
+        ranks = self._first_ranks.take(self._leading_bits(keys), mode="clip").astype(np.int64)
+        found = self.keys.take(ranks, mode="clip")
+        further = np.flatnonzero((found < keys) & (keys <= self.keys[-1]))
+        while len(further):
+            ranks[further] = moved = ranks[further] + 1
+            found[further] = met = self.keys[moved]
+            further = further.compress(met < keys[further])
+        ranks[np.flatnonzero(found != keys)] = -1
+        return ranks
+
+    def _leading_bits(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 63 - len(self.keys).bit_length()).view(np.int64)
+
+    @cached_property
+    def _first_ranks(self) -> np.ndarray:
+        """For each value of the leading bits, the rank of the first key that reaches it."""
+        steps = np.diff(self._leading_bits(self.keys), prepend=-1)
+        return np.repeat(np.arange(len(steps), dtype=np.int32), steps)
 
 
 @dataclass(frozen=True)
 class Split:
     """The runs of a passage, each cut before its first rare cell.
 
-    Each common cell has its run, its place there, and its rank among the common cells. ``tails`` end the runs
-    ``tail_runs``, and are sorted by the upper halves of their first cells.
+    For each place in a run, ``common`` has the runs with a common cell there and the ranks of these cells. ``tails``
+    end the runs ``tail_runs``, and are sorted by the upper halves of their first cells.
     """
 
-    common_runs: np.ndarray
-    common_places: np.ndarray
-    common_ranks: np.ndarray
+    common: list[tuple[np.ndarray, np.ndarray]]
     tail_runs: np.ndarray
     tails: Tails
 
@@ -124,12 +154,12 @@ class Passage:
         self._pieces = list(pieces(Texts.of(texts).lowered()))
         whole = Piece.joined(self._pieces)
         self._real = whole.real
-        self._five_at, fives = pd.factorize(whole.five_bytes())
-        self._three_of, threes = pd.factorize(fives >> 16)
+        self._five_at, fives = numbered(whole.five_bytes())
+        self._three_of, threes = numbered(fives >> 16)
 
         self._word_starts, stops = whole.word_spans()
         starts = self._word_starts
-        self._word_at, words = pd.factorize(Texts(whole.data, bounds_of([len(whole.data)])).hashes(starts, stops))
+        self._word_at, words = numbered(Texts(whole.data, bounds_of([len(whole.data)])).hashes(starts, stops))
         example = np.empty(len(words), np.int64)
         example[self._word_at] = np.arange(len(starts))
         lengths = (stops - starts)[example]
@@ -138,7 +168,7 @@ class Passage:
         # The first word of a segment has no word before it, which is given the last number and a hash of zero.
         hashes = np.append(scramble(np.add.reduceat(letter_hashes(ranges(0, lengths), letters), offsets)), np.uint64(0))
         before = np.where(starts == np.roll(stops, 1), np.roll(self._word_at, 1), len(words))
-        self._pair_at, pairs = pd.factorize(before * len(words) + self._word_at)
+        self._pair_at, pairs = numbered(before * len(words) + self._word_at)
         first, second = np.divmod(pairs, len(words))
 
         contexts = [threes & 0xFFFF, fives & 0xFFFFFFFF, np.zeros_like(words), hashes[first]]
@@ -159,39 +189,41 @@ class Passage:
         threes = np.bincount(self._three_of, fives).astype(np.int64)
         return np.concatenate([threes, fives, np.bincount(self._word_at), np.bincount(self._pair_at)])
 
-    def split(self, common: pd.Index) -> Split:
-        contexts, places, found = self._contexts.copy(), np.zeros_like(self._lengths), []
-        runs = np.arange(len(contexts))
+    def split(self, common: CellIndex) -> Split:
+        runs, contexts, found, cuts = np.arange(len(self._contexts)), self._contexts, [], []
+        firsts, places = np.empty_like(contexts), np.empty_like(runs)
         while len(runs):
             place = len(found)
-            data = self._data[self._starts[runs] + place]
-            ranks = common.get_indexer(cells_of(contexts[runs], data))
-            held = np.flatnonzero(ranks >= 0)
-            runs = runs[held]
-            found.append((runs, np.full(len(runs), place), ranks[held]))
-            contexts[runs] += letter_hashes(np.array([place]), np.arange(256, dtype=np.uint8))[data[held]]
-            places[runs] = place + 1
-            runs = runs[self._lengths[runs] > place + 1]
-
-        runs = np.flatnonzero(places < self._lengths)
+            data = self._data[place:].take(self._starts.take(runs))
+            cells = cells_of(contexts, data)
+            ranks = common.ranks(cells)
+            held, rare = np.flatnonzero(ranks >= 0), np.flatnonzero(ranks < 0)
+            runs, cut = runs.take(held), runs.take(rare)
+            firsts[cut], places[cut] = cells.take(rare), place
+            found.append((runs, ranks.take(held)))
+            cuts.append(cut)
+            longer = np.flatnonzero(self._lengths.take(runs) > place + 1)
+            runs, held = runs.take(longer), held.take(longer)
+            letters = letter_hashes(np.array([place]), np.arange(256, dtype=np.uint8))
+            contexts = contexts.take(held) + letters.take(data.take(held))
+
+        runs = np.concatenate(cuts)
         # A run's number below its hash settles ties, so that every machine finds the same order.
-        keys = np.sort(scramble(contexts[runs]) >> 32 << 32 | runs.view(np.uint64))
+        keys = np.sort(firsts[runs] >> 32 << 32 | runs.view(np.uint64))
         runs = (keys & 0xFFFFFFFF).view(np.int64)
-        starts, lengths = self._starts[runs] + places[runs], self._lengths[runs] - places[runs] - 1
-        tails = Tails(cells_of(contexts[runs], self._data[starts]), lengths, self._data[ranges(starts + 1, lengths)])
-        return Split(*map(np.concatenate, zip(*found, strict=True)), runs, tails)
+        starts, lengths = self._starts[runs] + places[runs] + 1, self._lengths[runs] - places[runs] - 1
+        return Split(found, runs, Tails(firsts[runs], lengths, self._data[ranges(starts, lengths)]))
 
     def predicted(
-        self, split: Split, common_odds: np.ndarray, first_odds: np.ndarray, later_odds: np.ndarray
+        self, split: Split, common_odds: np.ndarray, tail_odds: np.ndarray
     ) -> Iterator[tuple[Piece, np.ndarray]]:
         """Each piece with the odds of its bytes, given those of all common cells and of the cells of the tails."""
-        if (len(first_odds), len(later_odds)) != (len(split.tails.firsts), len(split.tails.data)):
-            raise ValueError("The texts changed while they were read")
         bounds = bounds_of(self._lengths)
         odds = np.empty(bounds[-1], np.uint64)
-        odds[bounds[split.common_runs] + split.common_places] = common_odds[split.common_ranks]
-        later = bounds[split.tail_runs + 1] - split.tails.lengths
-        odds[later - 1], odds[ranges(later, split.tails.lengths)] = first_odds, later_odds
+        for place, (runs, ranks) in enumerate(split.common):
+            odds[place:][bounds.take(runs)] = common_odds.take(ranks)
+        sizes = split.tails.lengths + 1
+        odds[ranges(bounds[split.tail_runs + 1] - sizes, sizes)] = tail_odds
 
         by_five, start = [odds[self._three_of], odds[self._kinds[1] :]], 0
         for piece in self._pieces:

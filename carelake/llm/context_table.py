@@ -9,28 +9,29 @@ of its first context, and so do all that share any later context with it, which
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.context_mixing import Counts, Piece, predict_each_once
+from carelake.llm.context_mixing import Counts, Piece
+from carelake.llm.context_odds import odds_changes, odds_from_changes
 from carelake.llm.context_runs import (
     SQUEEZED,
     SQUEEZED_TYPE,
     TAIL_COLUMNS,
+    CellIndex,
     Passage,
     Tails,
+    numbered,
     numbers,
     squeezed,
-    squeezed_odds,
     unsqueezed,
-    unsqueezed_odds,
 )
 from carelake.llm.corpus import or_empty
 from carelake.llm.texts import binary_column, bounds_of, bytes_of, chunks
@@ -45,7 +46,7 @@ _RUNS_PER_ROW = 1 << 9
 _RUNS_SUMMED_TOGETHER = 1 << 19
 _COUNT_COLUMNS = f"bucket bigint, {TAIL_COLUMNS}, times {SQUEEZED}, common_times {SQUEEZED}"
 _COMMON_COLUMNS = ("common_cells", "odds", "odds_leaving_one_out")
-_ANSWER_COLUMNS = f"share bigint, bucket bigint, first {SQUEEZED}, later {SQUEEZED}"
+_ANSWER_COLUMNS = f"share bigint, bucket bigint, changes {SQUEEZED}"
 
 # Turns a share of the rows, and the pieces of their texts with the odds for each, into the rows of a result.
 Reader = Callable[[pa.Table, Iterator[tuple[Piece, np.ndarray]]], pa.Table]
@@ -55,12 +56,10 @@ _Tally = tuple[Tails, np.ndarray]
 
 @dataclass(frozen=True)
 class _CommonCells:
-    cells: np.ndarray
-    odds: np.ndarray | None = None
+    """The ``odds`` are in the order of the cells' ranks."""
 
-    @cached_property
-    def index(self) -> pd.Index:
-        return pd.Index(self.cells)
+    index: CellIndex
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -83,26 +82,28 @@ class ContextTable:
         bucket_bits = max((size // _TEXT_BYTES_PER_BUCKET).bit_length(), _FEWEST_BUCKET_BITS)
         sample = texts.sample(min(_TEXT_BYTES_TO_FIND_COMMON / max(size, 1), 1.0), seed=0)
         cells, common_from = _commonest(sample, max_common)
-        common = spark.sparkContext.broadcast(_CommonCells(cells))
+        common = spark.sparkContext.broadcast(cells)
         common_bounds = np.searchsorted(_bucket_of(cells, bucket_bits), np.arange(2**bucket_bits + 1))
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            common_times = np.zeros(len(common.value.cells), np.int64)
+            index, common_times = CellIndex.of(common.value), np.zeros(len(common.value), np.int64)
 
             def tally(chunk: pa.RecordBatch) -> _Tally:
                 passage = Passage(chunk["text"])
-                split, times = passage.split(common.value.index), passage.times()
-                np.add.at(common_times, split.common_ranks, times[split.common_runs])
+                split, times = passage.split(index), passage.times()
+                for runs, ranks in split.common:
+                    np.add.at(common_times, ranks, times[runs])
                 return split.tails, times[split.tail_runs]
 
             for tails, times in map(_summed, _few_at_a_time(map(tally, chunks(batches)))):
                 buckets, bounds = _row_per_bucket(tails.firsts, bucket_bits)
                 yield _count_rows(buckets, **tails.to_columns(bounds), times=squeezed(times, bounds))
             if common_times.any():
-                yield _count_rows(np.arange(2**bucket_bits), common_times=squeezed(common_times, common_bounds))
+                by_bucket = squeezed(common_times[index.ranks(common.value)], common_bounds)
+                yield _count_rows(np.arange(2**bucket_bits), common_times=by_bucket)
 
         def add_up_bucket(bucket: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = common.value.cells[common_bounds[bucket] : common_bounds[bucket + 1]]
+            own = common.value[common_bounds[bucket] : common_bounds[bucket + 1]]
             own_times, total = np.zeros(len(own), np.int64), []
 
             def tally(rows: pa.RecordBatch) -> _Tally:
@@ -131,7 +132,8 @@ class ContextTable:
         tasks = max(2**bucket_bits // _BUCKETS_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
         counted = texts.mapInArrow(count, _COUNT_COLUMNS).repartition(tasks, "bucket").sortWithinPartitions("bucket")
         summed = counted.mapInArrow(add_up, _COUNT_COLUMNS + "".join(f", {name} binary" for name in _COMMON_COLUMNS))
-        return cls(stored_by(summed, "bucket", tasks), bucket_bits, common_from)
+        with _releasing(common):
+            return cls(stored_by(summed, "bucket", tasks), bucket_bits, common_from)
 
     def read(self, docs: DataFrame, reader: Reader, schema: str, leave_one_out: bool = False) -> DataFrame:
         """Apply ``reader`` to all distinct ``docs`` and their number of ``copies``, a megabyte of ``text`` at a time.
@@ -150,17 +152,17 @@ class ContextTable:
 
         def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
             tails = Tails.from_rows(asked)
-            first, later = (counts.predictor(leave_one_out) for counts in _counts_for(tails, counted))
+            changes = odds_changes(tails, *_tally_of(counted), leave_one_out)
             bounds = bytes_of(asked["firsts"].combine_chunks())[1] // 8 if len(asked) else bounds_of([])
-            firsts = squeezed_odds(predict_each_once(first, tails.firsts), bounds)
-            laters = squeezed_odds(predict_each_once(later, tails.later_cells()), bounds_of(tails.lengths)[bounds])
-            return pa.table({"share": asked["share"], "bucket": asked["bucket"], "first": firsts, "later": laters})
+            by_share = squeezed(changes, bounds + tails.bounds[bounds])
+            return pa.table({"share": asked["share"], "bucket": asked["bucket"], "changes": by_share})
 
         def read_share(share: pa.Table, answers: pa.Table) -> pa.Table:
             share, answers = _in_order(share), answers.sort_by("bucket")
             passage = Passage(share["text"].combine_chunks())
-            odds = common.value.odds, unsqueezed_odds(answers["first"]), unsqueezed_odds(answers["later"])
-            return reader(share, passage.predicted(passage.split(common.value.index), *odds))
+            split = passage.split(common.value.index)
+            tail_odds = odds_from_changes(unsqueezed(answers["changes"]), split.tails)
+            return reader(share, passage.predicted(split, common.value.odds, tail_odds))
 
         def read_part(part: DataFrame) -> DataFrame:
             dealt = part.groupBy(*part.columns).agg(F.count("*").alias("copies")).groupBy("share")
@@ -169,7 +171,7 @@ class ContextTable:
             answered = counts.cogroup(asked).applyInArrow(answer, _ANSWER_COLUMNS)
             return stored(dealt.cogroup(answered.groupBy("share")).applyInArrow(read_share, schema))
 
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), _releasing(common):
             placed = docs.withColumn("place", F.xxhash64(*docs.columns))
             size = placed.select("place", _text_bytes().alias("size")).distinct().agg(F.sum("size")).first()[0] or 0
             shares = max(size // _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES)
@@ -179,7 +181,19 @@ class ContextTable:
 
     def _common(self, leave_one_out: bool) -> _CommonCells:
         head = self.counts.select("common_cells", "odds_leaving_one_out" if leave_one_out else "odds").dropna()
-        return _CommonCells(*map(numbers, head.toArrow().columns))
+        cells, odds = map(numbers, head.toArrow().columns)
+        index, by_rank = CellIndex.of(cells), np.empty_like(odds)
+        by_rank[index.ranks(cells)] = odds
+        return _CommonCells(index, by_rank)
+
+
+@contextmanager
+def _releasing(shared: Broadcast) -> Iterator[None]:
+    """Free a broadcast once the block has stored all that needs it. Until then each machine has a copy on disk."""
+    try:
+        yield
+    finally:
+        shared.destroy()
 
 
 def _commonest(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
@@ -215,13 +229,12 @@ def _in_order(share: pa.Table) -> pa.Table:
     return share.sort_by([("place", "ascending"), ("text", "ascending")])
 
 
-def _counts_for(asked: Tails, bucket: pa.Table) -> tuple[Counts, Counts]:
-    """The counts that predict the first cells of some tails, and those that predict their later cells."""
-    tails, times = Tails.from_rows(bucket), unsqueezed(bucket["times"])
-    common = Counts(numbers(bucket["common_cells"]), unsqueezed(bucket["common_times"]))
-    wanted = np.flatnonzero(pd.Index(tails.firsts).isin(asked.firsts))
-    later = Counts(tails.take(wanted).later_cells(), np.repeat(times[wanted], tails.lengths[wanted]))
-    return Counts.sum([common, Counts(tails.firsts, times)]), Counts.sum([later])
+def _tally_of(bucket: pa.Table) -> _Tally:
+    """All that was counted in a bucket, with its common cells as tails that have no later bytes."""
+    cells = numbers(bucket["common_cells"])
+    common = Tails(cells, np.zeros(len(cells), np.int64), np.empty(0, np.uint8))
+    times = np.concatenate([unsqueezed(bucket["times"]), unsqueezed(bucket["common_times"])])
+    return Tails.joined([Tails.from_rows(bucket), common]), times
 
 
 def _count_rows(buckets: np.ndarray, *more: str, **columns: pa.Array) -> pa.RecordBatch:
@@ -246,7 +259,7 @@ def _row_per_bucket(cells: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np
 def _summed(parts: list[_Tally]) -> _Tally:
     """The distinct tails in the order of their first cells, with their counts added up."""
     tails = Tails.joined([tails for tails, _ in parts])
-    kinds, distinct = pd.factorize(tails.hashes())
+    kinds, distinct = numbered(tails.hashes())
     example, total = np.zeros((2, len(distinct)), np.int64)
     example[kinds] = np.arange(len(kinds))
     np.add.at(total, kinds, np.concatenate([times for _, times in parts]))

@@ -4,6 +4,7 @@ import math
 import time
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -11,8 +12,9 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from carelake.llm import context_table
+from carelake.llm import context_mixing, context_runs, context_table
 from carelake.llm.context_mixing import Counts, Mixer, Piece, pieces
 from carelake.llm.language_model import LanguageModel
 from carelake.llm.queries import language_model_scores
@@ -122,6 +124,70 @@ def test_joined_counts_score_like_counts_held_in_one_place(spark):
     assert [-score / math.log10(2) for _, score in found] == pytest.approx(bits, rel=1e-9)
 
 
+@pytest.mark.parametrize("leave_one_out", [False, True])
+def test_joined_odds_are_exact_where_words_begin_alike_or_are_cut(spark, leave_one_out):
+    # The words are made up for the test: they share long beginnings, hold zero bytes, or are cut by a segment's end.
+    def alike(draw: Random) -> str:
+        stems = ["", "a", "abcde", "abcdeabcdeabcdea", "\0\0\0\0\0\0", "é" * 9]
+        return " ".join(draw.choice(stems) + "".join(draw.choices("ac\0ÿ", k=draw.randrange(5))) for _ in range(3_000))
+
+    def odds_of(share: pa.Table, found: Iterator[tuple[Piece, np.ndarray]]) -> pa.Table:
+        cells, odds = zip(*((piece.cells(), odds[:, piece.real].ravel()) for piece, odds in found), strict=True)
+        return pa.table({"cell": np.concatenate(cells).view(np.int64), "odds": np.concatenate(odds).view(np.int64)})
+
+    training = [*(alike(Random(seed)) for seed in range(6)), "x" * 15_990 + " onlycuthere", "solitary", "z " * 3_000]
+    texts = [*training, alike(Random(99)), "onlycuthere solitude solitary! solit"]
+    table = context_table.ContextTable.of(documents(spark, enumerate(training)), max_common=0)
+    docs = documents(spark, enumerate(texts)).select("text")
+    found = table.read(docs, odds_of, "cell long, odds long", leave_one_out).toArrow()
+    cells, odds = (column.to_numpy().view(np.uint64) for column in found.columns)
+    counts = Counts.sum([Counts.of(piece.cells()) for piece in pieces_of(training)])
+    assert len(cells) == sum(len(piece.cells()) for piece in pieces_of(texts))
+    assert np.array_equal(odds, counts.predictor(leave_one_out)(cells))
+
+
+def test_the_answer_for_a_word_without_rivals_does_not_spell_out_each_byte(spark, monkeypatch):
+    # The random letters are made up for the test, so that no two words go on alike for long.
+    training = [" ".join("".join(draw.choices("abcd", k=200)) for _ in range(50)) for draw in map(Random, range(20))]
+    docs, sizes, join = documents(spark, enumerate(training)).select("text"), [], PandasCogroupedOps.applyInArrow
+
+    def measured_join(*arguments) -> DataFrame:
+        joined = join(*arguments)
+        sizes.append(joined.toArrow().nbytes)
+        return joined
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", measured_join)
+    table = context_table.ContextTable.of(docs, max_common=5_000)
+    table.read(docs, lambda share, _: share.select(["copies"]), "copies long")
+    assert 0 < sizes[0] < 3 * sum(map(len, training))
+
+
+def test_the_common_cells_do_not_stay_on_disk_after_scoring(spark):
+    folder, docs = Path(spark.sparkContext._temp_dir), documents(spark, [(1, prose(Random(9), 200))])
+    files = set(folder.iterdir())
+    scored = LanguageModel.fit(docs).score(docs)
+    assert (set(folder.iterdir()) - files, scored.count()) == (set(), 1)
+
+
+def test_one_stream_is_unpacked_many_blocks_at_a_time_and_learns_the_same(monkeypatch):
+    (piece,) = pieces_of([prose(Random(7), 5_000)])
+    blocks, predict = piece.block_bounds[-1:], Counts.of(piece.cells()).predictor(leave_one_out=True)
+    assert len(list(context_mixing._steps(np.array([0]), blocks))) < blocks[0] / 10
+    together = Mixer.untrained().after_reading(piece, predict)
+    monkeypatch.setattr(context_mixing, "_BLOCKS_PER_STEP", 1)
+    one_by_one = Mixer.untrained().after_reading(piece, predict)
+    assert np.array_equal(together.weights, one_by_one.weights)
+    assert np.array_equal(together.outcomes, one_by_one.outcomes)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5_000])
+def test_the_index_finds_its_cells_and_no_others(size):
+    cells = np.unique(np.append(pieces_of([prose(Random(8), 3_000)])[0].cells(), np.array([0, 2**64 - 1], np.uint64)))
+    cells = np.random.default_rng(0).permutation(cells)
+    ranks = context_runs.CellIndex.of(cells[:size]).ranks(cells)
+    assert (sorted(ranks[:size]), set(ranks[size:])) == (list(range(size)), {-1})
+
+
 def test_the_counts_take_a_few_bytes_of_disk_per_byte_of_text(spark, tmp_path, monkeypatch):
     # The random letters are made up for the test, so that hardly a pair of words repeats.
     training = [" ".join("".join(draw.choices("abcd", k=7)) for _ in range(2_000)) for draw in map(Random, range(40))]
