@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ EXPORT_HEADERS = {
 REQUIRED_HEADERS = {
     name: EXPORT_HEADERS[name] for name in ("id", "birthdate", "first_name", "last_name", "gender", "race")
 }
+_RAW_TABLE_LOCK = threading.Lock()
 
 
 def normalize_patients(patients: DataFrame, strict: bool = False, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
@@ -114,8 +116,10 @@ def full_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_replace(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the five lake columns under the catalog name ``raw_patients`` and read them by that name."""
-    replace_table(patient_projection(spark, data_dir), RAW_TABLE_NAME, location)
-    return spark.table(RAW_TABLE_NAME)
+    # Spark replaces a view in several steps, so jobs that run side by side take turns with the name.
+    with _RAW_TABLE_LOCK:
+        replace_table(patient_projection(spark, data_dir), RAW_TABLE_NAME, location)
+        return spark.table(RAW_TABLE_NAME)
 
 
 def lake_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
