@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -32,6 +33,7 @@ _LEVEL_UNIT, _TOP_LEVEL = 1 / 8, 96
 _LEVEL_CHANCES = 1 / (1 + np.exp(-_LEVEL_UNIT * np.arange(-_TOP_LEVEL, _TOP_LEVEL + 1)))
 _LEVEL_ERRORS = (1 - _LEVEL_CHANCES).astype(np.float32)
 _MAP_PRIOR = 100
+_PADDING_ROW = np.uint16(256)
 _BYTE = np.uint64(0xFF)
 _EACH_BYTE = np.uint64(0x0101010101010101)
 CONTEXT_SEEDS = scramble(np.arange(1, len(CONTEXTS) + 1, dtype=np.uint64))
@@ -229,48 +231,54 @@ class Mixer:
 
     def after_reading(self, piece: Piece, odds: Odds) -> Mixer:
         """The mixer once it has read all of a piece as one stream."""
-        cells, weights = self._read(piece, odds, piece.block_bounds[[0, -1]])
-        # Padding is counted in a cell beyond the map.
-        size = self.outcomes.size
-        np.maximum(cells, ~piece.real.reshape(-1, 1, _BLOCK_BYTES) * np.uint16(size), out=cells)
-        seen = np.bincount(cells.ravel(), minlength=size)[:size].reshape(self.outcomes.shape)
-        return Mixer(weights[0], self.outcomes + seen)
+        weights, outcomes = self.weights[None].copy(), _with_padding_row(self.outcomes)
+        for _, cells in _read(piece, odds, piece.block_bounds[[0, -1]], weights):
+            np.add.at(outcomes.ravel(), cells.ravel(), 1)
+        return Mixer(weights[0], outcomes[:-1])
 
     def bits(self, piece: Piece, odds: Odds) -> np.ndarray:
         """The code length of each segment. Each has its own copy of the weights, so none affects another."""
-        cells, _ = self._read(piece, odds, piece.block_bounds)
+        weights = np.repeat(self.weights[None], len(piece.lengths), axis=0)
+        per_byte = np.empty((piece.block_bounds[-1], _BLOCK_BYTES), np.float32)
+        for blocks, cells in _read(piece, odds, piece.block_bounds, weights):
+            per_byte[blocks] = _at(self._costs, cells).sum(axis=2)
+        return np.add.reduceat(per_byte.ravel(), piece.block_bounds[:-1] * _BLOCK_BYTES, dtype=np.float64)
+
+    @cached_property
+    def _costs(self) -> np.ndarray:
         refined = (self.outcomes + _MAP_PRIOR * _LEVEL_CHANCES) / (self.outcomes + self.outcomes[:, ::-1] + _MAP_PRIOR)
-        costs = -np.log2(refined).astype(np.float32)
-        per_byte = sum(_at(costs, cells[:, bit]) for bit in range(8)).ravel() * piece.real
-        return np.add.reduceat(per_byte, piece.block_bounds[:-1] * _BLOCK_BYTES, dtype=np.float64)
-
-    def _read(self, piece: Piece, odds: Odds, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read streams of blocks side by side. Gives each bit's cell of the map, and the final weights."""
-        blocks = len(piece.data) // _BLOCK_BYTES
-        packed = (piece.odds(odds) if callable(odds) else odds).reshape(len(CONTEXTS), blocks, -1).swapaxes(0, 1)
-        open_gates = piece.gates().reshape(blocks, 1, -1) == np.arange(_GATES, dtype=np.uint8)[:, None]
-        map_rows = np.roll(piece.data, 1).astype(np.uint16).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
-
-        longest_first = np.argsort(-np.diff(bounds), kind="stable")
-        firsts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-        weights = np.repeat(self.weights[None], len(firsts), axis=0)
-        map_cells = np.empty((blocks, 8, _BLOCK_BYTES), np.uint16)
-        for streams, now in _steps(firsts, lengths):
-            by_bit = np.ascontiguousarray(packed[now]).view(np.int8).reshape(now.size, -1, 8).swapaxes(1, 2)
-            inputs = by_bit.astype(np.float32, order="C").reshape(*now.shape, 8, len(CONTEXTS), _BLOCK_BYTES)
-            map_cells[now] = _mix(inputs, open_gates[now].astype(np.float32), weights[streams])
-        map_cells += map_rows
-        return map_cells, weights
+        return _with_padding_row(-np.log2(refined).astype(np.float32))
+
+
+def _with_padding_row(table: np.ndarray) -> np.ndarray:
+    """A table by cell of the map, with one more row of zeros, in which the bits of padding fall."""
+    return np.concatenate([table, np.zeros_like(table[:1])])
+
+
+def _read(piece: Piece, odds: Odds, bounds: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Read streams side by side and correct their ``weights``. Each step gives its blocks and their bits' map cells."""
+    blocks = len(piece.data) // _BLOCK_BYTES
+    packed = (piece.odds(odds) if callable(odds) else odds).reshape(-1, _BLOCK_BYTES)
+    context_rows = blocks * np.arange(len(CONTEXTS))
+    open_gates = piece.gates().reshape(blocks, 1, -1) == np.arange(_GATES, dtype=np.uint8)[:, None]
+    map_rows = np.where(piece.real, np.roll(piece.data, 1), _PADDING_ROW).reshape(blocks, 1, -1) * len(_LEVEL_CHANCES)
+
+    longest_first = np.argsort(-np.diff(bounds), kind="stable")
+    for streams, now in _steps(bounds[longest_first], np.diff(bounds)[longest_first]):
+        by_bit = packed.take(now[..., None] + context_rows, axis=0).view(np.int8).reshape(-1, _BLOCK_BYTES, 8).mT
+        inputs = by_bit.astype(np.float32, order="C").reshape(*now.shape, len(CONTEXTS), -1)
+        levels = _mix(inputs, open_gates.take(now, axis=0).astype(np.float32), weights[streams])
+        yield now, levels.reshape(*now.shape, 8, -1) + map_rows.take(now, axis=0)
 
 
 def _mix(blocks: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The level of each bit in consecutive blocks of some streams. Corrects ``weights``, and overwrites ``blocks``."""
-    levels = np.empty((*blocks.shape[:3], _BLOCK_BYTES), np.float32)
-    for inputs, chosen, mixed in zip(blocks, gates, levels, strict=True):
-        in_force = (weights * (_INPUT_UNIT / _LEVEL_UNIT)) @ chosen
-        np.einsum("sbcp,sbcp->sbp", in_force.reshape(inputs.shape), inputs, out=mixed)
+    levels = np.empty((*blocks.shape[:2], 8 * _BLOCK_BYTES), np.float32)
+    for inputs, chosen, scaled, mixed in zip(blocks, gates, gates * (_INPUT_UNIT / _LEVEL_UNIT), levels, strict=True):
+        in_force = weights @ scaled
+        np.einsum("scb,scb->sb", in_force.reshape(inputs.shape), inputs, out=mixed)
         mixed += _TOP_LEVEL + 0.5
-        inputs *= _LEVEL_ERRORS.take(mixed.astype(np.int32), mode="clip")[:, :, None]
+        inputs *= _LEVEL_ERRORS.take(mixed.astype(np.intp), mode="clip")[:, None]
         correction = inputs.reshape(in_force.shape) @ chosen.mT
         correction *= _INPUT_UNIT * _LEARNING_RATE
         weights += np.minimum(np.maximum(correction, -_LARGEST_CORRECTION), _LARGEST_CORRECTION)

@@ -6,6 +6,8 @@ bit where some of them part from it. Forks are far fewer than bits, so only they
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 from carelake.llm.context_mixing import log_odds
@@ -15,6 +17,10 @@ from carelake.llm.texts import bounds_of, ranges
 # In a key, each byte has a set bit above it, which tells it from the end of a tail.
 _SYMBOL_BITS, _MOST_SYMBOLS = 9, 5
 _PRESENT = np.int16(0x100)
+# By a fork's distance from the end of its key: whether it is at such a bit, and the same distance in bits of text.
+_IS_END = np.arange(_SYMBOL_BITS * _MOST_SYMBOLS) % _SYMBOL_BITS == 8
+_LATER_BITS = np.arange(len(_IS_END)) - np.cumsum(_IS_END)
+_FEW_RIVALS = 128
 _BYTE = np.uint64(0xFF)
 _EACH_BYTE = np.uint64(0x0101010101010101)
 # By how often a bit was seen and its opposite never. The odds reach their ceiling within this range.
@@ -57,53 +63,74 @@ class _Walk:
     def follow_all(self) -> None:
         asked, counted = self._asked, self._counted
         who, rivals = np.argsort(asked.firsts), np.argsort(counted.firsts, kind="stable")
-        own, keys, done, paired = asked.firsts[who], counted.firsts[rivals], 0, []
-        low, high = np.searchsorted(keys, own & ~_BYTE), np.searchsorted(keys, own | _BYTE, "right")
+        # A first cell holds the byte before a tail's later ones.
+        own, keys, places, paired = asked.firsts[who], counted.firsts[rivals], range(-1, 0), []
+        leaders, groups = _grouped(own | _BYTE)
+        low, high = np.searchsorted(keys, own[leaders] & ~_BYTE), np.searchsorted(keys, own[leaders] | _BYTE, "right")
         before = bounds_of(self._times[rivals])
-        self.changes[self._first_bits[who]] = self._uncontested(before[high] - before[low])
+        self.changes[self._first_bits[who]] = _uncontested(before[high] - before[low], self._left_out)[groups]
         while len(who):
-            self._narrow(who, own, keys, before, low, high, done)
-            left = (high - low) * (asked.lengths[who] > done)
+            examples, kinds = _grouped(own)
+            changes, low, high = self._narrow(own[examples], kinds[leaders], keys, before, low, high, len(places))
+            lengths, low, high = asked.lengths[who], low[kinds], high[kinds]
+            sizes = np.minimum(lengths - places.start, changes.shape[1])
+            cells = ranges(self._first_bits[who] // 8 + (places.start + 1), sizes)
+            self.changes.view(np.uint64)[cells] ^= changes.take(ranges(kinds * changes.shape[1], sizes))
+
+            done = places.stop
+            left = (high - low) * (lengths > done)
             one, several = np.flatnonzero(left == 1), np.flatnonzero(left > 1)
             paired.append((who[one], rivals[low[one]], np.full(len(one), done)))
             who, low, high = who[several], low[several], high[several]
 
             # The tails that agree so far form a group, whose number leads the keys of their next bytes.
-            is_new = np.diff(low, prepend=-1) != 0
-            sizes, groups = (high - low).compress(is_new), np.cumsum(is_new) - 1
-            rivals, bounds = rivals[ranges(low.compress(is_new), sizes)], bounds_of(sizes)
+            leaders, groups = _grouped(low)
+            sizes = high[leaders] - low[leaders]
+            rivals, bounds = rivals[ranges(low[leaders], sizes)], bounds_of(sizes)
             places = range(done, done + min((63 - len(sizes).bit_length()) // _SYMBOL_BITS, _MOST_SYMBOLS))
             who, own = _by_next_bytes(asked, who, groups, places)
             rivals, keys = _by_next_bytes(counted, rivals, np.repeat(np.arange(len(sizes)), sizes), places)
-            low, high, before, done = bounds[groups], bounds[groups + 1], bounds_of(self._times[rivals]), places.stop
+            low, high, before = bounds[:-1], bounds[1:], bounds_of(self._times[rivals])
         if paired:
             self._compare(*map(np.concatenate, zip(*paired, strict=True)))
 
     def _narrow(
         self,
-        who: np.ndarray,
         own: np.ndarray,
+        start: np.ndarray,
         keys: np.ndarray,
         before: np.ndarray,
-        lows: np.ndarray,
-        highs: np.ndarray,
-        done: int,
-    ) -> None:
-        """Narrow each range of ``keys``, in place, to those equal to a tail's ``own``, ``done`` later bytes into it."""
-        key_ends, tail_ends = self._first_bits[who] + (8 * done + 7), self._last_bits[who]
-        rows = np.flatnonzero(lows < highs)
-        low, high = lows[rows], highs[rows]
-        while len(rows):
-            key = own[rows]
-            differences = (keys.take(low, mode="clip") ^ key) | (keys.take(high - 1, mode="clip") ^ key)
-            forks = np.flatnonzero((differences != 0) & (low < high))
-            rows, key, low, high, differences = (values[forks] for values in (rows, key, low, high, differences))
-            shift, both = _highest_bits(differences), before[high] - before[low]
-            bit = (1 << shift).view(key.dtype)
-            middle, is_one = np.searchsorted(keys, key & -bit | bit), key & bit != 0
-            low, high = low + (middle - low) * is_one, middle + (high - middle) * is_one
-            lows[rows], highs[rows] = low, high
-            self._fork(key_ends[rows], tail_ends[rows], shift, both, before[high] - before[low])
+        low: np.ndarray,
+        high: np.ndarray,
+        symbols: int,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each distinct key in ``own``: the changes in its bytes and the next, and the range of equal ``keys``.
+
+        The keys from each ``start`` to the next are a group, whose rivals go from ``low`` to ``high``. A group is
+        halved at each bit where it or its rivals disagree, so a fork is worked out once for all tails that pass it.
+        """
+        stop, (lows, highs) = np.append(start[1:], len(own)), np.zeros((2, len(own)), np.int64)
+        # A change is marked only where its group starts and stops. Accumulating the marks fills in the keys between.
+        marks = np.zeros((len(own) + 1, symbols + 1), np.uint64)
+        two_marks_at = np.ndarray(marks.nbytes - 1, "<u2", marks, strides=(1,))
+        while len(start):
+            least = np.minimum(keys.take(low, mode="clip"), own.take(start))
+            most = np.maximum(keys.take(high - 1, mode="clip"), own.take(stop - 1))
+            agreed, forks = np.flatnonzero(least == most), np.flatnonzero((least != most) & (low < high))
+            lows[start[agreed]], highs[start[agreed]] = low[agreed], high[agreed]
+            start, stop, low, high, least, most = (values[forks] for values in (start, stop, low, high, least, most))
+
+            shift, both = _highest_bits(least ^ most), before[high] - before[low]
+            upper = most & (-1 << shift).view(most.dtype)
+            cut, middle = np.searchsorted(own, upper), np.searchsorted(keys, upper)
+            filled = np.flatnonzero(np.column_stack([start < cut, cut < stop]))
+            (start, stop), (low, high) = _halves(start, cut, stop, filled), _halves(low, middle, high, filled)
+
+            shift, both = shift[filled >> 1], both[filled >> 1]
+            bits, changes = 8 * symbols - 1 - _LATER_BITS[shift], self._fork(shift, both, before[high] - before[low])
+            for edge in (start, stop):
+                two_marks_at[edge * marks.strides[0] + bits] ^= changes
+        return np.bitwise_xor.accumulate(marks), lows, highs
 
     def _compare(self, who: np.ndarray, rivals: np.ndarray, done: np.ndarray) -> None:
         """A tail with a single rival left has at most one more fork, where the two first differ."""
@@ -117,23 +144,48 @@ class _Walk:
         forks = np.flatnonzero(agreed < asked.lengths[who])
         who, rivals, first, agreed, shared = (values[forks] for values in (who, rivals, first, agreed, shared))
         shift = _highest_bits(np.where(agreed < shared, differences[first], _PRESENT))
-        key_ends = self._first_bits[who] + 8 * (agreed + 1) + 7
-        self._fork(key_ends, self._last_bits[who], shift, self._times[rivals], np.zeros_like(who))
-
-    def _fork(
-        self, key_ends: np.ndarray, tail_ends: np.ndarray, shift: np.ndarray, both: np.ndarray, seen: np.ndarray
-    ) -> None:
-        """Note forks, ``shift`` bits before the ends of their keys, where ``seen`` of ``both`` went a tail's way."""
-        symbols = shift // _SYMBOL_BITS
-        bits, is_end = key_ends - shift + symbols, shift - symbols * _SYMBOL_BITS == 8
-        earlier, later = self._uncontested(both), self._uncontested(seen)
-        # Rivals that merely end contest no bit.
-        there = np.where(is_end, earlier, log_odds(seen - self._left_out, both - seen))
-        self.changes[np.minimum(bits, tail_ends)] ^= (earlier ^ there) * (bits <= tail_ends)
-        self.changes[np.minimum(bits + 1, tail_ends)] ^= (there ^ later) * (bits < tail_ends)
-
-    def _uncontested(self, seen: np.ndarray) -> np.ndarray:
-        return _UNCONTESTED.take(seen - self._left_out, mode="clip")
+        bits, tail_ends = self._first_bits[who] + 8 * (agreed + 1) + 7 - _LATER_BITS[shift], self._last_bits[who]
+        there, after = self._fork(shift, self._times[rivals], np.zeros_like(who)).view(np.int8).reshape(-1, 2).T
+        self.changes[bits] ^= there
+        self.changes[np.minimum(bits + 1, tail_ends)] ^= after * (bits < tail_ends)
+
+    def _fork(self, shift: np.ndarray, both: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The ``_fork_changes`` of forks that lie ``shift`` bits before the ends of their keys."""
+        is_end, many = _IS_END[shift], np.flatnonzero(both >= _FEW_RIVALS)
+        changes = _changes_among_few(self._left_out).take((both * _FEW_RIVALS + seen) * 2 + is_end, mode="clip")
+        changes[many] = _fork_changes(both[many], seen[many], is_end[many], self._left_out)
+        return changes
+
+
+def _fork_changes(both: np.ndarray, seen: np.ndarray, is_end: np.ndarray, left_out: int) -> np.ndarray:
+    """Where ``seen`` of ``both`` went a tail's way, the changes at that bit and at the next as one 16-bit number."""
+    earlier, later = _uncontested(both, left_out), _uncontested(seen, left_out)
+    # Rivals that merely end contest no bit.
+    there = np.where(is_end, later, log_odds(seen - left_out, both - seen))
+    return np.column_stack([earlier ^ there, there ^ later]).view("<u2").ravel()
+
+
+@cache
+def _changes_among_few(left_out: int) -> np.ndarray:
+    """``_fork_changes`` as a table, for the small counts that most rare contexts have."""
+    both, seen, is_end = np.indices((_FEW_RIVALS, _FEW_RIVALS, 2)).reshape(3, -1)
+    return _fork_changes(both, np.minimum(seen, both), is_end, left_out)
+
+
+def _uncontested(seen: np.ndarray, left_out: int) -> np.ndarray:
+    return _UNCONTESTED.take(seen - left_out, mode="clip")
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and the number of each value's run."""
+    is_new = np.diff(values, prepend=~values[:1]) != 0
+    return np.flatnonzero(is_new), np.cumsum(is_new) - 1
+
+
+def _halves(low: np.ndarray, middle: np.ndarray, high: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of some halves of ranges. The halves of range n are numbered 2n and 2n + 1."""
+    bounds, places = np.column_stack([low, middle, high]).ravel(), chosen + (chosen >> 1)
+    return bounds[places], bounds[1:][places]
 
 
 def _highest_bits(values: np.ndarray) -> np.ndarray:

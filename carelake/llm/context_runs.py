@@ -42,8 +42,8 @@ def squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A ``SQUEEZED`` column of 64-bit numbers: the bytes that are not zero, and a mask of them for each number."""
     data = values.view(np.uint8)
     masks = np.packbits(filled := data != 0)
-    columns = binary_column(masks, bounds), binary_column(data[filled], bounds_of(np.bitwise_count(masks))[bounds])
-    return pa.StructArray.from_arrays(columns, SQUEEZED_TYPE.names)
+    kept = binary_column(data.compress(filled), bounds_of(np.bitwise_count(masks))[bounds])
+    return pa.StructArray.from_arrays([binary_column(masks, bounds), kept], SQUEEZED_TYPE.names)
 
 
 def unsqueezed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -9,13 +9,11 @@ of its first context, and so do all that share any later context with it, which
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ from carelake.llm.context_runs import (
 from carelake.llm.corpus import or_empty
 from carelake.llm.texts import binary_column, bounds_of, bytes_of, chunks
 from carelake.operators.frames import stack
-from carelake.workspace import releasing_shuffles, stored, stored_by
+from carelake.workspace import releasing_broadcast, releasing_shuffles, stored, stored_by
 
 _TEXT_BYTES_PER_BUCKET, _FEWEST_BUCKET_BITS, _BUCKETS_PER_TASK = 1 << 22, 6, 8
 _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES = 1 << 20, 8
@@ -132,7 +130,7 @@ class ContextTable:
         tasks = max(2**bucket_bits // _BUCKETS_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
         counted = texts.mapInArrow(count, _COUNT_COLUMNS).repartition(tasks, "bucket").sortWithinPartitions("bucket")
         summed = counted.mapInArrow(add_up, _COUNT_COLUMNS + "".join(f", {name} binary" for name in _COMMON_COLUMNS))
-        with _releasing(common):
+        with releasing_broadcast(common):
             return cls(stored_by(summed, "bucket", tasks), bucket_bits, common_from)
 
     def read(self, docs: DataFrame, reader: Reader, schema: str, leave_one_out: bool = False) -> DataFrame:
@@ -171,7 +169,7 @@ class ContextTable:
             answered = counts.cogroup(asked).applyInArrow(answer, _ANSWER_COLUMNS)
             return stored(dealt.cogroup(answered.groupBy("share")).applyInArrow(read_share, schema))
 
-        with releasing_shuffles(spark), _releasing(common):
+        with releasing_shuffles(spark), releasing_broadcast(common):
             placed = docs.withColumn("place", F.xxhash64(*docs.columns))
             size = placed.select("place", _text_bytes().alias("size")).distinct().agg(F.sum("size")).first()[0] or 0
             shares = max(size // _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES)
@@ -187,15 +185,6 @@ class ContextTable:
         return _CommonCells(index, by_rank)
 
 
-@contextmanager
-def _releasing(shared: Broadcast) -> Iterator[None]:
-    """Free a broadcast once the block has stored all that needs it. Until then each machine has a copy on disk."""
-    try:
-        yield
-    finally:
-        shared.destroy()
-
-
 def _commonest(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
     """At ``most`` so many cells, ascending, and the count from which all cells of ``texts`` are among them."""
     room = most >> _FEWEST_BUCKET_BITS

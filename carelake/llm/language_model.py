@@ -16,7 +16,7 @@ from carelake.llm.context_table import ContextTable
 from carelake.llm.corpus import use_small_batches
 from carelake.llm.texts import Texts
 from carelake.llm.vocabulary import TALLY_COLUMNS, Vocabulary
-from carelake.workspace import releasing_shuffles
+from carelake.workspace import releasing_broadcast, releasing_shuffles
 
 _WEIGHT_UNIT = 2.0**-20
 
@@ -50,7 +50,8 @@ class LanguageModel:
         as a code length. ``base_score`` is that of the unigram model, which knows ``n_known`` of the ``n_tokens``.
         A null or empty text is the end alone. A text's scores do not depend on the rows beside it.
         """
-        common, mixer = self.vocabulary.common, self.mixer
+        # A worker keeps a broadcast from task to task, so it does not index the common words anew for each.
+        common, mixer = docs.sparkSession.sparkContext.broadcast(self.vocabulary.common), self.mixer
 
         def score_share(share: pa.Table, pieces: Iterator[tuple[Piece, np.ndarray]]) -> pa.Table:
             bits, sizes = np.zeros((2, len(share)))
@@ -58,11 +59,12 @@ class LanguageModel:
                 np.add.at(bits, piece.text_numbers, mixer.bits(piece, odds))
                 np.add.at(sizes, piece.text_numbers, piece.lengths)
             scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
-            tally = common.tally(Texts.of(share["text"].combine_chunks()).lowered())
+            tally = common.value.tally(Texts.of(share["text"].combine_chunks()).lowered())
             return pa.table({"doc_id": share["doc_id"], "copies": share["copies"], **scores, **tally})
 
         schema = f"doc_id bigint, copies bigint, score double, bits_per_byte double, {TALLY_COLUMNS}"
-        tallies = self.contexts.read(docs.selectExpr("bigint(doc_id)", "text"), score_share, schema)
+        with releasing_broadcast(common):
+            tallies = self.contexts.read(docs.selectExpr("bigint(doc_id)", "text"), score_share, schema)
         scored = self.vocabulary.finish(tallies)
         return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
 

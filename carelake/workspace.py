@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +123,15 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
 
 
+@contextmanager
+def releasing_broadcast(shared: Broadcast) -> Iterator[None]:
+    """Free a broadcast once the block has stored all that needs it. Until then each machine has a copy on disk."""
+    try:
+        yield
+    finally:
+        shared.destroy()
+
+
 def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, a task streams its rows to the files of a few partitions, and sorts only if it meets more.
 

@@ -2,10 +2,12 @@
 
 import math
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -14,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from carelake.llm import context_mixing, context_runs, context_table
+from carelake.llm import context_mixing, context_odds, context_runs, context_table
 from carelake.llm.context_mixing import Counts, Mixer, Piece, pieces
 from carelake.llm.language_model import LanguageModel
 from carelake.llm.queries import language_model_scores
@@ -169,6 +171,44 @@ def test_the_common_cells_do_not_stay_on_disk_after_scoring(spark):
     assert (set(folder.iterdir()) - files, scored.count()) == (set(), 1)
 
 
+def test_a_large_vocabulary_does_not_stay_on_disk_after_scoring(spark):
+    # The numbers are made up for the test, to give many distinct words.
+    docs = documents(spark, [(1, " ".join(map(str, range(100_000))))])
+    folder = Path(spark.sparkContext._temp_dir)
+    files = set(folder.iterdir())
+    scored = LanguageModel.fit(docs).score(docs)
+    assert (set(folder.iterdir()) - files, rows(scored.select("n_known"))) == (set(), [(100_001,)])
+
+
+@pytest.mark.parametrize("leave_one_out", [False, True])
+def test_a_fork_is_worked_out_once_for_all_tails_that_pass_it(monkeypatch, leave_one_out):
+    # The words are made up for the test: all 256 of four letters from a to d, seen once to 256 times.
+    letters = np.array(list(product(b"abcd", repeat=4)), np.uint8)
+    counted = context_runs.Tails(letters[:, 0].astype(np.uint64), np.full(256, 3), letters[:, 1:].ravel())
+    highest_bits = context_odds._highest_bits
+
+    def answer(copies: int) -> tuple[list[int], int]:
+        forks, asked = [], context_runs.Tails.joined([counted] * copies)
+        monkeypatch.setattr(context_odds, "_highest_bits", lambda keys: forks.extend(keys) or highest_bits(keys))
+        return context_odds.odds_changes(asked, counted, np.arange(1, 257), leave_one_out).tolist(), len(forks)
+
+    once, forks = answer(1)
+    assert (forks, answer(20)) == (255, (once * 20, 255))
+
+
+def test_learning_holds_the_bits_of_only_a_few_blocks_at_a_time():
+    piece = pieces_of([prose(Random(10), 80_000)])[0]
+    odds, mixer = piece.odds(np.zeros_like), Mixer.untrained()
+    tracemalloc.start()
+    try:
+        mixer = mixer.after_reading(piece, odds)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert mixer.outcomes.sum() == 8 * piece.lengths.sum()
+    assert peak < 24 * len(piece.data)
+
+
 def test_one_stream_is_unpacked_many_blocks_at_a_time_and_learns_the_same(monkeypatch):
     (piece,) = pieces_of([prose(Random(7), 5_000)])
     blocks, predict = piece.block_bounds[-1:], Counts.of(piece.cells()).predictor(leave_one_out=True)
