@@ -14,7 +14,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carelake.llm.context_mixing import Counts, Piece
@@ -34,7 +34,7 @@ from carelake.llm.context_runs import (
 from carelake.llm.corpus import or_empty
 from carelake.llm.texts import binary_column, bounds_of, bytes_of, chunks
 from carelake.operators.frames import stack
-from carelake.workspace import releasing_broadcast, releasing_shuffles, stored, stored_by
+from carelake.workspace import grouping_in_order, releasing_broadcast, releasing_shuffles, stored, stored_by
 
 _TEXT_BYTES_PER_BUCKET, _FEWEST_BUCKET_BITS, _BUCKETS_PER_TASK = 1 << 22, 6, 8
 _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES = 1 << 20, 8
@@ -163,19 +163,22 @@ class ContextTable:
             return reader(share, passage.predicted(split, common.value.odds, tail_odds))
 
         def read_part(part: DataFrame) -> DataFrame:
-            dealt = part.groupBy(*part.columns).agg(F.count("*").alias("copies")).groupBy("share")
+            dealt = part.groupBy("share")
             asked = dealt.applyInArrow(ask, f"share bigint, bucket bigint, {TAIL_COLUMNS}").groupBy("bucket")
             counts = self.counts.drop("odds", "odds_leaving_one_out").groupBy("bucket")
             answered = counts.cogroup(asked).applyInArrow(answer, _ANSWER_COLUMNS)
             return stored(dealt.cogroup(answered.groupBy("share")).applyInArrow(read_share, schema))
 
-        with releasing_shuffles(spark), releasing_broadcast(common):
+        with releasing_shuffles(spark), grouping_in_order(spark), releasing_broadcast(common):
             placed = docs.withColumn("place", F.xxhash64(*docs.columns))
-            size = placed.select("place", _text_bytes().alias("size")).distinct().agg(F.sum("size")).first()[0] or 0
+            size, with_copies = _text_sizes(placed)
             shares = max(size // _TEXT_BYTES_PER_SHARE, _FEWEST_SHARES)
             passes = min(size // _TEXT_BYTES_PER_PASS + 1, _MOST_PASSES)
             shared = placed.withColumn("share", F.pmod("place", F.lit(shares)))
-            return stack(read_part(shared.where(F.col("share") % passes == number)) for number in range(passes))
+            # Shares are fetched twice, so a shuffle just to merge copies pays if they are over half of the text.
+            merged = _merged_first if with_copies > 2 * size else _merged_in_shares
+            parts = (merged(shared.where(F.col("share") % passes == number)) for number in range(passes))
+            return stack(map(read_part, parts))
 
     def _common(self, leave_one_out: bool) -> _CommonCells:
         head = self.counts.select("common_cells", "odds_leaving_one_out" if leave_one_out else "odds").dropna()
@@ -214,6 +217,44 @@ def _text_bytes() -> Column:
     return F.octet_length(or_empty()) + 1
 
 
+def _text_sizes(placed: DataFrame) -> tuple[int, int]:
+    """The bytes of text in the distinct rows, and in all rows."""
+    all_rows = Observation()
+    sizes = placed.select("place", _text_bytes().alias("size")).observe(all_rows, F.sum("size").alias("size"))
+    distinct = sizes.distinct().agg(F.sum("size")).first()[0]
+    return (distinct, all_rows.get["size"]) if distinct else (0, 0)
+
+
+def _merged_first(rows: DataFrame) -> DataFrame:
+    """The distinct rows and their number of ``copies``, which have yet to be dealt into shares."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _merged_in_shares(rows: DataFrame) -> DataFrame:
+    """The distinct rows and their number of ``copies``. Copies have the same share, so one shuffle deals and merges.
+
+    Shares are sorted anyway, so taking the first row of each run of copies needs no memory under ``grouping_in_order``.
+    """
+    keys, counted = ["share", *rows.drop("share", "place").columns], rows.selectExpr("*", "1L AS copies")
+    dealt = counted.mapInArrow(_merge_within_task, counted.schema).repartition("share").sortWithinPartitions(keys)
+    return dealt.groupBy(keys).agg(F.first("place").alias("place"), F.sum("copies").alias("copies"))
+
+
+def _merge_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the ``copies`` in each batch. Its commonest rows wait for the next, so a hot text leaves a task once.
+
+    Spark would merge within tasks only ahead of a shuffle by all columns, not by the share alone.
+    """
+    waiting = []
+    for batch in batches:
+        equal = pa.Table.from_batches([*waiting, batch]).group_by(batch.schema.names[:-1], use_threads=False)
+        merged = pa.table(equal.aggregate([("copies", "sum")]).columns, schema=batch.schema)
+        commonest_first = list(chunks(merged.sort_by([("copies", "descending")]).to_batches()))
+        waiting = commonest_first[:1]
+        yield from commonest_first[1:]
+    yield from waiting
+
+
 def _in_order(share: pa.Table) -> pa.Table:
     return share.sort_by([("place", "ascending"), ("text", "ascending")])
 

@@ -140,6 +140,11 @@ def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK})
 
 
+def grouping_in_order(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, rows that are already sorted by their keys are aggregated as they pass, with no hash table."""
+    return settings(spark, {"spark.sql.execution.replaceHashWithSortAgg": True})
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Submit one independent job per item at once, so that small ones use the cores that large ones leave idle.
 

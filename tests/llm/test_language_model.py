@@ -1,6 +1,7 @@
 """The language model on held-out text, and its unigram baseline against plain Python."""
 
 import math
+import re
 import time
 import tracemalloc
 import zlib
@@ -253,6 +254,34 @@ def test_reading_in_parts_changes_no_score_and_leaves_no_shuffle_or_table_behind
     assert rows(model.score(docs)) == at_once
 
 
+@pytest.mark.parametrize(("times", "text_shuffles"), [(1, 1), (3, 2)])
+def test_copies_get_a_shuffle_of_their_own_only_if_they_are_most_of_the_text(spark, monkeypatch, times, text_shuffles):
+    odd = [(None, None), (None, None), (None, ""), (1, None), (1, "a"), (1, "a"), (1, "A"), (2, "a"), (None, "a")]
+    records, plans, store = [*enumerate(ODD_TEXTS), *odd] * times, [], context_table.stored
+
+    def store_and_note_plan(part: DataFrame) -> DataFrame:
+        plans.append(part._jdf.queryExecution().executedPlan().toString())
+        return store(part)
+
+    monkeypatch.setattr(context_table, "stored", store_and_note_plan)
+    docs = documents(spark, records).select("doc_id", "text").repartition(3)
+    table, columns = context_table.ContextTable.of(docs, max_common=0), ["doc_id", "text", "copies"]
+    found = table.read(docs, lambda share, _: share.select(columns), "doc_id long, text string, copies long")
+    assert Counter(rows(found)) == Counter((*record, copies) for record, copies in Counter(records).items())
+
+    keys = {re.sub(r"#\w+", "", key) for key in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plans[0])}
+    assert len(keys - {"bucket"}) == text_shuffles
+    assert ("HashAggregate" in plans[0]) == (text_shuffles == 2)
+
+
+def test_a_hot_text_leaves_a_task_once():
+    # The texts are made up for the test: each batch has 2 MB of distinct ones, and then copies of one.
+    texts = [[*(f"{batch} {n}".ljust(1_000) for n in range(2_000)), *["hot"] * 500] for batch in range(4)]
+    batches = [pa.record_batch({"text": some, "copies": [1] * len(some)}) for some in texts]
+    sent = pa.Table.from_batches(context_table._merge_within_task([batches[0][:0], *batches])).to_pydict()
+    assert sorted(zip(sent["text"], sent["copies"], strict=True)) == sorted(Counter(sum(texts, [])).items())
+
+
 def test_the_mixer_learns_from_every_text_of_a_large_corpus(spark):
     training = [" ".join(Random(seed).choices("abcdefgh", k=6_000)) for seed in range(200)]
     model = LanguageModel.fit(documents(spark, enumerate(training)))
