ingest_clinical_exports: load CSV exports without scanning them first

Symptom: Every export was read in full just to see whether a cell held a line break, and then again to load it.
Evidence: On 0.05 GB, those six extra scans were 2.0 of 8.0 million rows read, in twelve stages of their own.
Fix: The load takes each line for a record and verifies that while writing. A line break in a cell or a repeated header stops it before anything is published, and it starts again with the reader that joins lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 636 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 5.54 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2905 -> 2739 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 58.19 -> 33.22 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 683 -> 632 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.71 -> 5.54 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelake.ingest.patients import EXPORT_HEADERS
 from carelake.operators.frames import stack
 from carelake.sources.csv_exports import read_typed_export
+from carelake.sources.csv_records import LineGuess, load_guessing_lines
 from carelake.sources.files import FileSystem
 from carelake.sources.lake import publish
 from carelake.sources.tables import SCHEMAS
@@ -31,9 +32,14 @@ def load_clinical_exports(
 
     def load(table: str) -> DataFrame:
         path = f"{landing}/{table}"
+        path = path if system.exists(path) else f"{path}.csv"
         headers = list(EXPORT_HEADERS.values()) if table == "patients" else None
-        export = read_typed_export(spark, path if system.exists(path) else f"{path}.csv", SCHEMAS[table], headers)
-        return publish(export, f"{lake}/{table}", table)
+
+        def attempt(guess: LineGuess) -> DataFrame:
+            export = read_typed_export(spark, path, SCHEMAS[table], headers, guess)
+            return publish(export, f"{lake}/{table}", table, guess.audit)
+
+        return load_guessing_lines(attempt)
 
     return control_totals(dict(zip(tables, side_by_side(spark, load, tables), strict=True)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from carelake.functions.dates import instant, or_fail, real_day
 from carelake.functions.text import empty_to_null, matches
 from carelake.operators.frames import stack
-from carelake.sources.csv_records import read_records
+from carelake.sources.csv_records import LineGuess, read_records
 from carelake.sources.files import DataFile, FileSystem
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim cells when writing.
@@ -34,7 +34,7 @@ def read_csv(
     return spark.read.options(**(_DIALECT | _STRICT | options)).csv(path, schema=schema, inferSchema=infer)
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_export(spark: SparkSession, path: str, columns: Sequence[str], guess: LineGuess | None = None) -> DataFrame:
     """The named columns of an export as text, with empty cells as null.
 
     An export is a file or a folder of files. Their headers may differ in order, case, separator and
@@ -48,20 +48,22 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
         if missing := [name for name in columns if name.lower() not in header]:
             raise ValueError(f"{files[0].path} lacks the required column(s) {', '.join(missing)}")
         positional = ", ".join(f"cell_{index} string" for index in range(len(header)))
-        records = read_records(spark, [file.path for file in files], header_line, sep)
+        records = read_records(spark, [file.path for file in files], header_line, sep, guess)
         parsed = F.from_csv("record", positional, _DIALECT | {"mode": "FAILFAST", "sep": sep})
         cells = records.select(F.inline(F.array(parsed)))
         parts.append(cells.select(*(empty_to_null(f"cell_{header.index(name.lower())}") for name in columns)))
     return stack(part.toDF(*columns) for part in parts)
 
 
-def read_typed_export(spark: SparkSession, path: str, schema: str, headers: Sequence[str] | None = None) -> DataFrame:
+def read_typed_export(
+    spark: SparkSession, path: str, schema: str, headers: Sequence[str] | None = None, guess: LineGuess | None = None
+) -> DataFrame:
     """An export under a declared schema, whose columns have these ``headers`` or else their own names.
 
     A value that does not fit its type fails the job. A time needs seconds, and ``Z`` or an offset.
     """
     columns = T.StructType.fromDDL(schema)
-    cells = read_export(spark, path, headers or columns.names).toDF(*columns.names)
+    cells = read_export(spark, path, headers or columns.names, guess).toDF(*columns.names)
     return cells.withColumns({field.name: _typed(field) for field in columns if field.dataType != T.StringType()})
 
 

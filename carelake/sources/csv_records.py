@@ -7,21 +7,66 @@ if an odd number of quotes precede it in its file, so a running count tells whic
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import stack
 from carelake.sources.csv_documents import well_quoted
 from carelake.workspace import stored
 
+# Spark's names for the errors that a piece of a record causes when it is parsed as a whole one.
+_BAD_RECORD_ERRORS = ("USER_RAISED_EXCEPTION", "MALFORMED_RECORD_IN_PARSING", "MALFORMED_CSV_RECORD")
 
-def read_records(spark: SparkSession, files: Sequence[str], header_line: str, sep: str) -> DataFrame:
+
+class _HeaderRepeats(Exception):
+    """A later line equals the header, so it is a record that only its position tells from the header."""
+
+
+class LineGuess:
+    """Whether a load takes every line for a ``whole`` record, in the place of a scan to find that out."""
+
+    def __init__(self, whole: bool):
+        self.whole = whole
+        self._headers: list[tuple[Observation, int]] = []
+
+    def counting_headers(self, lines: DataFrame, like_header: Column, expected: int) -> DataFrame:
+        self._headers.append((seen := Observation(), expected))
+        return lines.observe(seen, F.count_if(like_header).alias("headers"))
+
+    def audit(self, _written: DataFrame) -> None:
+        """Refuse the written rows if more lines were skipped as headers than there are files."""
+        if any(seen.get["headers"] != expected for seen, expected in self._headers):
+            raise _HeaderRepeats
+
+
+def load_guessing_lines(load: Callable[[LineGuess], DataFrame]) -> DataFrame:
+    """Run ``load``, which reads records under the guess that it is given, and publishes them after its ``audit``.
+
+    An export with a record per line is thus read once. A line break in a cell leaves a quote open, which stops that
+    attempt before anything is published. The second joins broken lines, and its failure is the export's own.
+    """
+    try:
+        return load(LineGuess(whole=True))
+    except _HeaderRepeats:
+        pass
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(name in str(error) for name in _BAD_RECORD_ERRORS):
+            raise
+    return load(LineGuess(whole=False))
+
+
+def read_records(
+    spark: SparkSession, files: Sequence[str], header_line: str, sep: str, guess: LineGuess | None = None
+) -> DataFrame:
     """The text of each ``record`` after the header, without its line end. Blank lines are skipped.
 
     A quote that does not open a cell, close it or stand doubled inside it fails the job, and so does a file that
     ends inside a cell. If every line is a whole record and none repeats the header, nothing is shuffled.
+    Without a ``guess``, the files are first scanned to see whether that is so.
     """
     lines = spark.read.text(list(files), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -31,7 +76,11 @@ def read_records(spark: SparkSession, files: Sequence[str], header_line: str, se
         ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("toggles"),
     )
     like_header = F.col("text") == header_line
-    if lines.agg(F.sum("toggles"), F.count_if(like_header)).first() == (0, len(files)):
+    if guess is None:
+        whole = lines.agg(F.sum("toggles"), F.count_if(like_header)).first() == (0, len(files))
+    elif whole := guess.whole and header_line.count('"') % 2 == 0:
+        lines = guess.counting_headers(lines.select("file", "text"), like_header, len(files))
+    if whole:
         records = lines.where(~like_header).select(_checked_text(F.lit(False), F.lit(False), sep).alias("text"))
     else:
         # Another scan might split the files elsewhere, so all counts are taken from one copy of the lines.

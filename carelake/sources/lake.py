@@ -263,10 +263,10 @@ def read_lake(spark: SparkSession, location: str, table_format: str = "parquet")
     return spark.read.format(table_format).load(location) if "/" in location else spark.table(location)
 
 
-def publish(rows: DataFrame, target: str | None, label: str) -> DataFrame:
+def publish(rows: DataFrame, target: str | None, label: str, audit: Audit | None = None) -> DataFrame:
     """Replace the table at ``target``, by default a new one named after ``label``, and read it back."""
     spark = rows.sparkSession
-    return open_table(spark, target or new_folder(spark, label)).replace(rows).read()
+    return open_table(spark, target or new_folder(spark, label)).replace(rows, audit=audit).read()
 
 
 def publish_all(tables: Mapping[str, DataFrame], lake: str) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from carelake.sources.csv_exports import read_csv, read_export, read_typed_export, write_export
+from carelake.sources.csv_records import LineGuess, load_guessing_lines
 from tests.compare import rows
 from tests.tables import at, frame
 
@@ -77,6 +78,21 @@ def test_a_damaged_record_fails_whether_or_not_the_file_is_split(any_splits, tmp
         rows(read_export(any_splits, str(tmp_path), ["a"]))
 
 
+@pytest.mark.parametrize("piece", ['end",2', "middle", "no,number", "wide," * 30_000], ids=lambda text: text[:9])
+def test_any_piece_of_a_cell_that_a_task_meets_first_leads_to_joining_lines(spark, tmp_path, piece):
+    # The pieces are made up for the test. A task whose split begins inside a cell sees such a line by itself.
+    (tmp_path / "a.csv").write_text(f"note,n\n{piece}\n")
+    guesses = []
+
+    def load(guess: LineGuess) -> None:
+        guesses.append(guess.whole)
+        if guess.whole:
+            rows(read_typed_export(spark, str(tmp_path), "note string, n int", guess=guess))
+
+    load_guessing_lines(load)
+    assert guesses == [True, False]
+
+
 def test_only_the_first_line_is_a_header(any_splits, tmp_path):
     (tmp_path / "joined.csv").write_text("a,b\n1,2\n" * 50)
     assert Counter(rows(read_export(any_splits, str(tmp_path), ["a"]))) == {("1",): 50, ("a",): 49}

@@ -2,8 +2,11 @@
 
 import hashlib
 import threading
+from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from carelake.fhir.patients import staging_view
 from carelake.ingest.bundles import load_bundle_files
@@ -12,11 +15,13 @@ from carelake.ingest.deliveries import audit_files, backfill
 from carelake.ingest.patients import refresh_patients
 from carelake.sources.files import wait_for_files
 from carelake.sources.lake import read_lake
+from carelake.workspace import settings
 from tests.compare import rows
 from tests.examples import BUNDLES, EXPORT, HEADER, LAKE_ROWS
 from tests.tables import table
 
 RECORD = "1,1980-03-15,A,B,white,F,01234\n"
+PAYER_HEADER = "id,payer_name,ownership\n"
 
 # Deliberately faulty deliveries, made up for the tests.
 DELIVERIES = [
@@ -104,6 +109,78 @@ def test_a_clinical_load_gives_control_totals_and_survives_a_bad_export(spark, t
     assert read_lake(spark, f"{lake}/conditions").count() == 2
 
 
+@pytest.fixture
+def load_payers(spark, tmp_path):
+    def land_and_load(text: str) -> list[tuple]:
+        (tmp_path / "payers.csv").write_text(text, newline="")
+        load_clinical_exports(spark, str(tmp_path), str(tmp_path / "lake"), ["payers"])
+        return rows(read_lake(spark, str(tmp_path / "lake" / "payers")))
+
+    return land_and_load
+
+
+@pytest.mark.parametrize("first_name", ["one line", '"two\nlines"'])
+def test_a_clinical_export_is_read_about_once(spark, load_payers, first_name):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    text, before = f"{PAYER_HEADER}0,{first_name},\n" + f"1,{'a' * 1_000},\n" * 3_000, bytes_read()
+    assert len(load_payers(text)) == 3_001
+    assert len(text) <= bytes_read() - before < 1.5 * len(text)
+
+
+@pytest.mark.parametrize(
+    ("records", "loaded"),
+    [
+        ("", []),
+        (',,\n\n1,"", b \n1,"", b \r\n', [(None, None, None), ("1", None, " b "), ("1", None, " b ")]),
+        ('1,"a\n2,b,c\n",d\n3,e,f', [("1", "a\n2,b,c\n", "d"), ("3", "e", "f")]),
+        (f'1,"a\n{PAYER_HEADER}",b\n', [("1", f"a\n{PAYER_HEADER}", "b")]),
+        (f"1,a,b\n{PAYER_HEADER}", [("1", "a", "b"), ("id", "payer_name", "ownership")]),
+    ],
+    ids=["no records", "nulls and copies", "record in a cell", "header in a cell", "header repeats"],
+)
+def test_a_clinical_load_keeps_odd_records(load_payers, records, loaded):
+    assert Counter(load_payers(PAYER_HEADER + records)) == Counter(loaded)
+
+
+def test_a_clinical_load_joins_a_cell_that_spans_several_splits(spark, load_payers):
+    name = "a line of a long name\n" * 50
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 173}):
+        assert load_payers(f'{PAYER_HEADER}1,"{name}",\n2,short,') == [("1", name, None), ("2", "short", None)]
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f'{PAYER_HEADER}2,"cut off', "ends inside a quoted cell"),
+        ('id,payer_name,ownership,no"te\n2,a,b,c\n', "ends inside a quoted cell"),
+        (f'{PAYER_HEADER}2,"closed" early,b\n', "has broken quoting"),
+        (f"{PAYER_HEADER}2,short\n", "MALFORMED"),
+    ],
+    ids=["open quote", "open quote in the header", "stray quote", "missing cell"],
+)
+def test_a_damaged_clinical_export_is_not_published(spark, tmp_path, load_payers, text, complaint):
+    # The damage is made up for the test.
+    earlier = load_payers(f"{PAYER_HEADER}1,a,b\n")
+    with pytest.raises(Exception, match=complaint):
+        load_payers(text)
+    assert rows(read_lake(spark, str(tmp_path / "lake" / "payers"))) == earlier
+
+
+def test_a_clinical_load_is_not_repeated_for_a_failure_outside_the_export(load_payers, monkeypatch):
+    attempts = []
+
+    def cancelled(*arguments, **_):
+        attempts.append(arguments)
+        raise PySparkException("simulated cancellation")
+
+    monkeypatch.setattr(DataFrameWriter, "save", cancelled)
+    with pytest.raises(PySparkException, match="simulated cancellation"):
+        load_payers(f"{PAYER_HEADER}1,a,b\n")
+    assert len(attempts) == 1
+
+
 def test_bundle_files_are_loaded_byte_for_byte_and_can_be_staged(spark, tmp_path):
     documents = {"1": BUNDLES[0].replace(", ", ",\r\n  ").encode(), "2": "not JSON é\n".encode(), "named": b"{}"}
     (tmp_path / "landing").mkdir()
