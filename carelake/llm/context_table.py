@@ -241,18 +241,20 @@ def _merged_in_shares(rows: DataFrame) -> DataFrame:
 
 
 def _merge_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the ``copies`` in each batch. Its commonest rows wait for the next, so a hot text leaves a task once.
+    """Add up the ``copies`` in each chunk. Its commonest rows wait for the next, so a hot text leaves a task once.
 
     Spark would merge within tasks only ahead of a shuffle by all columns, not by the share alone.
     """
     waiting = []
-    for batch in batches:
-        equal = pa.Table.from_batches([*waiting, batch]).group_by(batch.schema.names[:-1], use_threads=False)
-        merged = pa.table(equal.aggregate([("copies", "sum")]).columns, schema=batch.schema)
+    for chunk in chunks(batches):
+        equal = pa.Table.from_batches([*waiting, chunk]).group_by(chunk.schema.names[:-1], use_threads=False)
+        merged = pa.table(equal.aggregate([("copies", "sum")]).columns, schema=chunk.schema)
         commonest_first = list(chunks(merged.sort_by([("copies", "descending")]).to_batches()))
         waiting = commonest_first[:1]
         yield from commonest_first[1:]
     yield from waiting
+    # The worker's later tasks work in NumPy, which cannot use memory that Arrow keeps for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def _in_order(share: pa.Table) -> pa.Table:

@@ -282,6 +282,13 @@ def test_a_hot_text_leaves_a_task_once():
     assert sorted(zip(sent["text"], sent["copies"], strict=True)) == sorted(Counter(sum(texts, [])).items())
 
 
+def test_merging_copies_holds_only_a_part_of_a_large_batch():
+    batch = pa.record_batch({"text": [str(n).ljust(1_000) for n in range(20_000)], "copies": [1] * 20_000})
+    before = pa.total_allocated_bytes()
+    held = max(pa.total_allocated_bytes() - before for _ in context_table._merge_within_task([batch]))
+    assert held < batch.nbytes / 2
+
+
 def test_the_mixer_learns_from_every_text_of_a_large_corpus(spark):
     training = [" ".join(Random(seed).choices("abcdefgh", k=6_000)) for seed in range(200)]
     model = LanguageModel.fit(documents(spark, enumerate(training)))
